@@ -68,7 +68,7 @@ class PricingRun:
 
     def prepare(self, source: str) -> None:
         """Stage one: store the panel and the product statistics, from workbooks or a Parquet table of lines."""
-        if workbooks.holds_workbooks(self.spark, require_input(self.spark, source)):
+        if workbooks.is_workbook_source(self.spark, require_input(self.spark, source)):
             if not self.ingest(source):
                 raise ValueError(f"No workbook in {source} is usable; see {self.path(REJECTED_WORKBOOKS)}")
             source = self.path(LINES)

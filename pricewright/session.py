@@ -9,10 +9,16 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression costs a dozen calls to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, config: dict[str, str] | None = None) -> SparkSession:
     """A session for the command line and for tests. The library itself works in any session."""
-    builder = SparkSession.builder.appName("pricewright").config(map={"spark.ui.enabled": "false", **(config or {})})
+    builder = SparkSession.builder.appName("pricewright").config(map=SESSION_DEFAULTS | (config or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

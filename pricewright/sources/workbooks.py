@@ -43,9 +43,11 @@ _COLUMN_OF_HEADER = schemas.COLUMN_OF_HEADER
 _COLUMN_BITS = {name: 1 << position for position, name in enumerate(schemas.LINES.names)}
 
 
-def holds_workbooks(spark: SparkSession, path: str) -> bool:
-    """Whether the path is a workbook or a folder with at least one."""
-    return path.lower().endswith(".xlsx") or files.any_match(spark, f"{path}/{WORKBOOK_PATTERN}")
+def is_workbook_source(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a workbook or a folder of them, rather than a table. An empty folder is no table."""
+    if files.is_file(spark, path):
+        return path.lower().endswith(".xlsx")
+    return files.any_match(spark, f"{path}/{WORKBOOK_PATTERN}") or not files.any_match(spark, f"{path}/*")
 
 
 def _identified(listed: DataFrame, file_name: Column) -> DataFrame:
