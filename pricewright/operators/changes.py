@@ -11,19 +11,20 @@ from pyspark.sql import functions as F
 from pricewright import schemas
 from pricewright.functions.numeric import TOLERANCE
 from pricewright.operators.markets import bucket_countries, own_markets
-from pricewright.operators.panel import daily_sales, panel_from_days, summed_measures
+from pricewright.operators.panel import daily_sales, summed_measures
 from pricewright.schemas import COUNTRY_DAY, SERIES, SERIES_DAY
 from pricewright.settings import Settings
 
 
-def daily_totals(sales: DataFrame) -> DataFrame:
-    """Additive totals per product, country and day. Undated sales keep a row, as they count when ranking countries."""
-    return sales.groupBy(*COUNTRY_DAY).agg(
-        *summed_measures(), F.min("loaded_at").alias("first_loaded_at"), F.max("loaded_at").alias("last_loaded_at")
-    )
+def as_totals(sales: DataFrame) -> DataFrame:
+    """Sales lines with the columns of daily totals, so that they can be added to those."""
+    loaded_at = F.col("loaded_at")
+    both_ends = sales.withColumns({"first_loaded_at": loaded_at, "last_loaded_at": loaded_at})
+    return both_ends.select(*schemas.DAILY_TOTALS.names)
 
 
 def add_daily_totals(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Totals per product, country and day. Undated sales keep a row, as they count when ranking countries."""
     return stored.unionByName(incoming).groupBy(*COUNTRY_DAY).agg(
         *summed_measures(),
         F.min("first_loaded_at").alias("first_loaded_at"),
@@ -33,25 +34,25 @@ def add_daily_totals(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Revision:
-    """The part of the panel that a load can change, rebuilt.
+    """The daily sales from which everything that a load can change is rebuilt.
 
-    That is the whole history of the products in the load. If the load changes which countries are markets, it is
-    everything, and ``products`` is None.
+    They are the whole history of the products in the load. If the load changes which countries are markets, they are
+    all sales, and ``products`` is None.
     """
 
-    panel: DataFrame
+    days: DataFrame
     products: DataFrame | None
 
     @classmethod
     def of(cls, stored: DataFrame, incoming: DataFrame, settings: Settings) -> "Revision":
-        """Rebuild from the daily totals before the load and those of the load itself."""
+        """Work from the daily totals before the load and from the load itself."""
         history = stored.unionByName(incoming)
         markets = own_markets(history, settings.top_countries)
         products = None
         if set(markets) == set(own_markets(stored, settings.top_countries)):
             products = incoming.select("stock_code").distinct()
-            history = history.join(products, "stock_code", "left_semi")
-        return cls(panel_from_days(daily_sales(bucket_countries(history, markets)), settings), products)
+            history = stored.join(products, "stock_code", "left_semi").unionByName(incoming)
+        return cls(daily_sales(bucket_countries(history, markets)), products)
 
     def covered(self, rows: DataFrame) -> DataFrame:
         """The rows of a stored result that this revision supersedes."""

@@ -120,22 +120,23 @@ def _choice_at(tick: Column) -> Column:
 def _volume_steps(curves: DataFrame) -> DataFrame:
     """Per market and bonus tick, the volume that the series add by switching candidates at that tick.
 
-    A series can only switch where a candidate catches up with the last of those that sell less, so its choice is
-    worked out at the ticks on both sides of these points and nowhere else.
+    A series can only switch where a candidate overtakes the last of those that sell less, so its choice is worked out
+    at these ticks and nowhere else.
     """
 
-    def ticks_around_catch_up(point: Column) -> Column:
-        def bonus_to_match(other: Column) -> Column:
-            extra_qty = point["qty"] - other["qty"]
-            return F.when(extra_qty > 0, (other["profit"] - point["profit"]) / extra_qty)
+    def overtaking_tick(point: Column) -> Column:
+        def passes(other: Column) -> Column:
+            gain_per_tick = (point["qty"] - other["qty"]) / TICKS_PER_UNIT
+            # The cheaper of the two needs only to tie.
+            needed = other["profit"] - point["profit"] + F.signum(point["grid_idx"] - other["grid_idx"]) * TOLERANCE
+            return F.when(gain_per_tick > 0, needed / gain_per_tick)
 
-        nearest = F.rint(F.array_max(F.transform("curve", bonus_to_match)) * TICKS_PER_UNIT)
-        return F.array(nearest, nearest + 1)
+        tick = F.array_max(F.transform("curve", passes))
+        return F.ceil(F.least(F.greatest(tick, F.lit(0.0)), F.lit(float(LAST_TICK))))
 
-    sells_more = F.filter("curve", lambda point: point["qty"] > F.col("winner.qty"))
-    possible = F.filter(F.flatten(F.transform(sells_more, ticks_around_catch_up)), lambda at: at.between(1, LAST_TICK))
-    ticks = F.sort_array(F.array_distinct(F.concat(F.array(F.lit(0)), possible.cast("array<int>"))))
-    probed = with_winner(curves).withColumn("ticks", ticks)
+    contenders = F.filter("curve", lambda point: point["qty"] >= F.col("winner.qty"))
+    ticks = F.sort_array(F.array_distinct(F.transform("curve", overtaking_tick)))
+    probed = with_winner(curves).withColumn("curve", contenders).withColumn("ticks", ticks)
     probed = probed.withColumn("volumes", F.transform("ticks", lambda tick: _choice_at(tick)["qty"]))
     steps = probed.select("country_top", "extra", "volumes", F.posexplode_outer("ticks").alias("position", "tick"))
     position = F.col("position")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from pricewright.functions.numeric import sum_or_zero
 from pricewright.operators import cleaning
-from pricewright.operators.markets import OTHER_MARKET, bucket_countries, own_markets
-from pricewright.operators.panel import by_product
+from pricewright.operators.markets import OTHER_MARKET, own_markets
+from pricewright.operators.panel import by_product, market_days
 from pricewright.settings import DEFAULTS, Settings
 
 MAX_SWEPT_MARKETS = 62
@@ -16,29 +16,19 @@ MAX_SWEPT_MARKETS = 62
 
 def cleaning_funnel(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per country, the lines, units and products that each rule removes, and those that reach the panel."""
-    markets = own_markets(cleaning.sales(lines, settings), settings.top_countries)
-    judged = cleaning.derive_sale_date(cleaning.standardize_keys(lines)).withColumn(
-        "outcome", cleaning.line_outcome(settings)
-    )
-    kept = F.col("outcome") == cleaning.KEPT
-    groups = judged.groupBy("stock_code", "country", "outcome", F.when(kept, F.col("sale_date")).alias("day")).agg(
+    observations = market_days(cleaning.sales(lines, settings), settings).groupBy("stock_code").count()
+    rule = cleaning.line_outcome(settings)
+    judged = F.when((rule == cleaning.KEPT) & F.col("invoice_date").isNull(), "undated").otherwise(rule)
+    groups = cleaning.standardize_keys(lines).groupBy("stock_code", "country", judged.alias("judged")).agg(
         F.count("*").alias("line_count"), sum_or_zero("quantity").alias("units")
     )
-
-    # The highest dense rank among a product's dated groups is its number of panel rows.
-    dated = F.col("day").isNotNull()
-    panel_row = F.dense_rank().over(by_product().orderBy(F.asc_nulls_last("day"), "country_top"))
-    numbered = bucket_countries(groups, markets).withColumn("panel_row", F.when(dated, panel_row))
     outcome = (
-        F.when(~kept, F.col("outcome"))
-        .when(~dated, "undated")
-        .when(F.max("panel_row").over(by_product()) < settings.min_obs, "sparse_sku")
+        F.when(F.col("judged") != cleaning.KEPT, F.col("judged"))
+        .when(F.col("count") < settings.min_obs, "sparse_sku")
         .otherwise("used")
     )
-    return numbered.withColumn("outcome", outcome).groupBy("country", "outcome").agg(
-        F.sum("line_count").alias("line_count"),
-        F.sum("units").alias("units"),
-        F.count_distinct("stock_code").alias("skus"),
+    return groups.join(observations, "stock_code", "left").groupBy("country", outcome.alias("outcome")).agg(
+        F.sum("line_count").alias("line_count"), F.sum("units").alias("units"), F.count("*").alias("skus")
     )
 
 

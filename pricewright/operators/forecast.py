@@ -7,8 +7,8 @@ from pricewright.functions.dates import calendar_features
 from pricewright.functions.numeric import log_price, units
 from pricewright.models.base import DemandModel
 from pricewright.operators.holdout import date_literal, last_sale_date
-from pricewright.operators.panel import ROLLING_ROWS, last_rows, latest_values, with_price_range
-from pricewright.operators.pricing import profit_curve, with_winner
+from pricewright.operators.panel import ROLLING_ROWS
+from pricewright.operators.pricing import contexts_from_days, profit_curve, with_winner
 from pricewright.schemas import SERIES
 from pricewright.settings import DEFAULTS, Settings
 from pricewright.sources.scratch import materialize
@@ -28,11 +28,10 @@ def _latest(values: Column) -> Column:
     return F.slice(values, F.greatest(F.size(values) - ROLLING_ROWS + 1, F.lit(1)), ROLLING_ROWS)
 
 
-def _starting_points(panel: DataFrame, model: DemandModel, settings: Settings) -> DataFrame:
+def _starting_points(daily_sales: DataFrame, model: DemandModel, settings: Settings) -> DataFrame:
     """One row per series: its recommended price and the quantities and prices of its last rows, oldest first."""
-    recent = last_rows(with_price_range(panel), ROLLING_ROWS)
     history = F.sort_array(F.collect_list(F.struct("sale_date", "qty", "price"))).alias("history")
-    contexts = recent.groupBy(*SERIES).agg(*latest_values(recent), history)
+    contexts = contexts_from_days(daily_sales, settings, extra=[history])
     return with_winner(profit_curve(contexts, model, settings)).select(
         *SERIES,
         "sale_date",
@@ -57,12 +56,14 @@ def _next_day_features() -> dict[str, Column]:
     }
 
 
-def forecast_demand(panel: DataFrame, model: DemandModel, settings: Settings = DEFAULTS, days: int = 7) -> DataFrame:
-    """Extend every series by ``days`` daily rows after the panel's last date.
+def forecast_demand(
+    daily_sales: DataFrame, model: DemandModel, settings: Settings = DEFAULTS, days: int = 7
+) -> DataFrame:
+    """Extend every series of the panel by ``days`` daily rows after the panel's last date.
 
     A series stays one row that carries its recent history, so a step is a projection and needs no window.
     """
-    state = materialize(_starting_points(panel, model, settings))
+    state = materialize(_starting_points(daily_sales, model, settings))
     last_date = date_literal(last_sale_date(state))
     features = _next_day_features()
     qty = units(F.col("prediction"))

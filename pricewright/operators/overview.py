@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewright.functions.dates import month_start
+from pricewright.functions.numeric import sum_or_zero
 from pricewright.operators.cleaning import dated
+from pricewright.operators.panel import summed_measures
 
 ALL = "ALL"
 DISTINCT_COUNTS = {"skus": "stock_code", "invoices": "invoice_no", "customers": "customer_id"}
@@ -17,39 +19,55 @@ FREQUENT_ITEMS_TRACKED = 4_000
 FREQUENT_SHARE = 0.0075
 
 
-def sales_overview(sales: DataFrame) -> DataFrame:
-    """Totals and exact distinct counts of bucketed sales by month and market, with subtotals and a grand total.
+def _first_appearances(sales: DataFrame) -> DataFrame:
+    """Per month, market and kind of member (product, invoice or customer): how many members count at each grain.
 
-    Lines are reduced to their distinct products, invoices and customers before the subtotals multiply them.
+    A member counts towards a subtotal only in the first of that subtotal's cells in which it occurs, which makes
+    distinct counts additive. A member has one row per cell at most by then, so none of the windows can be hot.
     """
-    month = F.date_format(F.col("sale_date").cast("timestamp_ntz"), "yyyy-MM")
-    members = dated(sales).withColumn("sale_date", month_start("sale_date")).unpivot(
-        ["sale_date", "country_top", "line_count", "qty", "revenue"], list(DISTINCT_COUNTS.values()), "kind", "member"
-    )
-    # Every line has a stock code, so the product rows carry the totals.
-    measures = ["line_count", "qty", "revenue"]
-    cells = members.where(F.col("member").isNotNull()).groupBy("sale_date", "country_top", "kind", "member").agg(
-        *[F.sum(F.when(F.col("kind") == "stock_code", F.col(name))).alias(name) for name in measures]
-    )
-    grains = {
-        "month_market": (F.col("month"), F.col("country_top")),
-        "month": (F.col("month"), F.lit(ALL)),
-        "market": (F.lit(ALL), F.col("country_top")),
-        "total": (F.lit(ALL), F.lit(ALL)),
+    cell, measures = ["month", "country_top"], ["line_count", "qty", "revenue"]
+    monthly = dated(sales).withColumn("month", month_start("sale_date"))
+    members = monthly.unpivot([*cell, *measures], list(DISTINCT_COUNTS.values()), "kind", "member")
+    occurrences = members.dropna(subset="member").groupBy("member", "kind", *cell).agg(*summed_measures())
+
+    by_month, by_market = (Window.partitionBy("member", "kind").orderBy(name) for name in cell)
+    is_first = {
+        "month_market": F.lit(True),
+        "month": ~F.lag("month").over(by_month).eqNullSafe(F.col("month")),
+        "market": ~F.lag("country_top").over(by_market).eqNullSafe(F.col("country_top")),
+        "total": F.row_number().over(by_month) == 1,
     }
-    groups = [
-        F.struct(F.lit(grain).alias("grain"), months.alias("sale_month"), markets.alias("country_top"))
-        for grain, (months, markets) in grains.items()
+    flagged = occurrences.withColumns({f"in_{grain}": flag for grain, flag in is_first.items()})
+    counts = [F.count_if(f"in_{grain}").alias(f"in_{grain}") for grain in is_first]
+    return flagged.groupBy(*cell, "kind").agg(*summed_measures(), *counts)
+
+
+def sales_overview(sales: DataFrame) -> DataFrame:
+    """Totals and exact distinct counts of bucketed sales by month and market, with subtotals and a grand total."""
+    month, market = F.date_format(F.col("month").cast("timestamp_ntz"), "yyyy-MM"), F.col("country_top")
+    both = F.lit(ALL)
+    labels = {"month_market": (month, market), "month": (month, both), "market": (both, market), "total": (both, both)}
+    subtotals = [
+        F.struct(
+            F.lit(grain).alias("grain"),
+            months.alias("sale_month"),
+            markets.alias("country_top"),
+            F.col(f"in_{grain}").alias("members"),
+        )
+        for grain, (months, markets) in labels.items()
     ]
-    keys = ["grain", "sale_month", "country_top"]
-    counted = cells.withColumn("month", month).select(F.inline(F.array(*groups)), "kind", "member", *measures)
-    distinct = counted.groupBy(*keys, "kind", "member").agg(*[F.sum(name).alias(name) for name in measures])
-    return distinct.groupBy(*keys).agg(
-        F.sum("line_count").alias("line_count"),
-        F.sum("qty").alias("units"),
-        F.sum("revenue").alias("revenue"),
-        F.try_divide(F.sum("revenue"), F.sum("qty")).alias("mean_price"),
-        *[F.count_if(F.col("kind") == column).alias(name) for name, column in DISTINCT_COUNTS.items()],
+    cells = _first_appearances(sales).select(F.inline(F.array(*subtotals)), "kind", "line_count", "qty", "revenue")
+
+    def total(column: str, kind: str = "stock_code") -> Column:
+        return sum_or_zero(F.when(F.col("kind") == kind, F.col(column)))
+
+    # Every line has a stock code, so the product cells add up to the whole.
+    return cells.groupBy("grain", "sale_month", "country_top").agg(
+        total("line_count").alias("line_count"),
+        total("qty").alias("units"),
+        total("revenue").alias("revenue"),
+        F.try_divide(total("revenue"), total("qty")).alias("mean_price"),
+        *[total("members", kind).alias(name) for name, kind in DISTINCT_COUNTS.items()],
     )
 
 

@@ -19,6 +19,7 @@ from pricewright.settings import DEFAULTS, Settings
 
 # Rolling features span this many sale days of a series, whatever the gaps between them.
 ROLLING_ROWS = 7
+ROLLING_MEANS = {"rolling_qty_7": "qty", "rolling_price_7": "price", "rolling_price_change_7": "price_change"}
 
 
 def by_product() -> WindowSpec:
@@ -29,6 +30,10 @@ def by_date(series: Sequence[str] = SERIES) -> WindowSpec:
     return Window.partitionBy(*series).orderBy("sale_date")
 
 
+def latest_first(series: Sequence[str] = SERIES) -> WindowSpec:
+    return Window.partitionBy(*series).orderBy(F.desc("sale_date"))
+
+
 def summed_measures() -> list[Column]:
     return [F.sum(name).alias(name) for name in ("line_count", "qty", "revenue")]
 
@@ -43,6 +48,10 @@ def daily_sales(market_sales: DataFrame) -> DataFrame:
     return with_mean_price(dated(market_sales).groupBy(*SERIES_DAY).agg(*summed_measures()))
 
 
+def _price_change(previous: Column) -> Column:
+    return F.coalesce(F.try_divide("price", previous) - 1, F.lit(0.0))
+
+
 def rolling_features(days: DataFrame, series: Sequence[str] = SERIES) -> DataFrame:
     """Add the means of quantity, price and relative price change over the row and the six rows before it.
 
@@ -51,13 +60,9 @@ def rolling_features(days: DataFrame, series: Sequence[str] = SERIES) -> DataFra
     """
     in_order = by_date(series)
     recent = in_order.rowsBetween(1 - ROLLING_ROWS, 0)
-    change = F.coalesce(F.try_divide("price", F.lag("price").over(in_order)) - 1, F.lit(0.0))
-    means = {
-        "rolling_qty_7": F.avg("qty").over(recent),
-        "rolling_price_7": F.avg("price").over(recent),
-        "rolling_price_change_7": F.avg("price_change").over(recent),
-    }
-    return days.withColumn("price_change", change).withColumns(means).drop("price_change")
+    changed = days.withColumn("price_change", _price_change(F.lag("price").over(in_order)))
+    means = {name: F.avg(source).over(recent) for name, source in ROLLING_MEANS.items()}
+    return changed.withColumns(means).drop("price_change")
 
 
 def with_prior_qty(panel: DataFrame) -> DataFrame:
@@ -86,9 +91,13 @@ def panel_from_days(days: DataFrame, settings: Settings = DEFAULTS, ordered: boo
     return panel.sortWithinPartitions(*SERIES_DAY) if ordered else panel
 
 
+def market_days(sales: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Daily sales in the markets that these same sales make."""
+    return daily_sales(with_markets(sales, settings.top_countries))
+
+
 def build_panel(sales: DataFrame, settings: Settings = DEFAULTS, ordered: bool = False) -> DataFrame:
-    """The panel of all sales, with markets chosen from these same sales."""
-    return panel_from_days(daily_sales(with_markets(sales, settings.top_countries)), settings, ordered)
+    return panel_from_days(market_days(sales, settings), settings, ordered)
 
 
 def price_range() -> dict[str, Column]:
@@ -101,22 +110,33 @@ def sku_price_stats(panel: DataFrame) -> DataFrame:
     return panel.groupBy("stock_code").agg(F.count("*").alias("observations"), *statistics)
 
 
-def with_price_range(panel: DataFrame) -> DataFrame:
-    """Put each product's price statistics on its rows. A panel that was just built needs no shuffle for this."""
-    return panel.withColumns({name: aggregate.over(by_product()) for name, aggregate in price_range().items()})
+def with_price_range(days: DataFrame) -> DataFrame:
+    """Put each product's price statistics on its rows."""
+    return days.withColumns({name: aggregate.over(by_product()) for name, aggregate in price_range().items()})
 
 
-def latest_values(rows: DataFrame, series: Sequence[str] = SERIES) -> list[Column]:
-    """Aggregates that give each column of a series' last row. Dates are unique within a series."""
-    return [F.max_by(name, "sale_date").alias(name) for name in rows.columns if name not in series]
+def latest_values(columns: Sequence[str]) -> list[Column]:
+    """Aggregates that give columns of a series' last row. Dates are unique within a series."""
+    return [F.expr(f"max_by({name}, sale_date) AS {name}") for name in columns]
 
 
-def latest_context(rows: DataFrame, series: Sequence[str] = SERIES) -> DataFrame:
+def latest_context(panel: DataFrame) -> DataFrame:
     """The last row of each series, however old."""
-    return rows.groupBy(*series).agg(*latest_values(rows, series))
+    return panel.groupBy(*SERIES).agg(*latest_values([name for name in panel.columns if name not in SERIES]))
 
 
 def last_rows(rows: DataFrame, count: int, series: Sequence[str] = SERIES) -> DataFrame:
     """The last ``count`` rows of each series."""
-    recency = F.row_number().over(Window.partitionBy(*series).orderBy(F.desc("sale_date")))
-    return rows.withColumn("recency", recency).where(F.col("recency") <= count).drop("recency")
+    numbered = rows.withColumn("recency", F.row_number().over(latest_first(series)))
+    return numbered.where(f"recency <= {count}").drop("recency")
+
+
+def latest_features(days: DataFrame, series: Sequence[str] = SERIES, extra: Sequence[Column] = ()) -> DataFrame:
+    """The last day of each series with its rolling features, which are not worked out for any earlier day.
+
+    ``extra`` are further aggregates over the rows of that day's rolling window.
+    """
+    changed = days.withColumn("price_change", _price_change(F.lead("price").over(latest_first(series))))
+    means = [F.avg(source).alias(name) for name, source in ROLLING_MEANS.items()]
+    values = latest_values([name for name in days.columns if name not in series])
+    return last_rows(changed, ROLLING_ROWS, series).groupBy(*series).agg(*values, *means, *extra)

@@ -1,5 +1,6 @@
 """Choosing a price for every product and market from a grid of candidates."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -7,22 +8,39 @@ from pyspark.sql import functions as F
 
 from pricewright import schemas
 from pricewright.functions.curves import as_recommendation, best_price, candidate, even_prices
+from pricewright.functions.dates import calendar_features
 from pricewright.functions.numeric import SMALLEST_PRICE, TOLERANCE, log_price, ratio_if_above, units
 from pricewright.models.base import DemandModel
 from pricewright.operators.holdout import date_literal
 from pricewright.operators.ordering import OrderedRows
-from pricewright.operators.panel import latest_context, with_price_range
-from pricewright.schemas import SERIES
+from pricewright.operators.panel import (
+    filter_sparse_skus,
+    latest_context,
+    latest_features,
+    sku_price_stats,
+    with_price_range,
+)
+from pricewright.schemas import SERIES, SERIES_DAY
 from pricewright.settings import DEFAULTS, Settings
 
 
+def contexts_from_days(days: DataFrame, settings: Settings = DEFAULTS, extra: Sequence[Column] = ()) -> DataFrame:
+    """What each series is priced on: its last panel row and its product's price statistics.
+
+    This takes one shuffle and one sort of the daily sales and skips the rest of the panel.
+    """
+    clustered = days.select(*SERIES_DAY, "qty", "price").repartition("stock_code")
+    in_order = clustered.sortWithinPartitions(*SERIES, F.desc("sale_date"))
+    latest = latest_features(filter_sparse_skus(with_price_range(in_order), settings.min_obs), extra=extra)
+    return latest.withColumns({**calendar_features("sale_date"), "log_price": log_price(F.col("price"))})
+
+
 def pricing_contexts(panel: DataFrame) -> DataFrame:
-    """What each series is priced on: its last row and its product's price statistics, from one pass."""
-    return latest_context(with_price_range(panel))
+    """The same contexts from a stored panel. Both halves are aggregates, so little of it is shuffled."""
+    return attach_sku_stats(latest_context(panel), sku_price_stats(panel))
 
 
 def attach_sku_stats(latest: DataFrame, stats: DataFrame) -> DataFrame:
-    """Pricing contexts from the series' last rows and statistics that are stored already."""
     return latest.join(stats.select("stock_code", *schemas.PRICE_RANGE.names), "stock_code", "left")
 
 

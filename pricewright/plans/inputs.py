@@ -9,8 +9,8 @@ from pricewright.models.storage import ModelRegistry
 from pricewright.models.trees import TreeTableModel
 from pricewright.operators import cleaning, markets
 from pricewright.operators.holdout import TimeSplit, time_split
-from pricewright.operators.panel import build_panel
-from pricewright.operators.pricing import pricing_contexts, profit_curve
+from pricewright.operators.panel import daily_sales, panel_from_days
+from pricewright.operators.pricing import contexts_from_days, profit_curve
 from pricewright.settings import DEFAULTS, Settings
 from pricewright.sources.scratch import materialize
 from pricewright.sources.tables import read_input, read_lines, table_path
@@ -50,9 +50,12 @@ class Inputs:
     def market_sales(self) -> DataFrame:
         return markets.with_markets(self.sales(), self.settings.top_countries)
 
+    def days(self) -> DataFrame:
+        return daily_sales(self.market_sales())
+
     def panel(self) -> DataFrame:
         """The panel as a plan, for jobs that pass over it once."""
-        return build_panel(self.sales(), self.settings)
+        return panel_from_days(self.days(), self.settings)
 
     def split(self, *columns: str) -> TimeSplit:
         """The panel or some of its columns, stored because its last date must be known before it can be split."""
@@ -62,7 +65,7 @@ class Inputs:
         return time_split(materialize(drop_incomplete_rows(self.panel())), self.settings)
 
     def contexts(self) -> DataFrame:
-        return pricing_contexts(self.panel())
+        return contexts_from_days(self.days(), self.settings)
 
     def curves(self) -> DataFrame:
         """Every series' profit curve under the saved model."""

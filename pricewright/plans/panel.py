@@ -24,8 +24,8 @@ def sku_price_stats(
 
 def latest_contexts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give the row on which each product and market is priced, its age and the product's price range."""
-    contexts = materialize(Inputs(spark, data_dir, settings).contexts().drop("qty", "log_qty", "log_price"))
-    values = [name for name in contexts.columns if name not in schemas.SERIES_DAY]
+    contexts = materialize(Inputs(spark, data_dir, settings).contexts())
+    values = ["price", "dow", "month", "is_weekend", *panel.ROLLING_MEANS, *schemas.PRICE_RANGE.names]
     return pricing.with_age(contexts, last_sale_date(contexts)).select(*schemas.SERIES_DAY, "age_days", *values)
 
 

@@ -107,4 +107,4 @@ def recursive_demand_forecast(
 ) -> DataFrame:
     """Forecast the next days' demand at the recommended prices, feeding each day's forecast into the next."""
     inputs = Inputs(spark, data_dir, settings)
-    return forecast_demand(inputs.panel(), inputs.saved_model(), settings, days)
+    return forecast_demand(inputs.days(), inputs.saved_model(), settings, days)

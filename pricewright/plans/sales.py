@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricewright.operators import cancellations, cleaning, costs, coverage, markets, overview, panel
+from pricewright.operators import cancellations, cleaning, costs, coverage, markets, overview
 from pricewright.plans.inputs import Inputs
 from pricewright.settings import DEFAULTS, Settings
 
@@ -26,7 +26,7 @@ def country_buckets(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 def daily_sales(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Roll the lines up to daily units and quantity-weighted prices, rarely sold products included."""
-    return panel.daily_sales(Inputs(spark, data_dir, settings).market_sales())
+    return Inputs(spark, data_dir, settings).days()
 
 
 def sku_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from pricewright import schemas
 from pricewright.operators import cleaning
 from pricewright.operators.changes import upsert_prices
-from pricewright.operators.panel import build_panel
-from pricewright.operators.pricing import pricing_contexts, recommend
+from pricewright.operators.panel import market_days
+from pricewright.operators.pricing import contexts_from_days, recommend
 from pricewright.plans.inputs import Inputs
 from pricewright.settings import DEFAULTS, Settings
 from pricewright.sources.scratch import output_folder
@@ -64,6 +64,6 @@ def upsert_recommendations(
     lines, model = inputs.table("invoice_lines"), inputs.saved_model()
     book = VersionedTable(spark, f"{output_folder(spark, output_dir)}/price_book", schemas.PRICE_BOOK)
     for name, known in {"history": lines.where(F.col("loaded_at") <= _history_end(lines)), "catch-up": lines}.items():
-        contexts = pricing_contexts(build_panel(cleaning.sales(known, settings), settings))
+        contexts = contexts_from_days(market_days(cleaning.sales(known, settings), settings), settings)
         book.merge(name, recommend(contexts, model, settings), upsert_prices)
     return book.read()

@@ -10,7 +10,6 @@ from pyspark.sql.types import StructType
 from pricewright.functions.dates import month_start
 from pricewright.sources import files
 from pricewright.sources.formats import small_table
-from pricewright.sources.scratch import cached
 
 PERIOD = "period"
 NO_PERIOD = "none"
@@ -44,21 +43,17 @@ class VersionedTable:
             return small_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def periods_of(self, rows: DataFrame) -> list[str]:
-        """The months in which rows fall."""
-        if not self.by_month_of:
-            return [NO_PERIOD]
-        return [row[0] for row in rows.select(self._period()).distinct().collect()]
+    def periods_touched(self, rows: DataFrame) -> list[str]:
+        """The stored months in which some of the rows fall."""
+        stored = list(self._version()["periods"])
+        if not (stored and self.by_month_of):
+            return stored
+        return [period for (period,) in rows.select(self._period()).distinct().collect() if period in stored]
 
     def merge(self, load: str, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the months that ``incoming`` touches by ``combine(their stored rows, incoming)``."""
-        if self.has_load(load):
-            return
-        if not self.by_month_of:
-            self._commit(load, combine(self.read(), incoming), [NO_PERIOD])
-            return
-        with cached(incoming):
-            touched = self.periods_of(incoming)
+        if not self.has_load(load):
+            touched = self.periods_touched(incoming)
             self._commit(load, combine(self.read(touched), incoming), touched)
 
     def append(self, load: str, rows: DataFrame) -> None:

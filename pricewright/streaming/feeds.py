@@ -1,12 +1,14 @@
 """Streams of invoice lines, and replaying a table as if it had arrived in deliveries."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricewright import schemas
+from pricewright.session import side_by_side
 from pricewright.sources import files
 from pricewright.sources.scratch import scratch_path
 from pricewright.sources.workbooks import unpack_uploads
@@ -22,7 +24,7 @@ def read_line_stream(spark: SparkSession, inbox: str, max_files_per_batch: int |
     return reader.parquet(inbox)
 
 
-def catch_up(queries: Iterable[StreamingQuery]) -> None:
+def catch_up(queries: Sequence[StreamingQuery]) -> None:
     """Wait for streams that stop by themselves. If one fails, the others are stopped too."""
     try:
         for query in queries:
@@ -42,15 +44,14 @@ def _delivery_number(rows: DataFrame, arrival: str, deliveries: int) -> Column:
 def replay_lines(lines: DataFrame, deliveries: int = DELIVERIES) -> Iterator[DataFrame]:
     """Move a table's lines into an inbox in order of arrival, yielding the inbox's stream after each delivery."""
     spark = lines.sparkSession
-    root = scratch_path(spark)
-    numbered = lines.withColumn("delivery", _delivery_number(lines, "loaded_at", deliveries))
-    numbered.write.partitionBy("delivery").parquet(f"{root}/waiting")
+    root, delivery = scratch_path(spark), _delivery_number(lines, "loaded_at", deliveries)
+    waiting = [f"{root}/waiting/{number}" for number in range(deliveries)]
+    packing = [partial(lines.where(delivery == number).write.parquet, path) for number, path in enumerate(waiting)]
+    side_by_side(spark, packing)
     files.make_folder(spark, f"{root}/inbox")
-    for number in range(deliveries):
-        waiting = f"{root}/waiting/delivery={number}"
-        if files.exists(spark, waiting):
-            files.publish(spark, waiting, f"{root}/inbox/delivery-{number}")
-            yield read_line_stream(spark, f"{root}/inbox")
+    for number, path in enumerate(waiting):
+        files.publish(spark, path, f"{root}/inbox/{number}")
+        yield read_line_stream(spark, f"{root}/inbox")
 
 
 def replay_uploads(uploads: DataFrame, deliveries: int = DELIVERIES) -> Iterator[str]:

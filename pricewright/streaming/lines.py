@@ -10,7 +10,6 @@ from pricewright.operators import cleaning
 from pricewright.schemas import DATE, LONG, TEXT, record
 from pricewright.settings import DEFAULTS, Settings
 from pricewright.sources import files
-from pricewright.sources.versioned import VersionedTable
 from pricewright.streaming.live import LiveResult, start_query
 
 CLEAN_LINES = record(schemas.LOADED_LINES, sale_date=DATE)
@@ -68,13 +67,10 @@ class LiveDistinctLines(LiveResult):
     Copies share their sale date, so new lines are compared only with the stored lines of their own months.
     """
 
-    @property
-    def lines(self) -> VersionedTable:
-        return self.table("distinct_lines", DISTINCT_LINES, by_month_of="sale_date")
-
-    @property
-    def tallies(self) -> VersionedTable:
-        return self.table("tallies", PRODUCT_TALLIES)
+    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
+        super().__init__(spark, folder, settings)
+        self.lines = self.table("distinct_lines", DISTINCT_LINES, by_month_of="sale_date")
+        self.tallies = self.table("tallies", PRODUCT_TALLIES)
 
     def relevant(self, lines: DataFrame) -> DataFrame:
         return cleaning.kept_lines(lines, self.settings).select(*DISTINCT_LINES.names)
@@ -84,7 +80,7 @@ class LiveDistinctLines(LiveResult):
             sums = [F.sum(name).alias(name) for name in ("line_count", "qty")]
             return stored.unionByName(incoming).groupBy("stock_code").agg(*sums)
 
-        arrived, seen = rows.alias("arrived"), self.lines.read(self.lines.periods_of(rows)).alias("seen")
+        arrived, seen = rows.alias("arrived"), self.lines.read(self.lines.periods_touched(rows)).alias("seen")
         is_copy = [F.col(f"arrived.{name}").eqNullSafe(F.col(f"seen.{name}")) for name in schemas.LINES.names]
         self.lines.append(load, arrived.distinct().join(seen, is_copy, "left_anti"))
         counted = rows.select("stock_code", F.lit(1).alias("line_count"), F.col("quantity").alias("qty"))

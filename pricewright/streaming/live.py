@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from pricewright.operators import cleaning
-from pricewright.schemas import COUNTRY_DAY
+from pricewright.operators.changes import as_totals
 from pricewright.settings import DEFAULTS, Settings
 from pricewright.sources.versioned import VersionedTable
 
@@ -36,7 +36,7 @@ class LiveResult(ABC):
 
     def relevant(self, lines: DataFrame) -> DataFrame:
         """The rows and columns that ``absorb`` needs. This runs inside the stream, where it prunes the file scan."""
-        return cleaning.sales(lines, self.settings).select(*COUNTRY_DAY, "line_count", "qty", "revenue", "loaded_at")
+        return as_totals(cleaning.sales(lines, self.settings))
 
     @abstractmethod
     def absorb(self, load: str, rows: DataFrame) -> None:

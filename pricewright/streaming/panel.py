@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewright import schemas
-from pricewright.operators.changes import Revision, add_daily_totals, apply_changes, daily_totals, panel_changes
-from pricewright.operators.panel import build_panel, sku_price_stats
+from pricewright.operators.changes import Revision, add_daily_totals, apply_changes, panel_changes
+from pricewright.operators.panel import build_panel, panel_from_days, sku_price_stats
 from pricewright.settings import DEFAULTS, Settings
 from pricewright.sources.scratch import materialize
 from pricewright.streaming.live import LiveResult
@@ -23,8 +23,8 @@ class LivePanel(LiveResult):
         self.changes = self.table("changes", PANEL_CHANGES)
 
     def initialize(self, name: str, lines: DataFrame) -> None:
-        """Build all tables from a history of lines. This is cheaper than a load, as there is nothing to compare."""
-        self.totals.replace(name, daily_totals(self.relevant(lines)))
+        """Fill empty tables from a history of lines. This is cheaper than a load, as there is nothing to compare."""
+        self.totals.merge(name, self.relevant(lines), add_daily_totals)
         self.panel.replace(name, build_panel(self.totals.read(), self.settings))
         self.sku_stats.replace(name, sku_price_stats(self.panel.read()))
 
@@ -32,9 +32,10 @@ class LivePanel(LiveResult):
         # The totals are committed last, so an interrupted load finds them as they were and derives the same revision.
         if self.totals.has_load(load):
             return
-        incoming = materialize(daily_totals(rows))
+        incoming = materialize(rows)
         revision = Revision.of(self.totals.read(), incoming, self.settings)
-        self.changes.replace(load, panel_changes(revision.covered(self.panel.read()), revision.panel))
+        rebuilt = panel_from_days(revision.days, self.settings)
+        self.changes.replace(load, panel_changes(revision.covered(self.panel.read()), rebuilt))
         self.panel.merge(load, self.changes.read(), apply_changes)
         self.sku_stats.merge(load, sku_price_stats(revision.covered(self.panel.read())), revision.splice)
         self.totals.merge(load, incoming, add_daily_totals)

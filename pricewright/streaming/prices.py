@@ -10,14 +10,14 @@ from pricewright.models.evaluation import holdout_mae
 from pricewright.models.features import drop_incomplete_rows
 from pricewright.models.storage import ModelRegistry, measure_and_save
 from pricewright.models.training import fit_demand_model
-from pricewright.operators.changes import Revision, add_daily_totals, daily_totals
+from pricewright.operators.changes import Revision, add_daily_totals
 from pricewright.operators.holdout import TimeSplit, time_split
 from pricewright.operators.panel import build_panel
-from pricewright.operators.pricing import pricing_contexts, recommend
+from pricewright.operators.pricing import contexts_from_days, pricing_contexts, recommend
 from pricewright.schemas import BOOLEAN, DATE, DOUBLE, LONG, TEXT, record
 from pricewright.settings import DEFAULTS, Settings
 from pricewright.sources.formats import small_table
-from pricewright.sources.scratch import cached, materialize
+from pricewright.sources.scratch import materialize
 from pricewright.streaming.live import LiveResult
 
 DRIFT_LOG = record(
@@ -49,11 +49,10 @@ class LivePrices(LiveResult):
         # The totals are committed last, so an interrupted load finds them as they were and derives the same revision.
         if self.totals.has_load(load):
             return
-        with cached(daily_totals(rows)) as incoming:
-            revision = Revision.of(self.totals.read(), incoming, self.settings)
-            repriced = recommend(pricing_contexts(revision.panel), self.model, self.settings)
-            self.recommendations.merge(load, repriced, revision.splice)
-            self.totals.merge(load, incoming, add_daily_totals)
+        revision = Revision.of(self.totals.read(), rows, self.settings)
+        repriced = recommend(contexts_from_days(revision.days, self.settings), self.model, self.settings)
+        self.recommendations.merge(load, repriced, revision.splice)
+        self.totals.merge(load, rows, add_daily_totals)
 
     def read(self) -> DataFrame:
         return self.recommendations.read()
@@ -100,7 +99,7 @@ class SelfTuningPrices(LiveResult):
     def absorb(self, load: str, rows: DataFrame) -> None:
         if self.log.has_load(load):
             return
-        self.totals.merge(load, daily_totals(rows), add_daily_totals)
+        self.totals.merge(load, rows, add_daily_totals)
         panel = materialize(build_panel(self.totals.read(), self.settings))
         model, findings = self._review(load, time_split(drop_incomplete_rows(panel), self.settings))
         self.recommendations.replace(load, recommend(pricing_contexts(panel), model, self.settings))

@@ -6,15 +6,17 @@ from pyspark.sql import functions as F
 from pricewright import schemas
 from pricewright.functions.dates import week_start
 from pricewright.operators import cleaning, panel
-from pricewright.operators.changes import add_daily_totals, daily_totals
+from pricewright.operators.changes import add_daily_totals
 from pricewright.operators.constraints import price_floors
 from pricewright.schemas import COUNTRY_DAY, DATE, DOUBLE, LONG, TEXT, record
 from pricewright.settings import DEFAULTS, Settings
-from pricewright.sources.versioned import VersionedTable
 from pricewright.streaming.live import LiveResult
 
 PRODUCT_COUNTRY = ["stock_code", "country"]
 RECENT_DAYS = record(stock_code=TEXT, country=TEXT, sale_date=DATE, line_count=LONG, qty=LONG, revenue=DOUBLE)
+CONTEXTS = record(
+    stock_code=TEXT, country=TEXT, sale_date=DATE, qty=LONG, price=DOUBLE, **dict.fromkeys(panel.ROLLING_MEANS, DOUBLE)
+)
 BREACHES = record(
     stock_code=TEXT, week_start=DATE, breach_lines=LONG, breach_units=LONG, lowest_price=DOUBLE, shortfall=DOUBLE
 )
@@ -23,12 +25,12 @@ BREACHES = record(
 class LiveDailySales(LiveResult):
     """Lines, units and quantity-weighted price per product, country and day."""
 
-    @property
-    def totals(self) -> VersionedTable:
-        return self.table("daily_totals", schemas.DAILY_TOTALS, by_month_of="sale_date")
+    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
+        super().__init__(spark, folder, settings)
+        self.totals = self.table("daily_totals", schemas.DAILY_TOTALS, by_month_of="sale_date")
 
     def absorb(self, load: str, rows: DataFrame) -> None:
-        self.totals.merge(load, daily_totals(rows), add_daily_totals)
+        self.totals.merge(load, rows, add_daily_totals)
 
     def read(self) -> DataFrame:
         return panel.with_mean_price(cleaning.dated(self.totals.read()))
@@ -41,23 +43,22 @@ class LiveContexts(LiveResult):
     add days, so a day that has dropped out of the eight can never matter again and the state stays bounded.
     """
 
-    @property
-    def recent_days(self) -> VersionedTable:
-        features = record(price=DOUBLE, rolling_qty_7=DOUBLE, rolling_price_7=DOUBLE, rolling_price_change_7=DOUBLE)
-        return self.table("recent_days", record(RECENT_DAYS, features, is_latest=schemas.BOOLEAN))
+    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
+        super().__init__(spark, folder, settings)
+        self.recent_days = self.table("recent_days", RECENT_DAYS)
+        self.contexts = self.table("contexts", CONTEXTS)
 
     def absorb(self, load: str, rows: DataFrame) -> None:
-        def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-            both = stored.select(*RECENT_DAYS.names).unionByName(incoming)
-            days = both.groupBy(*COUNTRY_DAY).agg(*panel.summed_measures())
-            recent = panel.with_mean_price(panel.last_rows(days, panel.ROLLING_ROWS + 1, PRODUCT_COUNTRY))
-            is_latest = F.lead("sale_date").over(panel.by_date(PRODUCT_COUNTRY)).isNull()
-            return panel.rolling_features(recent, PRODUCT_COUNTRY).withColumn("is_latest", is_latest)
+        def keep_latest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+            days = stored.unionByName(incoming).groupBy(*COUNTRY_DAY).agg(*panel.summed_measures())
+            return panel.last_rows(days, panel.ROLLING_ROWS + 1, PRODUCT_COUNTRY)
 
-        self.recent_days.merge(load, cleaning.dated(rows).select(*RECENT_DAYS.names), combine)
+        self.recent_days.merge(load, cleaning.dated(rows).select(*RECENT_DAYS.names), keep_latest)
+        days = panel.with_mean_price(self.recent_days.read())
+        self.contexts.replace(load, panel.latest_features(days, PRODUCT_COUNTRY))
 
     def read(self) -> DataFrame:
-        return self.recent_days.read().where("is_latest").drop("line_count", "revenue", "is_latest")
+        return self.contexts.read()
 
 
 class LiveFloorBreaches(LiveResult):
@@ -80,11 +81,12 @@ class LiveFloorBreaches(LiveResult):
         )
 
     def absorb(self, load: str, rows: DataFrame) -> None:
-        def weekly(breaches: DataFrame) -> DataFrame:
+        def add_up(stored: DataFrame, incoming: DataFrame) -> DataFrame:
             sums = [F.sum(name).alias(name) for name in ("breach_lines", "breach_units", "shortfall")]
-            return breaches.groupBy("stock_code", "week_start").agg(*sums, F.min("lowest_price").alias("lowest_price"))
+            weeks = stored.unionByName(incoming).groupBy("stock_code", "week_start")
+            return weeks.agg(*sums, F.min("lowest_price").alias("lowest_price"))
 
-        self.breaches.merge(load, weekly(rows), lambda stored, incoming: weekly(stored.unionByName(incoming)))
+        self.breaches.merge(load, rows, add_up)
 
     def read(self) -> DataFrame:
         return self.breaches.read()
