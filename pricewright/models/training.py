@@ -17,7 +17,7 @@ from pricewright.settings import DEFAULTS, Settings
 from pricewright.sources.scratch import shared_folder
 
 # Every tree level is a job of its own, so tasks should be neither tiny nor too large to cache.
-MIN_ROWS_PER_TASK = 10_000
+MIN_ROWS_PER_TASK = 20_000
 MAX_ROWS_PER_TASK = 2_000_000
 FOREST_TREES = 20
 FOREST_DEPTH = 8

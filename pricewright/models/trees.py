@@ -1,7 +1,10 @@
 """A demand model that was saved as a table with one regression tree per row."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -11,29 +14,32 @@ from pricewright.models.base import DemandModel
 from pricewright.models.leaf_masks import LeafMasks
 from pricewright.sources.formats import write_parquet
 
-MARKET_PREFIX = "country_top="
 TREES_PER_BLOCK = 50
 # The model is sent to every executor, so its size is checked on loading.
 MAX_TREES = 2_000
 MAX_NODES_PER_TREE = 1_023
 
 
-def feature_column(name: str) -> Column:
-    """A tree's feature as a number: a panel column, or 0/1 for 'country_top=NAME'."""
-    if name.startswith(MARKET_PREFIX):
-        return F.col("country_top").eqNullSafe(name.removeprefix(MARKET_PREFIX)).cast("double")
-    return F.col(name).cast("double")
+def _scoring_function(blocks: list[LeafMasks]) -> Callable[[Column], Column]:
+    """A function from an array of log prices to the array of a row's predictions at them."""
+    features = sorted({name for block in blocks for name in block.context_features})
+    # A feature is a panel column, or 'country_top=NAME' for whether that column has this value.
+    columns = sorted({name.partition("=")[0] for name in features})
 
+    def values_of(feature: str, arrays: dict[str, pa.Array]) -> np.ndarray:
+        column, is_indicator, value = feature.partition("=")
+        numbers = pc.equal(arrays[column], value).fill_null(False) if is_indicator else arrays[column]
+        return numbers.cast(pa.float64()).to_numpy(zero_copy_only=False)
 
-def _scoring_function(blocks: list[LeafMasks], features: list[str]):
-    def score_trees(log_prices: pa.Array, *columns: pa.Array) -> pa.Array:
-        context = {name: column.to_numpy(zero_copy_only=False) for name, column in zip(features, columns)}
+    @F.arrow_udf(ArrayType(schemas.DOUBLE))
+    def score_trees(log_prices: pa.Array, *arrays: pa.Array) -> pa.Array:
+        context = {feature: values_of(feature, dict(zip(columns, arrays))) for feature in features}
         counts = log_prices.value_lengths().fill_null(0).to_numpy()
         points = log_prices.flatten().to_numpy(zero_copy_only=False)
         scores = sum((block.score(context, points, counts) for block in blocks), np.zeros(len(points)))
         return pa.ListArray.from_arrays(np.append(0, counts).cumsum(dtype=np.int32), scores)
 
-    return F.arrow_udf(score_trees, ArrayType(schemas.DOUBLE))
+    return lambda log_prices: score_trees(log_prices, *columns)
 
 
 class TreeTableModel(DemandModel):
@@ -50,10 +56,7 @@ class TreeTableModel(DemandModel):
         if len(listed) > MAX_TREES or None in listed:
             raise ValueError(f"A saved model may have {MAX_TREES} trees of {MAX_NODES_PER_TREE} nodes at most")
         starts = range(0, len(listed), TREES_PER_BLOCK)
-        blocks = [LeafMasks(listed[first : first + TREES_PER_BLOCK]) for first in starts]
-        features = sorted({name for block in blocks for name in block.context_features})
-        self._context = [feature_column(name) for name in features]
-        self._score = _scoring_function(blocks, features)
+        self._score = _scoring_function([LeafMasks(listed[first : first + TREES_PER_BLOCK]) for first in starts])
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TreeTableModel":
@@ -63,7 +66,7 @@ class TreeTableModel(DemandModel):
         write_parquet(self.trees, path)
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("prediction", self._score(F.array("log_price"), *self._context)[0])
+        return rows.withColumn("prediction", self._score(F.array("log_price"))[0])
 
     def predict_each(self, rows: DataFrame, log_prices: Column) -> DataFrame:
-        return rows.withColumn("predictions", self._score(log_prices, *self._context))
+        return rows.withColumn("predictions", self._score(log_prices))

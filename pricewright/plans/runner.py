@@ -54,34 +54,41 @@ def run_stages(
 ) -> list[StageReport]:
     """Run stages on a source of workbooks or invoice lines, and report each one. None runs after a failed one.
 
-    The run's journal lists the stages whose output is current. Starting a stage strikes it and all later ones from the
-    list, so ``resume`` reuses neither unfinished output, nor output of older input or other settings.
+    The run's journal has the settings and input of each finished stage, and None for one that started but did not
+    finish. Starting a stage strikes all later ones from it, so ``resume`` reuses neither unfinished output nor output
+    that was made from older results or with other settings.
     """
     if "prepare" in stages:
         require_input(run.spark, source)
     journal = Journal(run.spark, run.path("journal"))
-    finished = journal.latest({})
+    recipes = journal.latest({})
     actions = dict(zip(STAGES, [lambda: run.prepare(source), run.train, run.recommend, run.evaluate]))
 
+    def execute(stage: str, recipe: dict) -> int:
+        position = STAGES.index(stage)
+        for earlier in STAGES[:position]:
+            if recipes.get(earlier, {}) is None and not (earlier == "train" and run.saved_model):
+                raise MissingInputError(f"The stage {earlier} did not finish in {run.folder}")
+        for later in STAGES[position:]:
+            recipes.pop(later, None)
+        journal.append(recipes | {stage: None})
+        actions[stage]()
+        rows, recipes[stage] = stored_rows(run, stage), recipe
+        journal.append(recipes)
+        return rows
+
     def attempt(stage: str) -> StageReport:
         recipe = {"settings": asdict(run.settings), "input": source if stage == "prepare" else run.saved_model}
-        if resume and finished.get(stage) == recipe:
+        if resume and recipes.get(stage) == recipe:
             try:
                 return StageReport(stage, "reused", stored_rows(run, stage))
             except MissingInputError as gone:
                 log.warning("Stage %s has to run again: %s", stage, gone)
-        for outdated in STAGES[STAGES.index(stage) :]:
-            finished.pop(outdated, None)
-        journal.append(finished)
         try:
-            actions[stage]()
-            rows = stored_rows(run, stage)
+            return StageReport(stage, "ok", execute(stage, recipe))
         except Exception as error:
             log.error("Stage %s failed: %s", stage, error)
             return StageReport(stage, "failed", error=error)
-        finished[stage] = recipe
-        journal.append(finished)
-        return StageReport(stage, "ok", rows)
 
     reports: list[StageReport] = []
     for stage in stages:

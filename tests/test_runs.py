@@ -135,6 +135,8 @@ def test_absent_recommendations_mean_own_prices_but_unfinished_ones_are_an_error
     run_stages(runs.InterruptedRun(run.spark, run.folder), None, stages=["recommend"])
     with pytest.raises(MissingInputError, match="recommendations"):
         run.evaluate()
+    (report,) = run_stages(run, None, stages=["evaluate"])
+    assert "recommend did not finish" in str(report.error)
 
 
 def test_an_absent_input_fails_before_anything_is_written(spark, tmp_path):
