@@ -50,7 +50,7 @@ class Revision:
         markets = own_markets(history, settings.top_countries)
         products = None
         if set(markets) == set(own_markets(stored, settings.top_countries)):
-            products = incoming.select("stock_code").distinct()
+            products = incoming.groupBy("stock_code").agg(F.min("sale_date").alias("first_changed"))
             history = stored.join(products, "stock_code", "left_semi").unionByName(incoming)
         return cls(daily_sales(bucket_countries(history, markets)), products)
 
@@ -58,6 +58,17 @@ class Revision:
         """The rows of a stored result that this revision supersedes."""
         return rows if self.products is None else rows.join(self.products, "stock_code", "left_semi")
 
+    def reachable(self, panel: DataFrame, modelled: DataFrame) -> DataFrame:
+        """The panel rows that can differ after the load.
+
+        Features only look back, so a product that was already ``modelled`` is unchanged before its earliest new sale.
+        """
+        if self.products is None:
+            return panel
+        known = self.products.join(modelled.select("stock_code", F.lit(True).alias("known")), "stock_code", "left")
+        in_reach = F.col("known").isNull() | (F.col("sale_date") >= F.col("first_changed"))
+        return panel.join(known, "stock_code").where(in_reach).select(*panel.columns)
+
     def splice(self, stored: DataFrame, revised: DataFrame) -> DataFrame:
         """A stored result with its superseded rows replaced."""
         if self.products is None:

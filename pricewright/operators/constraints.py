@@ -1,4 +1,4 @@
-"""Pricing under commercial limits: a minimum advertised price, a daily supply, a volume to keep."""
+"""Pricing under commercial limits: a minimum advertised price, a largest move, a daily supply, a volume to keep."""
 
 import numpy as np
 import pyarrow as pa
@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from pricewright.functions.curves import as_recommendation, best_price, near_best
+from pricewright.functions.curves import as_recommendation, best_price, even_prices, near_best
 from pricewright.functions.numeric import TOLERANCE
 from pricewright.models.base import DemandModel
+from pricewright.operators.history import with_trimmed_range
+from pricewright.operators.panel import latest_context
 from pricewright.operators.pricing import price_grid, profit_curve, with_winner
 from pricewright.schemas import INT, SERIES
 from pricewright.settings import DEFAULTS, Settings
@@ -50,6 +52,28 @@ def recommend_above_floor(
     )
 
 
+def recommend_with_guardrails(
+    panel: DataFrame, model: DemandModel, max_move: float, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Recommend prices that could go live unseen: within the range really charged, and near the current price.
+
+    The standard grid follows every mistyped price and reaches beyond the data, where trees promise unlimited profit.
+    Here outliers are ignored, also when finding the current price, and that price stays unless a candidate beats it.
+    """
+    current = F.col("current_price")
+    plausible = F.when(F.col("side").isNull(), F.col("price")).otherwise(F.col("median_price"))
+    contexts = latest_context(with_trimmed_range(panel).withColumn("current_price", plausible).drop("side"))
+    bounds = {
+        "lowest_allowed": F.greatest("trimmed_min_price", current * (1 - max_move)),
+        "highest_allowed": F.least("trimmed_max_price", current * (1 + max_move)),
+    }
+    # The current price is listed first, so it wins a tie.
+    prices = F.concat(F.array(current), even_prices(*map(F.col, bounds), settings.grid_steps))
+    curves = with_winner(profit_curve(contexts.withColumns(bounds), model, settings, prices))
+    current_profit = F.col("curve")[0]["profit"].alias("current_profit")
+    return curves.select(*SERIES, current, *bounds, *as_recommendation(F.col("winner")), current_profit)
+
+
 def best_choice_within(qty: np.ndarray, profit: np.ndarray, limit: float) -> np.ndarray:
     """One candidate per market (a row of each matrix) for the most profit with at most ``limit`` units in all.
 

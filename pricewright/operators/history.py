@@ -20,20 +20,16 @@ def flag_price_outliers(panel: DataFrame, factor: float = OUTLIER_FACTOR) -> Dat
     return centred.withColumns({"price_ratio": ratio, "side": side})
 
 
-def price_outliers(panel: DataFrame, factor: float = OUTLIER_FACTOR) -> DataFrame:
-    """The days whose price is out by more than a factor, with the product's price range on all other days."""
+def with_trimmed_range(panel: DataFrame, factor: float = OUTLIER_FACTOR) -> DataFrame:
+    """Flag the outliers, and add each product's lowest and highest price on all other days."""
     ordinary = F.when(F.col("side").isNull(), F.col("price"))
-    trimmed = flag_price_outliers(panel, factor).select(
-        *SERIES_DAY,
-        "qty",
-        "price",
-        "median_price",
-        "price_ratio",
-        "side",
-        F.min(ordinary).over(by_product()).alias("trimmed_min_price"),
-        F.max(ordinary).over(by_product()).alias("trimmed_max_price"),
-    )
-    return trimmed.where(F.col("side").isNotNull())
+    ends = {"trimmed_min_price": F.min(ordinary), "trimmed_max_price": F.max(ordinary)}
+    return flag_price_outliers(panel, factor).withColumns({name: end.over(by_product()) for name, end in ends.items()})
+
+
+def price_outliers(panel: DataFrame, factor: float = OUTLIER_FACTOR) -> DataFrame:
+    """The days whose price is out by more than a factor, with the product's price range without them."""
+    return with_trimmed_range(panel.select(*SERIES_DAY, "qty", "price"), factor).where(F.col("side").isNotNull())
 
 
 def price_changes(panel: DataFrame, threshold: float = MARKED_CHANGE) -> DataFrame:

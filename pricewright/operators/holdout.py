@@ -6,6 +6,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricewright.functions.numeric import sum_or_zero
+from pricewright.schemas import SERIES
 from pricewright.settings import DEFAULTS, Settings
 
 
@@ -45,6 +47,18 @@ class TimeSplit:
         return TimeSplit(self.train, days_before(self.cutoff, days))
 
 
+def stage_counts(split: TimeSplit) -> DataFrame:
+    """One row with the panel's rows and products, the two sides of the split and the number of series to price."""
+    series = split.panel.groupBy(*SERIES).agg(F.count("*").alias("rows"), F.count_if(split.in_holdout).alias("late"))
+    return series.agg(
+        sum_or_zero("rows").alias("panel_rows"),
+        F.count_distinct("stock_code").alias("skus"),
+        sum_or_zero(F.col("rows") - F.col("late")).alias("train_rows"),
+        sum_or_zero("late").alias("holdout_rows"),
+        F.count("*").alias("recommendations"),
+    )
+
+
 def time_split(panel: DataFrame, settings: Settings = DEFAULTS) -> TimeSplit:
     """Hold out the panel's last weeks. This reads the dates once, so pass a stored panel."""
     return TimeSplit(panel, days_before(last_sale_date(panel), settings.holdout_days))

@@ -126,3 +126,21 @@ def audit_winners(curves: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     }
     counts = [F.count_if(doubt).alias(name) for name, doubt in doubts.items()]
     return with_winner(curves).groupBy("country_top").agg(F.count("*").alias("series_count"), *counts)
+
+
+def audit_demand_shapes(curves: DataFrame) -> DataFrame:
+    """Count each market's implausible demand curves. Nothing makes trees monotonic, and the price search exploits it.
+
+    ``rising`` curves sell more at some higher price and ``flat`` ones ignore the price. A winner is ``on_rise`` if a
+    lower price sells less, and ``on_flat_tail`` if it is the last candidate and demand had stopped falling before it.
+    """
+    qty, winner = F.col("curve.qty"), F.col("winner")
+    rises = F.zip_with(F.slice(qty, 2, F.size(qty)), qty, lambda dearer, cheaper: dearer - cheaper)
+    shapes = {
+        "rising": F.array_max(rises) > TOLERANCE,
+        "flat": F.array_max(qty) - F.array_min(qty) <= TOLERANCE,
+        "on_rise": winner["qty"] - F.array_min(F.slice(qty, 1, winner["grid_idx"] + 1)) > TOLERANCE,
+        "on_flat_tail": (winner["grid_idx"] == F.size(qty) - 1) & (F.abs(F.get(rises, F.size(qty) - 2)) <= TOLERANCE),
+    }
+    counts = [F.count_if(shape).alias(name) for name, shape in shapes.items()]
+    return with_winner(curves).groupBy("country_top").agg(F.count("*").alias("series_count"), *counts)

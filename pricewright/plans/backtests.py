@@ -19,9 +19,11 @@ def _recommended_holdout(split: TimeSplit, model: DemandModel, settings: Setting
     return backtest.attach_recommendations(backtest.build_holdout(split, settings), recommended)
 
 
-def _detail(inputs: Inputs) -> DataFrame:
+def backtest_detail(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Give the saved model's demand and profit for every holdout row at the baseline and the recommended price."""
+    inputs = Inputs(spark, data_dir, settings)
     model = inputs.saved_model()
-    return backtest.backtest_detail(_recommended_holdout(inputs.split(), model, inputs.settings), model)
+    return backtest.backtest_detail(_recommended_holdout(inputs.split(), model, settings), model)
 
 
 def score_saved_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -64,12 +66,12 @@ def price_response_curve(
 
 def uplift_by_market_week(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Break the backtest's model-implied uplift down by market and week."""
-    return backtest.weekly_uplift(_detail(Inputs(spark, data_dir, settings)))
+    return backtest.weekly_uplift(backtest_detail(spark, data_dir, settings))
 
 
 def uplift_distribution(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show how the uplift is spread over the products of each market, and how much comes from a few."""
-    return backtest.uplift_distribution(_detail(Inputs(spark, data_dir, settings)))
+    return backtest.uplift_distribution(backtest_detail(spark, data_dir, settings))
 
 
 def backtest_as_of_cutoff(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

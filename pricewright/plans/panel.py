@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricewright import schemas
 from pricewright.models import evaluation, features
-from pricewright.operators import elasticity, history, panel, pricing
-from pricewright.operators.holdout import last_sale_date
+from pricewright.operators import elasticity, history, holdout, panel, pricing
 from pricewright.plans.inputs import Inputs
 from pricewright.plans.stages import SKU_STATS
 from pricewright.settings import DEFAULTS, Settings
@@ -22,11 +21,17 @@ def sku_price_stats(
     return write_parquet(costed, f"{output_folder(spark, output_dir)}/{SKU_STATS}")
 
 
+def stage_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Tell how many rows each stage of a run would handle, without training or pricing."""
+    return holdout.stage_counts(Inputs(spark, data_dir, settings).split(*schemas.SERIES_DAY))
+
+
 def latest_contexts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give the row on which each product and market is priced, its age and the product's price range."""
     contexts = materialize(Inputs(spark, data_dir, settings).contexts())
     values = ["price", "dow", "month", "is_weekend", *panel.ROLLING_MEANS, *schemas.PRICE_RANGE.names]
-    return pricing.with_age(contexts, last_sale_date(contexts)).select(*schemas.SERIES_DAY, "age_days", *values)
+    aged = pricing.with_age(contexts, holdout.last_sale_date(contexts))
+    return aged.select(*schemas.SERIES_DAY, "age_days", *values)
 
 
 def price_outlier_days(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

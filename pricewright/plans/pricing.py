@@ -32,6 +32,11 @@ def grid_edge_audit(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return pricing.audit_winners(pricing.profit_curve(aged, inputs.saved_model(), settings), settings)
 
 
+def demand_shape_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Count the series whose predicted demand does not fall with price, and the recommendations that rest on that."""
+    return pricing.audit_demand_shapes(Inputs(spark, data_dir, settings).curves())
+
+
 def demand_at_price(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Answer what-if questions in bulk: demand and profit at each proposed price, against the recommended one."""
     inputs = Inputs(spark, data_dir, settings)
@@ -84,6 +89,14 @@ def recommend_above_price_floor(spark: SparkSession, data_dir: str, settings: Se
     return constraints.recommend_above_floor(inputs.contexts(), limits, inputs.saved_model(), settings)
 
 
+def recommend_with_guardrails(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, max_move: float = 0.15
+) -> DataFrame:
+    """Recommend prices that ignore mistyped history and move at most a set share from the current price."""
+    inputs = Inputs(spark, data_dir, settings)
+    return constraints.recommend_with_guardrails(inputs.panel(), inputs.saved_model(), max_move, settings)
+
+
 def recommend_within_supply(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Choose each product's prices in all markets together, for the most profit that its daily supply allows."""
     inputs = Inputs(spark, data_dir, settings)

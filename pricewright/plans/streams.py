@@ -1,16 +1,18 @@
 """Jobs that replay the input tables through the streaming results, as a backfill or a rehearsal would.
 
-The stream is started after each delivery and stops when it has caught up, so every batch but the first is a restart.
-To follow a live inbox instead, call ``start`` on the classes in ``pricewright.streaming`` with an interval.
+A table arrives in three deliveries, with a stop and a restart before the last. To follow a live inbox instead, call
+``start`` on the classes in ``pricewright.streaming``.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.plans.inputs import Inputs
 from pricewright.schemas import COUNTRY_DAY
 from pricewright.settings import DEFAULTS, Settings
 from pricewright.sources.scratch import output_folder
-from pricewright.streaming.feeds import catch_up, replay_lines, replay_uploads
+from pricewright.streaming.feeds import read_line_stream, replay_lines, replay_uploads
 from pricewright.streaming.lines import LineSorter, LiveDistinctLines
 from pricewright.streaming.live import LiveResult
 from pricewright.streaming.prices import LivePrices, SelfTuningPrices
@@ -19,16 +21,16 @@ from pricewright.streaming.workbooks import WorkbookInbox
 
 
 def _replayed(live: LiveResult | LineSorter, data_dir: str) -> DataFrame:
-    for stream in replay_lines(Inputs(live.spark, data_dir).table("invoice_lines")):
-        catch_up(live.start(stream))
+    replay = replay_lines(Inputs(live.spark, data_dir).table("invoice_lines"))
+    replay.feed(partial(live.start, read_line_stream(live.spark, replay.inbox)))
     return live.read()
 
 
 def stream_workbook_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest workbooks as they land in a folder, each exactly once, and report what each file added."""
     ingest = WorkbookInbox(spark, output_folder(spark, output_dir))
-    for inbox in replay_uploads(Inputs(spark, data_dir).table("workbook_files")):
-        catch_up(ingest.start(inbox))
+    replay = replay_uploads(Inputs(spark, data_dir).table("workbook_files"))
+    replay.feed(partial(ingest.start, replay.inbox))
     return ingest.read()
 
 

@@ -5,6 +5,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# File streams would otherwise ignore a file whose modification time is a week older than the newest one's.
+ANY_AGE = "36500d"
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -55,9 +58,16 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in _matches(spark, pattern))
 
 
-def empty_file_names(spark: SparkSession, pattern: str) -> list[str]:
-    """The names of the zero-byte files that match a glob pattern. Spark's file sources pass over these."""
-    return [entry.getPath().getName() for entry in _matches(spark, pattern) if not entry.getLen() and entry.isFile()]
+def empty_files(spark: SparkSession, path: str) -> list[str]:
+    """The zero-byte files at or below a path, hidden ones aside. Spark's file sources pass over these."""
+    system, location = _locate(spark, path)
+    found, folders = [], [location]
+    while folders:
+        for entry in system.listStatus(folders.pop()):
+            is_folder = entry.isDirectory()
+            if (is_folder or not entry.getLen()) and not entry.getPath().getName().startswith(("_", ".")):
+                (folders if is_folder else found).append(entry.getPath())
+    return [file.toString() for file in found]
 
 
 def publish(spark: SparkSession, draft: str, path: str) -> None:
@@ -94,16 +104,19 @@ class Journal:
         self.spark = spark
         self.folder = folder
 
-    def _entries(self) -> list[str]:
-        return matching_names(self.spark, f"{self.folder}/*.json")
+    def _path(self, number: int) -> str:
+        return f"{self.folder}/{number:010d}.json"
+
+    def _last_number(self) -> int:
+        in_order = _matches(self.spark, f"{self.folder}/*.json")
+        return int(in_order[-1].getPath().getName().removesuffix(".json")) if in_order else 0
 
     def latest(self, default: dict) -> dict:
-        entries = self._entries()
-        return json.loads(read_text(self.spark, f"{self.folder}/{entries[-1]}")) if entries else default
+        number = self._last_number()
+        return json.loads(read_text(self.spark, self._path(number))) if number else default
 
-    def append(self, entry: dict) -> None:
-        entries = self._entries()
-        number = int(entries[-1].removesuffix(".json")) + 1 if entries else 1
+    def append(self, entry: dict, number: int | None = None) -> None:
+        """Add an entry. With a ``number``, this fails if another writer has taken that place in the meantime."""
         draft = f"{self.folder}/{uuid.uuid4().hex}.draft"
         write_text(self.spark, draft, json.dumps(entry, indent=2))
-        publish(self.spark, draft, f"{self.folder}/{number:010d}.json")
+        publish(self.spark, draft, self._path(number or self._last_number() + 1))

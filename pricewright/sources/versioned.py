@@ -1,7 +1,7 @@
 """A Parquet table that takes updates one load at a time."""
 
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,8 @@ from pricewright.sources.formats import small_table
 
 PERIOD = "period"
 NO_PERIOD = "none"
+# The folders that hold each month's rows.
+Periods = dict[str, list[str]]
 
 
 class VersionedTable:
@@ -20,8 +22,8 @@ class VersionedTable:
 
     A load writes the months that it touches into a new folder and then adds one journal entry, so readers see all of
     it or none of it and the other months are neither read nor written. The journal also remembers the loads' names,
-    which makes applying one again a no-op. Superseded folders stay for readers that are still using them. There must
-    be one writer at a time.
+    which makes applying one again a no-op. Superseded folders stay for readers that are still using them. Of two loads
+    that start from the same version, the one that finishes second fails.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType, by_month_of: str | None = None) -> None:
@@ -34,37 +36,29 @@ class VersionedTable:
     def has_load(self, load: str) -> bool:
         return load in self._version()["loads"]
 
-    def read(self, periods: Iterable[str] | None = None) -> DataFrame:
-        """The current rows, optionally of some months only. Later loads do not change the returned DataFrame."""
-        stored = self._version()["periods"]
-        wanted = stored.keys() if periods is None else stored.keys() & set(periods)
-        paths = [f"{self.folder}/{path}" for period in sorted(wanted) for path in stored[period]]
-        if not paths:
-            return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def periods_touched(self, rows: DataFrame) -> list[str]:
-        """The stored months in which some of the rows fall."""
-        stored = list(self._version()["periods"])
-        if not (stored and self.by_month_of):
-            return stored
-        return [period for (period,) in rows.select(self._period()).distinct().collect() if period in stored]
+    def read(self, months_of: DataFrame | None = None) -> DataFrame:
+        """The current rows, optionally only of the months in which other rows fall. Later loads do not affect them."""
+        periods = self._version()["periods"]
+        return self._rows(periods if months_of is None else self._touched(periods, months_of))
 
     def merge(self, load: str, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the months that ``incoming`` touches by ``combine(their stored rows, incoming)``."""
-        if not self.has_load(load):
-            touched = self.periods_touched(incoming)
-            self._commit(load, combine(self.read(touched), incoming), touched)
+        version = self._version()
+        if load not in version["loads"]:
+            touched = self._touched(version["periods"], incoming)
+            self._commit(version, load, combine(self._rows(touched), incoming), replaced=touched)
 
     def append(self, load: str, rows: DataFrame) -> None:
         """Add rows without rewriting any."""
-        if not self.has_load(load):
-            self._commit(load, rows, [])
+        version = self._version()
+        if load not in version["loads"]:
+            self._commit(version, load, rows, replaced={})
 
     def replace(self, load: str, rows: DataFrame) -> None:
-        """Replace the whole table."""
-        if not self.has_load(load):
-            self._commit(load, rows, list(self._version()["periods"]))
+        """Replace the whole table. Replacing it with its own rows compacts it."""
+        version = self._version()
+        if load not in version["loads"]:
+            self._commit(version, load, rows, replaced=version["periods"])
 
     def _version(self) -> dict:
         return self._journal.latest({"loads": [], "periods": {}})
@@ -74,8 +68,19 @@ class VersionedTable:
             return F.lit(NO_PERIOD)
         return F.coalesce(month_start(self.by_month_of).cast("string"), F.lit(NO_PERIOD))
 
-    def _commit(self, load: str, rows: DataFrame, replaced: list[str]) -> None:
-        version = self._version()
+    def _touched(self, periods: Periods, rows: DataFrame) -> Periods:
+        if not (periods and self.by_month_of):
+            return periods
+        months = rows.select(self._period()).distinct().collect()
+        return {month: periods[month] for (month,) in months if month in periods}
+
+    def _rows(self, periods: Periods) -> DataFrame:
+        if not periods:
+            return small_table(self.spark, [], self.schema)
+        paths = [f"{self.folder}/{path}" for folders in periods.values() for path in folders]
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def _commit(self, version: dict, load: str, rows: DataFrame, replaced: Periods) -> None:
         data = f"data/{uuid.uuid4().hex}"
         placed = rows.select(*self.schema.names, self._period().alias(PERIOD))
         if self.by_month_of:
@@ -85,4 +90,5 @@ class VersionedTable:
         periods = {period: paths for period, paths in version["periods"].items() if period not in replaced}
         for name in files.matching_names(self.spark, f"{self.folder}/{data}/{PERIOD}=*"):
             periods.setdefault(name.removeprefix(f"{PERIOD}="), []).append(f"{data}/{name}")
-        self._journal.append({"loads": [*version["loads"], load], "periods": periods})
+        loads = [*version["loads"], load]
+        self._journal.append({"loads": loads, "periods": periods}, number=len(loads))

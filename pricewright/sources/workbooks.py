@@ -7,16 +7,19 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 
 from pricewright import schemas
 from pricewright.schemas import INT, LONG, TEXT
 from pricewright.sources import files
+from pricewright.sources.formats import small_table
 from pricewright.sources.xlsx import Workbook
 
 WORKBOOK_PATTERN = "*.[xX][lL][sS][xX]"
+UPLOAD_PREFIX = "upload-"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 # Decoding is slow per compressed byte, so tasks get far less than Spark's usual input split.
@@ -47,37 +50,39 @@ def is_workbook_source(spark: SparkSession, path: str) -> bool:
     """Whether the path is a workbook or a folder of them, rather than a table. An empty folder is no table."""
     if files.is_file(spark, path):
         return path.lower().endswith(".xlsx")
-    return files.any_match(spark, f"{path}/{WORKBOOK_PATTERN}") or not files.any_match(spark, f"{path}/*")
+    patterns = (f"{path}/{WORKBOOK_PATTERN}", f"{path}/*/{WORKBOOK_PATTERN}")
+    return any(files.any_match(spark, pattern) for pattern in patterns) or not files.any_match(spark, f"{path}/*")
 
 
-def _identified(listed: DataFrame, file_name: Column) -> DataFrame:
-    """A file called '17.xlsx' has the id 17; any other file gets a hash of its name."""
-    number = F.regexp_extract(file_name, r"\A(0|-?[1-9]\d*)\.xlsx\z", 1).try_cast("bigint")
+def _identified(listed: DataFrame, folder: str) -> DataFrame:
+    """A file called 'upload-17.xlsx' has the id 17; any other gets a hash of its path within the folder."""
+    root = files.qualified(listed.sparkSession, folder).rstrip("/")
+    file_name = F.replace("path", F.lit(f"{root}/"))
+    number = F.regexp_extract("path", rf"/{UPLOAD_PREFIX}(0|-?[1-9]\d*)\.xlsx\z", 1).try_cast("bigint")
     file_id = F.coalesce(number, F.xxhash64(file_name))
     return listed.select(file_id.alias("file_id"), file_name.alias("file_name"), "length", "content")
 
 
-def _scan(reader, folder: str) -> DataFrame:
-    listed = reader.format("binaryFile").schema(BINARY_FILE_SCHEMA).load(folder, pathGlobFilter=WORKBOOK_PATTERN)
-    return _identified(listed, F.substring_index("path", "/", -1))
+def _scan(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    configured = reader.format("binaryFile").options(pathGlobFilter=WORKBOOK_PATTERN, recursiveFileLookup=True)
+    return _identified(configured.schema(BINARY_FILE_SCHEMA).load(folder), folder)
 
 
 def empty_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The zero-byte workbooks of a folder, which a scan passes over but which must be reported as unreadable."""
-    pattern = folder if files.is_file(spark, folder) else f"{folder}/{WORKBOOK_PATTERN}"
-    names = pa.table({"file_name": pa.array(files.empty_file_names(spark, pattern), pa.string())})
-    listed = spark.createDataFrame(names).withColumns({"length": F.lit(0).cast("bigint"), "content": F.lit(b"")})
-    return _identified(listed, F.col("file_name"))
+    """The zero-byte workbooks under a folder, which a scan passes over but which must be reported as unreadable."""
+    paths = [path for path in files.empty_files(spark, folder) if path.lower().endswith(".xlsx")]
+    listed = small_table(spark, [{"path": path, "length": 0} for path in paths], schemas.record(path=TEXT, length=LONG))
+    return _identified(listed.withColumn("content", F.lit(b"")), folder)
 
 
 def read_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_id``, ``file_name``, ``length`` and ``content`` of every workbook in a folder, or of a single one."""
+    """``file_id``, ``file_name``, ``length`` and ``content`` of every workbook under a folder, or of a single one."""
     return _scan(spark.read, folder).unionByName(empty_workbook_files(spark, folder))
 
 
 def stream_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-empty workbooks that land in a folder, as a stream."""
-    return _scan(spark.readStream, folder)
+    """The non-empty workbooks that land under a folder, as a stream."""
+    return _scan(spark.readStream.option("maxFileAge", files.ANY_AGE), folder)
 
 
 def uploads_as_files(uploads: DataFrame) -> DataFrame:
@@ -87,7 +92,7 @@ def uploads_as_files(uploads: DataFrame) -> DataFrame:
 
 
 def unpack_uploads(uploads: DataFrame, folder: str) -> str:
-    """Have the executors write each uploaded workbook into a folder as '<file_id>.xlsx'.
+    """Have the executors write each uploaded workbook into a folder as 'upload-<file_id>.xlsx'.
 
     A file gets its name only when it is whole, so a retried task or a watching stream never sees half of one.
     """
@@ -103,7 +108,7 @@ def unpack_uploads(uploads: DataFrame, folder: str) -> str:
                 draft = f"{root}/.{uuid.uuid4().hex}.draft"
                 with system.open_output_stream(draft) as stream:
                     stream.write(content.as_buffer())
-                system.move(draft, f"{root}/{file_id}.xlsx")
+                system.move(draft, f"{root}/{UPLOAD_PREFIX}{file_id}.xlsx")
             yield batch.select(["file_id"])
 
     written = uploads.select("file_id", "file_bytes").mapInArrow(write_files, "file_id bigint")

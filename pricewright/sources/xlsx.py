@@ -6,6 +6,7 @@ import re
 import zipfile
 from collections.abc import Iterator
 from decimal import Decimal
+from functools import lru_cache
 from xml.etree import ElementTree
 
 # The first piece of a sheet is small because every reader of the sheet needs it for the header.
@@ -41,13 +42,16 @@ def plain_number(text: str) -> str:
         value = float(text)
     except ValueError:
         return text
-    return str(round(Decimal(text))) if value.is_integer() else format(Decimal(repr(value)), "f")
+    if value.is_integer():
+        return str(round(Decimal(text)))
+    shortest = repr(value)
+    return format(Decimal(shortest), "f") if "e" in shortest else shortest
 
 
-def column_number(reference: str) -> int:
-    """1 for 'A7', 27 for 'AA7'."""
+def column_number(letters: str) -> int:
+    """1 for 'A', 27 for 'AA'."""
     number = 0
-    for letter in reference.rstrip("0123456789"):
+    for letter in letters:
         number = 26 * number + ord(letter) - ord("A") + 1
     return number
 
@@ -70,6 +74,8 @@ class Workbook:
         self.sheets = [links[link_id][1] for link_id in link_ids]
         from_1904 = any(item.get("date1904") in ("1", "true") for item in book.iterfind("{*}workbookPr"))
         self.serial_offset = DAYS_TO_1904 if from_1904 else 0
+        # A workbook repeats the same few column letters, codes and prices over and over.
+        self._column_number, self._plain_number = (lru_cache(4096)(read) for read in (column_number, plain_number))
         self._strings = []
         if part := dict(links.values()).get("sharedStrings"):
             table = self._parse(part)
@@ -116,7 +122,7 @@ class Workbook:
             column, cells = 0, {}
             for cell in row.findall(space + "c"):
                 reference = cell.get("r")
-                column = column_number(reference) if reference else column + 1
+                column = self._column_number(reference.rstrip("0123456789")) if reference else column + 1
                 if text := self._text(cell, space):
                     cells[column] = text
             yield row_no, cells
@@ -129,7 +135,7 @@ class Workbook:
         if not value:
             return None
         if kind == "n":
-            return plain_number(value)
+            return self._plain_number(value)
         if kind == "s":
             return self._strings[int(value)]
         if kind == "b":

@@ -1,9 +1,11 @@
 """Streams of invoice lines, and replaying a table as if it had arrived in deliveries."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,49 +16,89 @@ from pricewright.sources.scratch import scratch_path
 from pricewright.sources.workbooks import unpack_uploads
 
 DELIVERIES = 3
+POLL_INTERVAL = "50 milliseconds"
+MIN_ROWS_PER_FILE = 50_000
 
 
 def read_line_stream(spark: SparkSession, inbox: str, max_files_per_batch: int | None = None) -> DataFrame:
     """The invoice lines in the Parquet files that land anywhere under a folder."""
-    reader = spark.readStream.schema(schemas.LOADED_LINES).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(schemas.LOADED_LINES).options(recursiveFileLookup=True, maxFileAge=files.ANY_AGE)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return reader.parquet(inbox)
 
 
-def catch_up(queries: Sequence[StreamingQuery]) -> None:
-    """Wait for streams that stop by themselves. If one fails, the others are stopped too."""
+@contextmanager
+def running(queries: Sequence[StreamingQuery]) -> Iterator[Callable[[], None]]:
+    """Stop streams at the end of a block. Inside it, the given function waits until they have caught up."""
+
+    def wait() -> None:
+        # The first wait can end on a poll that listed the inbox just before the latest delivery; the second cannot.
+        for query in [*queries, *queries]:
+            query.processAllAvailable()
+
     try:
-        for query in queries:
-            query.awaitTermination()
+        yield wait
     finally:
         for query in queries:
             query.stop()
 
 
-def _delivery_number(rows: DataFrame, arrival: str, deliveries: int) -> Column:
-    """Cut the days on which the rows arrived into periods of equal length."""
+def catch_up(queries: Sequence[StreamingQuery]) -> None:
+    """Wait for streams that stop by themselves. If one fails, the others are stopped too."""
+    with running(queries):
+        for query in queries:
+            query.awaitTermination()
+
+
+@dataclass(frozen=True)
+class Replay:
+    """An inbox, and the actions that put a table into it one delivery at a time, in order of arrival."""
+
+    inbox: str
+    deliveries: Sequence[Callable[[], object]]
+
+    def feed(self, start: Callable[[str], Sequence[StreamingQuery]]) -> None:
+        """Make each delivery a batch of the streams that ``start(interval)`` starts on the inbox.
+
+        The streams are stopped before the last delivery and started again after it, so a replay includes a restart.
+        """
+        *earlier, last = self.deliveries
+        with running(start(POLL_INTERVAL)) as wait:
+            for deliver in earlier:
+                deliver()
+                wait()
+        last()
+        with running(start(POLL_INTERVAL)) as wait:
+            wait()
+
+
+def _split_by_arrival(rows: DataFrame, arrival: str, parts: int) -> tuple[list[DataFrame], int]:
+    """Cut the days on which rows arrived into periods of equal length. Returns their rows and the total count."""
     day = F.unix_date(F.col(arrival).cast("date"))
-    first, last = rows.agg(F.min(day), F.max(day)).fillna(0).collect()[0]
-    return F.floor((day - first) * deliveries / (last - first + 1))
+    first, last, count = rows.agg(F.min(day), F.max(day), F.count("*")).fillna(0).collect()[0]
+    period = F.floor((day - first) * parts / (last - first + 1))
+    return [rows.where(period == number) for number in range(parts)], count
 
 
-def replay_lines(lines: DataFrame, deliveries: int = DELIVERIES) -> Iterator[DataFrame]:
-    """Move a table's lines into an inbox in order of arrival, yielding the inbox's stream after each delivery."""
-    spark = lines.sparkSession
-    root, delivery = scratch_path(spark), _delivery_number(lines, "loaded_at", deliveries)
-    waiting = [f"{root}/waiting/{number}" for number in range(deliveries)]
-    packing = [partial(lines.where(delivery == number).write.parquet, path) for number, path in enumerate(waiting)]
-    side_by_side(spark, packing)
+def _staged(spark: SparkSession, writers: Sequence[Callable[[str], object]]) -> Replay:
+    """Write all deliveries beside the inbox, so that each can later appear in it at once."""
+    root = scratch_path(spark)
+    side_by_side(spark, [partial(write, f"{root}/{number}") for number, write in enumerate(writers)])
     files.make_folder(spark, f"{root}/inbox")
-    for number, path in enumerate(waiting):
-        files.publish(spark, path, f"{root}/inbox/{number}")
-        yield read_line_stream(spark, f"{root}/inbox")
+    numbers = range(len(writers))
+    return Replay(f"{root}/inbox", [partial(files.publish, spark, f"{root}/{n}", f"{root}/inbox/{n}") for n in numbers])
+
+
+def replay_lines(lines: DataFrame, deliveries: int = DELIVERIES) -> Replay:
+    """Deliveries of invoice lines, each in enough Parquet files to keep the cluster busy."""
+    spark = lines.sparkSession
+    parts, count = _split_by_arrival(lines, "loaded_at", deliveries)
+    file_rows = max(count // (deliveries * spark.sparkContext.defaultParallelism), MIN_ROWS_PER_FILE)
+    return _staged(spark, [part.write.option("maxRecordsPerFile", file_rows).parquet for part in parts])
 
 
-def replay_uploads(uploads: DataFrame, deliveries: int = DELIVERIES) -> Iterator[str]:
-    """Unpack uploaded workbooks into an inbox in order of arrival, yielding the inbox's path after each delivery."""
-    inbox = scratch_path(uploads.sparkSession)
-    delivery = _delivery_number(uploads, "uploaded_at", deliveries)
-    for number in range(deliveries):
-        yield unpack_uploads(uploads.where(delivery == number), inbox)
+def replay_uploads(uploads: DataFrame, deliveries: int = DELIVERIES) -> Replay:
+    """Deliveries of workbook files."""
+    parts, _ = _split_by_arrival(uploads, "uploaded_at", deliveries)
+    return _staged(uploads.sparkSession, [partial(unpack_uploads, part) for part in parts])

@@ -80,7 +80,7 @@ class LiveDistinctLines(LiveResult):
             sums = [F.sum(name).alias(name) for name in ("line_count", "qty")]
             return stored.unionByName(incoming).groupBy("stock_code").agg(*sums)
 
-        arrived, seen = rows.alias("arrived"), self.lines.read(self.lines.periods_touched(rows)).alias("seen")
+        arrived, seen = rows.alias("arrived"), self.lines.read(months_of=rows).alias("seen")
         is_copy = [F.col(f"arrived.{name}").eqNullSafe(F.col(f"seen.{name}")) for name in schemas.LINES.names]
         self.lines.append(load, arrived.distinct().join(seen, is_copy, "left_anti"))
         counted = rows.select("stock_code", F.lit(1).alias("line_count"), F.col("quantity").alias("qty"))

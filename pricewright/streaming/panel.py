@@ -6,7 +6,6 @@ from pricewright import schemas
 from pricewright.operators.changes import Revision, add_daily_totals, apply_changes, panel_changes
 from pricewright.operators.panel import build_panel, panel_from_days, sku_price_stats
 from pricewright.settings import DEFAULTS, Settings
-from pricewright.sources.scratch import materialize
 from pricewright.streaming.live import LiveResult
 
 PANEL_CHANGES = schemas.record(schemas.PANEL, merge_action=schemas.TEXT)
@@ -32,13 +31,13 @@ class LivePanel(LiveResult):
         # The totals are committed last, so an interrupted load finds them as they were and derives the same revision.
         if self.totals.has_load(load):
             return
-        incoming = materialize(rows)
-        revision = Revision.of(self.totals.read(), incoming, self.settings)
-        rebuilt = panel_from_days(revision.days, self.settings)
-        self.changes.replace(load, panel_changes(revision.covered(self.panel.read()), rebuilt))
+        revision = Revision.of(self.totals.read(), rows, self.settings)
+        versions = self.panel.read(), panel_from_days(revision.days, self.settings)
+        old, new = (revision.reachable(panel, self.sku_stats.read()) for panel in versions)
+        self.changes.replace(load, panel_changes(old, new))
         self.panel.merge(load, self.changes.read(), apply_changes)
         self.sku_stats.merge(load, sku_price_stats(revision.covered(self.panel.read())), revision.splice)
-        self.totals.merge(load, incoming, add_daily_totals)
+        self.totals.merge(load, rows, add_daily_totals)
 
     def read(self) -> DataFrame:
         return self.panel.read()

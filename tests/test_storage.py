@@ -69,6 +69,16 @@ def test_an_interrupted_merge_leaves_the_table_as_it_was_and_can_be_repeated(spa
     assert table.read().count() == 4
 
 
+def test_a_load_cannot_overwrite_one_that_overtook_it(spark, table):
+    def overtaken(stored, incoming):
+        table.append("fast", shop.table(spark, DAYS, (MARCH, "fast")))
+        return stored.unionByName(incoming)
+
+    with pytest.raises(FileExistsError):
+        table.merge("slow", shop.table(spark, DAYS, (MARCH, "slow")), overtaken)
+    assert {row.note for row in table.read().collect()} == {"old", "undated", "fast"}
+
+
 def test_intermediate_results_go_to_the_sessions_shared_folder(spark):
     (file,) = scratch.materialize(spark.range(3, numPartitions=1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file

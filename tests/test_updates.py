@@ -57,8 +57,8 @@ def test_stream_in_random_order_survives_a_failure_in_the_middle_of_a_batch(spar
     stream = read_line_stream(spark, str(tmp_path / "inbox"), max_files_per_batch=1)
     append = Journal.append
 
-    def fail_after_first_commit_of_second_batch(journal, entry):
-        append(journal, entry)
+    def fail_after_first_commit_of_second_batch(journal, entry, number):
+        append(journal, entry, number)
         if "batch-1" in entry["loads"]:
             raise OSError("made-up outage")
 

@@ -1,3 +1,4 @@
+import os
 from datetime import datetime
 
 import pytest
@@ -72,7 +73,7 @@ def test_numbers_read_as_plain_text(stored, text):
 
 
 def test_column_letters_count_beyond_z():
-    assert [column_number(reference) for reference in ("A1", "Z20", "AA3", "XFD1")] == [1, 26, 27, 16384]
+    assert [column_number(letters) for letters in ("A", "Z", "AA", "XFD")] == [1, 26, 27, 16384]
 
 
 def test_every_file_gets_the_first_status_that_applies(spark, upload_dir):
@@ -90,6 +91,16 @@ def test_ingest_keeps_usable_files_whole_and_lists_the_others(spark, upload_dir,
     assert all(row.reason for row in rejected.values())
 
 
+def test_files_of_one_name_in_different_folders_are_kept_apart(spark, tmp_path):
+    for branch, content in {"north": GOOD, "south": GOOD, "west": b"", "_drafts": b""}.items():
+        (tmp_path / "in" / branch).mkdir(parents=True)
+        (tmp_path / "in" / branch / "2024.xlsx").write_bytes(content)
+    run = PricingRun(spark, str(tmp_path / "run"))
+    run.prepare(str(tmp_path / "in"))
+    assert [count for _, count in run.lines().groupBy("file_id").count().collect()] == [len(GOOD_LINES)] * 2
+    assert run.rejected_workbooks().select("file_name", "status").collect() == [("west/2024.xlsx", "unreadable")]
+
+
 def test_less_common_ways_of_writing_a_sheet(spark, tmp_path):
     def inline(text):
         return f'<x:c t="inlineStr"><x:is><x:t>{text}</x:t></x:is></x:c>'
@@ -146,11 +157,13 @@ def test_stream_reports_every_file_and_writes_the_lines_of_a_batch_ingest(spark,
     assert_same(WorkbookInbox(spark, str(tmp_path)).lines.read(), runs.ingest_workbooks(spark, upload_dir))
 
 
-def test_stream_notices_an_empty_file_that_arrives_alone(spark, tmp_path):
+def test_stream_notices_empty_files_and_old_ones(spark, tmp_path):
     inbox, ingest = tmp_path / "inbox", WorkbookInbox(spark, str(tmp_path / "tables"))
     inbox.mkdir()
-    for name, content in (("1.xlsx", b""), ("2.xlsx", GOOD), ("3.xlsx", b"")):
-        (inbox / name).write_bytes(content)
+    for file_id, content in enumerate([b"", GOOD, b""], start=1):
+        (inbox / f"upload-{file_id}.xlsx").write_bytes(content)
+        saved_at = datetime(2024 - file_id, 1, 1).timestamp()
+        os.utime(inbox / f"upload-{file_id}.xlsx", (saved_at, saved_at))
         catch_up(ingest.start(str(inbox)))
     expected = [(1, "unreadable", 0), (2, "ok", 4), (3, "unreadable", 0)]
     assert sorted(row[:3] for row in ingest.read().collect()) == expected
