@@ -5,7 +5,9 @@ from abc import ABC, abstractmethod
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricewright.functions.hashing import stable_row_hash
 from pricewright.functions.numeric import log_price, units
+from pricewright.session import shuffle_tasks
 
 
 class DemandModel(ABC):
@@ -21,9 +23,8 @@ class DemandModel(ABC):
         The rows are spread over the cluster first. Each is then multiplied, scored and put together again within one
         task, so the multiplied rows are never shuffled.
         """
-        spark = rows.sparkSession
-        tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        spread = rows.withColumn("row_hash", F.xxhash64(*rows.columns)).repartition(tasks, "row_hash")
+        tasks = shuffle_tasks(rows.sparkSession)
+        spread = rows.withColumn("row_hash", stable_row_hash(rows)).repartition(tasks, "row_hash")
         points = spread.withColumn("row_id", F.monotonically_increasing_id()).select(
             "*", F.posexplode_outer(log_prices).alias("position", "tried")
         )

@@ -31,6 +31,11 @@ def drop_incomplete_rows(rows: DataFrame, features: Sequence[str] = FEATURES) ->
     return rows.dropna(subset=[TARGET, *features])
 
 
+def country_vocabulary(panel: DataFrame) -> list[str]:
+    """A panel's markets in code point order: its top countries and 'Other' at most."""
+    return sorted(market for (market,) in panel.select(MARKET).distinct().collect())
+
+
 def encode_country(countries: Sequence[str]) -> list[Column]:
     """One 0/1 indicator per known market. A market that is not known has all zeros."""
     return [F.col(MARKET).eqNullSafe(country).cast("int") for country in countries]
@@ -48,19 +53,17 @@ class TrainingProfile:
 
     @classmethod
     def of(cls, split: TimeSplit, features: Sequence[str] = FEATURES) -> "TrainingProfile":
-        """Profile the training rows in one pass. Only the vocabulary, a handful of markets, includes the holdout."""
+        """Profile the training rows. Only the vocabulary also takes the holdout into account."""
         numeric = [name for name in features if name != MARKET]
-        in_training = {name: F.when(~split.in_holdout, F.col(name)) for name in [TARGET, *numeric]}
-        found = split.panel.agg(
-            F.count_if(~split.in_holdout).alias("rows"),
-            F.avg(in_training[TARGET]).alias("target_mean"),
-            F.struct(*[F.avg(in_training[name]).alias(name) for name in numeric]).alias("means"),
-            F.struct(*[F.stddev_pop(in_training[name]).alias(name) for name in numeric]).alias("spreads"),
-            F.sort_array(F.collect_set(MARKET)).alias("countries"),
+        found = split.train.agg(
+            F.count("*").alias("rows"),
+            F.avg(TARGET).alias("target_mean"),
+            F.struct(*[F.avg(name).alias(name) for name in numeric]).alias("means"),
+            F.struct(*[F.stddev_pop(name).alias(name) for name in numeric]).alias("spreads"),
         ).collect()[0]
         spreads = found.spreads.asDict()
         scales = {name: spread if spread and spread >= TOLERANCE else 1.0 for name, spread in spreads.items()}
-        return cls(found.rows, found.target_mean, found.means.asDict(), scales, found.countries)
+        return cls(found.rows, found.target_mean, found.means.asDict(), scales, country_vocabulary(split.panel))
 
     def require_rows(self) -> "TrainingProfile":
         if not self.rows:

@@ -52,7 +52,7 @@ class ProductAwareModel(DemandModel):
     @classmethod
     def train(cls, split: TimeSplit, settings: Settings, path: str) -> "ProductAwareModel":
         """Learn traits and trees from the training rows and save both under ``path``."""
-        target_mean = TrainingProfile.of(split).require_rows().target_mean
+        target_mean = TrainingProfile.of(split, features=()).require_rows().target_mean
         traits = write_parquet(product_traits(split.train, target_mean), f"{path}/products")
         described = TimeSplit(with_traits(split.panel, traits), split.cutoff)
         trees = fit_demand_model(described, settings, (*FEATURES, *IDENTITY_FEATURES))

@@ -66,7 +66,7 @@ class LinearModel(DemandModel):
 
     @classmethod
     def fit(cls, split: TimeSplit) -> "LinearModel":
-        countries = TrainingProfile.of(split).require_rows().countries
+        countries = TrainingProfile.of(split, features=()).require_rows().countries
         examples = _examples(split.train, countries).select(array_to_vector("terms").alias("features"), "label")
         line = LinearRegression(solver="normal", regParam=SHARED_PENALTY).fit(examples)
         return cls(countries, line.intercept, line.coefficients.toArray().tolist())

@@ -96,7 +96,7 @@ def rolling_origin(split: TimeSplit, settings: Settings, folds: int) -> DataFram
 def compare_learners(split: TimeSplit, settings: Settings) -> DataFrame:
     """Rank two baselines and three learners by their error on the same holdout."""
     spark, holdout = split.panel.sparkSession, split.holdout
-    training_mean = TrainingProfile.of(split).require_rows().target_mean
+    training_mean = TrainingProfile.of(split, features=()).require_rows().target_mean
     predictors = {
         "constant": lambda: holdout.withColumn("prediction", F.lit(training_mean)),
         "rolling_mean": lambda: holdout.withColumn("prediction", rolling_mean_prediction()),

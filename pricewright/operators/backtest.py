@@ -16,6 +16,7 @@ from pricewright.models.base import DemandModel
 from pricewright.operators.holdout import TimeSplit
 from pricewright.operators.ordering import OrderedRows
 from pricewright.operators.pricing import unit_cost
+from pricewright.operators.skew import salted_join
 from pricewright.schemas import SERIES
 from pricewright.settings import DEFAULTS, Settings
 
@@ -31,14 +32,10 @@ def baseline_prices(split: TimeSplit) -> DataFrame:
     )
 
 
-def with_baselines(rows: DataFrame, split: TimeSplit, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add both medians and the assumed cost. A product first seen in the holdout has no ``baseline_price``."""
-    matched = rows.join(baseline_prices(split), "stock_code", "left")
-    return matched.withColumn("unit_cost_assumed", unit_cost("median_price_all", settings))
-
-
 def build_holdout(split: TimeSplit, settings: Settings = DEFAULTS) -> DataFrame:
-    return with_baselines(split.holdout, split, settings)
+    """The holdout with both medians and the assumed cost. A product first seen there has no ``baseline_price``."""
+    matched = split.holdout.join(baseline_prices(split), "stock_code", "left")
+    return matched.withColumn("unit_cost_assumed", unit_cost("median_price_all", settings))
 
 
 def distinct_recommendations(prices: DataFrame) -> DataFrame:
@@ -54,11 +51,11 @@ def attach_recommendations(rows: DataFrame, recommendations: DataFrame, name: st
 def attach_price_list(rows: DataFrame, prices: DataFrame) -> DataFrame:
     """Repeat each row for every different price listed for its series; rows without one stay once.
 
-    This is a left join, written as an inner and an anti join because Spark splits a hot key on the right only in an
-    inner join, and nothing bounds how many prices a hand-written list has for one series.
+    Nothing bounds how many prices a hand-written list has for one series, so the list is the side that is spread out.
     """
-    listed = rows.join(distinct_recommendations(prices), SERIES)
-    return listed.unionByName(rows.join(prices, SERIES, "left_anti"), allowMissingColumns=True)
+    unlisted = rows.select(*SERIES).subtract(prices.select(*SERIES).distinct())
+    offers = distinct_recommendations(prices).unionByName(unlisted, allowMissingColumns=True)
+    return salted_join(offers, rows, SERIES, skew_of=prices)
 
 
 def value_at(rows: DataFrame, model: DemandModel, price: Column, qty_name: str, profit_name: str) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricewright.functions.dates import week_start
 from pricewright.operators import cleaning
+from pricewright.operators.skew import salted_join
 from pricewright.settings import DEFAULTS, Settings
 
 PURCHASE = ["customer_id", "stock_code", "unit_price"]
@@ -29,21 +29,21 @@ def _credit_latest_sale(events: DataFrame, scope: Column) -> DataFrame:
 def match_cancellations(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per cancelled sale. A cancellation belongs to the customer's latest purchase of that item and price.
 
-    One customer may account for much of the table, so the matching is done within each week first. Only a week's last
-    sale and its still unmatched cancellations then meet those of the other weeks.
+    One customer may account for much of the table, so the matching is done within each day first. Only a day's last
+    sale and its still unmatched cancellations then meet those of the other days.
     """
     known = cleaning.standardize_keys(lines.dropna(subset=["customer_id", "invoice_date", "unit_price"]))
     undone = known.where(cleaning.is_cancellation() & (F.col("quantity") != 0)).select(
         *PURCHASE, "invoice_date", F.lit(1).alias("cancellations"), F.abs("quantity").alias("cancelled_qty")
     )
     sold = cleaning.kept_lines(known, settings).select(*PURCHASE, "invoice_date", F.col("quantity").alias("sold_qty"))
-    ever_undone = sold.join(undone.select(*PURCHASE), PURCHASE, "left_semi")
+    ever_undone = salted_join(sold, undone.select(*PURCHASE).distinct(), PURCHASE, "left_semi")
     events = _added_up(ever_undone.unionByName(undone, allowMissingColumns=True), "invoice_date")
 
-    weekly = _credit_latest_sale(events, week_start(F.col("invoice_date").cast("date")))
+    daily = _credit_latest_sale(events, F.col("invoice_date").cast("date"))
     is_sale = F.col("sold_qty").isNotNull()
-    followed_in_week = F.col("invoice_date") < F.max("invoice_date").over(Window.partitionBy(*PURCHASE, "scope"))
-    matched = _credit_latest_sale(weekly, F.when(is_sale & followed_in_week, F.col("invoice_date")))
+    followed_that_day = F.col("invoice_date") < F.max("invoice_date").over(Window.partitionBy(*PURCHASE, "scope"))
+    matched = _credit_latest_sale(daily, F.when(is_sale & followed_that_day, F.col("invoice_date")))
 
     net_qty = F.greatest(F.col("sold_qty") - F.col("cancelled_qty"), F.lit(0)).alias("net_qty")
     return matched.where(is_sale & (F.col("cancellations") > 0)).select(*PURCHASE, "invoice_date", *MEASURES, net_qty)

@@ -1,7 +1,5 @@
 """Combining stored results with new ones."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
@@ -10,10 +8,8 @@ from pyspark.sql import functions as F
 
 from pricewright import schemas
 from pricewright.functions.numeric import TOLERANCE
-from pricewright.operators.markets import bucket_countries, own_markets
-from pricewright.operators.panel import daily_sales, summed_measures
+from pricewright.operators.panel import summed_measures
 from pricewright.schemas import COUNTRY_DAY, SERIES, SERIES_DAY
-from pricewright.settings import Settings
 
 
 def as_totals(sales: DataFrame) -> DataFrame:
@@ -32,50 +28,6 @@ def add_daily_totals(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class Revision:
-    """The daily sales from which everything that a load can change is rebuilt.
-
-    They are the whole history of the products in the load. If the load changes which countries are markets, they are
-    all sales, and ``products`` is None.
-    """
-
-    days: DataFrame
-    products: DataFrame | None
-
-    @classmethod
-    def of(cls, stored: DataFrame, incoming: DataFrame, settings: Settings) -> "Revision":
-        """Work from the daily totals before the load and from the load itself."""
-        history = stored.unionByName(incoming)
-        markets = own_markets(history, settings.top_countries)
-        products = None
-        if set(markets) == set(own_markets(stored, settings.top_countries)):
-            products = incoming.groupBy("stock_code").agg(F.min("sale_date").alias("first_changed"))
-            history = stored.join(products, "stock_code", "left_semi").unionByName(incoming)
-        return cls(daily_sales(bucket_countries(history, markets)), products)
-
-    def covered(self, rows: DataFrame) -> DataFrame:
-        """The rows of a stored result that this revision supersedes."""
-        return rows if self.products is None else rows.join(self.products, "stock_code", "left_semi")
-
-    def reachable(self, panel: DataFrame, modelled: DataFrame) -> DataFrame:
-        """The panel rows that can differ after the load.
-
-        Features only look back, so a product that was already ``modelled`` is unchanged before its earliest new sale.
-        """
-        if self.products is None:
-            return panel
-        known = self.products.join(modelled.select("stock_code", F.lit(True).alias("known")), "stock_code", "left")
-        in_reach = F.col("known").isNull() | (F.col("sale_date") >= F.col("first_changed"))
-        return panel.join(known, "stock_code").where(in_reach).select(*panel.columns)
-
-    def splice(self, stored: DataFrame, revised: DataFrame) -> DataFrame:
-        """A stored result with its superseded rows replaced."""
-        if self.products is None:
-            return revised
-        return stored.join(self.products, "stock_code", "left_anti").unionByName(revised)
-
-
 def panel_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The rows to insert, update and delete, with their new values or, if deleted, their old ones."""
     values = [name for name in schemas.PANEL.names if name not in SERIES_DAY]
@@ -93,9 +45,10 @@ def panel_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     return shown.select(*SERIES_DAY, "shown.*", "merge_action")
 
 
-def apply_changes(stored: DataFrame, changes: DataFrame, keys: Sequence[str] = SERIES_DAY) -> DataFrame:
+def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The panel after the inserts, updates and deletes of ``panel_changes``."""
     written = changes.where(F.col("merge_action") != "deleted").drop("merge_action")
-    return stored.join(changes, list(keys), "left_anti").unionByName(written)
+    return stored.join(changes, SERIES_DAY, "left_anti").unionByName(written)
 
 
 def upsert_prices(stored: DataFrame, run: DataFrame) -> DataFrame:

@@ -42,6 +42,7 @@ def rank_countries(sales: DataFrame, count: int) -> DataFrame:
         "country_top", F.when(F.col("line_rank") <= count, F.col("country")).otherwise(OTHER_MARKET)
     )
     market_lines = ranked.groupBy("country_top").agg(F.sum("line_count").alias("market_lines"))
-    return ranked.join(market_lines, "country_top").select(
+    # One row per market is broadcast.
+    return ranked.join(F.broadcast(market_lines), "country_top").select(
         "country", "line_count", F.col("line_rank").cast("int"), "country_top", "market_lines"
     )

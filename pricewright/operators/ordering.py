@@ -10,7 +10,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricewright.sources.scratch import cached, materialize
+from pricewright.sources.scratch import materialize
 
 RANGE = "order_range"
 
@@ -26,10 +26,11 @@ class OrderedRows:
     def by(cls, rows: DataFrame, *order: Column | str) -> "OrderedRows":
         """Cut rows into ranges of similar size. ``order`` must have no ties, so that no range can be hot.
 
-        Range bounds come from a sample, so the numbered rows are stored: every later reader sees the same cut.
+        The rows are stored before the cut, so that they are computed once and cannot cross a bound when a task is
+        retried, and again after it, so that every reader sees the same sampled bounds.
         """
-        with cached(rows):
-            return cls(materialize(rows.repartitionByRange(*order).withColumn(RANGE, F.spark_partition_id())), order)
+        ranged = materialize(rows).repartitionByRange(*order).withColumn(RANGE, F.spark_partition_id())
+        return cls(materialize(ranged), order)
 
     def accumulate(self, values: dict[str, Column], within: Sequence[str] = ()) -> "OrderedRows":
         """For each named value add ``NAME``, its sum up to and including the row, and ``NAME_total``.

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.functions.curves import as_recommendation, at_cost, best_price, candidate, unbeaten
+from pricewright.functions.curves import as_recommendation, at_cost, candidate, unbeaten
 from pricewright.models.base import DemandModel
 from pricewright.operators.pricing import profit_curve, scaled_grid, with_winner
+from pricewright.operators.skew import salted_join
 from pricewright.schemas import SERIES
 from pricewright.settings import DEFAULTS, Settings
 
@@ -18,14 +19,14 @@ def price_list_conflicts(proposals: DataFrame) -> DataFrame:
     # As a struct, the key also matches where a code or market is null.
     series = F.struct(*SERIES).alias("series")
     counts = distinct.groupBy(*SERIES).agg(F.count("proposed_price").alias("prices_for_series"))
-    matched = distinct.select("*", series).join(counts.select(series, "prices_for_series"), "series").drop("series")
-    return matched.withColumn("conflicting", F.col("prices_for_series") > 1)
+    matched = salted_join(distinct.select("*", series), counts.select(series, "prices_for_series"), ["series"])
+    return matched.drop("series").withColumn("conflicting", F.col("prices_for_series") > 1)
 
 
 def judge_proposals(proposals: DataFrame, curves: DataFrame, model: DemandModel) -> DataFrame:
     """Demand and profit at each distinct proposed price, and how far that falls short of the series' best candidate."""
     asked = proposals.dropna().distinct()
-    matched = asked.join(with_winner(curves).drop("curve"), SERIES, "left")
+    matched = salted_join(asked, with_winner(curves).drop("curve"), SERIES, "left")
     scored = model.demand_at_price(matched, F.col("proposed_price"), "proposed_qty")
     winner = F.col("winner")
     qty = F.when(winner.isNotNull(), F.col("proposed_qty"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pricewright import schemas
 from pricewright.functions.parsing import parse_decimal, parse_timestamp, parse_whole, serial_to_timestamp, strip
+from pricewright.operators.skew import salted_join
 from pricewright.schemas import HEADER_ALIASES, REQUIRED_HEADERS
 
 USABLE = "ok"
@@ -77,7 +78,7 @@ def rejected(verdicts: DataFrame) -> DataFrame:
 def usable_workbook_lines(records: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The data rows of the workbooks that were not rejected. One bad cell keeps a whole file out."""
     rows = records.where(F.col("row_no").isNotNull()).select(*schemas.WORKBOOK_LINES.names)
-    return rows.join(rejected(verdicts), "file_id", "left_anti")
+    return salted_join(rows, rejected(verdicts), ["file_id"], "left_anti")
 
 
 def _with_header_names(sheets: DataFrame) -> DataFrame:
@@ -105,7 +106,7 @@ def check_headers(sheets: DataFrame) -> DataFrame:
     required = F.filter("names", lambda name: name.isin(*REQUIRED_HEADERS))
     extra = F.filter("names", lambda name: (name != "") & ~name.isin(*REQUIRED_HEADERS))
     renamed = F.filter("trimmed", lambda header: header.isin(*HEADER_ALIASES))
-    judged = _with_header_names(sheets).join(check_books(sheets), "book_id")
+    judged = _with_header_names(salted_join(sheets, check_books(sheets), ["book_id"]))
     return judged.select(
         "sheet_id",
         "book_id",
@@ -120,10 +121,10 @@ def check_headers(sheets: DataFrame) -> DataFrame:
 
 def sheet_lines(sheets: DataFrame, rows: DataFrame, books: DataFrame) -> DataFrame:
     """Typed lines, with ``bad_field`` and the original ``cells``, from the filled rows of the valid ``books``."""
-    valid = _with_header_names(sheets).join(books.where("book_valid"), "book_id", "left_semi")
+    valid = _with_header_names(salted_join(sheets, books.where("book_valid"), ["book_id"], "left_semi"))
     # An absent header gets position -1, at which no row has a cell.
     positions = F.array(*[F.array_position("names", header).cast("int") - 1 for header in REQUIRED_HEADERS])
-    placed = rows.join(valid.select("sheet_id", positions.alias("positions")), "sheet_id")
+    placed = salted_join(rows, valid.select("sheet_id", positions.alias("positions")), ["sheet_id"])
     fields = [
         F.nullif(F.get("cells", F.col("positions")[index]), F.lit("")).alias(name)
         for index, name in enumerate(REQUIRED_HEADERS.values())

@@ -5,7 +5,8 @@ WITH features(feature) AS (
 ), observed AS (
     SELECT feature, value, is_holdout,
         count(*) FILTER (is_holdout) OVER up_to / nullif(count(*) FILTER (is_holdout) OVER whole, 0)
-            - count(*) FILTER (NOT is_holdout) OVER up_to / nullif(count(*) FILTER (NOT is_holdout) OVER whole, 0) AS gap
+            - count(*) FILTER (NOT is_holdout) OVER up_to / nullif(count(*) FILTER (NOT is_holdout) OVER whole, 0)
+            AS gap
     FROM split_panel
     UNPIVOT (value FOR feature IN (
         log_price, rolling_qty_7, rolling_price_7, rolling_price_change_7, dow, month, is_weekend, log_qty

@@ -6,7 +6,8 @@ SELECT stock_code, country_top, sale_date, qty, price,
     avg(change) OVER recent AS rolling_price_change_7,
     ln(1 + qty) AS log_qty, ln(greatest(price, 1e-6)) AS log_price
 FROM (
-    SELECT *, coalesce(price / lag(price) OVER (PARTITION BY stock_code, country_top ORDER BY sale_date) - 1, 0) AS change
+    SELECT *,
+        coalesce(price / lag(price) OVER (PARTITION BY stock_code, country_top ORDER BY sale_date) - 1, 0) AS change
     FROM daily_sales
     WHERE stock_code IN (SELECT stock_code FROM sku_coverage WHERE kept)
 )

@@ -101,9 +101,9 @@ class PricingRun:
         Rows without a listed price, which is all of them if there is no list, are valued at their own price.
         """
         split, model = time_split(self.panel(), self.settings), self.model()
-        priced = backtest.attach_price_list(split.holdout, self.recommendations() if prices is None else prices)
-        detail = backtest.backtest_detail(backtest.with_baselines(priced, split, self.settings), model)
-        stored = formats.write_csv(detail, self.path(BACKTEST_DETAIL))
+        holdout = backtest.build_holdout(split, self.settings)
+        priced = backtest.attach_price_list(holdout, self.recommendations() if prices is None else prices)
+        stored = formats.write_csv(backtest.backtest_detail(priced, model), self.path(BACKTEST_DETAIL))
         formats.write_json(backtest.uplift_summary(stored), self.path(BACKTEST_SUMMARY))
         log.info("Backtested the days after %s in %s", split.cutoff, self.path(BACKTEST_DETAIL))
 

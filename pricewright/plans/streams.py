@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricewright.plans.inputs import Inputs
 from pricewright.schemas import COUNTRY_DAY
 from pricewright.settings import DEFAULTS, Settings
+from pricewright.sources import files
 from pricewright.sources.scratch import output_folder
 from pricewright.streaming.feeds import read_line_stream, replay_lines, replay_uploads
 from pricewright.streaming.lines import LineSorter, LiveDistinctLines
@@ -20,6 +21,13 @@ from pricewright.streaming.totals import LiveContexts, LiveDailySales, LiveFloor
 from pricewright.streaming.workbooks import WorkbookInbox
 
 
+def _new_folder(spark: SparkSession, output_dir: str | None) -> str:
+    folder = output_folder(spark, output_dir)
+    if files.exists(spark, f"{folder}/checkpoint"):
+        raise FileExistsError(f"{folder} holds a stream already, and replaying into it would count the input twice")
+    return folder
+
+
 def _replayed(live: LiveResult | LineSorter, data_dir: str) -> DataFrame:
     replay = replay_lines(Inputs(live.spark, data_dir).table("invoice_lines"))
     replay.feed(partial(live.start, read_line_stream(live.spark, replay.inbox)))
@@ -28,7 +36,7 @@ def _replayed(live: LiveResult | LineSorter, data_dir: str) -> DataFrame:
 
 def stream_workbook_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest workbooks as they land in a folder, each exactly once, and report what each file added."""
-    ingest = WorkbookInbox(spark, output_folder(spark, output_dir))
+    ingest = WorkbookInbox(spark, _new_folder(spark, output_dir))
     replay = replay_uploads(Inputs(spark, data_dir).table("workbook_files"))
     replay.feed(partial(ingest.start, replay.inbox))
     return ingest.read()
@@ -38,14 +46,14 @@ def stream_clean_lines(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Clean lines as they arrive, sending good ones to a table and the others to quarantine, and count both."""
-    return _replayed(LineSorter(spark, output_folder(spark, output_dir), settings), data_dir)
+    return _replayed(LineSorter(spark, _new_folder(spark, output_dir), settings), data_dir)
 
 
 def stream_daily_sales(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Keep daily units and weighted prices current while lines stream in."""
-    totals = _replayed(LiveDailySales(spark, output_folder(spark, output_dir), settings), data_dir)
+    totals = _replayed(LiveDailySales(spark, _new_folder(spark, output_dir), settings), data_dir)
     return totals.select(*COUNTRY_DAY, "line_count", "qty", "price", "last_loaded_at")
 
 
@@ -53,14 +61,14 @@ def stream_repeated_lines(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Recognise repeated and redelivered lines on arrival, and measure how much they inflate demand."""
-    return _replayed(LiveDistinctLines(spark, output_folder(spark, output_dir), settings), data_dir)
+    return _replayed(LiveDistinctLines(spark, _new_folder(spark, output_dir), settings), data_dir)
 
 
 def stream_latest_contexts(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Keep each product and country's latest rolling features current while lines stream in, out of order."""
-    return _replayed(LiveContexts(spark, output_folder(spark, output_dir), settings), data_dir)
+    return _replayed(LiveContexts(spark, _new_folder(spark, output_dir), settings), data_dir)
 
 
 def stream_price_floor_breaches(
@@ -68,7 +76,7 @@ def stream_price_floor_breaches(
 ) -> DataFrame:
     """Watch incoming sales for prices below the minimum advertised price."""
     limits = Inputs(spark, data_dir).table("sku_limits")
-    return _replayed(LiveFloorBreaches(spark, output_folder(spark, output_dir), limits, settings), data_dir)
+    return _replayed(LiveFloorBreaches(spark, _new_folder(spark, output_dir), limits, settings), data_dir)
 
 
 def stream_reprice(
@@ -76,13 +84,13 @@ def stream_reprice(
 ) -> DataFrame:
     """Keep the saved model's price recommendations current as sales lines stream in."""
     model = Inputs(spark, data_dir).saved_model()
-    return _replayed(LivePrices(spark, output_folder(spark, output_dir), model, settings), data_dir)
+    return _replayed(LivePrices(spark, _new_folder(spark, output_dir), model, settings), data_dir)
 
 
 def stream_retrain_on_drift(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Watch the serving model's error as sales stream in; retrain, promote and reprice when it drifts."""
-    folder = output_folder(spark, output_dir)
+    folder = _new_folder(spark, output_dir)
     registry = Inputs(spark, data_dir).model_registry(f"{folder}/registry")
     return _replayed(SelfTuningPrices(spark, folder, registry, settings), data_dir)

@@ -75,9 +75,9 @@ def feature_importance(spark: SparkSession, data_dir: str, settings: Settings =
 def train_without_leakage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Train and predict without the day's own quantity in the rolling feature, for an honest error."""
     features = ["prior_qty_7" if name == "rolling_qty_7" else name for name in FEATURES]
-    panel = with_prior_qty(Inputs(spark, data_dir, settings).panel()).select("stock_code", "sale_date", TARGET, *features)
+    panel = with_prior_qty(Inputs(spark, data_dir, settings).panel())
     # The cutoff is fixed before the series' first rows are dropped, so that it is the same as for other models.
-    whole = time_split(materialize(panel), settings)
+    whole = time_split(materialize(panel.select("stock_code", "sale_date", TARGET, *features)), settings)
     split = TimeSplit(drop_incomplete_rows(whole.panel, features), whole.cutoff)
     predicted = fit_demand_model(split, settings, features).predict(split.holdout)
     return predicted.select(*SERIES_DAY, "prior_qty_7", TARGET, "prediction")

@@ -1,4 +1,11 @@
-"""Jobs that store a result as it stood two weeks before the latest load, and then bring it up to date."""
+"""Jobs that bring a stored result up to date with the lines loaded since it was last updated.
+
+Run them again and again with the same ``output_dir``. In a new folder they first store the result as it stood two
+weeks before the latest load.
+"""
+
+from collections.abc import Iterator, Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,27 +22,41 @@ from pricewright.sources.versioned import VersionedTable
 from pricewright.streaming.panel import LivePanel
 from pricewright.streaming.totals import LiveDailySales
 
-CATCH_UP = "INTERVAL 14 DAYS"
-FIRST_LOAD = "INTERVAL 7 DAYS"
+HISTORY_DAYS_BACK = 14
+
+
+def _load_ends(lines: DataFrame, *days_back: int) -> list[str]:
+    """Moments that lie some days before the latest arrival, as text. Each names the load that ends with it."""
+    latest: datetime | None = lines.agg(F.max("loaded_at")).collect()[0][0]
+    return [(latest - timedelta(days)).isoformat(timespec="microseconds") for days in days_back] if latest else []
 
 
-def _history_end(lines: DataFrame) -> Column:
-    """The last moment of loading that counts as history. It travels as text, which no time zone can shift."""
-    latest = lines.agg(F.max("loaded_at").cast("string")).collect()[0][0]
-    return F.lit(latest).cast("timestamp_ntz") - F.expr(CATCH_UP)
+def _moment(text: str | None) -> Column:
+    return F.lit(text).cast("timestamp_ntz")
+
+
+def _due(lines: DataFrame, applied: Sequence[str], ends: Sequence[str]) -> Iterator[tuple[str, DataFrame]]:
+    """The loads that end after the last one applied, each with the lines that arrived since the one before."""
+    start = max(applied, default="")
+    for end in [end for end in ends if end > start]:
+        known = lines.where(F.col("loaded_at") <= _moment(end))
+        yield end, known.where(F.col("loaded_at") > _moment(start)) if start else known
+        start = end
 
 
 def merge_late_lines(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge two weekly loads, late lines included, into stored daily totals without rebuilding history."""
+    """Merge newly loaded lines, late ones included, into stored daily totals week by week, without a rebuild.
+
+    ``merge_action`` tells what the last two weeks of loads did to each row.
+    """
     lines = Inputs(spark, data_dir).table("invoice_lines")
-    loaded_at, history_end = F.col("loaded_at"), _history_end(lines)
-    first_load_end = history_end + F.expr(FIRST_LOAD)
     live = LiveDailySales(spark, output_folder(spark, output_dir), settings)
-    live.load("history", lines.where(loaded_at <= history_end))
-    live.load("first-week", lines.where((loaded_at > history_end) & (loaded_at <= first_load_end)))
-    live.load("second-week", lines.where(loaded_at > first_load_end))
+    ends = _load_ends(lines, HISTORY_DAYS_BACK, 7, 0)
+    for name, arrived in _due(lines, live.totals.loads, ends):
+        live.load(name, arrived)
+    history_end = _moment(min(ends, default=None))
     action = (
         F.when(F.col("last_loaded_at") <= history_end, "unchanged")
         .when(F.col("first_loaded_at") > history_end, "inserted")
@@ -49,10 +70,11 @@ def refresh_panel(
 ) -> DataFrame:
     """Bring a stored panel up to date after new and late lines, and report the rows that changed."""
     lines = Inputs(spark, data_dir).table("invoice_lines")
-    is_history = F.col("loaded_at") <= _history_end(lines)
     live = LivePanel(spark, output_folder(spark, output_dir), settings)
-    live.initialize("history", lines.where(is_history))
-    live.load("catch-up", lines.where(~is_history))
+    applied = live.history.totals.loads
+    ends = _load_ends(lines, 0) if applied else _load_ends(lines, HISTORY_DAYS_BACK, 0)
+    for name, arrived in _due(lines, applied, ends):
+        live.load(name, arrived)
     return live.changes.read()
 
 
@@ -63,7 +85,8 @@ def upsert_recommendations(
     inputs = Inputs(spark, data_dir)
     lines, model = inputs.table("invoice_lines"), inputs.saved_model()
     book = VersionedTable(spark, f"{output_folder(spark, output_dir)}/price_book", schemas.PRICE_BOOK)
-    for name, known in {"history": lines.where(F.col("loaded_at") <= _history_end(lines)), "catch-up": lines}.items():
-        contexts = contexts_from_days(market_days(cleaning.sales(known, settings), settings), settings)
-        book.merge(name, recommend(contexts, model, settings), upsert_prices)
+    for end in _load_ends(lines, 0) if book.loads else _load_ends(lines, HISTORY_DAYS_BACK, 0):
+        sales = cleaning.sales(lines.where(F.col("loaded_at") <= _moment(end)), settings)
+        contexts = contexts_from_days(market_days(sales, settings), settings)
+        book.merge(end, recommend(contexts, model, settings), upsert_prices)
     return book.read()

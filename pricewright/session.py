@@ -22,6 +22,11 @@ def build_session(master: str | None = None, config: dict[str, str] | None = Non
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many tasks a shuffle has, and no fewer than there are cores."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions at once, so that one uses the cores that another leaves idle."""
     in_callers_job_group = inheritable_thread_target(spark)

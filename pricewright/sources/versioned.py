@@ -33,8 +33,10 @@ class VersionedTable:
         self.by_month_of = by_month_of
         self._journal = files.Journal(spark, f"{folder}/journal")
 
-    def has_load(self, load: str) -> bool:
-        return load in self._version()["loads"]
+    @property
+    def loads(self) -> list[str]:
+        """The names of the loads applied so far, in order."""
+        return self._version()["loads"]
 
     def read(self, months_of: DataFrame | None = None) -> DataFrame:
         """The current rows, optionally only of the months in which other rows fall. Later loads do not affect them."""

@@ -121,8 +121,8 @@ class Workbook:
             row_no = int(row.get("r", row_no + 1))
             column, cells = 0, {}
             for cell in row.findall(space + "c"):
-                reference = cell.get("r")
-                column = self._column_number(reference.rstrip("0123456789")) if reference else column + 1
+                address = cell.get("r")
+                column = self._column_number(address.rstrip("0123456789")) if address else column + 1
                 if text := self._text(cell, space):
                     cells[column] = text
             yield row_no, cells

@@ -3,41 +3,41 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewright import schemas
-from pricewright.operators.changes import Revision, add_daily_totals, apply_changes, panel_changes
-from pricewright.operators.panel import build_panel, panel_from_days, sku_price_stats
+from pricewright.operators.changes import apply_changes, panel_changes
+from pricewright.operators.panel import panel_from_days, sku_price_stats
 from pricewright.settings import DEFAULTS, Settings
+from pricewright.streaming.history import SalesHistory
 from pricewright.streaming.live import LiveResult
 
 PANEL_CHANGES = schemas.record(schemas.PANEL, merge_action=schemas.TEXT)
 
 
 class LivePanel(LiveResult):
-    """The panel and its product statistics, always equal to a rebuild from all lines, and the last load's changes."""
+    """The panel and its product statistics, always equal to a rebuild from all lines.
+
+    ``changes`` holds the rows that the latest load inserted, updated or deleted; the first load leaves it empty.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, folder, settings)
-        self.totals = self.table("daily_totals", schemas.DAILY_TOTALS, by_month_of="sale_date")
+        self.history = SalesHistory(spark, folder, settings)
         self.panel = self.table("panel", schemas.PANEL, by_month_of="sale_date")
         self.sku_stats = self.table("sku_stats", schemas.SKU_STATS)
         self.changes = self.table("changes", PANEL_CHANGES)
 
-    def initialize(self, name: str, lines: DataFrame) -> None:
-        """Fill empty tables from a history of lines. This is cheaper than a load, as there is nothing to compare."""
-        self.totals.merge(name, self.relevant(lines), add_daily_totals)
-        self.panel.replace(name, build_panel(self.totals.read(), self.settings))
-        self.sku_stats.replace(name, sku_price_stats(self.panel.read()))
-
     def absorb(self, load: str, rows: DataFrame) -> None:
-        # The totals are committed last, so an interrupted load finds them as they were and derives the same revision.
-        if self.totals.has_load(load):
+        if self.history.has_load(load):
             return
-        revision = Revision.of(self.totals.read(), rows, self.settings)
-        versions = self.panel.read(), panel_from_days(revision.days, self.settings)
-        old, new = (revision.reachable(panel, self.sku_stats.read()) for panel in versions)
-        self.changes.replace(load, panel_changes(old, new))
-        self.panel.merge(load, self.changes.read(), apply_changes)
+        revision = self.history.revision(rows)
+        rebuilt = panel_from_days(revision.days, self.settings)
+        if self.history.totals.loads:
+            old, new = (revision.reachable(panel, self.sku_stats.read()) for panel in (self.panel.read(), rebuilt))
+            self.changes.replace(load, panel_changes(old, new))
+            self.panel.merge(load, self.changes.read(), apply_changes)
+        else:
+            self.panel.replace(load, rebuilt)
         self.sku_stats.merge(load, sku_price_stats(revision.covered(self.panel.read())), revision.splice)
-        self.totals.merge(load, rows, add_daily_totals)
+        self.history.add(load, rows)
 
     def read(self) -> DataFrame:
         return self.panel.read()

@@ -10,14 +10,14 @@ from pricewright.models.evaluation import holdout_mae
 from pricewright.models.features import drop_incomplete_rows
 from pricewright.models.storage import ModelRegistry, measure_and_save
 from pricewright.models.training import fit_demand_model
-from pricewright.operators.changes import Revision, add_daily_totals
 from pricewright.operators.holdout import TimeSplit, time_split
-from pricewright.operators.panel import build_panel
+from pricewright.operators.panel import panel_from_days
 from pricewright.operators.pricing import contexts_from_days, pricing_contexts, recommend
 from pricewright.schemas import BOOLEAN, DATE, DOUBLE, LONG, TEXT, record
 from pricewright.settings import DEFAULTS, Settings
 from pricewright.sources.formats import small_table
 from pricewright.sources.scratch import materialize
+from pricewright.streaming.history import SalesHistory
 from pricewright.streaming.live import LiveResult
 
 DRIFT_LOG = record(
@@ -42,17 +42,16 @@ class LivePrices(LiveResult):
     def __init__(self, spark: SparkSession, folder: str, model: DemandModel, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, folder, settings)
         self.model = model
-        self.totals = self.table("daily_totals", schemas.DAILY_TOTALS, by_month_of="sale_date")
+        self.history = SalesHistory(spark, folder, settings)
         self.recommendations = self.table("recommendations", schemas.RECOMMENDATIONS)
 
     def absorb(self, load: str, rows: DataFrame) -> None:
-        # The totals are committed last, so an interrupted load finds them as they were and derives the same revision.
-        if self.totals.has_load(load):
+        if self.history.has_load(load):
             return
-        revision = Revision.of(self.totals.read(), rows, self.settings)
+        revision = self.history.revision(rows)
         repriced = recommend(contexts_from_days(revision.days, self.settings), self.model, self.settings)
         self.recommendations.merge(load, repriced, revision.splice)
-        self.totals.merge(load, rows, add_daily_totals)
+        self.history.add(load, rows)
 
     def read(self) -> DataFrame:
         return self.recommendations.read()
@@ -92,15 +91,15 @@ class SelfTuningPrices(LiveResult):
         super().__init__(spark, folder, settings)
         self.registry = registry
         self.policy = policy
-        self.totals = self.table("daily_totals", schemas.DAILY_TOTALS, by_month_of="sale_date")
+        self.history = SalesHistory(spark, folder, settings)
         self.recommendations = self.table("recommendations", schemas.RECOMMENDATIONS)
         self.log = self.table("drift_log", DRIFT_LOG)
 
     def absorb(self, load: str, rows: DataFrame) -> None:
-        if self.log.has_load(load):
+        if load in self.log.loads:
             return
-        self.totals.merge(load, rows, add_daily_totals)
-        panel = materialize(build_panel(self.totals.read(), self.settings))
+        self.history.add(load, rows)
+        panel = materialize(panel_from_days(self.history.days(), self.settings))
         model, findings = self._review(load, time_split(drop_incomplete_rows(panel), self.settings))
         self.recommendations.replace(load, recommend(pricing_contexts(panel), model, self.settings))
         outcome = {"serving_model": self.registry.current, "recommendations": self.recommendations.read().count()}

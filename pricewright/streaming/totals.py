@@ -70,23 +70,22 @@ class LiveFloorBreaches(LiveResult):
         self.breaches = self.table("breaches", BREACHES, by_month_of="week_start")
 
     def relevant(self, lines: DataFrame) -> DataFrame:
-        floored = cleaning.dated(cleaning.sales(lines, self.settings)).join(self.floors, "stock_code")
-        return floored.where(F.col("unit_price") < F.col("floor")).select(
-            "stock_code",
-            week_start("sale_date").alias("week_start"),
-            F.col("line_count").alias("breach_lines"),
-            F.col("qty").alias("breach_units"),
-            F.col("unit_price").alias("lowest_price"),
-            ((F.col("floor") - F.col("unit_price")) * F.col("qty")).alias("shortfall"),
+        sales = cleaning.dated(cleaning.sales(lines, self.settings))
+        return sales.select("stock_code", week_start("sale_date").alias("week_start"), "unit_price", "qty")
+
+    def _add_breaches(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        # Lines are added up per price before they meet the floors, so a best-selling product is no hot key there.
+        per_price = incoming.groupBy("stock_code", "week_start", F.col("unit_price").alias("lowest_price")).agg(
+            F.count("*").alias("breach_lines"), F.sum("qty").alias("breach_units")
         )
+        below = per_price.join(self.floors, "stock_code").where(F.col("lowest_price") < F.col("floor"))
+        found = below.withColumn("shortfall", (F.col("floor") - F.col("lowest_price")) * F.col("breach_units"))
+        sums = [F.sum(name).alias(name) for name in ("breach_lines", "breach_units", "shortfall")]
+        weeks = stored.unionByName(found.drop("floor")).groupBy("stock_code", "week_start")
+        return weeks.agg(*sums, F.min("lowest_price").alias("lowest_price"))
 
     def absorb(self, load: str, rows: DataFrame) -> None:
-        def add_up(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-            sums = [F.sum(name).alias(name) for name in ("breach_lines", "breach_units", "shortfall")]
-            weeks = stored.unionByName(incoming).groupBy("stock_code", "week_start")
-            return weeks.agg(*sums, F.min("lowest_price").alias("lowest_price"))
-
-        self.breaches.merge(load, rows, add_up)
+        self.breaches.merge(load, rows, self._add_breaches)
 
     def read(self) -> DataFrame:
         return self.breaches.read()

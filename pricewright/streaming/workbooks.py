@@ -29,7 +29,7 @@ class WorkbookInbox:
 
         def ingest_batch(workbooks: DataFrame, batch_id: int) -> None:
             load = f"batch-{batch_id}"
-            if self.verdicts.has_load(load):
+            if load in self.verdicts.loads:
                 return
             new_and_empty = empty_workbook_files(self.spark, inbox).join(self.verdicts.read(), "file_id", "left_anti")
             with cached(type_workbook_records(decode_workbooks(workbooks.unionByName(new_and_empty)))) as records:

@@ -50,3 +50,14 @@ def empty_dir(tmp_path_factory) -> str:
 def shop_panel(shop_dir):
     """The shop's panel according to SQL, as a pandas frame in key order with ``is_holdout``."""
     return by_sql(shop_dir, "split_panel").to_pandas().sort_values(schemas.SERIES_DAY, ignore_index=True)
+
+
+@pytest.fixture
+def as_if_large(spark):
+    """Plan as for tables that are too large to broadcast or to fit into one task."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)

@@ -27,8 +27,9 @@ def split(spark):
 
 
 def detail_of(split, *prices, settings=Settings()):
-    priced = backtest.attach_price_list(split.holdout, shop.table(split.panel.sparkSession, PRICES, *prices))
-    return backtest.backtest_detail(backtest.with_baselines(priced, split, settings), FormulaModel("20 - p"))
+    listed = shop.table(split.panel.sparkSession, PRICES, *prices)
+    priced = backtest.attach_price_list(backtest.build_holdout(split, settings), listed)
+    return backtest.backtest_detail(priced, FormulaModel("20 - p"))
 
 
 def test_rows_fall_back_to_their_own_price(split):

@@ -1,7 +1,6 @@
 """Properties of the physical plans that keep the jobs cheap on large tables."""
 
 import re
-from contextlib import contextmanager
 
 import pytest
 
@@ -30,15 +29,6 @@ SCORING_PASSES = {
 }
 
 
-@contextmanager
-def nothing_is_small(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    try:
-        yield
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 def plan_of(rows, capsys) -> str:
     rows.explain("formatted")
     return capsys.readouterr().out
@@ -59,9 +49,8 @@ def test_features_take_two_shuffles_and_one_sort_of_a_pruned_and_filtered_scan(s
 
 
 @pytest.mark.parametrize("name", SCORING_PASSES)
-def test_nothing_is_scored_twice_or_broadcast_unchecked(spark, sample_dir, capsys, name):
-    with nothing_is_small(spark):
-        plan = plan_of(jobs()[name](spark, sample_dir), capsys)
+def test_nothing_is_scored_twice_or_broadcast_unchecked(spark, sample_dir, capsys, as_if_large, name):
+    plan = plan_of(jobs()[name](spark, sample_dir), capsys)
     assert plan.count("score_trees(") == SCORING_PASSES[name]
     assert not {"BroadcastExchange", "CartesianProduct", "BatchEvalPython"} & set(operators(plan))
     assert "SinglePartition" not in plan

@@ -67,8 +67,8 @@ def test_a_tree_may_have_more_leaves_than_one_mask():
 def planted(spark) -> TimeSplit:
     """Twenty products in two countries, all with a price elasticity of -2.5."""
     rng = random.Random(3)
-    offers = [(sku, land, day, rng.uniform(5, 15)) for sku in range(20) for land in "AB" for day in range(200)]
-    lines = [shop.line(str(sku), day, round(200 * (price / 5) ** -2.5), price, land) for sku, land, day, price in offers]
+    offers = [(str(sku), land, day, rng.uniform(5, 15)) for sku in range(20) for land in "AB" for day in range(200)]
+    lines = [shop.line(sku, day, round(200 * (price / 5) ** -2.5), price, land) for sku, land, day, price in offers]
     return time_split(materialize(build_panel(cleaning.sales(shop.lines_frame(spark, lines)))))
 
 

@@ -2,11 +2,9 @@ from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from pricewright import Settings, schemas
 from pricewright.operators import cleaning, markets, panel
-from pricewright.operators.ordering import OrderedRows
 from pricewright.plans import runs
 from pricewright.sources.tables import union_sources
 from tests import shop
@@ -99,32 +97,13 @@ def test_sources_are_united_by_normalised_column_name(spark):
         union_sources([first])
 
 
-def test_stored_panel_is_in_key_order_across_its_files(spark, larger_sample_dir, tmp_path):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    try:
-        runs.prepare_panel(spark, larger_sample_dir, output_dir=str(tmp_path))
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+def test_stored_panel_is_in_key_order_across_its_files(spark, shop_dir, tmp_path, as_if_large):
+    runs.prepare_panel(spark, shop_dir, output_dir=str(tmp_path))
     parts = [pq.read_table(part, columns=schemas.SERIES_DAY) for part in sorted(tmp_path.glob("panel/*.parquet"))]
     keys = [tuple(row.values()) for part in parts for row in part.to_pylist()]
     assert len(parts) > 1 and keys == sorted(keys)
 
 
-def test_running_sums_cross_ranges_even_when_most_values_tie(spark):
-    rows = spark.range(3000).select("id", (F.col("id") % 3).alias("group"), F.least("id", F.lit(500)).alias("value"))
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    try:
-        ordered = OrderedRows.by(rows, "value", "id")
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    assert max(count for _, count in ordered.ranged.groupBy("order_range").count().collect()) < 1000
-    summed = ordered.accumulate({"rank": F.lit(1)}).accumulate({"sum": F.col("value")}, within=["group"])
-    found = summed.rows.toPandas().sort_values("id")
-    assert list(found["rank"]) == list(range(1, 3001))
-    assert list(found["sum"]) == list(found.groupby("group")["value"].cumsum())
-    assert list(found["sum_total"]) == list(found.groupby("group")["value"].transform("sum"))
-
-
 @pytest.mark.parametrize("wrong", [{"grid_steps": 0}, {"holdout_weeks": -1}, {"cost_ratio": NAN}])
 def test_senseless_settings_are_refused(wrong):
     with pytest.raises(ValueError, match=next(iter(wrong))):

@@ -62,8 +62,9 @@ def test_a_merge_can_empty_a_month(spark, table):
 
 def test_an_interrupted_merge_leaves_the_table_as_it_was_and_can_be_repeated(spark, table):
     incoming, before = shop.table(spark, DAYS, (MARCH, "new")), table.read()
+    failing = F.raise_error("interrupted").cast("string")
     with pytest.raises(Exception, match="interrupted"):
-        table.merge("second", incoming, lambda old, _: old.withColumn("note", F.raise_error("interrupted").cast("string")))
+        table.merge("second", incoming, lambda stored, _: stored.withColumn("note", failing))
     assert_same(table.read(), before)
     table.merge("second", incoming, DataFrame.unionByName)
     assert table.read().count() == 4

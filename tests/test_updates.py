@@ -49,7 +49,7 @@ def old_and_new(history_dir: str, shop_dir: str, name: str, keys: list[str]):
 
 
 @pytest.mark.parametrize("name", LIVE_RESULTS)
-def test_stream_in_random_order_survives_a_failure_in_the_middle_of_a_batch(spark, shop_dir, tmp_path, monkeypatch, name):
+def test_stream_in_random_order_survives_a_failure_within_a_batch(spark, shop_dir, tmp_path, monkeypatch, name):
     shuffled = random.Random(5).sample(LINES, len(LINES))
     for number in range(2):
         shop.write_tables(tmp_path / "inbox" / str(number), invoice_lines=shuffled[number::2])
@@ -117,6 +117,19 @@ def test_upsert_keeps_the_previous_price_and_ignores_a_repeated_run(spark, shop_
     assert len(set(actions)) == 4
 
 
+def test_later_runs_continue_from_the_last_load(spark, shop_dir, history_dir, tmp_path):
+    for data_dir in (history_dir, shop_dir, history_dir):
+        totals = updates.merge_late_lines(spark, data_dir, output_dir=str(tmp_path / "totals"))
+        updates.refresh_panel(spark, data_dir, output_dir=str(tmp_path / "panel"))
+    assert_same(totals.drop("merge_action"), by_sql(shop_dir, "merge_late_lines").drop_columns("merge_action"))
+    assert_same(LivePanel(spark, str(tmp_path / "panel")).read(), by_sql(shop_dir, "prepare_panel"))
+
+
+@pytest.mark.parametrize("job", [updates.refresh_panel, updates.upsert_recommendations, streams.stream_workbook_ingest])
+def test_nothing_loaded_means_no_rows(spark, empty_dir, job):
+    assert job(spark, empty_dir).collect() == []
+
+
 def test_a_retired_series_keeps_its_last_price_until_it_returns(spark):
     book = shop.table(spark, schemas.PRICE_BOOK, *[(code, "UK", 3.0, None, None, "retired") for code in "AB"])
     run = shop.table(spark, schemas.RECOMMENDATIONS[:5], ("B", "UK", 4.0, 1.0, 2.0))
@@ -129,6 +142,8 @@ def test_sorted_lines_are_the_cleaned_lines_and_the_rest(spark, shop_dir, tmp_pa
     sorter, expected = LineSorter(spark, str(tmp_path)), by_sql(shop_dir, "clean_invoice_lines")
     assert_same(sorter.clean_lines().drop("loaded_at"), expected)
     assert sorter.quarantine().count() == len(LINES) - expected.num_rows
+    with pytest.raises(FileExistsError, match="twice"):
+        streams.stream_clean_lines(spark, shop_dir, output_dir=str(tmp_path))
 
 
 def test_an_outdated_saved_model_is_replaced_and_prices_follow_the_serving_one(spark, sample_dir, tmp_path):
@@ -146,7 +161,8 @@ def test_an_outdated_saved_model_is_replaced_and_prices_follow_the_serving_one(s
 def test_retraining_waits_until_demand_changes(spark, shop_dir, tmp_path):
     rng = random.Random(1)
 
-    def period(days: range, elasticity: float):
+    def period(first: int, end: int, elasticity: float):
+        days = range(first, end)
         offers = [(str(sku), day, rng.choice([6.0, 8.0, 10.0, 12.0, 15.0])) for sku in range(12) for day in days]
         lines = [shop.line(sku, day, round(40 * (price / 10) ** elasticity), price) for sku, day, price in offers]
         return shop.lines_frame(spark, [line | {"quantity": line["quantity"] + rng.randint(0, 6)} for line in lines])
@@ -154,7 +170,7 @@ def test_retraining_waits_until_demand_changes(spark, shop_dir, tmp_path):
     registry = Inputs(spark, shop_dir).model_registry(str(tmp_path / "registry"))
     settings = Settings(boosting_rounds=2, holdout_weeks=2)
     live = SelfTuningPrices(spark, str(tmp_path), registry, settings, DriftPolicy(max_growth=1.5))
-    loads = {"1-start": period(range(80), -1), "2-same": period(range(80, 100), -1), "3-new": period(range(100, 200), -3)}
+    loads = {"1-start": period(0, 80, -1), "2-same": period(80, 100, -1), "3-new": period(100, 200, -3)}
     for name in [*loads, "3-new"]:
         live.load(name, loads[name])
     outcomes = [(row.drifted, row.serving_model) for row in sorted(live.read().collect())]

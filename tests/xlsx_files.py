@@ -29,14 +29,14 @@ def workbook(*sheets: Sequence[Sequence] | str, inline: bool = False, properties
     def text(value: str) -> str:
         return f'<t xml:space="preserve">{escape(value)}</t>'
 
-    def cell(reference: str, value) -> str:
+    def cell(address: str, value) -> str:
         if isinstance(value, datetime):
             value = (value - datetime(1899, 12, 30)) / timedelta(days=1)
         if not isinstance(value, str):
-            return f'<c r="{reference}"><v>{value}</v></c>'
+            return f'<c r="{address}"><v>{value}</v></c>'
         if inline:
-            return f'<c r="{reference}" t="inlineStr"><is>{text(value)}</is></c>'
-        return f'<c r="{reference}" t="s"><v>{strings.setdefault(value, len(strings))}</v></c>'
+            return f'<c r="{address}" t="inlineStr"><is>{text(value)}</is></c>'
+        return f'<c r="{address}" t="s"><v>{strings.setdefault(value, len(strings))}</v></c>'
 
     def row(number: int, values: Sequence) -> str:
         filled = [(f"{chr(65 + column)}{number}", value) for column, value in enumerate(values) if value is not None]
