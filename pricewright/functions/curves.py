@@ -49,6 +49,13 @@ def best_price(curve: Column | str, score: Callable[[Column], Column] = lambda p
     return F.get(near_best(curve, score), 0)
 
 
+def selling_at_least_the_best(curve: Column | str) -> Column:
+    """The most profitable candidate and all that sell as much or more."""
+    # As an array's only element the winner is found once; named directly it would be found again for each candidate.
+    winner = F.array(best_price(curve))
+    return F.flatten(F.transform(winner, lambda best: F.filter(curve, lambda point: point["qty"] >= best["qty"])))
+
+
 def unbeaten(curve: Column | str) -> Column:
     """The candidates that no other one beats on profit and volume together; of equal ones, the cheapest."""
 

@@ -18,12 +18,17 @@ def _added_up(events: DataFrame, *keys: str) -> DataFrame:
 def _credit_latest_sale(events: DataFrame, scope: Column) -> DataFrame:
     """Merge each event into the latest sale at or before it within its scope.
 
-    Events that precede the scope's first sale merge into one, at the time of the earliest.
+    Events that precede the scope's first sale merge into one, at the time of the earliest. A sale is ``closed`` if
+    another one follows it within the scope, so that nothing outside the scope can belong to it.
     """
-    so_far = Window.partitionBy(*PURCHASE, "scope").orderBy("invoice_date")
-    latest_sale = F.max(F.when(F.col("sold_qty").isNotNull(), F.col("invoice_date"))).over(so_far)
-    target = F.coalesce(latest_sale, F.first("invoice_date").over(so_far))
-    return _added_up(events.withColumn("scope", scope).withColumn("invoice_date", target), "scope", "invoice_date")
+    whole = Window.partitionBy(*PURCHASE, "scope")
+    so_far = whole.orderBy("invoice_date")
+    sold_at = F.max(F.when(F.col("sold_qty").isNotNull(), F.col("invoice_date")))
+    credited = {
+        "invoice_date": F.coalesce(sold_at.over(so_far), F.first("invoice_date").over(so_far)),
+        "closed": sold_at.over(so_far) < sold_at.over(whole),
+    }
+    return _added_up(events.withColumn("scope", scope).withColumns(credited), "scope", *credited)
 
 
 def match_cancellations(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -41,9 +46,6 @@ def match_cancellations(lines: DataFrame, settings: Settings = DEFAULTS) -> Data
     events = _added_up(ever_undone.unionByName(undone, allowMissingColumns=True), "invoice_date")
 
     daily = _credit_latest_sale(events, F.col("invoice_date").cast("date"))
-    is_sale = F.col("sold_qty").isNotNull()
-    followed_that_day = F.col("invoice_date") < F.max("invoice_date").over(Window.partitionBy(*PURCHASE, "scope"))
-    matched = _credit_latest_sale(daily, F.when(is_sale & followed_that_day, F.col("invoice_date")))
-
+    matched = _credit_latest_sale(daily, F.when(F.col("closed"), F.col("invoice_date")))
     net_qty = F.greatest(F.col("sold_qty") - F.col("cancelled_qty"), F.lit(0)).alias("net_qty")
-    return matched.where(is_sale & (F.col("cancellations") > 0)).select(*PURCHASE, "invoice_date", *MEASURES, net_qty)
+    return matched.dropna(subset=MEASURES).select(*PURCHASE, "invoice_date", *MEASURES, net_qty)

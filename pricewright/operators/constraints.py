@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from pricewright.functions.curves import as_recommendation, best_price, even_prices, near_best
+from pricewright.functions.curves import (
+    as_recommendation,
+    best_price,
+    even_prices,
+    near_best,
+    selling_at_least_the_best,
+)
 from pricewright.functions.numeric import TOLERANCE
 from pricewright.models.base import DemandModel
 from pricewright.operators.history import with_trimmed_range
@@ -158,9 +164,8 @@ def _volume_steps(curves: DataFrame) -> DataFrame:
         tick = F.array_max(F.transform("curve", passes))
         return F.ceil(F.least(F.greatest(tick, F.lit(0.0)), F.lit(float(LAST_TICK))))
 
-    contenders = F.filter("curve", lambda point: point["qty"] >= F.col("winner.qty"))
     ticks = F.sort_array(F.array_distinct(F.transform("curve", overtaking_tick)))
-    probed = with_winner(curves).withColumn("curve", contenders).withColumn("ticks", ticks)
+    probed = curves.withColumn("curve", selling_at_least_the_best("curve")).withColumn("ticks", ticks)
     probed = probed.withColumn("volumes", F.transform("ticks", lambda tick: _choice_at(tick)["qty"]))
     steps = probed.select("country_top", "extra", "volumes", F.posexplode_outer("ticks").alias("position", "tick"))
     position = F.col("position")

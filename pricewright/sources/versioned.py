@@ -15,6 +15,7 @@ PERIOD = "period"
 NO_PERIOD = "none"
 # The folders that hold each month's rows.
 Periods = dict[str, list[str]]
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 class VersionedTable:
@@ -43,11 +44,14 @@ class VersionedTable:
         periods = self._version()["periods"]
         return self._rows(periods if months_of is None else self._touched(periods, months_of))
 
-    def merge(self, load: str, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the months that ``incoming`` touches by ``combine(their stored rows, incoming)``."""
+    def merge(self, load: str, incoming: DataFrame, combine: Combine, only_adds: Column | None = None) -> None:
+        """Replace the months that ``incoming`` touches by ``combine(their stored rows, incoming)``.
+
+        Incoming rows for which ``only_adds`` holds affect no stored row, so no month is rewritten for their sake.
+        """
         version = self._version()
         if load not in version["loads"]:
-            touched = self._touched(version["periods"], incoming)
+            touched = self._touched(version["periods"], incoming if only_adds is None else incoming.where(~only_adds))
             self._commit(version, load, combine(self._rows(touched), incoming), replaced=touched)
 
     def append(self, load: str, rows: DataFrame) -> None:

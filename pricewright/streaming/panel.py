@@ -1,6 +1,7 @@
 """A stored panel that follows new and late lines."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricewright import schemas
 from pricewright.operators.changes import apply_changes, panel_changes
@@ -33,7 +34,7 @@ class LivePanel(LiveResult):
         if self.history.totals.loads:
             old, new = (revision.reachable(panel, self.sku_stats.read()) for panel in (self.panel.read(), rebuilt))
             self.changes.replace(load, panel_changes(old, new))
-            self.panel.merge(load, self.changes.read(), apply_changes)
+            self.panel.merge(load, self.changes.read(), apply_changes, only_adds=F.col("merge_action") == "inserted")
         else:
             self.panel.replace(load, rebuilt)
         self.sku_stats.merge(load, sku_price_stats(revision.covered(self.panel.read())), revision.splice)
