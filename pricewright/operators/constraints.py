@@ -99,7 +99,6 @@ def best_choice_within(qty: np.ndarray, profit: np.ndarray, limit: float) -> np.
     return choices[-1]
 
 
-@F.arrow_udf(ArrayType(INT))
 def _share_supply(qty: pa.Array, profit: pa.Array, limit: pa.Array) -> pa.Array:
     def matrix(markets: pa.ListScalar) -> np.ndarray:
         return markets.values.flatten().to_numpy(zero_copy_only=False).reshape(len(markets), -1)
@@ -126,7 +125,7 @@ def recommend_within_supply(curves: DataFrame, limits: DataFrame) -> DataFrame:
     supply = F.when(F.col("daily_supply") < 0, 0).otherwise(F.col("daily_supply"))
     limit = F.coalesce(supply + TOLERANCE, F.lit(float("inf")))
     feasible, ample = F.col("least") <= limit, F.col("wanted") <= limit
-    rationed = _share_supply(
+    rationed = F.arrow_udf(_share_supply, ArrayType(INT))(
         F.transform("markets", lambda item: item["curve"]["qty"]),
         F.transform("markets", lambda item: item["curve"]["profit"]),
         F.when(feasible & ~ample, limit),

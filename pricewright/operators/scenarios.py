@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.functions.curves import as_recommendation, at_cost, candidate, unbeaten
+from pricewright.functions.numeric import finite_or_null
 from pricewright.models.base import DemandModel
 from pricewright.operators.pricing import profit_curve, scaled_grid, with_winner
 from pricewright.operators.skew import salted_join
@@ -14,8 +15,13 @@ from pricewright.settings import DEFAULTS, Settings
 
 
 def price_list_conflicts(proposals: DataFrame) -> DataFrame:
-    """The distinct rows of a price list, how often each occurs and whether its series has several prices."""
-    distinct = proposals.groupBy(*SERIES, "proposed_price").agg(F.count("*").alias("copies"))
+    """The distinct rows of a price list, how often each occurs and whether its series has several prices.
+
+    Empty text and NaN count as null, and nulls equal each other.
+    """
+    blanks = {name: F.nullif(F.col(name), F.lit("")) for name in SERIES}
+    tidy = proposals.withColumns({**blanks, "proposed_price": finite_or_null(F.col("proposed_price"))})
+    distinct = tidy.groupBy(*SERIES, "proposed_price").agg(F.count("*").alias("copies"))
     # As a struct, the key also matches where a code or market is null.
     series = F.struct(*SERIES).alias("series")
     counts = distinct.groupBy(*SERIES).agg(F.count("proposed_price").alias("prices_for_series"))

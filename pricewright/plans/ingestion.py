@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewright.functions.numeric import finite_or_null
 from pricewright.operators import sheets
 from pricewright.operators.scenarios import price_list_conflicts
 from pricewright.plans.inputs import Inputs
-from pricewright.schemas import SERIES
 from pricewright.sources import formats, workbooks
 from pricewright.sources.scratch import cached, output_folder
 
@@ -40,6 +38,4 @@ def union_sheet_rows(spark: SparkSession, data_dir: str, output_dir: str | None
 def load_price_list(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Exchange the price proposals as CSV without damaging codes, remove repeats and expose conflicting prices."""
     proposals = Inputs(spark, data_dir).table("price_proposals")
-    blanks = {name: F.nullif(F.col(name), F.lit("")) for name in SERIES}
-    portable = proposals.withColumns({**blanks, "proposed_price": finite_or_null(F.col("proposed_price"))})
-    return price_list_conflicts(formats.write_csv(portable, f"{output_folder(spark, output_dir)}/price_list"))
+    return price_list_conflicts(formats.write_csv(proposals, f"{output_folder(spark, output_dir)}/price_list"))

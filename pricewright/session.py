@@ -13,6 +13,8 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression costs a dozen calls to the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One batch of a stream generates more classes than the default cache holds, and would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from pricewright.operators import backtest, causal, cleaning
+from pricewright.operators import backtest, causal, cleaning, overview
 from pricewright.operators.elasticity import market_elasticities
 from pricewright.operators.holdout import time_split
 from pricewright.operators.panel import build_panel
@@ -68,6 +68,24 @@ def test_frequent_products_are_all_found_and_well_counted(spark, data_dir, lines
             assert abs(row.estimated_lines - counts[row.stock_code]) <= 0.002 * len(codes)
 
 
+def test_sketches_keep_their_bounds_with_more_values_than_they_hold(spark):
+    count = 300_000
+    many = spark.range(count).selectExpr(
+        "CASE WHEN id % 100 = 0 THEN 'FREQUENT' WHEN id % 250 = 1 THEN 'RARE' ELSE string(id) END AS stock_code",
+        "string(id) AS invoice_no",
+        "string(id % 70000) AS customer_id",
+        "double(id) AS unit_price",
+        "'UK' AS country_top",
+        "DATE '2024-01-05' AS sale_date",
+    )
+    (frequent,) = overview.approx_frequent_skus(many).collect()
+    assert frequent.stock_code == "FREQUENT" and abs(frequent.estimated_lines - count / 100) <= 0.002 * count
+    distinct = overview.approx_distinct_counts(many).first()
+    assert (distinct.invoices, distinct.customers_to_date) == pytest.approx((count, 70_000), rel=0.05)
+    quantiles = overview.approx_price_quantiles(many.withColumn("stock_code", F.lit("ONE"))).first()
+    assert quantiles[4:] == pytest.approx((0.05 * count, 0.5 * count, 0.95 * count), abs=0.01 * count)
+
+
 def test_fixed_effects_equal_a_regression_on_all_indicators(spark, data_dir):
     rows = {row.country_top: row for row in panel.fixed_effects_elasticity(spark, data_dir).collect()}
     markets = by_sql(data_dir, "prepare_panel").to_pandas().groupby("country_top")
