@@ -2,11 +2,13 @@
 
 import json
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 # File streams would otherwise ignore a file whose modification time is a week older than the newest one's.
 ANY_AGE = "36500d"
+ASCII_ENCODINGS = ("ANSI_X3.4-1968", "US-ASCII")
 
 
 def _locate(spark: SparkSession, path: str):
@@ -70,6 +72,15 @@ def empty_files(spark: SparkSession, path: str) -> list[str]:
     return [file.toString() for file in found]
 
 
+def require_visible_names(spark: SparkSession, path: str) -> None:
+    """Fail if a local folder has names that the JVM cannot decode, because its listings silently leave those out."""
+    system, location = _locate(spark, path)
+    if system.getScheme() == "file" and spark._jvm.System.getProperty("sun.jnu.encoding") in ASCII_ENCODINGS:
+        for file in Path(location.toUri().getPath()).rglob("*"):
+            if not file.name.isascii():
+                raise OSError(f"Spark cannot see {file} in an ASCII locale; start it with LANG=C.UTF-8")
+
+
 def publish(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished file or folder its final name in one step. Nothing that exists is ever replaced."""
     system, location = _locate(spark, path)

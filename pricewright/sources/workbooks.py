@@ -70,6 +70,7 @@ def _scan(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
 
 def empty_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
     """The zero-byte workbooks under a folder, which a scan passes over but which must be reported as unreadable."""
+    files.require_visible_names(spark, folder)
     paths = [path for path in files.empty_files(spark, folder) if path.lower().endswith(".xlsx")]
     listed = small_table(spark, [{"path": path, "length": 0} for path in paths], schemas.record(path=TEXT, length=LONG))
     return _identified(listed.withColumn("content", F.lit(b"")), folder)

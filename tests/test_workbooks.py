@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pricewright import schemas
 from pricewright.plans import ingestion, runs, streams
 from pricewright.plans.stages import PricingRun
+from pricewright.sources import files
 from pricewright.sources.workbooks import decode_workbooks, read_workbook_files
 from pricewright.sources.xlsx import column_number, plain_number
 from pricewright.streaming.feeds import catch_up
@@ -101,6 +102,13 @@ def test_files_of_one_name_in_different_folders_are_kept_apart(spark, tmp_path):
     assert run.rejected_workbooks().select("file_name", "status").collect() == [("west/2024.xlsx", "unreadable")]
 
 
+def test_names_that_an_ascii_locale_would_hide_are_an_error(spark, tmp_path, monkeypatch):
+    (tmp_path / "dépôt.xlsx").write_bytes(GOOD)
+    monkeypatch.setattr(files, "ASCII_ENCODINGS", [spark._jvm.System.getProperty("sun.jnu.encoding")])
+    with pytest.raises(OSError, match="dépôt.xlsx"):
+        read_workbook_files(spark, str(tmp_path))
+
+
 def test_less_common_ways_of_writing_a_sheet(spark, tmp_path):
     def inline(text):
         return f'<x:c t="inlineStr"><x:is><x:t>{text}</x:t></x:is></x:c>'
