@@ -75,6 +75,7 @@ def _job(spark: SparkSession, options: argparse.Namespace, settings: Settings) -
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Carry out a command and return its exit code."""
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.command == "jobs":

@@ -90,10 +90,12 @@ class ModelRegistry:
 
     @property
     def current(self) -> str | None:
+        """The name of the model in service."""
         return self._state()["current"]
 
     @property
     def errors(self) -> dict[str, float | None]:
+        """The latest holdout error recorded for each model."""
         return self._state()["holdout_mae"]
 
     def load(self, name: str | None = None) -> DemandModel:

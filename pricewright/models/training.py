@@ -53,6 +53,7 @@ def boosted_trees(settings: Settings = DEFAULTS) -> GBTRegressor:
 
 
 def random_forest(settings: Settings = DEFAULTS) -> RandomForestRegressor:
+    """A small forest to compare boosting with."""
     return RandomForestRegressor(
         numTrees=FOREST_TREES,
         maxDepth=FOREST_DEPTH,

@@ -14,6 +14,7 @@ KEPT = "kept"
 
 
 def is_cancellation() -> Column:
+    """Only an upper-case 'C' in first place counts; a missing invoice number is no cancellation."""
     return F.col("invoice_no").isNotNull() & F.col("invoice_no").startswith(CANCELLATION_PREFIX)
 
 
@@ -42,6 +43,7 @@ def drop_cancellations(lines: DataFrame) -> DataFrame:
 
 
 def filter_valid_lines(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Keep the lines that reach both minimums. Null and NaN reach neither."""
     return lines.where(has_usable_quantity(settings) & has_usable_price(settings))
 
 

@@ -1,37 +1,16 @@
-"""Pricing under commercial limits: a minimum advertised price, a largest move, a daily supply, a volume to keep."""
+"""Pricing within bounds: above a minimum advertised price, or near the current price."""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from pricewright.functions.curves import (
-    as_recommendation,
-    best_price,
-    even_prices,
-    near_best,
-    selling_at_least_the_best,
-)
+from pricewright.functions.curves import as_recommendation, best_price, even_prices
 from pricewright.functions.numeric import TOLERANCE
 from pricewright.models.base import DemandModel
 from pricewright.operators.history import with_trimmed_range
 from pricewright.operators.panel import latest_context
-from pricewright.operators.pricing import price_grid, profit_curve, with_winner
-from pricewright.schemas import INT, SERIES
+from pricewright.operators.pricing import profit_curve, profit_curve_and_extra, with_winner
+from pricewright.schemas import SERIES
 from pricewright.settings import DEFAULTS, Settings
-from pricewright.sources.scratch import materialize
-
-# A volume bonus is a whole number of ticks of 1/1000 per unit.
-TICKS_PER_UNIT = 1_000
-LAST_TICK = 1_000 * TICKS_PER_UNIT
-VOLUME_SLACK = 1e-6
-
-
-def _curves_and_extra(contexts: DataFrame, model: DemandModel, settings: Settings, price: Column) -> DataFrame:
-    """Add the grid's ``curve`` and, from the same scoring pass, the candidate ``extra`` at one more price."""
-    curves = profit_curve(contexts, model, settings, F.concat(price_grid(settings), F.array(price)))
-    return curves.withColumns({"extra": F.element_at("curve", -1), "curve": F.slice("curve", 1, settings.grid_steps)})
 
 
 def price_floors(limits: DataFrame) -> DataFrame:
@@ -45,7 +24,7 @@ def recommend_above_floor(
     """The best candidate that is not below the product's floor, or the floor itself if all of them are."""
     floor = F.col("floor")
     floored = contexts.join(price_floors(limits), "stock_code", "left").fillna({"floor": 0.0})
-    curves = with_winner(_curves_and_extra(floored, model, settings, floor))
+    curves = with_winner(profit_curve_and_extra(floored, model, settings, floor))
     allowed = curves.withColumn("allowed", F.filter("curve", lambda point: point["price"] >= floor - TOLERANCE))
     status = (
         F.when(F.col("winner.price") >= floor - TOLERANCE, "free")
@@ -78,120 +57,3 @@ def recommend_with_guardrails(
     curves = with_winner(profit_curve(contexts.withColumns(bounds), model, settings, prices))
     current_profit = F.col("curve")[0]["profit"].alias("current_profit")
     return curves.select(*SERIES, current, *bounds, *as_recommendation(F.col("winner")), current_profit)
-
-
-def best_choice_within(qty: np.ndarray, profit: np.ndarray, limit: float) -> np.ndarray:
-    """One candidate per market (a row of each matrix) for the most profit with at most ``limit`` units in all.
-
-    The answer is exact. Markets are added one by one, and a partial choice is kept only if it can still fit and
-    earns more than every choice that uses fewer units (the Nemhauser-Ullmann method).
-    """
-    least = qty.min(axis=1)
-    used, earned, choices = np.zeros(1), np.zeros(1), np.empty((1, 0), dtype=np.int32)
-    for market in range(len(qty)):
-        used, earned = np.add.outer(used, qty[market]).ravel(), np.add.outer(earned, profit[market]).ravel()
-        order = np.lexsort((-earned, used))
-        improves = earned[order][1:] > np.maximum.accumulate(earned[order])[:-1]
-        fits = used[order][1:] + least[market + 1 :].sum() <= limit
-        kept = order[np.append(True, improves & fits)]
-        earlier, added = np.divmod(kept, qty.shape[1])
-        used, earned, choices = used[kept], earned[kept], np.column_stack([choices[earlier], added])
-    return choices[-1]
-
-
-def _share_supply(qty: pa.Array, profit: pa.Array, limit: pa.Array) -> pa.Array:
-    def matrix(markets: pa.ListScalar) -> np.ndarray:
-        return markets.values.flatten().to_numpy(zero_copy_only=False).reshape(len(markets), -1)
-
-    choices = [
-        None if units is None else best_choice_within(matrix(demand), matrix(gain), units)
-        for demand, gain, units in zip(qty, profit, limit.to_pylist())
-    ]
-    return pa.array(choices, pa.list_(pa.int32()))
-
-
-def recommend_within_supply(curves: DataFrame, limits: DataFrame) -> DataFrame:
-    """Choose each product's prices in all markets together, for the most profit that its daily supply allows.
-
-    Where even the lowest demands exceed the supply, ``feasible`` is false and each market takes its lowest demand.
-    """
-    slowest = F.element_at(near_best("curve", lambda point: -point["qty"]), -1)
-    market = F.struct("country_top", "curve", F.col("winner.grid_idx").alias("best"), slowest["grid_idx"].alias("slow"))
-    products = with_winner(curves).groupBy("stock_code").agg(
-        F.sort_array(F.collect_list(market)).alias("markets"),
-        F.sum("winner.qty").alias("wanted"),
-        F.sum(F.array_min("curve.qty")).alias("least"),
-    )
-    supply = F.when(F.col("daily_supply") < 0, 0).otherwise(F.col("daily_supply"))
-    limit = F.coalesce(supply + TOLERANCE, F.lit(float("inf")))
-    feasible, ample = F.col("least") <= limit, F.col("wanted") <= limit
-    rationed = F.arrow_udf(_share_supply, ArrayType(INT))(
-        F.transform("markets", lambda item: item["curve"]["qty"]),
-        F.transform("markets", lambda item: item["curve"]["profit"]),
-        F.when(feasible & ~ample, limit),
-    )
-    choice = F.when(ample, F.col("markets.best")).when(feasible, rationed).otherwise(F.col("markets.slow"))
-    chosen = F.zip_with(
-        "markets",
-        choice,
-        lambda item, index: F.struct(item["country_top"].alias("country_top"), item["curve"][index].alias("point")),
-    )
-    supplied = products.join(limits.select("stock_code", "daily_supply"), "stock_code", "left")
-    return supplied.select("stock_code", feasible.alias("feasible"), F.inline(chosen)).select(
-        *SERIES, "feasible", "point.grid_idx", *as_recommendation(F.col("point"))
-    )
-
-
-def _choice_at(tick: Column) -> Column:
-    return best_price("curve", lambda point: point["profit"] + tick / TICKS_PER_UNIT * point["qty"])
-
-
-def _volume_steps(curves: DataFrame) -> DataFrame:
-    """Per market and bonus tick, the volume that the series add by switching candidates at that tick.
-
-    A series can only switch where a candidate overtakes the last of those that sell less, so its choice is worked out
-    at these ticks and nowhere else.
-    """
-
-    def overtaking_tick(point: Column) -> Column:
-        def passes(other: Column) -> Column:
-            gain_per_tick = (point["qty"] - other["qty"]) / TICKS_PER_UNIT
-            # The cheaper of the two needs only to tie.
-            needed = other["profit"] - point["profit"] + F.signum(point["grid_idx"] - other["grid_idx"]) * TOLERANCE
-            return F.when(gain_per_tick > 0, needed / gain_per_tick)
-
-        tick = F.array_max(F.transform("curve", passes))
-        return F.ceil(F.least(F.greatest(tick, F.lit(0.0)), F.lit(float(LAST_TICK))))
-
-    ticks = F.sort_array(F.array_distinct(F.transform("curve", overtaking_tick)))
-    probed = curves.withColumn("curve", selling_at_least_the_best("curve")).withColumn("ticks", ticks)
-    probed = probed.withColumn("volumes", F.transform("ticks", lambda tick: _choice_at(tick)["qty"]))
-    steps = probed.select("country_top", "extra", "volumes", F.posexplode_outer("ticks").alias("position", "tick"))
-    position = F.col("position")
-    return steps.groupBy("country_top", "tick").agg(
-        F.sum(F.get("volumes", position) - F.coalesce(F.get("volumes", position - 1), F.lit(0.0))).alias("added"),
-        F.sum(F.when(position == 0, F.col("extra.qty"))).alias("target"),
-    )
-
-
-def volume_target_prices(contexts: DataFrame, model: DemandModel, settings: Settings = DEFAULTS) -> DataFrame:
-    """Price with the smallest bonus per unit that keeps each market's volume at its median-price level."""
-    scored = _curves_and_extra(contexts, model, settings, F.col("median_price"))
-    curves = materialize(scored.select(*SERIES, "curve", "extra"))
-
-    # A market has at most one row per tick here, whatever its number of series.
-    up_to_tick = Window.partitionBy("country_top").orderBy("tick")
-    volumes = _volume_steps(curves).withColumns(
-        {"volume": F.sum("added").over(up_to_tick), "target_qty": F.sum("target").over(up_to_tick)}
-    )
-    first_enough = F.min(F.when(F.col("volume") >= F.col("target_qty") - VOLUME_SLACK, F.col("tick")))
-    bonuses = volumes.groupBy("country_top").agg(
-        F.max("target_qty").alias("target_qty"),
-        F.coalesce(first_enough, F.lit(LAST_TICK)).alias("tick"),
-        first_enough.isNotNull().alias("reached"),
-    )
-
-    # One row per market is broadcast.
-    chosen = curves.join(F.broadcast(bonuses), "country_top").withColumn("chosen", _choice_at(F.col("tick")))
-    bonus = (F.col("tick") / TICKS_PER_UNIT).alias("unit_bonus")
-    return chosen.select(*SERIES, "target_qty", bonus, "reached", *as_recommendation(F.col("chosen")))

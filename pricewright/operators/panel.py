@@ -71,6 +71,7 @@ def with_prior_qty(panel: DataFrame) -> DataFrame:
 
 
 def log_features() -> dict[str, Column]:
+    """The model's target and its price input."""
     return {"log_qty": F.log1p("qty"), "log_price": log_price(F.col("price"))}
 
 
@@ -97,6 +98,7 @@ def market_days(sales: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def build_panel(sales: DataFrame, settings: Settings = DEFAULTS, ordered: bool = False) -> DataFrame:
+    """The panel of all sales: markets, daily totals and features, without the sparse products."""
     return panel_from_days(market_days(sales, settings), settings, ordered)
 
 
@@ -106,6 +108,7 @@ def price_range() -> dict[str, Column]:
 
 
 def sku_price_stats(panel: DataFrame) -> DataFrame:
+    """Each product's number of panel rows and its lowest, highest and median price, the holdout included."""
     statistics = [aggregate.alias(name) for name, aggregate in price_range().items()]
     return panel.groupBy("stock_code").agg(F.count("*").alias("observations"), *statistics)
 

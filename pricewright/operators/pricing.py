@@ -41,10 +41,12 @@ def pricing_contexts(panel: DataFrame) -> DataFrame:
 
 
 def attach_sku_stats(latest: DataFrame, stats: DataFrame) -> DataFrame:
+    """Add each product's price statistics to its series' last rows."""
     return latest.join(stats.select("stock_code", *schemas.PRICE_RANGE.names), "stock_code", "left")
 
 
 def with_age(contexts: DataFrame, last_date: date | None) -> DataFrame:
+    """Add ``age_days``, the days from each context's sale date to the panel's last."""
     return contexts.withColumn("age_days", F.datediff(date_literal(last_date), "sale_date"))
 
 
@@ -78,6 +80,12 @@ def profit_curve(
     return scored.withColumns({"unit_cost_assumed": cost, "curve": curve}).drop("prices", "predictions")
 
 
+def profit_curve_and_extra(contexts: DataFrame, model: DemandModel, settings: Settings, price: Column) -> DataFrame:
+    """Add the grid's ``curve`` and, from the same scoring pass, the candidate ``extra`` at one more price."""
+    curves = profit_curve(contexts, model, settings, F.concat(price_grid(settings), F.array(price)))
+    return curves.withColumns({"extra": F.element_at("curve", -1), "curve": F.slice("curve", 1, settings.grid_steps)})
+
+
 def curve_points(curves: DataFrame) -> DataFrame:
     """One row per series and candidate."""
     return curves.select(*SERIES, "unit_cost_assumed", F.inline_outer("curve")).select(

@@ -32,6 +32,7 @@ def parse_line_fields(texts: DataFrame, serial_offset: Column | None = None) ->
 
 
 def type_workbook_records(decoded: DataFrame) -> DataFrame:
+    """Type decoded workbook rows, whose dates may be text or day numbers."""
     return parse_line_fields(decoded, F.col("serial_offset")).drop("serial_offset")
 
 

@@ -48,6 +48,7 @@ class Inputs:
         return cleaning.sales(self.lines(), self.settings)
 
     def market_sales(self) -> DataFrame:
+        """The sales with their ``country_top``."""
         return markets.with_markets(self.sales(), self.settings.top_countries)
 
     def days(self) -> DataFrame:
@@ -62,6 +63,7 @@ class Inputs:
         return time_split(materialize(self.panel().select(*columns or "*")), self.settings)
 
     def training_split(self) -> TimeSplit:
+        """The split of the panel rows that have the target and every feature."""
         return time_split(materialize(drop_incomplete_rows(self.panel())), self.settings)
 
     def contexts(self) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricewright.operators import constraints, costs, pricing, scenarios
+from pricewright.operators import constraints, costs, pricing, scenarios, supply, volume
 from pricewright.operators.forecast import forecast_demand
 from pricewright.operators.holdout import last_sale_date
 from pricewright.operators.refinement import refine_prices
@@ -100,13 +100,13 @@ def recommend_with_guardrails(
 def recommend_within_supply(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Choose each product's prices in all markets together, for the most profit that its daily supply allows."""
     inputs = Inputs(spark, data_dir, settings)
-    return constraints.recommend_within_supply(inputs.curves(), inputs.table("sku_limits"))
+    return supply.recommend_within_supply(inputs.curves(), inputs.table("sku_limits"))
 
 
 def volume_target_prices(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find per market the smallest reward per unit that keeps volume at its median-price level, and price with it."""
     inputs = Inputs(spark, data_dir, settings)
-    return constraints.volume_target_prices(inputs.contexts(), inputs.saved_model(), settings)
+    return volume.volume_target_prices(inputs.contexts(), inputs.saved_model(), settings)
 
 
 def refine_price_search(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -28,6 +28,7 @@ class RunFailedError(RuntimeError):
 
 
 def raise_on_failure(reports: Sequence[StageReport]) -> Sequence[StageReport]:
+    """Pass the reports of a successful run through, and turn those of a failed one into an error."""
     for report in reports:
         if report.error:
             statuses = ", ".join(f"{each.stage}: {each.status}" for each in reports)

@@ -120,6 +120,7 @@ class PricingRun:
         return formats.read_parquet(self.spark, self.path(SKU_STATS), schemas.SKU_STATS)
 
     def model(self) -> DemandModel:
+        """The model to price and backtest with, loaded from storage."""
         if self.saved_model:
             return storage.load_model(self.spark, self.saved_model)
         return storage.load_trained(self.spark, self.path(MODEL))

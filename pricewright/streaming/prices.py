@@ -67,6 +67,7 @@ class DriftPolicy:
     min_train_rows: int = 500
 
     def has_drifted(self, errors: Row, accepted_mae: float | None) -> bool:
+        """Judge a model's current errors, given the error that it had when it was last accepted."""
         if errors.rows < max(self.min_monitored_rows, 1):
             return False
         grown = accepted_mae is not None and errors.model > self.max_growth * accepted_mae

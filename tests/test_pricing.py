@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from pricewright import Settings
 from pricewright.functions.curves import best_price
-from pricewright.operators.constraints import best_choice_within
 from pricewright.operators.pricing import profit_curve, recommend
 from pricewright.operators.refinement import refine_prices
+from pricewright.operators.supply import best_choice_within
 from pricewright.plans import pricing
 from tests import brute_force, shop
 from tests.brute_force import FormulaModel, best
