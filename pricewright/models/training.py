@@ -16,9 +16,9 @@ from pricewright.schemas import SERIES_DAY
 from pricewright.settings import DEFAULTS, Settings
 from pricewright.sources.scratch import shared_folder
 
-# Every tree level is a job of its own, so tasks should be neither tiny nor too large to cache.
-MIN_ROWS_PER_TASK = 20_000
-MAX_ROWS_PER_TASK = 2_000_000
+# Every tree level is a job of its own, in which starting a task costs about as much as scanning this many rows.
+TASK_OVERHEAD_ROWS = 25_000
+MAX_ROWS_PER_TASK = 500_000
 FOREST_TREES = 20
 FOREST_DEPTH = 8
 
@@ -69,8 +69,8 @@ def fit(split: TimeSplit, learner: Estimator, features: Sequence[str] = FEATURES
     profile = TrainingProfile.of(split, features).require_rows()
     # Boosting checkpoints its predictions there, so that a lost executor costs a few rounds rather than all.
     shared_folder(spark)
-    busy_tasks = min(spark.sparkContext.defaultParallelism, math.ceil(profile.rows / MIN_ROWS_PER_TASK))
-    tasks = max(busy_tasks, math.ceil(profile.rows / MAX_ROWS_PER_TASK))
+    worthwhile = math.ceil(math.sqrt(profile.rows / TASK_OVERHEAD_ROWS))
+    tasks = max(min(worthwhile, spark.sparkContext.defaultParallelism), math.ceil(profile.rows / MAX_ROWS_PER_TASK))
     # MLlib draws its bin edges from a seeded sample; a fixed placement and order of rows make that repeatable.
     placed = split.train.repartition(tasks, *SERIES_DAY).sortWithinPartitions(*SERIES_DAY)
     examples = placed.select(profile.assemble_features().alias("features"), F.col(TARGET).alias("label"))
