@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pricewright.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SCRATCH_LABEL = "pricewright-scratch"
+Store = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,15 +34,24 @@ def output_folder(spark: SparkSession, requested: str | None) -> str:
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path for intermediate data, which is removed when the application ends."""
-    return files.make_transient_folder(spark, shared_folder(spark), "pricewright-scratch") + "/data"
+    return files.make_transient_folder(spark, shared_folder(spark), SCRATCH_LABEL) + "/data"
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage. Unlike a checkpoint, the table lets readers prune and filter."""
-    spark = rows.sparkSession
-    path = scratch_path(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_path(rows.sparkSession))
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """A ``materialize`` for tables that are only needed inside the block, and are removed when it ends."""
+    with files.temporary_folder(spark, shared_folder(spark), SCRATCH_LABEL) as folder:
+        yield lambda rows: _stored(rows, f"{folder}/{uuid.uuid4().hex}")
 
 
 @contextmanager
