@@ -10,7 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.llm.arrays import bind, lagged, record, running
+from pricewright.llm.arrays import bind, computed_once, lagged, record, running
+from pricewright.llm.documents import whole_text
 
 SPANS = "array<struct<start: int, rank: int, end: int, kind: string, score: double>>"
 CONTEXT_CHARS = 32
