@@ -9,17 +9,20 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 TARGET = re.compile(
-    r"""(?<![\w.$-]) ([\w.$-]+) ["']? \]? [ \t]* (?: :[ \t]*[\w.&\[\]]+[ \t]+=(?!=) | := | => | =(?!=) | :(?![:/]) )
+    r"""(?<![\w.$-]) ([\w.$-]+) ["']? \]? [ \t]*
+          (?: :[ \t]*&?(?i:str|string|bytes|final|optional)(?:\[\w+\])?[ \t]*=(?!=) | := | => | =(?!=) | :(?![:/]) )
       | \#define [ \t]+ (\w+)
       | <([\w.-]+)>""",
     re.VERBOSE,
 )
 TERM = re.compile(
     r"""[ \t]* (?: \(\s* | \r?\n[ \t]*(?=["'][^"'\n]*["'](?![ \t]*:)) )?
-        (?: [rbfuRBFU@]{0,2} (?P<quote>\"{3}|'{3}|["'`]) (?P<quoted>(?:\\.|(?!(?P=quote))[^\\\n])*) (?P=quote)
-          | (?P<fence>\"{3}|'{3}) (?P<block>(?s:.*?)) (?P=fence)
+        (?: [rbfuRBFU]{0,2} (?P<fence>\"{3}|'{3}) (?P<block>(?s:.*?)) (?P=fence)
+          | [rbfuRBFU@]{0,2} (?P<quote>["'`]) (?P<quoted>(?:\\.|(?!(?P=quote))[^\\\n])*) (?P=quote)
           | \$\{ (?P<reference>[\w.]+) \}
-          | (?P<bare>(?:(?![?&]\w+=)[^\s"'`,;()<>\[\]{}])+) (?P<call>[(\[])? )""",
+          # A word that begins an assignment of its own, as in "login: password=x", is no value.
+          | (?! (?<=[ \t]) [\w.$-]+ (?:[ \t]+= | =[^=\s] | :\s) )
+            (?P<bare>(?:(?![?&]\w+=)[^\s"'`,;()<>\[\]{}])+) (?P<call>[(\[])? )""",
     re.VERBOSE,
 )
 JOINER = re.compile(r"""[ \t]*(?:\+|\.\.?(?=[ \t]+["'$])|\|\|)\s*|[ \t]+(?=["'])|(?=\$\{)""")
@@ -77,7 +80,7 @@ def _lex(text: str, at: int, end: int, constants: dict[str, Assignment]) -> Iter
     while target := TARGET.search(text, at, end):
         assignment, at = Assignment(target[target.lastindex].lstrip("$-")), target.end()
         term = TERM.match(text, at, end)
-        while term and not term["call"] and not (term["bare"] and at < term.start("bare") and _is_target(term)):
+        while term and not term["call"]:
             at, name = term.end(), term["reference"] or (term["bare"] or "").lstrip("$*")
             if name in constants:
                 assignment.add_source(constants[name])
@@ -97,16 +100,6 @@ def _lex(text: str, at: int, end: int, constants: dict[str, Assignment]) -> Iter
         yield assignment
 
 
-def _is_target(term: re.Match) -> bool:
-    """Whether a bare word begins an assignment of its own, as after the colon in ``login: password=...``."""
-    target = TARGET.match(term.string, term.start("bare"), term.endpos)
-    return bool(target) and not (target.end() >= term.end() and term["bare"].endswith("=") and _ends_word(term))
-
-
-def _ends_word(term: re.Match) -> bool:
-    return not term.string[term.end() : term.end() + 1].strip()
-
-
 def scored_literals(text: str) -> Iterator[tuple[int, int, float]]:
     """Start, end and score of every assigned literal: the best score of any assignment that it flows into."""
     if not any(sign in text for sign in ("=", ":", "</", "#define")):
