@@ -87,6 +87,7 @@ class StreamingViterbi:
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._byte_ids = vocabulary.byte_ids
         self._fallback_score = min(score for _, score in vocabulary.pieces.values()) - FALLBACK_PENALTY
+        self._longest_piece = max(map(len, vocabulary.pieces))
         # Under each character: what may follow, and the ids and score of the piece that ends here.
         self._trie: dict[str, list] = {}
         for piece, (id_, score) in vocabulary.pieces.items():
@@ -100,11 +101,12 @@ class StreamingViterbi:
 
         The window holds the boundaries from which a piece may still be under way, so never more than the longest
         piece has characters. Every future path leaves from one of them. When the oldest drops out, the backpointers
-        of the others may all meet in one boundary, and what lies before that is final.
+        of the others may all meet in one boundary, and what lies before that is final. In a long run of one character
+        paths can stay apart to its end; they are then traced ever more rarely, which keeps the search linear.
         """
         root = self._trie
         score, step = 0.0, [0, (), None]
-        window = [(root, score, step)]
+        window, next_trace = [(root, score, step)], 0
         for boundary, character in enumerate(characters, 1):
             oldest, survivors, best = window[0][2], [], -math.inf
             for options, score_before, step_before in window:
@@ -119,8 +121,11 @@ class StreamingViterbi:
                 arrival = [boundary, [self._byte_ids[byte] for byte in character.encode()], step]
             score, step, window = best, arrival, survivors
             window.append((root, score, step))
-            if window[0][2] is not oldest:
-                yield from _commit(_meeting_point(path for _, _, path in window))
+            if window[0][2] is not oldest and boundary >= next_trace:
+                met = _meeting_point([path for _, _, path in window])
+                next_trace = 2 * boundary - met[BOUNDARY] - self._longest_piece
+                if met[BACK]:
+                    yield from _commit(met)
         yield from _commit(step)
 
 
