@@ -4,7 +4,7 @@ The method is that of Wang and Manning, "Baselines and Bigrams" (2012).
 """
 
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -78,9 +78,14 @@ class QualityModel:
 
     def score(self, spark: SparkSession, text: Column) -> Column:
         """The chance that a text, which must not be null, is good. The model's size is fixed by ``FEATURES``."""
-        model = spark.sparkContext.broadcast(self)
-        chance = text_function(lambda: lambda raw: sigmoid(model.value.margin(indicators(raw))), DoubleType())
-        return chance(text.cast("binary"))
+        # Plain arrays, which an executor can load without having this package installed.
+        shared = spark.sparkContext.broadcast((self.ratios, self.weights, self.bias))
+
+        def prepare() -> Callable[[bytes], float]:
+            model = QualityModel(*shared.value)
+            return lambda raw: sigmoid(model.margin(indicators(raw)))
+
+        return text_function(prepare, DoubleType())(text.cast("binary"))
 
 
 def _class_counts(labelled: DataFrame) -> np.ndarray:
