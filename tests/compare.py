@@ -11,12 +11,17 @@ from pyspark.sql import DataFrame
 from pricewright.plans import sql
 
 
-def by_sql(data_dir: str | Path, name: str) -> pa.Table:
-    """The result of one of the library's SQL statements on a folder of tables."""
+def run_sql(data_dir: str | Path, statement: str) -> pa.Table:
+    """The result of a SQL statement on a folder of tables."""
     with duckdb.connect() as connection:
         for table in Path(data_dir).glob("*.parquet"):
             connection.read_parquet(f"{table}/*.parquet" if table.is_dir() else str(table)).create_view(table.stem)
-        return connection.sql(sql.statement(name)).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
+
+
+def by_sql(data_dir: str | Path, name: str) -> pa.Table:
+    """The result of one of the pricing jobs' statements."""
+    return run_sql(data_dir, sql.statement(name))
 
 
 def _in_order(table: pa.Table) -> pa.Table:
