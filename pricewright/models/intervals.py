@@ -1,5 +1,6 @@
 """Prediction intervals for daily demand."""
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,23 +10,30 @@ from pricewright.models.evaluation import score_rows
 from pricewright.operators.holdout import TimeSplit
 
 INTERVAL = {"qty_low": 0.1, "qty_mid": 0.5, "qty_high": 0.9}
-# Residuals are pooled in bands of predicted log demand; a band with too few rows uses those of all bands.
+# Residuals are gathered in bands of predicted log demand, of which even the largest quantities make under 200.
 BAND_WIDTH = 0.25
-BANDS = 64
-MIN_BAND_ROWS = 200
+# In each band, the quantiles of all residuals together weigh as much as this many of its own rows.
+POOLED_WEIGHT = 100
 
 
 def _band() -> Column:
-    return F.least(F.greatest(F.floor(F.col("prediction") / BAND_WIDTH), F.lit(0)), F.lit(BANDS - 1)).cast("int")
+    return F.floor(F.col("prediction") / BAND_WIDTH)
 
 
-def residual_quantiles(train: DataFrame, model: DemandModel) -> list[list[float]]:
-    """For every band, the interval's quantiles of the training residuals, from mergeable sketches."""
+def residual_quantiles(train: DataFrame, model: DemandModel) -> Column:
+    """The interval's quantiles of the training residuals, for the band of a row's ``prediction``.
+
+    They come from mergeable sketches, and lie the nearer to the pooled ones the fewer rows the band has.
+    """
     quantiles = F.percentile_approx("residual", list(INTERVAL.values()))
     banded = score_rows(train, model).withColumn("band", _band())
-    found = banded.rollup("band").agg(F.count("*").alias("rows"), quantiles.alias("quantiles")).collect()
-    trusted = {row.band: row.quantiles for row in found if row.band is None or row.rows >= MIN_BAND_ROWS}
-    return [trusted.get(band, trusted[None]) for band in range(BANDS)]
+    found = {row[0]: row[1:] for row in banded.rollup("band").agg(F.count("*"), quantiles).collect()}
+    _, pooled = found.pop(None)
+    entries = []
+    for band, (rows, own) in found.items():
+        blended = np.average([own, pooled], axis=0, weights=[rows, POOLED_WEIGHT])
+        entries += [F.lit(band).cast("bigint"), F.lit(blended.tolist())]
+    return F.coalesce(F.try_element_at(F.create_map(*entries), _band()), F.lit(pooled))
 
 
 def with_intervals(split: TimeSplit, model: DemandModel) -> DataFrame:
@@ -34,9 +42,6 @@ def with_intervals(split: TimeSplit, model: DemandModel) -> DataFrame:
     The spread around the model's prediction is learned per demand level, since slow and fast sellers scatter
     differently. It comes from the training residuals, so the model should be too simple to overfit them.
     """
-    by_band = residual_quantiles(split.train, model)
-    bounds = {
-        name: F.round(units(F.col("prediction") + F.lit(list(offsets))[_band()])).cast("bigint")
-        for name, offsets in zip(INTERVAL, zip(*by_band))
-    }
-    return model.predict(split.holdout).withColumns(bounds)
+    offsets = residual_quantiles(split.train, model)
+    bounds = [F.round(units(F.col("prediction") + offsets[at])).cast("bigint") for at in range(len(INTERVAL))]
+    return model.predict(split.holdout).withColumns(dict(zip(INTERVAL, bounds)))

@@ -1,7 +1,8 @@
 """Fitting tree ensembles with MLlib."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model
@@ -14,7 +15,7 @@ from pricewright.models.features import FEATURES, TARGET, TrainingProfile
 from pricewright.operators.holdout import TimeSplit
 from pricewright.schemas import SERIES_DAY
 from pricewright.settings import DEFAULTS, Settings
-from pricewright.sources.scratch import shared_folder
+from pricewright.sources.scratch import cached, shared_folder
 
 # Every tree level is a job of its own, in which starting a task costs about as much as scanning this many rows.
 TASK_OVERHEAD_ROWS = 25_000
@@ -63,22 +64,25 @@ def random_forest(settings: Settings = DEFAULTS) -> RandomForestRegressor:
     )
 
 
-def fit(split: TimeSplit, learner: Estimator, features: Sequence[str] = FEATURES) -> TrainedModel:
-    """Fit a learner to all training rows of a split, which must have no incomplete rows."""
-    spark = split.panel.sparkSession
+@contextmanager
+def trainer(split: TimeSplit, features: Sequence[str] = FEATURES) -> Iterator[Callable[[Estimator], TrainedModel]]:
+    """Profile and encode all training rows of a split once, for any number of fits. No row may be incomplete.
+
+    MLlib draws its bin edges from a seeded sample of each partition. Placement and order therefore depend on the rows
+    alone, and the model is the same on a cluster of any size.
+    """
     profile = TrainingProfile.of(split, features).require_rows()
     # Boosting checkpoints its predictions there, so that a lost executor costs a few rounds rather than all.
-    shared_folder(spark)
-    worthwhile = math.ceil(math.sqrt(profile.rows / TASK_OVERHEAD_ROWS))
-    tasks = max(min(worthwhile, spark.sparkContext.defaultParallelism), math.ceil(profile.rows / MAX_ROWS_PER_TASK))
-    # MLlib draws its bin edges from a seeded sample; a fixed placement and order of rows make that repeatable.
+    shared_folder(split.panel.sparkSession)
+    tasks = math.ceil(max(math.sqrt(profile.rows / TASK_OVERHEAD_ROWS), profile.rows / MAX_ROWS_PER_TASK))
     placed = split.train.repartition(tasks, *SERIES_DAY).sortWithinPartitions(*SERIES_DAY)
-    examples = placed.select(profile.assemble_features().alias("features"), F.col(TARGET).alias("label"))
-    return TrainedModel(learner.fit(examples), profile, features)
+    with cached(placed.select(profile.assemble_features().alias("features"), F.col(TARGET).alias("label"))) as examples:
+        yield lambda learner: TrainedModel(learner.fit(examples), profile, features)
 
 
 def fit_demand_model(
     split: TimeSplit, settings: Settings = DEFAULTS, features: Sequence[str] = FEATURES
 ) -> TrainedModel:
     """One boosted-tree model of log demand for all products."""
-    return fit(split, boosted_trees(settings), features)
+    with trainer(split, features) as train:
+        return train(boosted_trees(settings))

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from pricewright import Settings, schemas
@@ -123,6 +124,25 @@ def test_training_ignores_row_placement_and_the_holdout(planted, model):
     assert_same(again.predict(planted.holdout), model.predict(planted.holdout))
 
 
+def test_the_model_is_the_same_on_clusters_of_different_sizes(spark, monkeypatch):
+    def predictions(cores: int):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        lines = spark.range(420_000, numPartitions=cores).selectExpr(
+            "string(id % 200) AS stock_code",
+            "timestampadd(DAY, int(id / 200) % 700, TIMESTAMP_NTZ '2023-01-01') AS invoice_date",
+            "5 + pmod(hash(id), 50) / 10 AS unit_price",
+            "1 + bigint(pmod(xxhash64(id), 900) / unit_price / unit_price) AS quantity",
+            "'1' AS invoice_no",
+            "'UK' AS country",
+        )
+        split = time_split(materialize(build_panel(cleaning.sales(lines))))
+        model = fit_demand_model(split, QUICK)
+        assert model.profile.rows > 100_000
+        return model.predict(split.holdout)
+
+    assert_same(predictions(2), predictions(7))
+
+
 def test_training_needs_rows_before_the_cutoff(planted):
     for panel in (planted.holdout, planted.panel.limit(0)):
         with pytest.raises(ValueError, match="no training rows"):
