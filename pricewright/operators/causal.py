@@ -6,6 +6,8 @@ other markets that week, which no single order can cause. This assumes that such
 the product's own demand, and that elasticity is constant over the prices compared.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,9 +19,19 @@ from pricewright.operators.history import flag_price_outliers
 from pricewright.sources.scratch import materialize
 
 Z_95 = 1.96
-# A product has an estimate of its own if it has this many rows and a first-stage F statistic of this size.
-MIN_ROWS = 20
+# With a weaker first stage than this, an instrumental-variable slope is about as biased as a plain one.
 MIN_FIRST_STAGE_F = 10
+# Added to both stages' squared residuals, so that a few rows that happen to line up do not pass for certainty.
+PRIOR_PRICE_NOISE = 0.01
+PRIOR_DEMAND_NOISE = 1.0
+
+
+class Elasticities(NamedTuple):
+    """Each known product's estimate, and the one for any other product; None if no price move says anything."""
+
+    products: DataFrame
+    pooled: float | None
+    pooled_error: float | None
 
 
 def _own_estimates(train: DataFrame) -> DataFrame:
@@ -47,14 +59,14 @@ def _own_estimates(train: DataFrame) -> DataFrame:
         F.regr_syy(qty, known_price).alias("syy"),
     )
     n, szz, szx, szy, sxx, sxy, syy = map(F.col, ["n", "szz", "szx", "szy", "sxx", "sxy", "syy"])
-    relevant = (n - 2) * szx * szx >= MIN_FIRST_STAGE_F * (szz * sxx - szx * szx)
-    slope = F.when((n >= MIN_ROWS) & (szx > TOLERANCE) & relevant, szy / szx)
-    noise = F.try_divide(syy - 2 * slope * sxy + slope * slope * sxx, n - 2)
+    relevant = (n - 2) * szx * szx >= MIN_FIRST_STAGE_F * (szz * (sxx + PRIOR_PRICE_NOISE) - szx * szx)
+    slope = F.when((szx > TOLERANCE) & relevant, szy / szx)
+    noise = F.try_divide(syy - 2 * slope * sxy + slope * slope * sxx + PRIOR_DEMAND_NOISE, n - 1)
     variance = F.abs(F.try_divide(noise * szz, szx * szx)) + TOLERANCE
     return moments.select("stock_code", "lowest_seen", "highest_seen", slope.alias("slope"), variance.alias("variance"))
 
 
-def estimate_elasticities(train: DataFrame) -> DataFrame:
+def estimate_elasticities(train: DataFrame) -> Elasticities:
     """Each product's ``elasticity``, its standard error and the range of prices that the estimate rests on.
 
     A product's own slope is pulled towards the mean of all products in proportion to its noise (a DerSimonian-Laird
@@ -71,47 +83,49 @@ def estimate_elasticities(train: DataFrame) -> DataFrame:
     weight = 1 / (variance + spread)
     mean, mean_variance = estimates.agg(F.sum(weight * slope) / F.sum(weight), 1 / F.sum(weight)).collect()[0]
     trust = F.coalesce(spread * weight, F.lit(0.0))
-    return estimates.select(
+    products = estimates.select(
         "stock_code",
         "lowest_seen",
         "highest_seen",
         (F.coalesce(trust * slope, F.lit(0.0)) + (1 - trust) * F.lit(mean)).alias("elasticity"),
         F.sqrt((1 - trust) * spread + F.pow(1 - trust, 2) * F.lit(mean_variance)).alias("elasticity_error"),
     )
+    return Elasticities(products, mean, mean_variance and (spread + mean_variance) ** 0.5)
 
 
-def estimated_uplift(priced: DataFrame, elasticities: DataFrame, model: DemandModel) -> DataFrame:
+def estimated_uplift(priced: DataFrame, elasticities: Elasticities, model: DemandModel) -> DataFrame:
     """Per market: realised holdout profit, and the estimated and the model's profit at the recommended prices.
 
-    Each row's observed quantity is moved along its product's elasticity. Sales say nothing about prices that were
-    never charged, so a recommendation outside the range seen is moved to its nearer end, and a row without an
-    elasticity keeps its price. The low and high figures shift every elasticity by 1.96 standard errors at once.
+    Every row's observed quantity is moved to its recommended price along its product's elasticity, or along the pooled
+    one for a new product. The low and high figures shift every elasticity by 1.96 standard errors at once. For the
+    ``rows_beyond_evidence`` that is an extrapolation, so ``profit_within_evidence`` tells what would have been earned
+    with each price moved into the range that its product has been sold at. Without any elasticity, estimates are null.
     """
-    price, elasticity = F.col("price"), F.col("elasticity")
-    has_evidence = elasticity.isNotNull() & F.col("recommended_price").isNotNull()
-    within_range = F.least(F.greatest("recommended_price", "lowest_seen"), "highest_seen")
-    tested = F.col("tested_price")
-    rows = priced.join(elasticities, "stock_code", "left")
-    rows = rows.withColumn("tested_price", F.when(has_evidence, within_range).otherwise(price))
-    rows = value_at(rows, model, tested, "model_qty", "model_profit")
-
-    def profit_at(errors: float) -> Column:
+    price, cost, asked = F.col("price"), F.col("unit_cost_assumed"), F.coalesce("recommended_price", "price")
+    pooled = {"elasticity": elasticities.pooled, "elasticity_error": elasticities.pooled_error}
+    rows = priced.join(elasticities.products, "stock_code", "left")
+    rows = rows.withColumns({name: F.coalesce(name, F.lit(value)) for name, value in pooled.items()})
+    is_new = F.col("lowest_seen").isNull()
+    tested = F.when(is_new, price).otherwise(F.least(F.greatest(asked, "lowest_seen"), "highest_seen"))
+
+    def profit(charged: Column, errors: float = 0.0) -> Column:
         # Demand is not allowed to rise with the price, whatever a noisy estimate says.
-        response = F.least(elasticity + errors * F.col("elasticity_error"), F.lit(0.0))
-        return (tested - F.col("unit_cost_assumed")) * F.col("qty") * F.pow(F.try_divide(tested, price), response)
+        shifted = F.col("elasticity") + errors * F.col("elasticity_error")
+        response = F.when(shifted > 0, 0.0).otherwise(shifted)
+        return (charged - cost) * F.col("qty") * F.pow(F.try_divide(charged, price), response)
 
-    realised = sum_or_zero((price - F.col("unit_cost_assumed")) * F.col("qty"))
-    estimated = sum_or_zero(profit_at(0))
-    return rows.groupBy("country_top").agg(
+    realised, estimated = sum_or_zero((price - cost) * F.col("qty")), F.sum(profit(asked))
+    return value_at(rows, model, asked, "model_qty", "model_profit").groupBy("country_top").agg(
         F.count("*").alias("holdout_rows"),
-        F.count_if(~has_evidence).alias("rows_without_evidence"),
-        F.count_if(has_evidence & (tested != F.col("recommended_price"))).alias("rows_beyond_evidence"),
-        F.avg(elasticity).alias("mean_elasticity"),
+        F.count_if(is_new).alias("rows_of_new_products"),
+        F.count_if(tested != asked).alias("rows_beyond_evidence"),
+        F.avg("elasticity").alias("mean_elasticity"),
         realised.alias("realised_profit"),
         sum_or_zero("model_profit").alias("model_profit"),
         estimated.alias("estimated_profit"),
-        sum_or_zero(F.least(profit_at(-Z_95), profit_at(Z_95))).alias("estimated_profit_low"),
-        sum_or_zero(F.greatest(profit_at(-Z_95), profit_at(Z_95))).alias("estimated_profit_high"),
+        F.sum(F.least(profit(asked, -Z_95), profit(asked, Z_95))).alias("estimated_profit_low"),
+        F.sum(F.greatest(profit(asked, -Z_95), profit(asked, Z_95))).alias("estimated_profit_high"),
         (estimated - realised).alias("estimated_uplift"),
         (ratio_if_above(estimated, realised) - 1).alias("estimated_uplift_ratio"),
+        F.sum(profit(tested)).alias("profit_within_evidence"),
     )

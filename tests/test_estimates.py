@@ -125,16 +125,18 @@ def test_causal_estimate_is_not_fooled_by_bulk_discounts(spark):
 
     assert all(row.elasticity < elasticity - 0.3 for row in market_elasticities(split.train).collect())
     elasticities = causal.estimate_elasticities(split.train)
-    assert list(elasticities.toPandas().elasticity) == pytest.approx([elasticity] * 30, abs=0.2)
-
-    priced = backtest.build_holdout(split).withColumn("recommended_price", F.lit(50.0))
-    holdout = priced.toPandas()
-    holdout["true_profit"] = (12.5 - holdout.unit_cost_assumed) * holdout.qty * (12.5 / holdout.price) ** elasticity
+    assert list(elasticities.products.toPandas().elasticity) == pytest.approx([elasticity] * 30, abs=0.2)
+    renamed = backtest.build_holdout(split).replace("0", "NEW", "stock_code")
+    priced = renamed.withColumn("recommended_price", F.lit(16.0))
     for row in causal.estimated_uplift(priced, elasticities, FormulaModel("1000")).collect():
-        truth = holdout.true_profit[holdout.country_top == row.country_top].sum()
-        assert row.rows_beyond_evidence == row.holdout_rows
-        assert row.estimated_profit == pytest.approx(truth, rel=0.05)
-        assert row.estimated_profit_low < truth < row.estimated_profit_high < row.model_profit
+        own = priced.where(F.col("country_top") == row.country_top).toPandas()
+        asked, tested = (
+            ((price - own.unit_cost_assumed) * own.qty * (price / own.price) ** elasticity).sum()
+            for price in (16.0, own.price.where(own.stock_code == "NEW", 12.5))
+        )
+        assert row.rows_beyond_evidence == row.holdout_rows == 30 * row.rows_of_new_products
+        assert (row.estimated_profit, row.profit_within_evidence) == pytest.approx((asked, tested), rel=0.05)
+        assert row.estimated_profit_low < asked < row.estimated_profit_high < row.model_profit
 
 
 def test_causal_job_accounts_for_every_holdout_row(spark, sample_dir):
@@ -142,14 +144,13 @@ def test_causal_job_accounts_for_every_holdout_row(spark, sample_dir):
     holdout = by_sql(sample_dir, "holdout_baselines").to_pandas()
     assert found.holdout_rows.sum() == len(holdout)
     assert found.realised_profit.sum() == pytest.approx(holdout.eval("(price - unit_cost_assumed) * qty").sum())
-    assert found.rows_without_evidence.sum() == holdout.baseline_price.isna().sum()
+    assert found.rows_of_new_products.sum() == holdout.baseline_price.isna().sum()
     assert found.eval("estimated_profit_low < estimated_profit < estimated_profit_high").all()
 
 
 def test_causal_job_claims_nothing_where_prices_never_move_together(spark, shop_dir):
     for row in backtests.causal_price_uplift(spark, shop_dir).collect():
-        assert row.rows_without_evidence == row.holdout_rows
-        assert (row.mean_elasticity, row.estimated_uplift) == (None, 0)
+        assert row.holdout_rows > 0 and (row.mean_elasticity, row.estimated_uplift) == (None, None)
 
 
 @pytest.mark.parametrize(
