@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from pricewright.functions.curves import as_recommendation, best_price, even_prices
 from pricewright.functions.numeric import TOLERANCE
 from pricewright.models.base import DemandModel
-from pricewright.operators.history import with_trimmed_range
-from pricewright.operators.panel import latest_context
-from pricewright.operators.pricing import profit_curve, profit_curve_and_extra, with_winner
+from pricewright.operators.history import mend_price_outliers
+from pricewright.operators.pricing import contexts_from_days, profit_curve, profit_curve_and_extra, with_winner
 from pricewright.schemas import SERIES
 from pricewright.settings import DEFAULTS, Settings
 
@@ -38,22 +37,25 @@ def recommend_above_floor(
 
 
 def recommend_with_guardrails(
-    panel: DataFrame, model: DemandModel, max_move: float, settings: Settings = DEFAULTS
+    days: DataFrame, limits: DataFrame, model: DemandModel, max_move: float, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Recommend prices that could go live unseen: within the range really charged, and near the current price.
+    """Recommend prices within the range really charged and near the current price, but never below the floor.
 
     The standard grid follows every mistyped price and reaches beyond the data, where trees promise unlimited profit.
-    Here outliers are ignored, also when finding the current price, and that price stays unless a candidate beats it.
+    Here outliers are replaced before any feature, range or cost is worked out. The floor overrides the other bounds,
+    and an allowed current price stays unless a candidate beats it.
     """
-    current = F.col("current_price")
-    plausible = F.when(F.col("side").isNull(), F.col("price")).otherwise(F.col("median_price"))
-    contexts = latest_context(with_trimmed_range(panel).withColumn("current_price", plausible).drop("side"))
+    current, floor = F.col("current_price"), F.col("floor")
+    contexts = contexts_from_days(mend_price_outliers(days), settings).withColumn("current_price", F.col("price"))
     bounds = {
-        "lowest_allowed": F.greatest("trimmed_min_price", current * (1 - max_move)),
-        "highest_allowed": F.least("trimmed_max_price", current * (1 + max_move)),
+        "lowest_allowed": F.greatest("hist_min_price", current * (1 - max_move), floor),
+        "highest_allowed": F.greatest(F.least("hist_max_price", current * (1 + max_move)), floor),
     }
+    bounded = contexts.join(price_floors(limits), "stock_code", "left").withColumns(bounds)
     # The current price is listed first, so it wins a tie.
     prices = F.concat(F.array(current), even_prices(*map(F.col, bounds), settings.grid_steps))
-    curves = with_winner(profit_curve(contexts.withColumns(bounds), model, settings, prices))
+    allowed = F.filter("curve", lambda point: point["price"] >= F.col("lowest_allowed"))
+    curves = profit_curve(bounded, model, settings, prices).withColumn("allowed", allowed)
+    chosen = curves.withColumn("winner", best_price("allowed"))
     current_profit = F.col("curve")[0]["profit"].alias("current_profit")
-    return curves.select(*SERIES, current, *bounds, *as_recommendation(F.col("winner")), current_profit)
+    return chosen.select(*SERIES, current, *bounds, *as_recommendation(F.col("winner")), current_profit)

@@ -27,6 +27,13 @@ def with_trimmed_range(panel: DataFrame, factor: float = OUTLIER_FACTOR) -> Data
     return flag_price_outliers(panel, factor).withColumns({name: end.over(by_product()) for name, end in ends.items()})
 
 
+def mend_price_outliers(panel: DataFrame, factor: float = OUTLIER_FACTOR) -> DataFrame:
+    """Daily sales in which each outlier has the median of its product's other prices instead."""
+    ordinary = F.when(F.col("side").isNull(), F.col("price"))
+    mended = F.coalesce(ordinary, F.median(ordinary).over(by_product()))
+    return flag_price_outliers(panel, factor).select(*SERIES_DAY, "qty", mended.alias("price"))
+
+
 def price_outliers(panel: DataFrame, factor: float = OUTLIER_FACTOR) -> DataFrame:
     """The days whose price is out by more than a factor, with the product's price range without them."""
     return with_trimmed_range(panel.select(*SERIES_DAY, "qty", "price"), factor).where(F.col("side").isNotNull())

@@ -1,8 +1,10 @@
 """Pricing a product whose daily supply has to be shared between its markets."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -10,45 +12,87 @@ from pricewright.functions.curves import as_recommendation, near_best
 from pricewright.functions.numeric import TOLERANCE
 from pricewright.operators.pricing import with_winner
 from pricewright.schemas import INT, SERIES
+from pricewright.sources.scratch import materialize
+
+# The share of the best possible profit that a rationed product may miss.
+MAX_SHORTFALL = 0.001
+BISECTIONS = 24
 
 
-def best_choice_within(qty: np.ndarray, profit: np.ndarray, limit: float) -> np.ndarray:
+def _shadow_price(qty: np.ndarray, profit: np.ndarray, limit: float) -> tuple[float, np.ndarray]:
+    """About the lowest charge per unit at which the markets' own best choices fit together, and those choices.
+
+    The charge is searched as an angle, which needs no upper end.
+    """
+    markets, low, high, fitting = np.arange(len(qty)), 0.0, np.pi / 2, qty.argmin(axis=1)
+    for _ in range(BISECTIONS):
+        middle = (low + high) / 2
+        choice = (profit - np.tan(middle) * qty).argmax(axis=1)
+        if qty[markets, choice].sum() <= limit:
+            high, fitting = middle, choice
+        else:
+            low = middle
+    return np.tan(low), fitting
+
+
+def best_choice_within(qty: np.ndarray, profit: np.ndarray, limit: float, shortfall: float = 0.0) -> np.ndarray:
     """One candidate per market (a row of each matrix) for the most profit with at most ``limit`` units in all.
 
-    The answer is exact. Markets are added one by one, and a partial choice is kept only if it can still fit and
-    earns more than every choice that uses fewer units (the Nemhauser-Ullmann method).
+    Markets are added one by one, and a partial choice is kept only if it can still fit, could by the shadow price
+    still beat a known choice, and earns more than every choice that uses fewer units (the Nemhauser-Ullmann method).
+    That is exact. With a ``shortfall``, earnings are compared in steps so small that at most this share of the best
+    profit is lost, and the number of steps bounds the partial choices however many markets there are.
     """
-    least = qty.min(axis=1)
+    charge, known = _shadow_price(qty, profit, limit)
+    least, best_net = qty.min(axis=1), (profit - charge * qty).max(axis=1)
+    assured, possible = profit[np.arange(len(qty)), known].sum(), best_net.sum() + charge * limit
+    step = shortfall * max(assured, -possible, 0.0) / len(qty)
+
     used, earned, choices = np.zeros(1), np.zeros(1), np.empty((1, 0), dtype=np.int32)
     for market in range(len(qty)):
         used, earned = np.add.outer(used, qty[market]).ravel(), np.add.outer(earned, profit[market]).ravel()
-        order = np.lexsort((-earned, used))
-        improves = earned[order][1:] > np.maximum.accumulate(earned[order])[:-1]
-        fits = used[order][1:] + least[market + 1 :].sum() <= limit
-        kept = order[np.append(True, improves & fits)]
+        hope = earned + best_net[market + 1 :].sum() + charge * (limit - used)
+        (alive,) = np.nonzero((used + least[market + 1 :].sum() <= limit) & (hope > assured))
+        if not len(alive):
+            return known
+        order = alive[np.lexsort((-earned[alive], used[alive]))]
+        level = earned[order] // step if step and market < len(qty) - 1 else earned[order]
+        kept = order[np.append(True, level[1:] > np.maximum.accumulate(level)[:-1])]
         earlier, added = np.divmod(kept, qty.shape[1])
         used, earned, choices = used[kept], earned[kept], np.column_stack([choices[earlier], added])
-    return choices[-1]
+    return choices[-1] if earned[-1] > assured else known
 
 
 def _share_supply(qty: pa.Array, profit: pa.Array, limit: pa.Array) -> pa.Array:
-    def matrix(markets: pa.ListScalar) -> np.ndarray:
-        return markets.values.flatten().to_numpy(zero_copy_only=False).reshape(len(markets), -1)
+    def matrix(markets: Sequence[list[float]]) -> np.ndarray:
+        # Shorter rows repeat their last candidate; of equal candidates the first is always the one chosen.
+        width = max(map(len, markets))
+        return np.array([row + row[-1:] * (width - len(row)) for row in markets])
 
     choices = [
-        None if units is None else best_choice_within(matrix(demand), matrix(gain), units)
+        best_choice_within(matrix(demand.as_py()), matrix(gain.as_py()), units, MAX_SHORTFALL)
         for demand, gain, units in zip(qty, profit, limit.to_pylist())
     ]
     return pa.array(choices, pa.list_(pa.int32()))
 
 
+def _frugal(curve: Column) -> Column:
+    """The candidates that earn more than every one which uses fewer units."""
+
+    def beaten(point: Column) -> Column:
+        return F.exists(curve, lambda rival: (rival["qty"] < point["qty"]) & (rival["profit"] >= point["profit"]))
+
+    return F.filter(curve, lambda point: ~beaten(point))
+
+
 def recommend_within_supply(curves: DataFrame, limits: DataFrame) -> DataFrame:
     """Choose each product's prices in all markets together, for the most profit that its daily supply allows.
 
     Where even the lowest demands exceed the supply, ``feasible`` is false and each market takes its lowest demand.
+    Only products whose own best prices sell too much, but could fit, go to the solver, with their frugal candidates.
     """
     slowest = F.element_at(near_best("curve", lambda point: -point["qty"]), -1)
-    market = F.struct("country_top", "curve", F.col("winner.grid_idx").alias("best"), slowest["grid_idx"].alias("slow"))
+    market = F.struct("country_top", "curve", "winner", slowest.alias("slow"))
     products = with_winner(curves).groupBy("stock_code").agg(
         F.sort_array(F.collect_list(market)).alias("markets"),
         F.sum("winner.qty").alias("wanted"),
@@ -57,18 +101,20 @@ def recommend_within_supply(curves: DataFrame, limits: DataFrame) -> DataFrame:
     supply = F.when(F.col("daily_supply") < 0, 0).otherwise(F.col("daily_supply"))
     limit = F.coalesce(supply + TOLERANCE, F.lit(float("inf")))
     feasible, ample = F.col("least") <= limit, F.col("wanted") <= limit
-    rationed = F.arrow_udf(_share_supply, ArrayType(INT))(
-        F.transform("markets", lambda item: item["curve"]["qty"]),
-        F.transform("markets", lambda item: item["curve"]["profit"]),
-        F.when(feasible & ~ample, limit),
-    )
-    choice = F.when(ample, F.col("markets.best")).when(feasible, rationed).otherwise(F.col("markets.slow"))
-    chosen = F.zip_with(
-        "markets",
-        choice,
-        lambda item, index: F.struct(item["country_top"].alias("country_top"), item["curve"][index].alias("point")),
-    )
-    supplied = products.join(limits.select("stock_code", "daily_supply"), "stock_code", "left")
-    return supplied.select("stock_code", feasible.alias("feasible"), F.inline(chosen)).select(
-        *SERIES, "feasible", "point.grid_idx", *as_recommendation(F.col("point"))
+    judged = materialize(
+        products.join(limits.select("stock_code", "daily_supply"), "stock_code", "left").select(
+            "stock_code",
+            "markets.country_top",
+            feasible.alias("feasible"),
+            limit.alias("limit"),
+            F.when(ample, F.col("markets.winner")).when(~feasible, F.col("markets.slow")).alias("point"),
+            F.when(feasible & ~ample, F.transform("markets.curve", _frugal)).alias("options"),
+        )
     )
+    solve = F.arrow_udf(_share_supply, ArrayType(INT))
+    choice = solve(F.transform("options", lambda c: c["qty"]), F.transform("options", lambda c: c["profit"]), "limit")
+    rationed = F.col("options").isNotNull()
+    solved = judged.where(rationed).withColumn("point", F.zip_with("options", choice, lambda curve, at: curve[at]))
+    per_market = F.inline(F.arrays_zip("country_top", "point"))
+    chosen = judged.where(~rationed).union(solved).select("stock_code", "feasible", per_market)
+    return chosen.select(*SERIES, "feasible", "point.grid_idx", *as_recommendation(F.col("point")))

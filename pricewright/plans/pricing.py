@@ -92,9 +92,10 @@ def recommend_above_price_floor(spark: SparkSession, data_dir: str, settings: Se
 def recommend_with_guardrails(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, max_move: float = 0.15
 ) -> DataFrame:
-    """Recommend prices that ignore mistyped history and move at most a set share from the current price."""
+    """Recommend prices that ignore mistyped history, respect price floors and otherwise move by a set share at most."""
     inputs = Inputs(spark, data_dir, settings)
-    return constraints.recommend_with_guardrails(inputs.panel(), inputs.saved_model(), max_move, settings)
+    limits, model = inputs.table("sku_limits"), inputs.saved_model()
+    return constraints.recommend_with_guardrails(inputs.days(), limits, model, max_move, settings)
 
 
 def recommend_within_supply(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

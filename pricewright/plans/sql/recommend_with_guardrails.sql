@@ -1,27 +1,32 @@
--- uses: latest_contexts, price_outlier_days, demand_steps
+-- uses: mended_contexts, tree_leaves
 WITH bounded AS (
-    SELECT stock_code, country_top, sale_date, 0.6 * c.median_price AS cost,
-        CASE WHEN side IS NULL THEN c.price ELSE c.median_price END AS current_price,
-        greatest(coalesce(t.trimmed_min_price, hist_min_price), 0.85 * current_price) AS lowest_allowed,
-        least(coalesce(t.trimmed_max_price, hist_max_price), 1.15 * current_price) AS highest_allowed
-    FROM latest_contexts c
-    LEFT JOIN price_outlier_days USING (stock_code, country_top, sale_date)
-    LEFT JOIN (
-        SELECT DISTINCT stock_code, trimmed_min_price, trimmed_max_price FROM price_outlier_days
-    ) t USING (stock_code)
-), tied AS (
-    SELECT c.*, demand AS predicted_qty, (recommended_price - cost) * demand AS predicted_profit,
-        arg_min(predicted_profit, i) OVER series AS current_profit
+    SELECT stock_code, country_top, 0.6 * median_price AS cost, price AS current_price,
+        CASE WHEN NOT isnan(min_advertised_price) THEN min_advertised_price END AS price_floor,
+        greatest(hist_min_price, 0.85 * price, price_floor) AS lowest_allowed,
+        greatest(least(hist_max_price, 1.15 * price), price_floor) AS highest_allowed
+    FROM mended_contexts LEFT JOIN sku_limits USING (stock_code)
+), open_leaves AS MATERIALIZED (
+    SELECT stock_code, country_top, leaf_value, above[1] AS log_above, up_to[1] AS log_up_to
+    FROM mended_contexts, tree_leaves
+    WHERE list_bool_and([other_features[i] > above[i + 1] AND other_features[i] <= up_to[i + 1] FOR i IN range(1, 7)])
+        AND len([s FOR s IN market_steps
+            IF ((s.feature = 'country_top=' || country_top)::INT <= s.threshold) <> s.went_left]) = 0
+), scored AS (
+    SELECT c.*, greatest(exp(fsum(leaf_value)) - 1, 0) AS predicted_qty
     FROM (
         SELECT *, if(i < 0, current_price, lowest_allowed + i * (highest_allowed - lowest_allowed) / 24)
             AS recommended_price
         FROM bounded, range(-1, 25) grid(i)
-    ) c
-    ASOF JOIN demand_steps d
-        ON c.stock_code = d.stock_code AND c.country_top = d.country_top AND c.sale_date = d.sale_date
-        AND ln(recommended_price) <= edge
-    WINDOW series AS (PARTITION BY c.stock_code, c.country_top)
-    QUALIFY predicted_profit >= max(predicted_profit) OVER series - 1e-9
+    ) c JOIN open_leaves USING (stock_code, country_top)
+    WHERE ln(recommended_price) > log_above AND ln(recommended_price) <= log_up_to
+    GROUP BY ALL
+), tied AS (
+    SELECT *, (recommended_price - cost) * predicted_qty AS predicted_profit,
+        arg_min(predicted_profit, i) OVER series AS current_profit,
+        CASE WHEN recommended_price >= lowest_allowed THEN predicted_profit END AS allowed_profit
+    FROM scored
+    WINDOW series AS (PARTITION BY stock_code, country_top)
+    QUALIFY allowed_profit >= max(allowed_profit) OVER series - 1e-9
 )
 SELECT stock_code, country_top, current_price, lowest_allowed, highest_allowed, recommended_price, predicted_qty,
     predicted_profit, current_profit

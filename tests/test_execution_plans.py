@@ -15,7 +15,6 @@ SCORING_PASSES = {
     "profit_volume_frontier": 1,
     "single_price_per_sku": 1,
     "recommend_above_price_floor": 1,
-    "recommend_within_supply": 1,
     "price_response_curve": 1,
     "demand_at_price": 2,
     "backtest_detail": 3,
@@ -59,3 +58,10 @@ def test_nothing_is_scored_twice_or_broadcast_unchecked(spark, sample_dir, capsy
 def test_the_filled_calendar_is_neither_sorted_nor_shuffled(spark, sample_dir, capsys):
     steps = operators(plan_of(jobs()["calendar_filled_panel"](spark, sample_dir), capsys))
     assert not {"Sort", "Exchange"} & set(steps[steps.index("Generate") :])
+
+
+def test_only_rationed_products_reach_the_solver(spark, sample_dir, capsys):
+    plan = plan_of(jobs()["recommend_within_supply"](spark, sample_dir), capsys)
+    steps = operators(plan)
+    assert steps.count("ArrowEvalPython") == 1 and "score_trees(" not in plan and "Exchange" not in steps
+    assert steps[steps.index("ArrowEvalPython") - 1] == "Filter" and "IsNotNull(options)" in plan

@@ -12,7 +12,7 @@ from pricewright import Settings
 from pricewright.functions.curves import best_price
 from pricewright.operators.pricing import profit_curve, recommend
 from pricewright.operators.refinement import refine_prices
-from pricewright.operators.supply import best_choice_within
+from pricewright.operators.supply import MAX_SHORTFALL, best_choice_within
 from pricewright.plans import pricing
 from tests import brute_force, shop
 from tests.brute_force import FormulaModel, best
@@ -93,6 +93,41 @@ def test_supply_choice_is_the_best_of_all_combinations(qty, profit, room):
     assert profit[markets, chosen].sum() == max(profit[markets, choice].sum() for choice in fitting)
 
 
+@pytest.mark.parametrize("shape", ["smooth", "proportional"])
+def test_many_markets_keep_the_shortfall_and_a_small_frontier(monkeypatch, shape):
+    rng, sizes, lexsort = np.random.default_rng(0), [], np.lexsort
+    prices, markets = np.linspace(8, 24, 25), range(21)
+    qty = np.rint(rng.uniform(2e3, 2e4, (21, 1)) * (prices / 10) ** -rng.uniform(2, 3, (21, 1)))
+    profit = (prices - 6) * qty if shape == "smooth" else 3 * qty
+    limit = int(1.8 * qty.min(axis=1).sum())
+    best_by_units = np.zeros(limit + 1)
+    for units, gains in zip(qty.astype(int), profit):
+        shifted = [np.append(np.full(n, -np.inf), best_by_units + gain)[: limit + 1] for n, gain in zip(units, gains)]
+        best_by_units = np.max(shifted, axis=0)
+
+    monkeypatch.setattr(np, "lexsort", lambda keys: sizes.append(len(keys[0])) or lexsort(keys))
+    chosen = best_choice_within(qty, profit, limit, MAX_SHORTFALL)
+    assert qty[markets, chosen].sum() <= limit and max(sizes, default=0) <= 25 * 21 / MAX_SHORTFALL
+    assert profit[markets, chosen].sum() >= (1 - MAX_SHORTFALL) * best_by_units[-1]
+
+
+def test_a_mistyped_recent_price_does_not_move_a_guarded_recommendation(spark, tmp_path):
+    def guarded(name: str, recent_price: float):
+        prices = [8.0, 10.0, 12.0] * 21 + [recent_price, 10.0]
+        lines = [shop.line("MUG", day, 5, price) for day, price in enumerate(prices)]
+        data_dir = shop.write_tables(tmp_path / name, invoice_lines=lines, demand_trees=TREES, sku_limits=[])
+        return pricing.recommend_with_guardrails(spark, data_dir).collect()
+
+    assert guarded("mistyped", 1200.0) == guarded("median", 10.0) != guarded("dearer", 29.0)
+
+
+def test_no_guarded_price_is_below_its_floor(spark, larger_sample_dir):
+    limits = spark.read.parquet(f"{larger_sample_dir}/sku_limits.parquet").dropna(subset="min_advertised_price")
+    found = pricing.recommend_with_guardrails(spark, larger_sample_dir).join(limits, "stock_code").toPandas()
+    assert found.eval("recommended_price >= min_advertised_price").all()
+    assert found.eval("current_price < min_advertised_price").any()
+
+
 def most_profit_within(market_curves, limit: float) -> float:
     """Enumerate both halves of the markets, and pair each choice with the best one of the other half that fits."""
 
