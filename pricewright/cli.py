@@ -43,6 +43,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--stages", nargs="+", choices=STAGES, help="run only these stages")
     run.add_argument("--resume", action="store_true", help="reuse the stages that have finished")
     run.add_argument("--model", help="price and backtest with this saved model instead of training one")
+    run.add_argument("--prices", help="backtest this CSV list of stock_code, country_top and recommended_price")
 
     job = commands.add_parser("job", parents=[shared], help="run one job on a folder of input tables")
     job.add_argument("name", choices=jobs(), metavar="NAME")
@@ -55,7 +56,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _run(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> int:
     run = PricingRun(spark, options.output, settings, options.model)
-    reports = run_stages(run, options.input, options.resume, options.stages)
+    reports = run_stages(run, options.input, options.resume, options.stages, options.prices)
     for report in reports:
         rows = "" if report.output_rows is None else f"{report.output_rows:,} rows"
         print(f"{report.stage:<10} {report.status:<8} {report.error or rows}".rstrip())

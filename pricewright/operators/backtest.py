@@ -24,17 +24,21 @@ PERCENTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 LARGEST_GAINS = 10
 
 
-def baseline_prices(split: TimeSplit) -> DataFrame:
-    """Each product's median price in the training period and over all dates, from one pass."""
-    return split.panel.groupBy("stock_code").agg(
-        F.median(F.when(~split.in_holdout, F.col("price"))).alias("baseline_price"),
-        F.median("price").alias("median_price_all"),
-    )
-
-
-def build_holdout(split: TimeSplit, settings: Settings = DEFAULTS) -> DataFrame:
+def baseline_prices(split: TimeSplit, sku_stats: DataFrame | None = None) -> DataFrame:
+    """Each product's median price in the training period and over all dates; the latter from statistics if stored."""
+    if sku_stats is None:
+        return split.panel.groupBy("stock_code").agg(
+            F.median(F.when(~split.in_holdout, F.col("price"))).alias("baseline_price"),
+            F.median("price").alias("median_price_all"),
+        )
+    in_training = split.train.groupBy("stock_code").agg(F.median("price").alias("baseline_price"))
+    overall = sku_stats.select("stock_code", F.col("median_price").alias("median_price_all"))
+    return in_training.join(overall, "stock_code", "right")
+
+
+def build_holdout(split: TimeSplit, settings: Settings = DEFAULTS, sku_stats: DataFrame | None = None) -> DataFrame:
     """The holdout with both medians and the assumed cost. A product first seen there has no ``baseline_price``."""
-    matched = split.holdout.join(baseline_prices(split), "stock_code", "left")
+    matched = split.holdout.join(baseline_prices(split, sku_stats), "stock_code", "left")
     return matched.withColumn("unit_cost_assumed", unit_cost("median_price_all", settings))
 
 
@@ -65,12 +69,12 @@ def value_at(rows: DataFrame, model: DemandModel, price: Column, qty_name: str,
     return model.demand_at_price(rows, charged, qty_name).withColumn(profit_name, profit)
 
 
-def backtest_detail(priced: DataFrame, model: DemandModel) -> DataFrame:
+def backtest_detail(priced: DataFrame, model: DemandModel, *also_kept: str) -> DataFrame:
     """Value holdout rows that carry their baselines and a ``recommended_price`` at both prices."""
     at_baseline = value_at(priced, model, F.col("baseline_price"), "pred_qty_baseline", "base_profit")
     at_both = value_at(at_baseline, model, F.col("recommended_price"), "pred_qty_reco", "reco_profit")
     filled = at_both.withColumn("recommended_price", F.coalesce("recommended_price", "price"))
-    return filled.select(*schemas.BACKTEST_DETAIL.names)
+    return filled.select(*schemas.BACKTEST_DETAIL.names, *also_kept)
 
 
 def uplift_summary(detail: DataFrame, *groups: Column | str) -> DataFrame:

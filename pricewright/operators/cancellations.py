@@ -1,11 +1,12 @@
 """Tracing cancellations back to the sales that they undo, which cleaning leaves in demand."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from pricewright.operators import cleaning
-from pricewright.operators.skew import salted_join
+from pricewright.operators.skew import key_sketch, salted_join
 from pricewright.settings import DEFAULTS, Settings
+from pricewright.sources.scratch import materialize
 
 PURCHASE = ["customer_id", "stock_code", "unit_price"]
 MEASURES = ["sold_qty", "cancellations", "cancelled_qty"]
@@ -35,14 +36,18 @@ def match_cancellations(lines: DataFrame, settings: Settings = DEFAULTS) -> Data
     """One row per cancelled sale. A cancellation belongs to the customer's latest purchase of that item and price.
 
     One customer may account for much of the table, so the matching is done within each day first. Only a day's last
-    sale and its still unmatched cancellations then meet those of the other days.
+    sale and its still unmatched cancellations then meet those of the other days. The lines are read twice: for the
+    cancellations and the hot keys, and for the sales.
     """
-    known = cleaning.standardize_keys(lines.dropna(subset=["customer_id", "invoice_date", "unit_price"]))
-    undone = known.where(cleaning.is_cancellation() & (F.col("quantity") != 0)).select(
-        *PURCHASE, "invoice_date", F.lit(1).alias("cancellations"), F.abs("quantity").alias("cancelled_qty")
-    )
-    sold = cleaning.kept_lines(known, settings).select(*PURCHASE, "invoice_date", F.col("quantity").alias("sold_qty"))
-    ever_undone = salted_join(sold, undone.select(*PURCHASE).distinct(), PURCHASE, "left_semi")
+    complete = cleaning.standardize_keys(lines.dropna(subset=["customer_id", "invoice_date", "unit_price"]))
+    known = complete.select(*PURCHASE, "invoice_date", "invoice_no", "quantity")
+    seen = Observation()
+    cancelling = known.observe(seen, key_sketch(PURCHASE)).where(cleaning.is_cancellation() & (F.col("quantity") != 0))
+    measures = [F.lit(1).alias("cancellations"), F.abs("quantity").alias("cancelled_qty")]
+    undone = materialize(cancelling.select(*PURCHASE, "invoice_date", *measures))
+    sold = cleaning.kept_lines(complete, settings).selectExpr(*PURCHASE, "invoice_date", "quantity AS sold_qty")
+    purchases = undone.select(*PURCHASE).distinct()
+    ever_undone = salted_join(sold, purchases, PURCHASE, "left_semi", sketch=seen.get["sketch"])
     events = _added_up(ever_undone.unionByName(undone, allowMissingColumns=True), "invoice_date")
 
     daily = _credit_latest_sale(events, F.col("invoice_date").cast("date"))

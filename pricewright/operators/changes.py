@@ -19,15 +19,19 @@ def as_totals(sales: DataFrame) -> DataFrame:
     return both_ends.select(*schemas.DAILY_TOTALS.names)
 
 
-def add_daily_totals(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+def daily_totals(rows: DataFrame) -> DataFrame:
     """Totals per product, country and day. Undated sales keep a row, as they count when ranking countries."""
-    return stored.unionByName(incoming).groupBy(*COUNTRY_DAY).agg(
+    return rows.groupBy(*COUNTRY_DAY).agg(
         *summed_measures(),
         F.min("first_loaded_at").alias("first_loaded_at"),
         F.max("last_loaded_at").alias("last_loaded_at"),
     )
 
 
+def add_daily_totals(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    return daily_totals(stored.unionByName(incoming))
+
+
 def panel_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The rows to insert, update and delete, with their new values or, if deleted, their old ones."""
     values = [name for name in schemas.PANEL.names if name not in SERIES_DAY]

@@ -7,20 +7,25 @@ from pyspark.sql import functions as F
 
 from pricewright.functions.numeric import sum_or_zero
 from pricewright.operators import cleaning
-from pricewright.operators.markets import OTHER_MARKET, own_markets
-from pricewright.operators.panel import by_product, market_days
+from pricewright.operators.markets import OTHER_MARKET, own_markets, with_markets
+from pricewright.operators.panel import by_product
 from pricewright.settings import DEFAULTS, Settings
+from pricewright.sources.scratch import materialize
 
 MAX_SWEPT_MARKETS = 62
 
 
 def cleaning_funnel(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per country, the lines, units and products that each rule removes, and those that reach the panel."""
-    observations = market_days(cleaning.sales(lines, settings), settings).groupBy("stock_code").count()
     rule = cleaning.line_outcome(settings)
     judged = F.when((rule == cleaning.KEPT) & F.col("invoice_date").isNull(), "undated").otherwise(rule)
-    groups = cleaning.standardize_keys(lines).groupBy("stock_code", "country", judged.alias("judged")).agg(
-        F.count("*").alias("line_count"), sum_or_zero("quantity").alias("units")
+    day = F.when(rule == cleaning.KEPT, F.col("invoice_date").cast("date")).alias("day")
+    keyed = cleaning.standardize_keys(lines).groupBy("stock_code", "country", judged.alias("judged"), day)
+    totals = materialize(keyed.agg(F.count("*").alias("line_count"), sum_or_zero("quantity").alias("units")))
+    sales = with_markets(totals.where(F.col("judged").isin(cleaning.KEPT, "undated")), settings.top_countries)
+    observations = sales.groupBy("stock_code").agg(F.count_distinct("country_top", "day").alias("count"))
+    groups = totals.groupBy("stock_code", "country", "judged").agg(
+        F.sum("line_count").alias("line_count"), F.sum("units").alias("units")
     )
     outcome = (
         F.when(F.col("judged") != cleaning.KEPT, F.col("judged"))

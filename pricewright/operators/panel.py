@@ -14,7 +14,7 @@ from pricewright.functions.dates import calendar_features
 from pricewright.functions.numeric import finite_or_null, log_price
 from pricewright.operators.cleaning import dated
 from pricewright.operators.markets import with_markets
-from pricewright.schemas import SERIES, SERIES_DAY
+from pricewright.schemas import COUNTRY_DAY, SERIES, SERIES_DAY
 from pricewright.settings import DEFAULTS, Settings
 
 # Rolling features span this many sale days of a series, whatever the gaps between them.
@@ -43,6 +43,11 @@ def with_mean_price(totals: DataFrame) -> DataFrame:
     return totals.withColumn("price", finite_or_null(F.try_divide("revenue", "qty")))
 
 
+def country_days(sales: DataFrame, *further_keys: Column) -> DataFrame:
+    """Sales per product, country and day, undated ones too. Markets can be both ranked and formed from these."""
+    return sales.groupBy(*COUNTRY_DAY, *further_keys).agg(*summed_measures())
+
+
 def daily_sales(market_sales: DataFrame) -> DataFrame:
     """Lines, units, revenue and price per product, market and day. Days without sales have no row."""
     return with_mean_price(dated(market_sales).groupBy(*SERIES_DAY).agg(*summed_measures()))
@@ -81,15 +86,20 @@ def filter_sparse_skus(days: DataFrame, min_obs: int) -> DataFrame:
     return counted.where(F.col("observations") >= min_obs).drop("observations")
 
 
-def panel_from_days(days: DataFrame, settings: Settings = DEFAULTS, ordered: bool = False) -> DataFrame:
-    """Add the features to daily sales and drop sparse products, with one shuffle and one sort for all windows.
+def _with_features(days_by_product: DataFrame, settings: Settings) -> DataFrame:
+    kept = rolling_features(filter_sparse_skus(days_by_product.sortWithinPartitions(*SERIES_DAY), settings.min_obs))
+    return kept.withColumns(calendar_features("sale_date") | log_features()).select(*schemas.PANEL.names)
 
-    With ``ordered``, that shuffle is by ranges of products, which leaves the whole panel sorted by its key.
-    """
-    clustered = days.repartitionByRange("stock_code") if ordered else days.repartition("stock_code")
-    kept = rolling_features(filter_sparse_skus(clustered.sortWithinPartitions(*SERIES_DAY), settings.min_obs))
-    panel = kept.withColumns(calendar_features("sale_date") | log_features()).select(*schemas.PANEL.names)
-    return panel.sortWithinPartitions(*SERIES_DAY) if ordered else panel
+
+def panel_from_days(days: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add the features to daily sales and drop sparse products, with one shuffle and one sort for all windows."""
+    return _with_features(days.repartition("stock_code"), settings)
+
+
+def ordered_panel(totals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The panel of stored ``country_days``, sorted by its key. One shuffle, by ranges of products, serves all steps."""
+    ranged = with_markets(totals, settings.top_countries).repartitionByRange("stock_code")
+    return _with_features(daily_sales(ranged), settings).sortWithinPartitions(*SERIES_DAY)
 
 
 def market_days(sales: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -97,9 +107,9 @@ def market_days(sales: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return daily_sales(with_markets(sales, settings.top_countries))
 
 
-def build_panel(sales: DataFrame, settings: Settings = DEFAULTS, ordered: bool = False) -> DataFrame:
+def build_panel(sales: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The panel of all sales: markets, daily totals and features, without the sparse products."""
-    return panel_from_days(market_days(sales, settings), settings, ordered)
+    return panel_from_days(market_days(sales, settings), settings)
 
 
 def price_range() -> dict[str, Column]:

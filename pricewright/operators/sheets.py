@@ -14,18 +14,21 @@ USABLE = "ok"
 def parse_line_fields(texts: DataFrame, serial_offset: Column | None = None) -> DataFrame:
     """Type the quantity, date and price of lines that are all text. Malformed values become null.
 
-    ``bad_field`` names the first malformed one. With a ``serial_offset``, a date may also be a day number.
+    ``bad_field`` names the first malformed one. With a ``serial_offset``, a date may also be a day number; one
+    that lies outside the calendar becomes null but is not malformed.
     """
     date_text = strip(F.col("invoice_date"))
     moment = parse_timestamp(date_text)
+    expected = {name: F.col(name).isNotNull() for name in ("quantity", "invoice_date", "unit_price")}
     if serial_offset is not None:
+        expected["invoice_date"] &= parse_decimal(date_text).isNull()
         moment = F.coalesce(moment, serial_to_timestamp(parse_decimal(date_text) + serial_offset))
     parsed = {
         "quantity": parse_whole(strip(F.col("quantity"))),
         "invoice_date": moment,
         "unit_price": parse_decimal(strip(F.col("unit_price"))),
     }
-    malformed = [F.when(F.col(name).isNotNull() & F.col(f"parsed_{name}").isNull(), name) for name in parsed]
+    malformed = [F.when(expected[name] & F.col(f"parsed_{name}").isNull(), name) for name in parsed]
     both = texts.withColumns({f"parsed_{name}": value for name, value in parsed.items()})
     typed = {name: F.col(f"parsed_{name}") for name in parsed}
     return both.withColumns({"bad_field": F.coalesce(*malformed), **typed}).select(*texts.columns, "bad_field")

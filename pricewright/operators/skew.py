@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from pricewright.functions.hashing import stable_row_hash
@@ -16,27 +16,38 @@ PARTS_PER_TASK = 8
 MIN_PART_ROWS = 100
 
 
-def _parts_of_key(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """Into how many parts a row's key is to be split, from one pass with a frequent-items sketch of fixed size."""
-    key = F.xxhash64(*keys)
-    frequent = F.call_function("approx_top_k", key, F.lit(MAX_HOT_KEYS), F.lit(KEYS_TRACKED))
-    total, leaders = rows.agg(F.count("*"), frequent).collect()[0]
-    part_rows = max(total / (PARTS_PER_TASK * shuffle_tasks(rows.sparkSession)), MIN_PART_ROWS)
+def key_sketch(keys: Sequence[str]) -> Column:
+    """An aggregate of fixed size: the number of rows, and the most frequent keys with their counts."""
+    frequent = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(MAX_HOT_KEYS), F.lit(KEYS_TRACKED))
+    return F.struct(F.count("*").alias("total"), frequent.alias("leaders")).alias("sketch")
+
+
+def _parts_of_key(sketch: Row, keys: Sequence[str], tasks: int) -> Column:
+    """Into how many parts a row's key is to be split."""
+    key, (total, leaders) = F.xxhash64(*keys), sketch
+    part_rows = max(total / (PARTS_PER_TASK * tasks), MIN_PART_ROWS)
     hot = [f"{hashed}L, {math.ceil(count / part_rows)}" for hashed, count in leaders if count > part_rows]
     return F.coalesce(F.try_element_at(F.expr(f"map({', '.join(hot)})"), key), F.lit(1)) if hot else F.lit(1)
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", skew_of: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    skew_of: DataFrame | None = None,
+    sketch: Row | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` with few rows per key, spreading each hot key over several tasks.
 
     Only the lookup rows of hot keys are copied, and the result is that of a plain inner, left, semi or anti join
-    whatever the sketch finds. Hot keys are looked for in ``rows``, or in ``skew_of`` if that is cheaper to read.
+    whatever the sketch finds. Hot keys are looked for in ``rows``, or in ``skew_of`` if that is cheaper to read,
+    unless an earlier pass has taken their ``key_sketch`` already.
     """
     if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
         raise TypeError(f"The keys {list(keys)} must have the same types on both sides, or their hashes differ")
-    parts = _parts_of_key(rows if skew_of is None else skew_of, keys)
+    sketch = sketch or (rows if skew_of is None else skew_of).agg(key_sketch(keys)).collect()[0].sketch
+    parts = _parts_of_key(sketch, keys, shuffle_tasks(rows.sparkSession))
     # The partition number spreads even rows that are exact copies of each other.
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), stable_row_hash(rows)), parts)
     copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), parts - 1)))

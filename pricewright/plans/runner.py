@@ -2,11 +2,12 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pricewright.plans.stages import RECOMMENDATIONS, PricingRun, require_input
-from pricewright.sources.files import Journal
+from pricewright.sources.files import Journal, fingerprint
 from pricewright.sources.formats import MissingInputError, require_finished
+from pricewright.sources.price_lists import read_price_list
 
 log = logging.getLogger(__name__)
 
@@ -51,19 +52,30 @@ def stored_rows(run: PricingRun, stage: str) -> int:
 
 
 def run_stages(
-    run: PricingRun, source: str | None, resume: bool = False, stages: Sequence[str] = STAGES
+    run: PricingRun,
+    source: str | None,
+    resume: bool = False,
+    stages: Sequence[str] = STAGES,
+    price_list: str | None = None,
 ) -> list[StageReport]:
     """Run stages on a source of workbooks or invoice lines, and report each one. None runs after a failed one.
 
     The run's journal has the settings and input of each finished stage, and None for one that started but did not
     finish. Starting a stage strikes all later ones from it, so ``resume`` reuses neither unfinished output nor output
-    that was made from older results or with other settings.
+    that was made from older results, from files that have changed since, or with other values of the settings that
+    the stage reads. With a ``price_list``, the path of a CSV list, that is backtested instead of the recommendations.
     """
     if "prepare" in stages:
         require_input(run.spark, source)
     journal = Journal(run.spark, run.path("journal"))
     recipes = journal.latest({})
-    actions = dict(zip(STAGES, [lambda: run.prepare(source), run.train, run.recommend, run.evaluate]))
+    actions = {
+        "prepare": lambda: run.prepare(source),
+        "train": run.train,
+        "recommend": run.recommend,
+        "evaluate": lambda: run.evaluate(read_price_list(run.spark, price_list) if price_list else None),
+    }
+    inputs = {"prepare": [source], "recommend": [run.saved_model], "evaluate": [run.saved_model, price_list]}
 
     def execute(stage: str, recipe: dict) -> int:
         position = STAGES.index(stage)
@@ -79,7 +91,8 @@ def run_stages(
         return rows
 
     def attempt(stage: str) -> StageReport:
-        recipe = {"settings": asdict(run.settings), "input": source if stage == "prepare" else run.saved_model}
+        read = [fingerprint(run.spark, path) for path in inputs.get(stage, ()) if path]
+        recipe = {"settings": run.settings.of_stage(stage), "inputs": read}
         if resume and recipes.get(stage) == recipe:
             try:
                 return StageReport(stage, "reused", stored_rows(run, stage))

@@ -18,7 +18,7 @@ from pricewright.schemas import SERIES
 from pricewright.settings import DEFAULTS, Settings
 from pricewright.sources import files, formats, workbooks
 from pricewright.sources.formats import MissingInputError
-from pricewright.sources.scratch import cached, materialize
+from pricewright.sources.scratch import cached, workspace
 from pricewright.sources.tables import read_lines
 
 log = logging.getLogger(__name__)
@@ -32,6 +32,7 @@ MODEL = "model"
 RECOMMENDATIONS = "recommendations"
 BACKTEST_DETAIL = "backtest_detail"
 BACKTEST_SUMMARY = "backtest_summary"
+PRICE_LISTS = "price_lists"
 
 
 def require_input(spark: SparkSession, path: str) -> str:
@@ -52,17 +53,18 @@ class PricingRun:
     settings: Settings = DEFAULTS
     saved_model: str | None = None
 
-    def path(self, result: str) -> str:
-        return f"{self.folder}/{result}"
+    def path(self, result: str, list_name: str | None = None) -> str:
+        return f"{self.folder}/{PRICE_LISTS}/{list_name}/{result}" if list_name else f"{self.folder}/{result}"
 
     def ingest(self, source: str) -> int:
         """Store the lines of a folder's usable workbooks and a list of the others; return how many were usable."""
-        found = workbooks.read_workbook_files(self.spark, require_input(self.spark, source))
-        records = materialize(sheets.type_workbook_records(workbooks.decode_workbooks(found)))
-        with cached(sheets.judge_workbooks(records)) as verdicts:
-            total, usable = verdicts.agg(F.count("*"), F.count_if(F.col("status") == sheets.USABLE)).collect()[0]
-            formats.write_parquet(sheets.rejected(verdicts), self.path(REJECTED_WORKBOOKS))
-            formats.write_parquet(sheets.usable_workbook_lines(records, verdicts), self.path(LINES))
+        found = workbooks.WorkbookFolder(self.spark, require_input(self.spark, source)).read()
+        with workspace(self.spark) as store:
+            records = store(sheets.type_workbook_records(workbooks.decode_workbooks(found)))
+            with cached(sheets.judge_workbooks(records)) as verdicts:
+                total, usable = verdicts.agg(F.count("*"), F.count_if(F.col("status") == sheets.USABLE)).collect()[0]
+                formats.write_parquet(sheets.rejected(verdicts), self.path(REJECTED_WORKBOOKS))
+                formats.write_parquet(sheets.usable_workbook_lines(records, verdicts), self.path(LINES))
         log.info("Ingested %d of %d workbooks; the others are listed in %s", usable, total, REJECTED_WORKBOOKS)
         return usable
 
@@ -73,7 +75,8 @@ class PricingRun:
                 raise ValueError(f"No workbook in {source} is usable; see {self.path(REJECTED_WORKBOOKS)}")
             source = self.path(LINES)
         sales = cleaning.sales(read_lines(self.spark, source), self.settings)
-        stored = formats.write_parquet(panel.build_panel(sales, self.settings, ordered=True), self.path(PANEL))
+        with cached(panel.country_days(sales)) as totals:
+            stored = formats.write_parquet(panel.ordered_panel(totals, self.settings), self.path(PANEL))
         stats = formats.write_parquet(panel.sku_price_stats(stored), self.path(SKU_STATS))
         rows, products = stats.agg(sum_or_zero("observations"), F.count("*")).collect()[0]
         log.info("Prepared %d panel rows for %d products in %s", rows, products, self.path(PANEL))
@@ -95,17 +98,25 @@ class PricingRun:
             formats.write_csv(recommended.orderBy(F.desc("predicted_profit"), *SERIES), self.path(RECOMMENDATIONS))
         log.info("Recommended %d prices in %s", count, self.path(RECOMMENDATIONS))
 
-    def evaluate(self, prices: DataFrame | None = None) -> None:
+    def evaluate(self, prices: DataFrame | None = None, list_name: str | None = None) -> int:
         """Stage four: store the backtest of a price list, by default the run's recommendations, and its summary.
 
-        Rows without a listed price, which is all of them if there is no list, are valued at their own price.
+        Rows without a listed price, which is all of them if there is no list, are valued at their own price; the
+        number of the others is returned. With a ``list_name``, the results are kept apart from those of other lists.
         """
         split, model = time_split(self.panel(), self.settings), self.model()
-        holdout = backtest.build_holdout(split, self.settings)
-        priced = backtest.attach_price_list(holdout, self.recommendations() if prices is None else prices)
-        stored = formats.write_csv(backtest.backtest_detail(priced, model), self.path(BACKTEST_DETAIL))
-        formats.write_json(backtest.uplift_summary(stored), self.path(BACKTEST_SUMMARY))
-        log.info("Backtested the days after %s in %s", split.cutoff, self.path(BACKTEST_DETAIL))
+        holdout = backtest.build_holdout(split, self.settings, self.sku_stats())
+        if prices is None:
+            priced = backtest.attach_recommendations(holdout, backtest.distinct_recommendations(self.recommendations()))
+        else:
+            priced = backtest.attach_price_list(holdout, prices)
+        marked = priced.withColumn("listed", F.col("recommended_price").isNotNull())
+        with cached(backtest.backtest_detail(marked, model, "listed")) as detail:
+            formats.write_csv(detail.drop("listed"), self.path(BACKTEST_DETAIL, list_name))
+            formats.write_json(backtest.uplift_summary(detail), self.path(BACKTEST_SUMMARY, list_name))
+            listed = detail.where("listed").count()
+        log.info("Backtested the days after %s, %d rows of them at a listed price", split.cutoff, listed)
+        return listed
 
     def lines(self) -> DataFrame:
         return formats.read_parquet(self.spark, self.path(LINES), schemas.WORKBOOK_LINES)
@@ -135,9 +146,9 @@ class PricingRun:
             formats.require_finished(self.spark, path)
         return formats.read_csv(self.spark, path, schemas.RECOMMENDATIONS)
 
-    def backtest_detail(self) -> DataFrame:
-        path = formats.require_finished(self.spark, self.path(BACKTEST_DETAIL))
+    def backtest_detail(self, list_name: str | None = None) -> DataFrame:
+        path = formats.require_finished(self.spark, self.path(BACKTEST_DETAIL, list_name))
         return formats.read_csv(self.spark, path, schemas.BACKTEST_DETAIL)
 
-    def backtest_summary(self) -> DataFrame:
-        return formats.read_json(self.spark, self.path(BACKTEST_SUMMARY), schemas.BACKTEST_SUMMARY)
+    def backtest_summary(self, list_name: str | None = None) -> DataFrame:
+        return formats.read_json(self.spark, self.path(BACKTEST_SUMMARY, list_name), schemas.BACKTEST_SUMMARY)

@@ -13,10 +13,11 @@ from pricewright.schemas import COUNTRY_DAY
 from pricewright.settings import DEFAULTS, Settings
 from pricewright.sources import files
 from pricewright.sources.scratch import output_folder
+from pricewright.sources.workbooks import WorkbookFolder
 from pricewright.streaming.feeds import read_line_stream, replay_lines, replay_uploads
 from pricewright.streaming.lines import LineSorter, LiveDistinctLines
 from pricewright.streaming.live import LiveResult
-from pricewright.streaming.prices import LivePrices, SelfTuningPrices
+from pricewright.streaming.prices import DriftPolicy, LivePrices, SelfTuningPrices
 from pricewright.streaming.totals import LiveContexts, LiveDailySales, LiveFloorBreaches
 from pricewright.streaming.workbooks import WorkbookInbox
 
@@ -38,7 +39,7 @@ def stream_workbook_ingest(spark: SparkSession, data_dir: str, output_dir: str |
     """Ingest workbooks as they land in a folder, each exactly once, and report what each file added."""
     ingest = WorkbookInbox(spark, _new_folder(spark, output_dir))
     replay = replay_uploads(Inputs(spark, data_dir).table("workbook_files"))
-    replay.feed(partial(ingest.start, replay.inbox))
+    replay.feed(partial(ingest.start, WorkbookFolder(spark, replay.inbox, unique_names=True)))
     return ingest.read()
 
 
@@ -88,9 +89,13 @@ def stream_reprice(
 
 
 def stream_retrain_on_drift(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
+    policy: DriftPolicy = DriftPolicy(),
 ) -> DataFrame:
     """Watch the serving model's error as sales stream in; retrain, promote and reprice when it drifts."""
     folder = _new_folder(spark, output_dir)
     registry = Inputs(spark, data_dir).model_registry(f"{folder}/registry")
-    return _replayed(SelfTuningPrices(spark, folder, registry, settings), data_dir)
+    return _replayed(SelfTuningPrices(spark, folder, registry, settings, policy), data_dir)

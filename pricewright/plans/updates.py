@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from pricewright import schemas
 from pricewright.operators import cleaning
 from pricewright.operators.changes import upsert_prices
-from pricewright.operators.panel import market_days
+from pricewright.operators.panel import country_days, market_days
 from pricewright.operators.pricing import contexts_from_days, recommend
 from pricewright.plans.inputs import Inputs
 from pricewright.settings import DEFAULTS, Settings
-from pricewright.sources.scratch import output_folder
+from pricewright.sources.scratch import output_folder, workspace
 from pricewright.sources.versioned import VersionedTable
 from pricewright.streaming.panel import LivePanel
 from pricewright.streaming.totals import LiveDailySales
@@ -35,9 +35,9 @@ def _moment(text: str | None) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
-def _due(lines: DataFrame, applied: Sequence[str], ends: Sequence[str]) -> Iterator[tuple[str, DataFrame]]:
+def _due(lines: DataFrame, last_load: str | None, ends: Sequence[str]) -> Iterator[tuple[str, DataFrame]]:
     """The loads that end after the last one applied, each with the lines that arrived since the one before."""
-    start = max(applied, default="")
+    start = last_load or ""
     for end in [end for end in ends if end > start]:
         known = lines.where(F.col("loaded_at") <= _moment(end))
         yield end, known.where(F.col("loaded_at") > _moment(start)) if start else known
@@ -54,7 +54,7 @@ def merge_late_lines(
     lines = Inputs(spark, data_dir).table("invoice_lines")
     live = LiveDailySales(spark, output_folder(spark, output_dir), settings)
     ends = _load_ends(lines, HISTORY_DAYS_BACK, 7, 0)
-    for name, arrived in _due(lines, live.totals.loads, ends):
+    for name, arrived in _due(lines, live.totals.last_load, ends):
         live.load(name, arrived)
     history_end = _moment(min(ends, default=None))
     action = (
@@ -71,7 +71,7 @@ def refresh_panel(
     """Bring a stored panel up to date after new and late lines, and report the rows that changed."""
     lines = Inputs(spark, data_dir).table("invoice_lines")
     live = LivePanel(spark, output_folder(spark, output_dir), settings)
-    applied = live.history.totals.loads
+    applied = live.history.totals.last_load
     ends = _load_ends(lines, 0) if applied else _load_ends(lines, HISTORY_DAYS_BACK, 0)
     for name, arrived in _due(lines, applied, ends):
         live.load(name, arrived)
@@ -85,8 +85,11 @@ def upsert_recommendations(
     inputs = Inputs(spark, data_dir)
     lines, model = inputs.table("invoice_lines"), inputs.saved_model()
     book = VersionedTable(spark, f"{output_folder(spark, output_dir)}/price_book", schemas.PRICE_BOOK)
-    for end in _load_ends(lines, 0) if book.loads else _load_ends(lines, HISTORY_DAYS_BACK, 0):
-        sales = cleaning.sales(lines.where(F.col("loaded_at") <= _moment(end)), settings)
-        contexts = contexts_from_days(market_days(sales, settings), settings)
-        book.merge(end, recommend(contexts, model, settings), upsert_prices)
+    if ends := _load_ends(lines, 0) if book.last_load else _load_ends(lines, HISTORY_DAYS_BACK, 0):
+        first_run = F.coalesce(*[F.when(F.col("loaded_at") <= _moment(end), end) for end in ends])
+        with workspace(spark) as store:
+            totals = store(country_days(cleaning.sales(lines, settings), first_run.alias("first_run")))
+            for end in ends:
+                contexts = contexts_from_days(market_days(totals.where(F.col("first_run") <= end), settings), settings)
+                book.merge(end, recommend(contexts, model, settings), upsert_prices)
     return book.read()

@@ -5,8 +5,10 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # File streams would otherwise ignore a file whose modification time is a week older than the newest one's.
 ANY_AGE = "36500d"
@@ -74,16 +76,27 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in _matches(spark, pattern))
 
 
-def empty_files(spark: SparkSession, path: str) -> list[str]:
-    """The zero-byte files at or below a path, hidden ones aside. Spark's file sources pass over these."""
-    system, location = _locate(spark, path)
-    found, folders = [], [location]
-    while folders:
-        for entry in system.listStatus(folders.pop()):
-            is_folder = entry.isDirectory()
-            if (is_folder or not entry.getLen()) and not entry.getPath().getName().startswith(("_", ".")):
-                (folders if is_folder else found).append(entry.getPath())
-    return [file.toString() for file in found]
+def listed_paths(scan: DataFrame) -> list[str]:
+    """The files that Spark has listed for a scan, also the zero-byte ones that give no row, fetched in one call."""
+    joined = scan.sparkSession._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).mkString(" ")
+    return [unquote(uri.replace(":///", ":/", 1)) for uri in joined.split(" ") if uri]
+
+
+def _filled_files(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").load(path, recursiveFileLookup=True).drop("content")
+
+
+def has_content(spark: SparkSession, path: str) -> bool:
+    """Whether there is a visible file with any bytes at or below a path."""
+    return exists(spark, path) and not _filled_files(spark, path).isEmpty()
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Text that changes when a file at or below a path is added, removed or rewritten. No content is read."""
+    if not exists(spark, path):
+        return f"{path} absent"
+    count, digest = _filled_files(spark, path).agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first()
+    return f"{path} {count} {digest}"
 
 
 def require_visible_names(spark: SparkSession, path: str) -> None:
@@ -122,26 +135,49 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+class OwnFolder:
+    """A newly named folder under a parent. Only the object that named it can remove it or parts of it."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self._spark = spark
+        self.name = uuid.uuid4().hex
+        self.path = f"{parent}/{self.name}"
+
+    def remove(self, child: str = "") -> None:
+        system, location = _locate(self._spark, f"{self.path}/{child}")
+        system.delete(location, True)
+
+
 class Journal:
     """A folder of numbered JSON documents of which the last one counts. An entry appears whole or not at all."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
+        self._known = 0
 
     def _path(self, number: int) -> str:
         return f"{self.folder}/{number:010d}.json"
 
     def _last_number(self) -> int:
-        in_order = _matches(self.spark, f"{self.folder}/*.json")
-        return int(in_order[-1].getPath().getName().removesuffix(".json")) if in_order else 0
+        """Numbers have no gaps, so the last is found by strides from the last one known, without listing the folder."""
+        stride = 1
+        while stride:
+            if exists(self.spark, self._path(self._known + stride)):
+                self._known, stride = self._known + stride, 2 * stride
+            else:
+                stride //= 2
+        return self._known
+
+    def entry(self, number: int, default: dict) -> dict:
+        path = self._path(number)
+        return json.loads(read_text(self.spark, path)) if exists(self.spark, path) else default
 
     def latest(self, default: dict) -> dict:
-        number = self._last_number()
-        return json.loads(read_text(self.spark, self._path(number))) if number else default
+        return self.entry(self._last_number(), default)
 
     def append(self, entry: dict, number: int | None = None) -> None:
         """Add an entry. With a ``number``, this fails if another writer has taken that place in the meantime."""
         draft = f"{self.folder}/{uuid.uuid4().hex}.draft"
-        write_text(self.spark, draft, json.dumps(entry, indent=2))
+        write_text(self.spark, draft, json.dumps(entry))
         publish(self.spark, draft, self._path(number or self._last_number() + 1))

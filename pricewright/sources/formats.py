@@ -1,7 +1,9 @@
 """Stored results as Parquet, CSV and JSON. Writers replace what was there; readers take a declared schema."""
 
+import uuid
+
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -50,13 +52,16 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
     return read_csv(rows.sparkSession, path, rows.schema)
 
 
+def csv_reader(spark: SparkSession) -> DataFrameReader:
+    # With the default marker for null, a quoted empty code would be read as null too. No text equals a random one.
+    return spark.read.options(escape='"', multiLine=True, nullValue=uuid.uuid4().hex)
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV whose header matches the schema. A missing, zero-byte or header-only file has no rows."""
     if not files.exists(spark, path):
         return small_table(spark, [], schema)
-    # With the default marker for null, a quoted empty code would be read as null too.
-    reader = spark.read.options(escape='"', multiLine=True, nullValue="\0")
-    return reader.csv(path, schema, header=True, enforceSchema=False, mode="FAILFAST")
+    return csv_reader(spark).csv(path, schema, header=True, enforceSchema=False, mode="FAILFAST")
 
 
 def write_json(rows: DataFrame, path: str) -> DataFrame:

@@ -1,100 +1,159 @@
 """A Parquet table that takes updates one load at a time."""
 
-import uuid
+import hashlib
+from collections import deque
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pricewright.functions.dates import month_start
 from pricewright.sources import files
 from pricewright.sources.formats import small_table
 
-PERIOD = "period"
-NO_PERIOD = "none"
-# The folders that hold each month's rows.
-Periods = dict[str, list[str]]
+PART = "part"
+FOLDERS_PER_COMPACTION = 8
+READABLE_VERSIONS = 3
+# For each part, the folders that hold its rows, oldest first, with the number of appends that each stands for.
+Parts = dict[str, dict[str, int]]
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+class Layout(NamedTuple):
+    """A SQL expression that names a row's part, and the columns by which each file is sorted."""
+
+    part: str = "NULL"
+    order: tuple[str, ...] = ()
+
+    def column(self) -> Column:
+        return F.coalesce(F.expr(self.part).cast("string"), F.lit("none")).alias(PART)
+
+
+def by_month(day: str) -> Layout:
+    return Layout(f"trunc({day}, 'month')", (day,))
+
+
+def by_product(buckets: int) -> Layout:
+    return Layout(f"pmod(xxhash64(stock_code), {buckets})", ("stock_code",))
+
+
+def _due_for_compaction(folders: dict[str, int]) -> dict[str, int]:
+    """The folders that the next append takes in. Like digits that carry, n appends leave about log n folders."""
+    due: dict[str, int] = {}
+    while True:
+        peers = {name: appends for name, appends in folders.items() if appends == 1 + sum(due.values())}
+        if len(peers) < FOLDERS_PER_COMPACTION - 1:
+            return due
+        due |= peers
+
+
 class VersionedTable:
-    """Plain Parquet folders, split by month, and a journal that says which of them are current.
+    """Plain Parquet folders, split into parts by a layout, and a journal that says which of them are current.
 
-    A load writes the months that it touches into a new folder and then adds one journal entry, so readers see all of
-    it or none of it and the other months are neither read nor written. The journal also remembers the loads' names,
-    which makes applying one again a no-op. Superseded folders stay for readers that are still using them. Of two loads
+    A load writes the parts that it touches into a new folder and then adds one journal entry, so readers see all of
+    it or none of it and the other parts are neither read nor written. Applying a load again is a no-op. Of two loads
     that start from the same version, the one that finishes second fails.
+
+    What this object wrote is removed once none of the last ``READABLE_VERSIONS`` versions uses it. Folders of other
+    writers and of earlier runs are never removed.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType, by_month_of: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, layout: Layout = Layout()) -> None:
         self.spark = spark
         self.folder = folder
         self.schema = schema
-        self.by_month_of = by_month_of
+        self.layout = layout
         self._journal = files.Journal(spark, f"{folder}/journal")
+        self._written: dict[files.OwnFolder, set[str]] = {}
+        self._readable: deque[Parts] = deque(maxlen=READABLE_VERSIONS)
 
     @property
-    def loads(self) -> list[str]:
-        """The names of the loads applied so far, in order."""
-        return self._version()["loads"]
+    def last_load(self) -> str | None:
+        return self._version()["load"]
+
+    def has_load(self, load: str) -> bool:
+        """A load notes which journal entry it is about to write; it was applied if that entry bears its name."""
+        note = self._note(load)
+        number = files.read_text(self.spark, note) if files.exists(self.spark, note) else ""
+        return bool(number) and self._journal.entry(int(number), {}).get("load") == load
 
-    def read(self, months_of: DataFrame | None = None) -> DataFrame:
-        """The current rows, optionally only of the months in which other rows fall. Later loads do not affect them."""
-        periods = self._version()["periods"]
-        return self._rows(periods if months_of is None else self._touched(periods, months_of))
+    def read(self, parts_of: DataFrame | None = None) -> DataFrame:
+        """The current rows, optionally only of the parts in which other rows fall. They outlast the next load."""
+        parts = self._version()["parts"]
+        return self._rows(parts if parts_of is None else self._touched(parts, parts_of))
 
-    def merge(self, load: str, incoming: DataFrame, combine: Combine, only_adds: Column | None = None) -> None:
-        """Replace the months that ``incoming`` touches by ``combine(their stored rows, incoming)``.
+    def merge(self, load: str, incoming: DataFrame, combine: Combine, touching: DataFrame | None = None) -> None:
+        """Replace the parts in which ``touching``, by default ``incoming``, falls by ``combine(their rows, incoming)``.
 
-        Incoming rows for which ``only_adds`` holds affect no stored row, so no month is rewritten for their sake.
+        Resulting rows that belong to other parts are added to those.
         """
-        version = self._version()
-        if load not in version["loads"]:
-            touched = self._touched(version["periods"], incoming if only_adds is None else incoming.where(~only_adds))
+        if not self.has_load(load):
+            version = self._version()
+            touched = self._touched(version["parts"], incoming if touching is None else touching)
             self._commit(version, load, combine(self._rows(touched), incoming), replaced=touched)
 
     def append(self, load: str, rows: DataFrame) -> None:
-        """Add rows without rewriting any."""
-        version = self._version()
-        if load not in version["loads"]:
-            self._commit(version, load, rows, replaced={})
+        """Add rows. Now and then this also joins a part's small folders into one."""
+        if not self.has_load(load):
+            self._commit(self._version(), load, rows, replaced={})
 
     def replace(self, load: str, rows: DataFrame) -> None:
-        """Replace the whole table. Replacing it with its own rows compacts it."""
-        version = self._version()
-        if load not in version["loads"]:
-            self._commit(version, load, rows, replaced=version["periods"])
+        """Replace the whole table."""
+        if not self.has_load(load):
+            version = self._version()
+            self._commit(version, load, rows, replaced=version["parts"])
 
     def _version(self) -> dict:
-        return self._journal.latest({"loads": [], "periods": {}})
-
-    def _period(self) -> Column:
-        if not self.by_month_of:
-            return F.lit(NO_PERIOD)
-        return F.coalesce(month_start(self.by_month_of).cast("string"), F.lit(NO_PERIOD))
-
-    def _touched(self, periods: Periods, rows: DataFrame) -> Periods:
-        if not (periods and self.by_month_of):
-            return periods
-        months = rows.select(self._period()).distinct().collect()
-        return {month: periods[month] for (month,) in months if month in periods}
-
-    def _rows(self, periods: Periods) -> DataFrame:
-        if not periods:
+        version = self._journal.latest({"number": 0, "load": None, "layout": self.layout.part, "parts": {}})
+        if version.get("layout") != self.layout.part:
+            raise ValueError(f"{self.folder} is split by {version.get('layout')}, not by {self.layout.part}")
+        return version
+
+    def _note(self, load: str) -> str:
+        return f"{self.folder}/loads/{hashlib.sha256(load.encode()).hexdigest()}"
+
+    def _touched(self, parts: Parts, rows: DataFrame) -> Parts:
+        if not parts or self.layout == Layout():
+            return parts
+        named = rows.select(self.layout.column()).distinct().collect()
+        return {part: parts[part] for (part,) in named if part in parts}
+
+    def _rows(self, parts: Parts) -> DataFrame:
+        if not parts:
             return small_table(self.spark, [], self.schema)
-        paths = [f"{self.folder}/{path}" for folders in periods.values() for path in folders]
+        paths = [f"{self.folder}/data/{name}/{PART}={part}" for part, folders in parts.items() for name in folders]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _commit(self, version: dict, load: str, rows: DataFrame, replaced: Periods) -> None:
-        data = f"data/{uuid.uuid4().hex}"
-        placed = rows.select(*self.schema.names, self._period().alias(PERIOD))
-        if self.by_month_of:
-            # Rebalancing splits a large month over many tasks and gives a small one a single file.
-            placed = placed.hint("rebalance", PERIOD)
-        placed.write.partitionBy(PERIOD).parquet(f"{self.folder}/{data}")
-        periods = {period: paths for period, paths in version["periods"].items() if period not in replaced}
-        for name in files.matching_names(self.spark, f"{self.folder}/{data}/{PERIOD}=*"):
-            periods.setdefault(name.removeprefix(f"{PERIOD}="), []).append(f"{data}/{name}")
-        loads = [*version["loads"], load]
-        self._journal.append({"loads": loads, "periods": periods}, number=len(loads))
+    def _commit(self, version: dict, load: str, rows: DataFrame, replaced: Parts) -> None:
+        parts = {part: folders for part, folders in version["parts"].items() if part not in replaced}
+        crowded = {part: due for part, folders in parts.items() if (due := _due_for_compaction(folders))}
+        compacted = self._touched(crowded, rows)
+        placed = rows.select(*self.schema.names).union(self._rows(compacted)).select("*", self.layout.column())
+        # Rebalancing splits a large part over many tasks and gives a small one a single file.
+        in_order = placed.hint("rebalance", PART).sortWithinPartitions(PART, *self.layout.order)
+        data = files.OwnFolder(self.spark, f"{self.folder}/data")
+        (placed if self.layout == Layout() else in_order).write.partitionBy(PART).parquet(data.path)
+
+        written = {name.removeprefix(f"{PART}=") for name in files.matching_names(self.spark, f"{data.path}/{PART}=*")}
+        for part in written:
+            taken_in = compacted.get(part, {})
+            others = {name: appends for name, appends in parts.get(part, {}).items() if name not in taken_in}
+            parts[part] = others | {data.name: 1 + sum(taken_in.values())}
+        number = version["number"] + 1
+        files.write_text(self.spark, self._note(load), str(number))
+        self._journal.append(version | {"number": number, "load": load, "parts": parts}, number)
+        self._written[data] = written
+        self._readable.append(parts)
+        self._remove_superseded()
+
+    def _remove_superseded(self) -> None:
+        for data, written in list(self._written.items()):
+            in_use = {part for part in written if any(data.name in parts.get(part, ()) for parts in self._readable)}
+            if in_use:
+                for part in written - in_use:
+                    data.remove(f"{PART}={part}")
+                self._written[data] = in_use
+            else:
+                data.remove()
+                del self._written[data]

@@ -2,12 +2,14 @@
 
 import itertools
 import math
+import re
 import uuid
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
@@ -20,6 +22,7 @@ from pricewright.sources.xlsx import Workbook
 
 WORKBOOK_PATTERN = "*.[xX][lL][sS][xX]"
 UPLOAD_PREFIX = "upload-"
+GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 # Decoding is slow per compressed byte, so tasks get far less than Spark's usual input split.
@@ -46,44 +49,67 @@ _COLUMN_OF_HEADER = schemas.COLUMN_OF_HEADER
 _COLUMN_BITS = {name: 1 << position for position, name in enumerate(schemas.LINES.names)}
 
 
+def _scan(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
+    configured = reader.format("binaryFile").options(pathGlobFilter=WORKBOOK_PATTERN, recursiveFileLookup=True)
+    return configured.schema(BINARY_FILE_SCHEMA).load(paths)
+
+
 def is_workbook_source(spark: SparkSession, path: str) -> bool:
-    """Whether the path is a workbook or a folder of them, rather than a table. An empty folder is no table."""
+    """Whether the path is a workbook or has one at any depth, rather than a table. An empty folder is no table."""
     if files.is_file(spark, path):
         return path.lower().endswith(".xlsx")
-    patterns = (f"{path}/{WORKBOOK_PATTERN}", f"{path}/*/{WORKBOOK_PATTERN}")
-    return any(files.any_match(spark, pattern) for pattern in patterns) or not files.any_match(spark, f"{path}/*")
+    return bool(files.listed_paths(_scan(spark.read, path))) or not files.any_match(spark, f"{path}/*")
+
 
+@dataclass(frozen=True)
+class WorkbookFolder:
+    """The workbooks under a folder, or a single one, as rows of ``file_id``, ``file_name``, ``length`` and ``content``.
 
-def _identified(listed: DataFrame, folder: str) -> DataFrame:
-    """A file called 'upload-17.xlsx' has the id 17; any other gets a hash of its path within the folder."""
-    root = files.qualified(listed.sparkSession, folder).rstrip("/")
-    file_name = F.replace("path", F.lit(f"{root}/"))
-    number = F.regexp_extract("path", rf"/{UPLOAD_PREFIX}(0|-?[1-9]\d*)\.xlsx\z", 1).try_cast("bigint")
-    file_id = F.coalesce(number, F.xxhash64(file_name))
-    return listed.select(file_id.alias("file_id"), file_name.alias("file_name"), "length", "content")
+    'upload-17.xlsx' has the id 17 if it lies directly in the folder, or at any depth if the caller vouches for
+    ``unique_names``. Every other file gets a hash of its path within the folder.
+    """
 
+    spark: SparkSession
+    path: str
+    unique_names: bool = False
 
-def _scan(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    configured = reader.format("binaryFile").options(pathGlobFilter=WORKBOOK_PATTERN, recursiveFileLookup=True)
-    return _identified(configured.schema(BINARY_FILE_SCHEMA).load(folder), folder)
+    def read(self) -> DataFrame:
+        """All workbooks, also the zero-byte ones, which a scan passes over but which must be reported as unreadable."""
+        scan = _scan(self.spark.read, self.path)
+        return self._identified(scan).unionByName(self._empty(self._listed(scan), scan))
+
+    def stream(self) -> DataFrame:
+        """The workbooks that land in the folder, except for zero-byte ones."""
+        return self._identified(_scan(self.spark.readStream.option("maxFileAge", files.ANY_AGE), self.path))
+
+    def new_and_empty(self, known: DataFrame) -> DataFrame:
+        """The zero-byte workbooks whose ``file_id`` is not known yet. Files that are known are not looked at again."""
+        listed = self._listed(_scan(self.spark.read, self.path)).withColumn("file_id", self._file_id())
+        new = [row.path for row in listed.join(known, "file_id", "left_anti").collect()]
+        literally = [GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in new]
+        return self._empty(self._as_table(new), _scan(self.spark.read, literally))
 
+    def _listed(self, scan: DataFrame) -> DataFrame:
+        files.require_visible_names(self.spark, self.path)
+        return self._as_table(files.listed_paths(scan))
 
-def empty_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The zero-byte workbooks under a folder, which a scan passes over but which must be reported as unreadable."""
-    files.require_visible_names(spark, folder)
-    paths = [path for path in files.empty_files(spark, folder) if path.lower().endswith(".xlsx")]
-    listed = small_table(spark, [{"path": path, "length": 0} for path in paths], schemas.record(path=TEXT, length=LONG))
-    return _identified(listed.withColumn("content", F.lit(b"")), folder)
+    def _as_table(self, paths: list[str]) -> DataFrame:
+        return small_table(self.spark, [{"path": path} for path in paths], schemas.record(path=TEXT))
 
+    def _empty(self, listed: DataFrame, scan: DataFrame) -> DataFrame:
+        unread = listed.join(scan.select("path"), "path", "left_anti")
+        return self._identified(unread.withColumns({"length": F.lit(0).cast("bigint"), "content": F.lit(b"")}))
 
-def read_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_id``, ``file_name``, ``length`` and ``content`` of every workbook under a folder, or of a single one."""
-    return _scan(spark.read, folder).unionByName(empty_workbook_files(spark, folder))
+    def _file_name(self) -> Column:
+        return F.replace("path", F.lit(files.qualified(self.spark, self.path).rstrip("/") + "/"))
 
+    def _file_id(self) -> Column:
+        name = F.substring_index("path", "/", -1) if self.unique_names else self._file_name()
+        number = F.regexp_extract(name, rf"\A{UPLOAD_PREFIX}(0|-?[1-9]\d*)\.xlsx\z", 1).try_cast("bigint")
+        return F.coalesce(number, F.xxhash64(self._file_name()))
 
-def stream_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-empty workbooks that land under a folder, as a stream."""
-    return _scan(spark.readStream.option("maxFileAge", files.ANY_AGE), folder)
+    def _identified(self, found: DataFrame) -> DataFrame:
+        return found.select(self._file_id().alias("file_id"), self._file_name().alias("file_name"), "length", "content")
 
 
 def uploads_as_files(uploads: DataFrame) -> DataFrame:
@@ -138,7 +164,7 @@ def _read_share(file_id: int, file_name: str, content: bytes, reader: int, reade
             for piece in book.pieces(sheet):
                 mine = next(turns) == reader
                 rows = list(book.rows(piece)) if mine or positions is None else []
-                if positions is None:
+                if positions is None and rows:
                     positions = _column_positions(dict(rows).get(1, {}))
                     report["found_columns"] |= sum(_COLUMN_BITS[name] for name in positions)
                 for row_no, cells in rows if mine else ():

@@ -13,6 +13,7 @@ from xml.etree import ElementTree
 FIRST_PIECE_BYTES = 16 * 1024
 PIECE_BYTES = 128 * 1024
 
+SHEET_ROOT = re.compile(rb"<(?:\w+:)?worksheet\b[^>]*>")
 SHEET_DATA = re.compile(rb"<(\w+:|)sheetData\s*>")
 NUMBERED_ROW = re.compile(rb"<(?:\w+:)?row\s[^>]*?\br=")
 ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-F]|005F)_")
@@ -99,18 +100,22 @@ class Workbook:
 
     def pieces(self, sheet: str) -> Iterator[bytes]:
         """Cut a sheet between rows into small XML documents. Cutting is cheap, so tasks can share out the parsing."""
+        pending, head, searched = bytearray(), None, 0
         with self._archive.open(sheet) as stream:
-            pending = [stream.read(FIRST_PIECE_BYTES)]
-            if opening := SHEET_DATA.search(pending[0]):
-                head = pending[0][: opening.end()]
-                tail = b"</%bsheetData></%bworksheet>" % (opening[1], opening[1])
-                while block := stream.read(PIECE_BYTES):
-                    if cut := NUMBERED_ROW.search(block):
-                        yield b"".join([*pending, block[: cut.start()], tail])
-                        pending = [head, block[cut.start() :]]
-                    else:
-                        pending.append(block)
-            yield b"".join([*pending, stream.read()])
+            while block := stream.read(PIECE_BYTES):
+                pending += block
+                if head is None:
+                    opening = SHEET_DATA.search(pending, searched)
+                    if not (opening and (root := SHEET_ROOT.search(pending))):
+                        searched = max(pending.rfind(b"<"), 0)
+                        continue
+                    head, searched = pending[: root.end()] + opening[0], opening.end() + FIRST_PIECE_BYTES
+                    tail = b"</%bsheetData></%bworksheet>" % (opening[1], opening[1])
+                while cut := NUMBERED_ROW.search(pending, searched):
+                    yield bytes(pending[: cut.start()]) + tail
+                    pending, searched = head + pending[cut.start() :], len(head) + PIECE_BYTES
+                searched = max(searched, len(pending))
+        yield bytes(pending)
 
     def rows(self, piece: bytes) -> Iterator[tuple[int, dict[int, str]]]:
         """Each row's number, and the text of its filled cells by column number."""

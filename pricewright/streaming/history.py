@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright import schemas
-from pricewright.operators.changes import add_daily_totals
 from pricewright.operators.markets import bucket_countries, country_line_counts, own_markets
 from pricewright.operators.panel import daily_sales
 from pricewright.settings import Settings
-from pricewright.sources.versioned import VersionedTable
+from pricewright.sources.versioned import VersionedTable, by_product
 
 COUNTRY_LINES = schemas.record(country=schemas.TEXT, line_count=schemas.LONG)
 
@@ -26,8 +25,9 @@ class Revision:
     days: DataFrame
     products: DataFrame | None
 
-    def covered(self, rows: DataFrame) -> DataFrame:
-        """The rows of a stored result that this revision supersedes."""
+    def covered(self, table: VersionedTable) -> DataFrame:
+        """The rows of a stored result that this revision supersedes. Only their buckets are read."""
+        rows = table.read(parts_of=self.products)
         return rows if self.products is None else rows.join(self.products, "stock_code", "left_semi")
 
     def reachable(self, panel: DataFrame, modelled: DataFrame) -> DataFrame:
@@ -41,11 +41,16 @@ class Revision:
         in_reach = F.col("known").isNull() | (F.col("sale_date") >= F.col("first_changed"))
         return panel.join(known, "stock_code").where(in_reach).select(*panel.columns)
 
-    def splice(self, stored: DataFrame, revised: DataFrame) -> DataFrame:
-        """A stored result with its superseded rows replaced."""
+    def store(self, table: VersionedTable, load: str, revised: DataFrame) -> None:
+        """Replace the superseded rows of a stored result. Only their buckets are rewritten."""
+
+        def splice(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+            return stored.join(self.products, "stock_code", "left_anti").unionByName(incoming)
+
         if self.products is None:
-            return revised
-        return stored.join(self.products, "stock_code", "left_anti").unionByName(revised)
+            table.replace(load, revised)
+        else:
+            table.merge(load, revised, splice, touching=self.products)
 
 
 def _add_country_lines(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -55,31 +60,30 @@ def _add_country_lines(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 class SalesHistory:
     """Daily totals by country, which stay valid when the markets change, and the line counts that rank countries.
 
+    Totals are appended to their products' buckets and added up when read, so a load rewrites no history.
+
     Add a load after everything that is derived from its revision has been stored. A load that is interrupted before
     that then finds the history as it was, and derives the same revision again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings) -> None:
         self.top_countries = settings.top_countries
-        self.totals = VersionedTable(spark, f"{folder}/daily_totals", schemas.DAILY_TOTALS, by_month_of="sale_date")
+        buckets = by_product(settings.state_buckets)
+        self.totals = VersionedTable(spark, f"{folder}/daily_totals", schemas.DAILY_TOTALS, buckets)
         self.countries = VersionedTable(spark, f"{folder}/country_lines", COUNTRY_LINES)
 
     def has_load(self, load: str) -> bool:
-        return load in self.totals.loads
+        return self.totals.has_load(load)
 
     def add(self, load: str, rows: DataFrame) -> None:
         self.countries.merge(load, rows, _add_country_lines)
-        self.totals.merge(load, rows, add_daily_totals)
-
-    def days(self) -> DataFrame:
-        """The daily sales of all products in the current markets."""
-        return daily_sales(bucket_countries(self.totals.read(), own_markets(self.countries.read(), self.top_countries)))
+        self.totals.append(load, rows)
 
     def revision(self, rows: DataFrame) -> Revision:
         """What changes if a load that has not been added yet is added."""
-        counts, stored, products = self.countries.read(), self.totals.read(), None
+        counts, products = self.countries.read(), None
         markets = own_markets(_add_country_lines(counts, rows), self.top_countries)
-        if self.totals.loads and set(markets) == set(own_markets(counts, self.top_countries)):
+        if self.totals.last_load and set(markets) == set(own_markets(counts, self.top_countries)):
             products = rows.groupBy("stock_code").agg(F.min("sale_date").alias("first_changed"))
-            stored = stored.join(products, "stock_code", "left_semi")
+        stored = Revision(rows, products).covered(self.totals)
         return Revision(daily_sales(bucket_countries(stored.unionByName(rows), markets)), products)

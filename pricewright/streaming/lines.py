@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import BinaryType
 
 from pricewright import schemas
 from pricewright.functions.numeric import sum_or_zero
@@ -10,12 +11,15 @@ from pricewright.operators import cleaning
 from pricewright.schemas import DATE, LONG, TEXT, record
 from pricewright.settings import DEFAULTS, Settings
 from pricewright.sources import files
+from pricewright.sources.scratch import workspace
+from pricewright.sources.versioned import by_month
 from pricewright.streaming.live import LiveResult, start_query
 
 CLEAN_LINES = record(schemas.LOADED_LINES, sale_date=DATE)
 QUARANTINED_LINES = record(schemas.LOADED_LINES, outcome=TEXT)
 DISTINCT_LINES = record(schemas.LINES, sale_date=DATE)
-PRODUCT_TALLIES = record(stock_code=TEXT, line_count=LONG, qty=LONG)
+FINGERPRINTS = record(sale_date=DATE, fingerprint=BinaryType())
+PRODUCT_TALLIES = record(stock_code=TEXT, line_count=LONG, qty=LONG, distinct_lines=LONG, distinct_qty=LONG)
 LATE_AFTER = "INTERVAL 24 HOURS"
 
 
@@ -65,30 +69,41 @@ class LineSorter:
 class LiveDistinctLines(LiveResult):
     """Keeps one line of each set of copies, however late a copy comes, and measures how much copies inflate demand.
 
-    Copies share their sale date, so new lines are compared only with the stored lines of their own months.
+    Copies share their sale date, so a load is compared only with the SHA-256 fingerprints of its own sale days. The
+    stored lines themselves, with their long descriptions, are not read for that.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, folder, settings)
-        self.lines = self.table("distinct_lines", DISTINCT_LINES, by_month_of="sale_date")
+        self.lines = self.table("distinct_lines", DISTINCT_LINES, by_month("sale_date"))
+        self.fingerprints = self.table("fingerprints", FINGERPRINTS, by_month("sale_date"))
         self.tallies = self.table("tallies", PRODUCT_TALLIES)
 
     def relevant(self, lines: DataFrame) -> DataFrame:
         return cleaning.kept_lines(lines, self.settings).select(*DISTINCT_LINES.names)
 
+    def condensed(self, rows: DataFrame) -> DataFrame:
+        spelled = F.to_json(F.array(*[F.col(name).cast("string") for name in schemas.LINES.names]))
+        counted = rows.groupBy(*DISTINCT_LINES.names).agg(F.count("*").alias("copies"))
+        return counted.withColumn("fingerprint", F.unhex(F.sha2(spelled, 256)))
+
+    def _seen_on_days_of(self, rows: DataFrame) -> DataFrame:
+        days = ", ".join(f"DATE '{day}'" if day else "NULL" for (day,) in rows.select("sale_date").distinct().collect())
+        return self.fingerprints.read(parts_of=rows).where(f"sale_date IS NULL OR sale_date IN ({days or 'NULL'})")
+
     def absorb(self, load: str, rows: DataFrame) -> None:
         def add_tallies(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-            sums = [F.sum(name).alias(name) for name in ("line_count", "qty")]
-            return stored.unionByName(incoming).groupBy("stock_code").agg(*sums)
-
-        arrived, seen = rows.alias("arrived"), self.lines.read(months_of=rows).alias("seen")
-        is_copy = [F.col(f"arrived.{name}").eqNullSafe(F.col(f"seen.{name}")) for name in schemas.LINES.names]
-        self.lines.append(load, arrived.distinct().join(seen, is_copy, "left_anti"))
-        counted = rows.select("stock_code", F.lit(1).alias("line_count"), F.col("quantity").alias("qty"))
-        self.tallies.merge(load, counted, add_tallies)
+            sums = [F.sum(name).alias(name) for name in PRODUCT_TALLIES.names[1:]]
+            return stored.unionByName(incoming, allowMissingColumns=True).groupBy("stock_code").agg(*sums)
+
+        with workspace(self.spark) as store:
+            new = store(rows.join(self._seen_on_days_of(rows), "fingerprint", "left_anti"))
+            arrivals = rows.selectExpr("stock_code", "copies AS line_count", "copies * quantity AS qty")
+            firsts = new.selectExpr("stock_code", "1 AS distinct_lines", "quantity AS distinct_qty")
+            self.lines.append(load, new)
+            self.tallies.merge(load, arrivals.unionByName(firsts, allowMissingColumns=True), add_tallies, touching=rows)
+            # Last, so that a load which is interrupted before this finds the same lines new again.
+            self.fingerprints.append(load, new)
 
     def read(self) -> DataFrame:
-        distinct = self.lines.read().groupBy("stock_code").agg(
-            F.count("*").alias("distinct_lines"), F.sum("quantity").alias("distinct_qty")
-        )
-        return self.tallies.read().join(distinct, "stock_code")
+        return self.tallies.read()

@@ -7,9 +7,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from pricewright.operators import cleaning
-from pricewright.operators.changes import as_totals
+from pricewright.operators.changes import as_totals, daily_totals
 from pricewright.settings import DEFAULTS, Settings
-from pricewright.sources.versioned import VersionedTable
+from pricewright.sources.scratch import workspace
+from pricewright.sources.versioned import Layout, VersionedTable, by_product
 
 
 def start_query(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
@@ -31,13 +32,19 @@ class LiveResult(ABC):
         self.folder = folder
         self.settings = settings
 
-    def table(self, name: str, schema: StructType, by_month_of: str | None = None) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, by_month_of)
+    def table(self, name: str, schema: StructType, layout: Layout | None = None) -> VersionedTable:
+        """One of the result's tables, by default split into buckets of products."""
+        layout = layout or by_product(self.settings.state_buckets)
+        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, layout)
 
     def relevant(self, lines: DataFrame) -> DataFrame:
         """The rows and columns that ``absorb`` needs. This runs inside the stream, where it prunes the file scan."""
         return as_totals(cleaning.sales(lines, self.settings))
 
+    def condensed(self, rows: DataFrame) -> DataFrame:
+        """A batch of relevant rows, added up. This is stored for ``absorb``, so the lines are read only once."""
+        return daily_totals(rows)
+
     @abstractmethod
     def absorb(self, load: str, rows: DataFrame) -> None:
         """Update the tables. Repeating a load, also one that was interrupted, must have the effect of doing it once."""
@@ -48,13 +55,17 @@ class LiveResult(ABC):
 
     def load(self, name: str, lines: DataFrame) -> None:
         """Take in a batch of invoice lines under a name that is unique to it."""
-        self.absorb(name, self.relevant(lines))
+        self._take(name, self.relevant(lines))
+
+    def _take(self, load: str, rows: DataFrame) -> None:
+        with workspace(self.spark) as store:
+            self.absorb(load, store(self.condensed(rows)))
 
     def start(self, lines: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Follow a stream of invoice lines, resuming where the last run in this folder stopped."""
 
         def absorb_batch(rows: DataFrame, batch_id: int) -> None:
-            self.absorb(f"batch-{batch_id}", rows)
+            self._take(f"batch-{batch_id}", rows)
 
         writer = self.relevant(lines).writeStream.foreachBatch(absorb_batch)
         return [start_query(writer, f"{self.folder}/checkpoint", every)]

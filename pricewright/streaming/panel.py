@@ -7,7 +7,8 @@ from pricewright import schemas
 from pricewright.operators.changes import apply_changes, panel_changes
 from pricewright.operators.panel import panel_from_days, sku_price_stats
 from pricewright.settings import DEFAULTS, Settings
-from pricewright.streaming.history import SalesHistory
+from pricewright.sources.versioned import Layout
+from pricewright.streaming.history import Revision, SalesHistory
 from pricewright.streaming.live import LiveResult
 
 PANEL_CHANGES = schemas.record(schemas.PANEL, merge_action=schemas.TEXT)
@@ -22,23 +23,29 @@ class LivePanel(LiveResult):
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, folder, settings)
         self.history = SalesHistory(spark, folder, settings)
-        self.panel = self.table("panel", schemas.PANEL, by_month_of="sale_date")
+        self.panel = self.table("panel", schemas.PANEL)
         self.sku_stats = self.table("sku_stats", schemas.SKU_STATS)
-        self.changes = self.table("changes", PANEL_CHANGES)
+        self.changes = self.table("changes", PANEL_CHANGES, Layout())
 
     def absorb(self, load: str, rows: DataFrame) -> None:
         if self.history.has_load(load):
             return
         revision = self.history.revision(rows)
         rebuilt = panel_from_days(revision.days, self.settings)
-        if self.history.totals.loads:
-            old, new = (revision.reachable(panel, self.sku_stats.read()) for panel in (self.panel.read(), rebuilt))
+        if self.history.totals.last_load:
+            modelled = revision.covered(self.sku_stats)
+            old, new = (revision.reachable(panel, modelled) for panel in (revision.covered(self.panel), rebuilt))
             self.changes.replace(load, panel_changes(old, new))
-            self.panel.merge(load, self.changes.read(), apply_changes, only_adds=F.col("merge_action") == "inserted")
+            changes = self.changes.read()
+            self.panel.merge(load, changes, apply_changes, touching=changes.where(F.col("merge_action") != "inserted"))
         else:
             self.panel.replace(load, rebuilt)
-        self.sku_stats.merge(load, sku_price_stats(revision.covered(self.panel.read())), revision.splice)
+        revision.store(self.sku_stats, load, sku_price_stats(revision.covered(self.panel)))
+        self.follow(load, revision)
         self.history.add(load, rows)
 
+    def follow(self, load: str, revision: Revision) -> None:
+        """For subclasses: update what depends on the revised panel, before the load counts as done."""
+
     def read(self) -> DataFrame:
         return self.panel.read()

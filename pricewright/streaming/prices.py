@@ -1,25 +1,29 @@
 """Recommendations that follow the sales, with a fixed model or with one that is retrained when it drifts."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from pricewright import schemas
+from pricewright.functions.numeric import sum_or_zero
 from pricewright.models.base import DemandModel
-from pricewright.models.evaluation import holdout_mae
+from pricewright.models.evaluation import mae, rolling_mean_prediction
 from pricewright.models.features import drop_incomplete_rows
 from pricewright.models.storage import ModelRegistry, measure_and_save
 from pricewright.models.training import fit_demand_model
 from pricewright.operators.holdout import TimeSplit, time_split
-from pricewright.operators.panel import panel_from_days
-from pricewright.operators.pricing import contexts_from_days, pricing_contexts, recommend
+from pricewright.operators.panel import latest_context
+from pricewright.operators.pricing import attach_sku_stats, contexts_from_days, recommend
 from pricewright.schemas import BOOLEAN, DATE, DOUBLE, LONG, TEXT, record
 from pricewright.settings import DEFAULTS, Settings
 from pricewright.sources.formats import small_table
-from pricewright.sources.scratch import materialize
-from pricewright.streaming.history import SalesHistory
+from pricewright.sources.versioned import Layout, VersionedTable
+from pricewright.streaming.history import Revision, SalesHistory
 from pricewright.streaming.live import LiveResult
+from pricewright.streaming.panel import LivePanel
 
+DAILY_ERRORS = record(bucket=TEXT, sale_date=DATE, rows=LONG, model=DOUBLE, rolling=DOUBLE)
 DRIFT_LOG = record(
     load=TEXT,
     cutoff_date=DATE,
@@ -32,7 +36,6 @@ DRIFT_LOG = record(
     challenger_mae=DOUBLE,
     promoted=BOOLEAN,
     serving_model=TEXT,
-    recommendations=LONG,
 )
 
 
@@ -50,7 +53,7 @@ class LivePrices(LiveResult):
             return
         revision = self.history.revision(rows)
         repriced = recommend(contexts_from_days(revision.days, self.settings), self.model, self.settings)
-        self.recommendations.merge(load, repriced, revision.splice)
+        revision.store(self.recommendations, load, repriced)
         self.history.add(load, rows)
 
     def read(self) -> DataFrame:
@@ -63,21 +66,20 @@ class DriftPolicy:
 
     max_growth: float = 1.1
     max_share_of_rolling: float = 0.9
-    min_monitored_rows: int = 100
-    min_train_rows: int = 500
 
-    def has_drifted(self, errors: Row, accepted_mae: float | None) -> bool:
-        """Judge a model's current errors, given the error that it had when it was last accepted."""
-        if errors.rows < max(self.min_monitored_rows, 1):
-            return False
+    def has_drifted(self, errors: Row, accepted_mae: float | None) -> bool | None:
+        """Judge a model's errors, given the one that it had when it was last accepted; None if there are no rows."""
+        if not errors.rows:
+            return None
         grown = accepted_mae is not None and errors.model > self.max_growth * accepted_mae
         return grown or errors.model > self.max_share_of_rolling * errors.rolling
 
 
-class SelfTuningPrices(LiveResult):
+class SelfTuningPrices(LivePanel):
     """After each load: checks the serving model on the latest weeks, challenges it if it has drifted, and reprices.
 
     A challenger is trained on the earlier weeks only and goes into service only if it does better on the same rows.
+    Panel, errors and prices are kept per bucket of products, so only a challenge or a change of markets reads them all.
     The result is a log with one row per load. The registry must have a model in service from the start.
     """
 
@@ -92,27 +94,57 @@ class SelfTuningPrices(LiveResult):
         super().__init__(spark, folder, settings)
         self.registry = registry
         self.policy = policy
-        self.history = SalesHistory(spark, folder, settings)
+        self.errors = self.table("daily_errors", DAILY_ERRORS, Layout())
         self.recommendations = self.table("recommendations", schemas.RECOMMENDATIONS)
-        self.log = self.table("drift_log", DRIFT_LOG)
+        self.log = self.table("drift_log", DRIFT_LOG, Layout())
 
-    def absorb(self, load: str, rows: DataFrame) -> None:
-        if load in self.log.loads:
+    def follow(self, load: str, revision: Revision) -> None:
+        if self.log.has_load(load):
             return
-        self.history.add(load, rows)
-        panel = materialize(panel_from_days(self.history.days(), self.settings))
-        model, findings = self._review(load, time_split(drop_incomplete_rows(panel), self.settings))
-        self.recommendations.replace(load, recommend(pricing_contexts(panel), model, self.settings))
-        outcome = {"serving_model": self.registry.current, "recommendations": self.recommendations.read().count()}
+        model = self.registry.load()
+        self._measure(load, revision, model)
+        findings = self._review(load)
+        if findings["promoted"]:
+            model = self.registry.load()
+            self._measure(load, revision, model)
+        self._reprice(load, revision, model)
+        outcome = {"serving_model": self.registry.current}
         self.log.append(load, small_table(self.spark, [findings | outcome], DRIFT_LOG))
 
-    def _review(self, load: str, split: TimeSplit) -> tuple[DemandModel, dict]:
-        """The model to price with from now on, and the findings that led to it."""
-        name, model = self.registry.current, self.registry.load()
-        accepted_mae, errors = self.registry.errors[name], holdout_mae(split.holdout, model)
+    def _update_of(self, table: VersionedTable, load: str, revision: Revision) -> tuple[str, Revision]:
+        """The name and reach of an update to a table that depends on the model: all of it if another model made it."""
+        by_model = f"{self.registry.current}/"
+        is_current = (table.last_load or "").startswith(by_model)
+        return by_model + load, revision if is_current else replace(revision, products=None)
+
+    def _measure(self, load: str, revision: Revision, model: DemandModel) -> None:
+        """Store the errors of the revised buckets by day. Their own last weeks include all that are monitored."""
+        name, reach = self._update_of(self.errors, load, revision)
+        revised = drop_incomplete_rows(self.panel.read(parts_of=reach.products))
+        bucket = self.panel.layout.column().alias("bucket")
+        measured = model.predict(time_split(revised, self.settings).holdout).groupBy(bucket, "sale_date").agg(
+            F.count("*").alias("rows"),
+            mae(F.col("prediction")).alias("model"),
+            mae(rolling_mean_prediction()).alias("rolling"),
+        )
+        if reach.products is not None:
+            measured = self.errors.read().join(reach.products.select(bucket), "bucket", "left_anti").union(measured)
+        self.errors.replace(name, measured)
+
+    def _reprice(self, load: str, revision: Revision, model: DemandModel) -> None:
+        name, reach = self._update_of(self.recommendations, load, revision)
+        contexts = attach_sku_stats(latest_context(reach.covered(self.panel)), reach.covered(self.sku_stats))
+        reach.store(self.recommendations, name, recommend(contexts, model, self.settings))
+
+    def _review(self, load: str) -> dict:
+        """Judge the serving model, let a challenger take over if that is better, and return the findings."""
+        name, monitored = self.registry.current, time_split(self.errors.read(), self.settings)
+        means = [(F.sum(F.col(kind) * F.col("rows")) / F.sum("rows")).alias(kind) for kind in ("model", "rolling")]
+        errors = monitored.holdout.agg(sum_or_zero("rows").alias("rows"), *means).first()
+        accepted_mae = self.registry.errors[name]
         findings = {
             "load": load,
-            "cutoff_date": split.cutoff,
+            "cutoff_date": monitored.cutoff,
             "monitored_rows": errors.rows,
             "monitored_model": name,
             "monitored_mae": errors.model,
@@ -122,15 +154,15 @@ class SelfTuningPrices(LiveResult):
             # A model named after this load was promoted by an attempt that was interrupted later on.
             "promoted": name == load,
         }
-        challenged = findings["drifted"] and name != load and split.train.count() >= max(self.policy.min_train_rows, 1)
-        if challenged or (accepted_mae is None and errors.rows >= self.policy.min_monitored_rows):
+        split = TimeSplit(drop_incomplete_rows(self.panel.read()), monitored.cutoff)
+        challenged = findings["drifted"] and name != load and not split.train.isEmpty()
+        if challenged or accepted_mae is None:
             self.registry.record(name, errors.model)
         if not challenged:
-            return model, findings
+            return findings
         challenger = fit_demand_model(split, self.settings)
         challenger_mae = measure_and_save(challenger, split, self.settings, self.registry.path(load)).model
-        promoted = self.registry.record(load, challenger_mae)
-        return challenger if promoted else model, findings | {"challenger_mae": challenger_mae, "promoted": promoted}
+        return findings | {"challenger_mae": challenger_mae, "promoted": self.registry.record(load, challenger_mae)}
 
     def read(self) -> DataFrame:
         return self.log.read()

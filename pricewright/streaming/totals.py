@@ -10,6 +10,7 @@ from pricewright.operators.changes import add_daily_totals
 from pricewright.operators.constraints import price_floors
 from pricewright.schemas import COUNTRY_DAY, DATE, DOUBLE, LONG, TEXT, record
 from pricewright.settings import DEFAULTS, Settings
+from pricewright.sources.versioned import by_month
 from pricewright.streaming.live import LiveResult
 
 PRODUCT_COUNTRY = ["stock_code", "country"]
@@ -27,7 +28,7 @@ class LiveDailySales(LiveResult):
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, folder, settings)
-        self.totals = self.table("daily_totals", schemas.DAILY_TOTALS, by_month_of="sale_date")
+        self.totals = self.table("daily_totals", schemas.DAILY_TOTALS, by_month("sale_date"))
 
     def absorb(self, load: str, rows: DataFrame) -> None:
         self.totals.merge(load, rows, add_daily_totals)
@@ -53,9 +54,10 @@ class LiveContexts(LiveResult):
             days = stored.unionByName(incoming).groupBy(*COUNTRY_DAY).agg(*panel.summed_measures())
             return panel.last_rows(days, panel.ROLLING_ROWS + 1, PRODUCT_COUNTRY)
 
-        self.recent_days.merge(load, cleaning.dated(rows).select(*RECENT_DAYS.names), keep_latest)
-        days = panel.with_mean_price(self.recent_days.read())
-        self.contexts.replace(load, panel.latest_features(days, PRODUCT_COUNTRY))
+        arrived = cleaning.dated(rows).select(*RECENT_DAYS.names)
+        self.recent_days.merge(load, arrived, keep_latest)
+        revised = panel.latest_features(panel.with_mean_price(self.recent_days.read(parts_of=arrived)), PRODUCT_COUNTRY)
+        self.contexts.merge(load, revised, lambda superseded, incoming: incoming, touching=arrived)
 
     def read(self) -> DataFrame:
         return self.contexts.read()
@@ -67,18 +69,20 @@ class LiveFloorBreaches(LiveResult):
     def __init__(self, spark: SparkSession, folder: str, limits: DataFrame, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, folder, settings)
         self.floors = price_floors(limits)
-        self.breaches = self.table("breaches", BREACHES, by_month_of="week_start")
+        self.breaches = self.table("breaches", BREACHES, by_month("week_start"))
 
     def relevant(self, lines: DataFrame) -> DataFrame:
         sales = cleaning.dated(cleaning.sales(lines, self.settings))
         return sales.select("stock_code", week_start("sale_date").alias("week_start"), "unit_price", "qty")
 
-    def _add_breaches(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        # Lines are added up per price before they meet the floors, so a best-selling product is no hot key there.
-        per_price = incoming.groupBy("stock_code", "week_start", F.col("unit_price").alias("lowest_price")).agg(
+    def condensed(self, rows: DataFrame) -> DataFrame:
+        """Lines are added up per price before they meet the floors, so a best-selling product is no hot key there."""
+        return rows.groupBy("stock_code", "week_start", F.col("unit_price").alias("lowest_price")).agg(
             F.count("*").alias("breach_lines"), F.sum("qty").alias("breach_units")
         )
-        below = per_price.join(self.floors, "stock_code").where(F.col("lowest_price") < F.col("floor"))
+
+    def _add_breaches(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        below = incoming.join(self.floors, "stock_code").where(F.col("lowest_price") < F.col("floor"))
         found = below.withColumn("shortfall", (F.col("floor") - F.col("lowest_price")) * F.col("breach_units"))
         sums = [F.sum(name).alias(name) for name in ("breach_lines", "breach_units", "shortfall")]
         weeks = stored.unionByName(found.drop("floor")).groupBy("stock_code", "week_start")

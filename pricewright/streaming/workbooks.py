@@ -6,9 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pricewright import schemas
 from pricewright.operators.sheets import judge_workbooks, type_workbook_records, usable_workbook_lines
-from pricewright.sources.scratch import cached
+from pricewright.sources.scratch import cached, workspace
 from pricewright.sources.versioned import VersionedTable
-from pricewright.sources.workbooks import decode_workbooks, empty_workbook_files, stream_workbook_files
+from pricewright.sources.workbooks import WorkbookFolder, decode_workbooks
 from pricewright.streaming.live import start_query
 
 
@@ -24,20 +24,21 @@ class WorkbookInbox:
         self.lines = VersionedTable(spark, f"{folder}/lines", schemas.WORKBOOK_LINES)
         self.verdicts = VersionedTable(spark, f"{folder}/verdicts", schemas.WORKBOOK_VERDICTS)
 
-    def start(self, inbox: str, every: str | None = None) -> list[StreamingQuery]:
+    def start(self, inbox: WorkbookFolder, every: str | None = None) -> list[StreamingQuery]:
         """Follow an inbox, resuming where the last run in this folder stopped."""
 
         def ingest_batch(workbooks: DataFrame, batch_id: int) -> None:
             load = f"batch-{batch_id}"
-            if load in self.verdicts.loads:
+            if self.verdicts.has_load(load):
                 return
-            new_and_empty = empty_workbook_files(self.spark, inbox).join(self.verdicts.read(), "file_id", "left_anti")
-            with cached(type_workbook_records(decode_workbooks(workbooks.unionByName(new_and_empty)))) as records:
+            with cached(workbooks), workspace(self.spark) as store:
+                empty = inbox.new_and_empty(self.verdicts.read().select("file_id").union(workbooks.select("file_id")))
+                records = store(type_workbook_records(decode_workbooks(workbooks.unionByName(empty))))
                 verdicts = judge_workbooks(records)
                 self.lines.append(load, usable_workbook_lines(records, verdicts))
                 self.verdicts.append(load, verdicts)
 
-        writer = stream_workbook_files(self.spark, inbox).writeStream.foreachBatch(ingest_batch)
+        writer = inbox.stream().writeStream.foreachBatch(ingest_batch)
         return [start_query(writer, f"{self.folder}/checkpoint", every)]
 
     def read(self) -> DataFrame:

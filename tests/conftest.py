@@ -19,6 +19,13 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
+        # Some tests count in the event log what was read and written, and from which paths.
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
+        "spark.sql.maxMetadataStringLength": "1000",
+        "spark.sql.ui.explainMode": "simple",
         # Far from UTC and with daylight saving, so that any hidden conversion of a timestamp shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }

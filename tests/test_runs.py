@@ -120,6 +120,17 @@ def test_outputs_of_an_older_panel_or_other_settings_are_not_reused(finished, so
     assert_same(run.backtest_detail(), finished.backtest_detail())
 
 
+def test_resuming_redoes_a_stage_for_its_own_settings_and_for_new_input(finished, source, tmp_path):
+    run = copy_of(finished, tmp_path)
+    dearer = replace(run, settings=replace(QUICK, cost_ratio=0.9))
+    assert statuses(run_stages(dearer, source, resume=True)) == ["reused", "reused", "ok", "ok"]
+    (tmp_path / "lines").mkdir()
+    for name in ("first", "second"):
+        shutil.copy(source, tmp_path / "lines" / f"{name}.parquet")
+        again = [run_stages(run, str(tmp_path / "lines"), resume=True, stages=["prepare"])[0] for _ in range(2)]
+        assert statuses(again) == ["ok", "reused"]
+
+
 @pytest.mark.parametrize(("stage", "needed"), [("train", "panel"), ("recommend", "sku_stats"), ("evaluate", "model")])
 def test_a_stage_names_its_missing_input(finished, tmp_path, stage, needed):
     run = copy_of(finished, tmp_path, needed)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pricewright import schemas
 from pricewright.sources import formats, scratch
-from pricewright.sources.versioned import VersionedTable
+from pricewright.sources.versioned import VersionedTable, by_month
 from tests import shop
 from tests.compare import assert_same
 
@@ -18,7 +18,7 @@ JANUARY, MARCH = date(2024, 1, 31), date(2024, 3, 1)
 
 def test_csv_keeps_text_and_doubles_exactly(spark, tmp_path):
     texts = ["007", "", None, " pad ", "a,b", '"q"', "back\\", "two\nlines", "cr\r\nlf", "#1", "NaN", "null", "Côte 霧"]
-    rows = [(text, text, number / 7) for number, text in enumerate(texts)] + [(None, None, None)]
+    rows = [(text, text, number / 7) for number, text in enumerate([*texts, "\0"])] + [(None, None, None)]
     prices = shop.table(spark, schemas.PRICE_LIST, *rows)
     assert_same(formats.write_csv(prices, str(tmp_path / "prices")), prices, tolerance=0)
 
@@ -39,7 +39,7 @@ def test_a_csv_with_other_columns_is_refused(spark, tmp_path):
 
 @pytest.fixture
 def table(spark, tmp_path) -> VersionedTable:
-    versioned = VersionedTable(spark, str(tmp_path), DAYS, by_month_of="day")
+    versioned = VersionedTable(spark, str(tmp_path), DAYS, by_month("day"))
     assert versioned.read().collect() == []
     versioned.replace("first", shop.table(spark, DAYS, (JANUARY, "old"), (MARCH, "old"), (None, "undated")))
     return versioned
@@ -51,7 +51,7 @@ def test_a_merge_rewrites_only_its_months_and_only_once(spark, table):
         table.merge("second", shop.table(spark, DAYS, (MARCH, "new")), DataFrame.unionByName)
     assert sorted(row.note for row in table.read().collect()) == ["new", "old", "old", "undated"]
     replaced = set(before.inputFiles()) - set(table.read().inputFiles())
-    assert [Path(file).parent.name for file in replaced] == ["period=2024-03-01"]
+    assert [Path(file).parent.name for file in replaced] == ["part=2024-03-01"]
     assert before.count() == 3
 
 
@@ -89,3 +89,31 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_many_loads_neither_grow_the_journal_entries_nor_leave_old_versions(spark, tmp_path):
+    def reopened() -> VersionedTable:
+        return VersionedTable(spark, str(tmp_path), DAYS, by_month("day"))
+
+    reopened().replace("earlier run", shop.table(spark, DAYS, (JANUARY, "earlier")))
+    (earlier,), table = tmp_path.glob("data/*"), reopened()
+    for number in range(10, 30):
+        table.append(f"add {number}", shop.table(spark, DAYS, (MARCH, str(number))))
+        table.merge(f"set {number}", shop.table(spark, DAYS, (JANUARY, "latest")), lambda stored, incoming: incoming)
+    assert sorted(row.note for row in reopened().read().collect()) == [*map(str, range(10, 30)), "latest"]
+    # Twenty appends are two compacted folders and four plain ones; January has two readable versions.
+    assert len(list(tmp_path.glob("data/*"))) == 6 + 2 + 1 and earlier.exists()
+    assert max(entry.stat().st_size for entry in tmp_path.glob("journal/*.json")) < 600
+    assert reopened().has_load("add 10") and reopened().has_load("earlier run") and not reopened().has_load("add 30")
+
+
+def test_a_table_cannot_be_opened_with_another_layout(spark, table):
+    with pytest.raises(ValueError, match="is split by"):
+        VersionedTable(spark, table.folder, DAYS).read()
+
+
+def test_a_workspace_is_removed_when_its_block_ends(spark):
+    with scratch.workspace(spark) as store:
+        (file,) = store(spark.range(3, numPartitions=1)).inputFiles()
+        assert Path(file.removeprefix("file://")).exists()
+    assert not Path(file.removeprefix("file://")).parents[1].exists()

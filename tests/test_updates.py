@@ -59,7 +59,7 @@ def test_stream_in_random_order_survives_a_failure_within_a_batch(spark, shop_di
 
     def fail_after_first_commit_of_second_batch(journal, entry, number):
         append(journal, entry, number)
-        if "batch-1" in entry["loads"]:
+        if entry["load"] == "batch-1":
             raise OSError("made-up outage")
 
     with monkeypatch.context() as patched, pytest.raises(Exception, match="made-up outage"):

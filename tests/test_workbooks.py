@@ -8,8 +8,8 @@ from pricewright import schemas
 from pricewright.plans import ingestion, runs, streams
 from pricewright.plans.stages import PricingRun
 from pricewright.sources import files
-from pricewright.sources.workbooks import decode_workbooks, read_workbook_files
-from pricewright.sources.xlsx import column_number, plain_number
+from pricewright.sources.workbooks import WorkbookFolder, decode_workbooks
+from pricewright.sources.xlsx import PIECE_BYTES, Workbook, column_number, plain_number
 from pricewright.streaming.feeds import catch_up
 from pricewright.streaming.workbooks import WorkbookInbox
 from tests import shop
@@ -48,7 +48,7 @@ FILES = [
     (workbook([[], HEADERS, ROW]), "missing_columns", 1, ",".join(HEADERS)),
     (workbook([HEADERS, ROW, [1, 2, 3, 1.5]]), "bad_value", 1, None),
     (workbook([HEADERS, ROW, [1, 2, 3, 4, "2024-02-30"]], inline=True), "bad_value", 1, None),
-    (workbook([HEADERS, ROW, [1, 2, 3, 4, 1e300]]), "bad_value", 1, None),
+    (workbook([HEADERS, ROW, [1, 2, 3, 4, "soon"]]), "bad_value", 1, None),
     (workbook([HEADERS, ROW], [["Price"], ["2,55"]]), "bad_value", 2, None),
 ]
 
@@ -102,11 +102,46 @@ def test_files_of_one_name_in_different_folders_are_kept_apart(spark, tmp_path):
     assert run.rejected_workbooks().select("file_name", "status").collect() == [("west/2024.xlsx", "unreadable")]
 
 
+def test_workbooks_are_found_at_any_depth_and_equal_upload_names_stay_apart(spark, tmp_path):
+    for branch, content in {"north [1]": GOOD, "south 5%": GOOD[:-40], "wést, *": b""}.items():
+        (tmp_path / "in/2024/03" / branch).mkdir(parents=True)
+        (tmp_path / "in/2024/03" / branch / "upload-1.xlsx").write_bytes(content)
+    run = PricingRun(spark, str(tmp_path / "run"))
+    run.prepare(str(tmp_path / "in"))
+    assert sorted(row[1:] for row in run.lines().collect()) == GOOD_LINES
+    rejected = sorted(row.file_name for row in run.rejected_workbooks().collect())
+    assert rejected == ["2024/03/south 5%/upload-1.xlsx", "2024/03/wést, */upload-1.xlsx"]
+    nothing_known = shop.table(spark, "file_id long")
+    new_and_empty = WorkbookFolder(spark, str(tmp_path / "in")).new_and_empty(nothing_known)
+    assert [row.file_name for row in new_and_empty.collect()] == rejected[1:]
+
+
+def test_the_header_is_found_however_far_into_the_sheet_it_lies(spark, tmp_path):
+    def sheet(data_at: int) -> str:
+        start, opening = f'<worksheet xmlns="{MAIN}"><cols>', "</cols><sheetData>"
+        cells = "".join(f'<c t="inlineStr"><is><t>{header}</t></is></c>' for header in HEADERS)
+        rows = "".join(f'<row r="{number}"><c><v>{number}</v></c></row>' for number in range(2, 5002))
+        return f'{start.ljust(data_at - len(opening))}{opening}<row r="1">{cells}</row>{rows}</sheetData></worksheet>'
+
+    books = [workbook(sheet(data_at)) for data_at in (16_383, 16_384, 16_385, PIECE_BYTES, PIECE_BYTES + 4, 2**20)]
+    lines = runs.ingest_workbooks(spark, shop.write_tables(tmp_path, workbook_files=uploads(*books)))
+    counts = lines.where("invoice_no = row_no").groupBy("file_id").count().collect()
+    assert dict(counts) == dict.fromkeys(range(1, 7), 5000)
+    largest = Workbook(books[-1])
+    _, *later_pieces = largest.pieces(largest.sheets[0])
+    assert later_pieces and max(map(len, later_pieces)) < 2 * PIECE_BYTES
+
+
+def test_a_day_number_outside_the_calendar_leaves_its_line_undated(spark, tmp_path):
+    lines = ingested(spark, tmp_path, workbook([HEADERS, ROW, [1, 2, 3, 4, 20240105], [1, 2, 3, 4, 1e300]]))
+    assert [line[6] for line in lines] == [MORNING, None, None]
+
+
 def test_names_that_an_ascii_locale_would_hide_are_an_error(spark, tmp_path, monkeypatch):
     (tmp_path / "dépôt.xlsx").write_bytes(GOOD)
     monkeypatch.setattr(files, "ASCII_ENCODINGS", [spark._jvm.System.getProperty("sun.jnu.encoding")])
     with pytest.raises(OSError, match="dépôt.xlsx"):
-        read_workbook_files(spark, str(tmp_path))
+        WorkbookFolder(spark, str(tmp_path)).read()
 
 
 def test_less_common_ways_of_writing_a_sheet(spark, tmp_path):
@@ -132,7 +167,7 @@ def test_a_large_workbook_is_shared_between_tasks_without_losing_or_doubling_row
         for row_no, line in enumerate(lines, start=2)
     ]
     assert ingested(spark, tmp_path, workbook(sheet_of(lines), sheet_of(lines))) == expected
-    rows = decode_workbooks(read_workbook_files(spark, str(tmp_path))).where("row_no IS NOT NULL")
+    rows = decode_workbooks(WorkbookFolder(spark, str(tmp_path)).read()).where("row_no IS NOT NULL")
     assert rows.select(F.spark_partition_id()).distinct().count() > 1
 
 
@@ -172,7 +207,7 @@ def test_stream_notices_empty_files_and_old_ones(spark, tmp_path):
         (inbox / f"upload-{file_id}.xlsx").write_bytes(content)
         saved_at = datetime(2024 - file_id, 1, 1).timestamp()
         os.utime(inbox / f"upload-{file_id}.xlsx", (saved_at, saved_at))
-        catch_up(ingest.start(str(inbox)))
+        catch_up(ingest.start(WorkbookFolder(spark, str(inbox))))
     expected = [(1, "unreadable", 0), (2, "ok", 4), (3, "unreadable", 0)]
     assert sorted(row[:3] for row in ingest.read().collect()) == expected
 
