@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricewright import schemas
 from pricewright.models import evaluation, features
-from pricewright.operators import elasticity, history, holdout, panel, pricing
+from pricewright.operators import baskets, cleaning, elasticity, history, holdout, panel, pricing
 from pricewright.plans.inputs import Inputs
 from pricewright.plans.stages import SKU_STATS
 from pricewright.settings import DEFAULTS, Settings
@@ -60,6 +60,13 @@ def fixed_effects_elasticity(spark: SparkSession, data_dir: str, settings: Setti
     return elasticity.market_elasticities(materialize(logs))
 
 
+def cross_price_effects(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Find the products most often bought with each product, and measure how their prices move its demand."""
+    inputs = Inputs(spark, data_dir, settings)
+    days = materialize(inputs.panel().select(*schemas.SERIES_DAY, "price", "log_price", "log_qty"))
+    return baskets.cross_price_effects(baskets.companions(cleaning.clean_lines(inputs.lines(), settings), days), days)
+
+
 def model_feature_matrix(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Split the panel by time and build the model input: standardised features and market indicators."""
     return features.feature_matrix(Inputs(spark, data_dir, settings).split(), markets=settings.top_countries + 1)

@@ -10,6 +10,7 @@ from pricewright.models.features import FEATURES, TARGET, drop_incomplete_rows
 from pricewright.models.identity import ProductAwareModel
 from pricewright.models.intervals import INTERVAL, with_intervals
 from pricewright.models.linear import LinearModel, PerProductModel
+from pricewright.models.occurrence import sale_day_probabilities
 from pricewright.models.training import fit_demand_model
 from pricewright.operators.holdout import TimeSplit, time_split
 from pricewright.operators.panel import with_prior_qty
@@ -108,6 +109,11 @@ def demand_intervals(spark: SparkSession, data_dir: str, settings: Settings = DE
     return with_intervals(split, LinearModel.fit(split)).select(*SERIES_DAY, "qty", *INTERVAL)
 
 
+def sale_day_probability(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Estimate for every series and day of the holdout the chance that it sells at all."""
+    return sale_day_probabilities(Inputs(spark, data_dir, settings).split(*SERIES_DAY, "price"))
+
+
 def promote_better_model(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
