@@ -32,7 +32,7 @@ def lagged(values: Column, by: Column | int = 1, fill: int = 0) -> Column:
 
 
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """Running sums or maxima of non-negative integers. Doubling the reach takes log n passes; appending would take n."""
+    """Running sums or maxima of non-negative integers. Doubling the reach takes log n passes instead of n."""
 
     def scan(start: Column) -> Column:
         steps = F.sequence(F.lit(0), F.log2(F.size(start) + 1).cast("int"))

@@ -1,4 +1,4 @@
-"""Exact duplicates by most-significant-digit radix partitioning: bytes are compared, so no collision can merge texts."""
+"""Exact duplicates by most-significant-digit radix partitioning, which compares bytes and so knows no collisions."""
 
 from functools import reduce
 
@@ -43,7 +43,8 @@ def _split(rows: DataFrame, width: int, store: Store) -> DataFrame:
     # Stored at once, so that a bucket keeps its number when a later task is retried.
     shared = store(buckets.where(F.col("size") > 1).withColumn("number", F.monotonically_increasing_id()))
     alone = F.col("size").isNull()
-    return cut.join(shared.withColumn("salt", F.explode("salt")).hint("shuffle_hash"), [*BUCKET, "salt"], "left").select(
+    per_salt = shared.withColumn("salt", F.explode("salt")).hint("shuffle_hash")
+    return cut.join(per_salt, [*BUCKET, "salt"], "left").select(
         "doc_id",
         "n_chars",
         "text_sha256",
@@ -82,11 +83,12 @@ def exact_duplicates(docs: DataFrame, first_digit: int = FIRST_DIGIT_BYTES, grow
             decided.append(level.where(F.col("rest").isNull()))
             undecided, width = level.where(F.col("rest").isNotNull()), min(width * growth, 2**30)
         kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
-        return materialize(reduce(DataFrame.union, decided).select("doc_id", "keep_id", "group_size", kept, "text_sha256"))
+        rows = reduce(DataFrame.union, decided)
+        return materialize(rows.select("doc_id", "keep_id", "group_size", kept, "text_sha256"))
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """Exactly one row of each group of ``exact_duplicates``, with all its columns, even where ids are null or repeat."""
+    """Exactly one row of each group of ``exact_duplicates``, with all its columns, even if ids are null or repeat."""
     verdicts = exact_duplicates(docs).where("kept")
     staying = verdicts.select(record(id=F.col("doc_id"), text=F.col("text_sha256")).alias("key"))
     # The digest only tells apart rows that share an id.

@@ -64,7 +64,7 @@ class CirculantMinHash:
         random = np.random.default_rng(seed)
         self.scatter, self.ranks = (random.permutation(1 << UNIVERSE_BITS).astype(np.int32) for _ in range(2))
         # An element's ranks under all rotations lie side by side, so reading them is one copy and takes no hashing.
-        self._rotations = sliding_window_view(np.concatenate([self.ranks, self.ranks[: bands * rows - 1]]), bands * rows)
+        self._rotations = sliding_window_view(np.append(self.ranks, self.ranks[: bands * rows - 1]), bands * rows)
         self._band_weights = random.integers(1 << 63, size=(bands, rows)) | 1
 
     def signature(self, hashes: np.ndarray) -> np.ndarray:

@@ -50,6 +50,10 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     return _with_spans(texts(docs), model).select("doc_id", "rule_spans", "spans")
 
 
+def _marker(kind: Column) -> Column:
+    return F.format_string("[%s]", F.upper(kind))
+
+
 def redact_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     """All rows and columns, with a marker such as ``[PHONE]`` in place of what ``find_personal_data`` finds."""
-    return redact_documents(docs, lambda rows: _with_spans(rows, model), lambda kind: F.upper(F.printf(F.lit("[%s]"), kind)))
+    return redact_documents(docs, lambda rows: _with_spans(rows, model), _marker)

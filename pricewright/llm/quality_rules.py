@@ -46,7 +46,7 @@ def _repeated_words(windows: Column) -> Column:
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, at: Column) -> Column:
-            return (F.get(ordered, at - 1)["hash"] == window["hash"]) | (F.get(ordered, at + 1)["hash"] == window["hash"])
+            return window["hash"].isin(F.get(ordered, at - 1)["hash"], F.get(ordered, at + 1)["hash"])
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
@@ -71,7 +71,8 @@ def _ngram_buckets(text: Column) -> Column:
 
 def _bucket_counts(docs: DataFrame, name: str) -> DataFrame:
     # An inner explode would make the optimiser compute every array a second time, to skip the empty ones.
-    grams = texts(docs).select(_ngram_buckets(F.col("text")).alias("all")).select(F.explode_outer("all").alias("bucket"))
+    hashed = texts(docs).select(_ngram_buckets(F.col("text")).alias("buckets"))
+    grams = hashed.select(F.explode_outer("buckets").alias("bucket"))
     return grams.groupBy(F.coalesce("bucket", F.lit(-1)).alias("id")).agg(F.count("*").alias(name))
 
 

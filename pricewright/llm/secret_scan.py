@@ -32,7 +32,8 @@ def _literal_spans(text: Column, min_score: float) -> Column:
     rank = KINDS.index("literal")
 
     def find(whole: str) -> list[tuple]:
-        return [(start, rank, end, "literal", score) for start, end, score in scored_literals(whole) if score >= min_score]
+        literals = scored_literals(whole)
+        return [(start, rank, end, "literal", score) for start, end, score in literals if score >= min_score]
 
     return text_function(lambda: find, DataType.fromDDL(SPANS))(text)
 

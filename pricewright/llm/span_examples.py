@@ -27,7 +27,8 @@ class Setting(NamedTuple):
 
 
 EMAILS = ("XXXX [at] XXXXX [dot] com", "XXX.XXXXX(at)XXXX.de", "XXXXDD at XXXXXX dot org", "X.XXXXXX @ XXXXX.net")
-ADDRESSES = ("2001:db8:HHH:HHHH:HH:HHHH:HHH:HHHH", "fe80::HHH:HHHH:HHHH", "2a0D:HHH::H", "1DD[.]ND[.]D[.]1DD", "ND.1DD.D.ND")
+IPV6 = ("2001:db8:HHH:HHHH:HH:HHHH:HHH:HHHH", "fe80::HHH:HHHH:HHHH", "2a0D:HHH::H")
+IPV4 = ("1DD[.]ND[.]D[.]1DD", "ND.1DD.D.ND")
 CARDS = ("4DDDDDDDDDDDDDDL", "5DDDDDDDDDDDDDDL", "37DDDDDDDDDDDDL", "6011DDDDDDDDDDDL")
 GROUPED_CARDS = ("4DDD DDDD DDDD DDDL", "5DDD-DDDD-DDDD-DDDL", "4DDD.DDDD.DDDD.DDDL", "37DD DDDDDD DDDDL")
 PHONES = ("(NDD) NDD-DDDD", "+1 (NDD) NDD-DDDD", "+ND ND DDDD DDDD", "0N DD DD DD DD", "0ND DDDD DDDD", "0ND/NDDDDDD")
@@ -36,14 +37,15 @@ BARE_PHONES = ("NDDNDDDDDD", "NDD NDD DDDD")
 NATIONAL_IDS = ("DDD-DD-DDDD",)
 BARE_IDS = ("NDDDDDDDD", "DDD DD DDDD")
 DATES_AND_TIMES = ("1D:0D:3D", "0N.0N.20DD", "0N/1D/19DD", "0N-1D-DD", "0N.DD", "+N.DD", "1NDDDDDDDD", "1NDDDDDDDDDDD")
-OTHER_CODES = ("HH:HH:HH:HH:HH:HH", "face::add", "978DDDDDDDDDD", "N.9DD.DDD.DDD", "19DD 19DD 20DD", "20DD 20DD 20DD 20DD")
+OTHER_CODES = ("HH:HH:HH:HH:HH:HH", "face::add", "978DDDDDDDDDD", "N.9DD.DDD.DDD")
+YEARS = ("19DD 19DD 20DD", "20DD 20DD 20DD 20DD")
 PHRASES = ("available at XXXXX.com", "arrives at N.DD", "N @ ND.DD", "look at XXXX.XXX")
 RANDOM_NUMBERS = ("DDDDDDDDDDDDDDDD", "DDDDDDDDDDDDDDDDDD", "DDDD-DDDD-DDDD-DDDD", "DDDD DDDD DDDD DDDD")
 AMBIGUOUS = DASHED_PHONES + BARE_PHONES + NATIONAL_IDS + BARE_IDS
 
 SETTINGS = (
     Setting("email", EMAILS, PLAIN + CUES["email"]),
-    Setting("ip", ADDRESSES, PLAIN + CUES["ip"]),
+    Setting("ip", IPV6 + IPV4, PLAIN + CUES["ip"]),
     Setting("card", CARDS, PLAIN + CUES["card"]),
     Setting("card", GROUPED_CARDS, PLAIN + CUES["card"]),
     Setting("phone", PHONES, PLAIN + CUES["phone"]),
@@ -52,7 +54,7 @@ SETTINGS = (
     Setting("national_id", NATIONAL_IDS, PLAIN + CUES["national_id"]),
     Setting("national_id", BARE_IDS, CUES["national_id"]),
     Setting(None, DATES_AND_TIMES, PLAIN + CUES["ip"] + ("call",)),
-    Setting(None, OTHER_CODES + PHRASES),
+    Setting(None, OTHER_CODES + YEARS + PHRASES),
     Setting(None, RANDOM_NUMBERS, PLAIN + OTHER_CUES),
     Setting(None, BARE_PHONES + BARE_IDS),
     Setting(None, AMBIGUOUS, OTHER_CUES),

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.llm.arrays import computed_once
@@ -75,7 +75,7 @@ def _labelled_candidates(annotated: DataFrame) -> DataFrame:
 
 
 def _thresholds(scored: DataFrame) -> dict[str, float]:
-    """For each kind the threshold with the cheapest errors; of equally good ones, or without examples, nearest to 0.5."""
+    """For each kind the threshold with the cheapest errors; of equally good ones, that nearest to 0.5."""
     tried = scored.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(THRESHOLD_STEPS - 1))))
     threshold = F.col("step") / THRESHOLD_STEPS
     cost = F.when(F.col("chance") >= threshold, 1 - F.col("label")).otherwise(MISS_COST * F.col("label"))

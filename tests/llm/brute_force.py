@@ -59,7 +59,8 @@ def components(nodes, links) -> dict:
 def near_duplicate_components(texts: dict[int, str | None], width: int, percent: int = 80) -> dict[int, int]:
     sets = {doc_id: shingles(text, width) for doc_id, text in texts.items()}
     pairs = combinations([doc_id for doc_id in sets if sets[doc_id]], 2)
-    return components(sets, [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])])
+    links = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    return components(sets, links)
 
 
 def repeated_words(text: str | None) -> int:

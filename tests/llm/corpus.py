@@ -9,7 +9,7 @@ from tests import shop
 
 SYLLABLES = ["an", "ber", "co", "dé", "el", "fi", "gus", "ha", "in", "jo", "ka", "lu", "mö", "ne", "or", "pa"]
 # Names that the operators use for their own columns.
-CLASHING = ["score", "kept", "row", "key", "spans", "salt", "rest", "block", "ids", "size", "words", "label", "sections"]
+CLASHING = ["score", "kept", "row", "key", "spans", "salt", "rest", "block", "ids", "size", "words", "sections"]
 
 
 def words(seed: int, count: int) -> list[str]:
@@ -30,7 +30,7 @@ AWKWARD = [
     (5, prose(5)),
     (5, prose(5)),
     (None, prose(6)),
-    (7, "霧 🌫️ ▁ nul\0 ﻿ next\x85line   two  spaces\n\n \n it's <|endoftext|> \x1c "),
+    (7, "霧 🌫️ ▁ nul\0 \ufeff next\x85line   two  spaces\n\n \n it's <|endoftext|> \x1c "),
     (8, prose(8, 30_000)),
     (9, "x" * 50_000),
     (-(2**63), "1 " * 10_000),

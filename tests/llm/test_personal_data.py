@@ -32,7 +32,7 @@ def test_rule_spans_are_those_of_the_plain_patterns(spark, model):
     assert {span.kind for row in found for span in row.rule_spans} == set(PERSONAL_RULES)
     for row, (doc_id, text) in zip(found, rows, strict=True):
         assert row.doc_id == doc_id
-        assert [(span.kind, span.start, span.end) for span in row.rule_spans] == brute_force.rule_spans(text, PERSONAL_RULES)
+        assert [(s.kind, s.start, s.end) for s in row.rule_spans] == brute_force.rule_spans(text, PERSONAL_RULES)
         assert [span for span in row.spans if span.score == 1] == row.rule_spans
 
 
@@ -54,7 +54,8 @@ def test_the_model_adds_what_rules_miss_and_leaves_look_alikes(spark, model, no_
     harmless = ["Order 4155550134 shipped", "at 12:30:45 on 03.04.2021", "pi is 3.1415926535", "ISBN 9780306406157"]
     harmless += ["invoice no. 219-09-9999", "4111111111111112 stars", "Licensed under the Apache License, Version 2.0."]
     before, after = ([*enumerate([*texts, *harmless], 20), *corpus.AWKWARD] for texts in (cases, cases.values()))
-    assert redact_personal_data(corpus.documents(spark, before), model).collect() == corpus.documents(spark, after).collect()
+    redacted = redact_personal_data(corpus.documents(spark, before), model)
+    assert redacted.collect() == corpus.documents(spark, after).collect()
     assert find_personal_data(no_documents, model).collect() == []
 
 

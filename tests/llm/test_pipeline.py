@@ -27,9 +27,9 @@ def planted(sample_texts, sample_labels, tmp_path_factory) -> tuple[str, dict[in
 def test_every_stages_decisions_reach_the_packed_sequences(spark, planted, sample_labels, tokenizer):
     folder, expected = planted
     pieces = sorted(
-        (segment.doc_id, segment.start, np.frombuffer(row.input_ids, "<u4")[segment.offset :][: segment.length].tolist())
+        (doc_id, start, np.frombuffer(row.input_ids, "<u4")[offset : offset + length].tolist())
         for row in corpus_pipeline.run(spark, folder).collect()
-        for segment in row.segments
+        for doc_id, start, length, _, offset in row.segments
     )
     ids: dict[int, list[int]] = {}
     for doc_id, _, part in pieces:

@@ -110,7 +110,7 @@ def test_only_usable_labels_outside_the_holdout_are_learnt_from(spark):
     ]
 
 
-def test_a_model_from_a_bounded_sample_ignores_partitioning_and_filters_by_its_scores(spark, larger_sample_dir, awkward):
+def test_a_model_from_a_sample_ignores_partitioning_and_filters_by_its_scores(spark, larger_sample_dir, awkward):
     docs, labels = read_documents(spark, larger_sample_dir), training_labels(read_labels(spark, larger_sample_dir))
     model, again = (fit_quality_model(rows, labels, max_fit_rows=100) for rows in (docs, docs.repartition(3)))
     assert np.array_equal(model.weights, again.weights)

@@ -52,14 +52,14 @@ def test_lexing_copes_with_very_long_repetitions(unit):
 
 
 def test_rule_spans_are_those_of_the_plain_patterns(spark):
-    parts = ["token", "API_key", "paſſword", "PassWd", " ", ":", "=", '"', "'", "AKIA", "ABCDEFG", "0123abcd", "🌫", "\n"]
+    parts = ["token", "API_key", "paſſword", "PassWd", *" :=\"'", "AKIA", "ABCDEFG", "0123abcd", "🌫", "\n"]
     rng = random.Random(5)
     rows = [(doc_id, "".join(rng.choices(parts, k=120))) for doc_id in range(100, 500)] + corpus.AWKWARD
     found = find_secrets(corpus.documents(spark, rows)).collect()
     assert {span.kind for row in found for span in row.spans} == {*SECRET_RULES, "literal"}
     for row, (doc_id, text) in zip(found, rows, strict=True):
         assert row.doc_id == doc_id
-        assert [(span.kind, span.start, span.end) for span in row.rule_spans] == brute_force.rule_spans(text, SECRET_RULES)
+        assert [(s.kind, s.start, s.end) for s in row.rule_spans] == brute_force.rule_spans(text, SECRET_RULES)
         assert [span for span in row.spans if span.kind != "literal"] == row.rule_spans
 
 
@@ -75,8 +75,8 @@ def test_job_reports_counts_a_digest_and_all_spans(spark, larger_sample_dir, sam
 
 
 def test_redaction_removes_the_secrets_and_nothing_else(spark, no_documents):
-    dirty = f'﻿🌫 token = "{"ab12" * 8}" and {ACCESS_KEY}﻿; x = "made up!"; pwd = x'
-    clean = '﻿🌫 token = "[SECRET]" and [SECRET]﻿; x = "[SECRET]"; pwd = x'
+    dirty = f'\ufeff🌫 token = "{"ab12" * 8}" and {ACCESS_KEY}\ufeff; x = "made up!"; pwd = x'
+    clean = '\ufeff🌫 token = "[SECRET]" and [SECRET]\ufeff; x = "[SECRET]"; pwd = x'
     many = [(21, f"é {ACCESS_KEY} " * 20_000), (21, "é [SECRET] " * 20_000)]
     redacted = redact_secrets(corpus.documents(spark, [(20, dirty), many[0], *corpus.AWKWARD]))
     expected = corpus.documents(spark, [(20, clean), many[1], *corpus.AWKWARD])
