@@ -10,8 +10,15 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 Item = TypeVar("Item")
+ColumnFunction = Callable[[Column | str], Column]
 
 PART_BYTES = 2 << 20
+# Every text weighs something, so that very short ones cannot pile up either.
+TEXT_OVERHEAD_BYTES = 64
+
+
+def weigh_text(text: str | bytes) -> int:
+    return len(text) + TEXT_OVERHEAD_BYTES
 
 
 def in_parts(items: Iterable[Item], weigh: Callable[[Item], int], limit: int = PART_BYTES) -> Iterator[list[Item]]:
@@ -34,16 +41,28 @@ def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
             yield [value.as_py() for value in row]
 
 
-def text_function(prepare: Callable[[], Callable[[Any], Any]], result: DataType) -> Callable[[Column], Column]:
-    """A column function over texts or bytes without nulls. Each task that has rows calls ``prepare`` once to get it."""
+def part_function(prepare: Callable[[], Callable[[list], list]], result: DataType, limit: int) -> ColumnFunction:
+    """A column function over texts or bytes without nulls, from one that maps a list of them to a list of results.
+
+    Each task that has rows calls ``prepare`` once to get that function.
+    """
     arrow_type = to_arrow_type(result)
 
     @F.arrow_udf(result)
     def per_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = None
-        for batch in batches:
+        for part in in_parts((text.as_py() for batch in batches for text in batch), weigh_text, limit):
             function = function or prepare()
-            for part in in_parts((text.as_py() for text in batch), len):
-                yield pa.array([function(text) for text in part], arrow_type)
+            yield pa.array(function(part), arrow_type)
 
     return per_text
+
+
+def text_function(prepare: Callable[[], Callable[[Any], Any]], result: DataType) -> ColumnFunction:
+    """A ``part_function`` from one that takes a single text."""
+
+    def prepare_for_parts() -> Callable[[list], list]:
+        function = prepare()
+        return lambda part: list(map(function, part))
+
+    return part_function(prepare_for_parts, result, PART_BYTES)

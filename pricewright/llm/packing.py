@@ -16,13 +16,11 @@ from pyspark.sql.types import StructType
 
 from pricewright.llm.batches import in_parts, rows_of
 from pricewright.llm.documents import whole_text
-from pricewright.llm.tokens import BytePairEncoder
+from pricewright.llm.tokens import ENCODED_BYTES, BytePairEncoder
 
-BLOCK_MB = 48
-ROW_OVERHEAD_BYTES = 64
-# What a task holds at once. Every piece weighs something, so that very short examples cannot pile up either.
-WINDOW_TOKENS = 32_000_000
-PIECE_OVERHEAD_TOKENS = 256
+# A little less than a task encodes and packs at once, so that a block is usually a single window.
+BLOCK_BYTES = 0.9 * ENCODED_BYTES
+EXAMPLE_OVERHEAD_BYTES = 256
 SEQUENCES_PER_BATCH = 512
 BLOCK_SHIFT = 32
 SEQUENCE_COLUMNS = (
@@ -69,11 +67,11 @@ def _in_blocks(docs: DataFrame, prompt: str | None) -> DataFrame:
     Rows are dealt by a hash that includes their id, so no source or group of copies gathers in one block. A block
     ends with a partly filled sequence, so a small corpus trades padding against parallelism by the square root.
     """
-    prompts = whole_text(prompt) if prompt else F.lit("")
-    examples = docs.select(F.col("doc_id").cast("long"), prompts.alias("prompt"), whole_text().alias("text"))
-    row_bytes = F.octet_length("prompt").cast("long") + F.octet_length("text") + ROW_OVERHEAD_BYTES
-    megabytes = (examples.agg(F.sum(row_bytes)).first()[0] or 1) / 2**20
-    blocks = math.ceil(max(math.sqrt(megabytes), megabytes / BLOCK_MB))
+    prompts, texts = (column.cast("binary") for column in (whole_text(prompt) if prompt else F.lit(""), whole_text()))
+    examples = docs.select(F.col("doc_id").cast("long"), prompts.alias("prompt"), texts.alias("text"))
+    weight = F.octet_length("prompt").cast("long") + F.octet_length("text") + EXAMPLE_OVERHEAD_BYTES
+    total_bytes = examples.agg(F.sum(weight)).first()[0] or 1
+    blocks = math.ceil(max(math.sqrt(total_bytes / 2**20), total_bytes / BLOCK_BYTES))
     dealt = examples.select(F.pmod(F.hash(*examples.columns), F.lit(blocks)).alias("block"), "*")
     return dealt.repartitionById(blocks, "block").sortWithinPartitions(*examples.columns)
 
@@ -107,16 +105,16 @@ def pack_blocks(
     schema = StructType.fromDDL(f"{SEQUENCE_COLUMNS}, {columns}")
     arrow_schema = to_arrow_schema(schema)
 
-    def pieces_of(rows: Iterable[list]) -> Iterator[Piece]:
-        encoder, end = BytePairEncoder(vocabulary.value), np.array([end_id], np.uint32)
-        for _, doc_id, prompt_text, text in rows:
-            prompt_ids = encoder.encode(prompt_text)
-            ids = np.concatenate([prompt_ids, encoder.encode(text), end])
+    def pieces_of(rows: list[list], encoder: BytePairEncoder) -> Iterator[Piece]:
+        _, doc_ids, prompts, texts = zip(*rows)
+        for doc_id, prompt_ids, text_ids in zip(doc_ids, encoder.encode(prompts), encoder.encode(texts)):
+            ids = np.concatenate([prompt_ids, text_ids, np.uint32([end_id])])
             yield from cut(doc_id, ids, len(prompt_ids), max_tokens, max_loss_tokens)
 
     def sequences_of(block: int, rows: Iterable[list]) -> Iterator[dict]:
-        numbers = count(block << BLOCK_SHIFT)
-        for window in in_parts(pieces_of(rows), lambda piece: len(piece.ids) + PIECE_OVERHEAD_TOKENS, WINDOW_TOKENS):
+        numbers, encoder = count(block << BLOCK_SHIFT), BytePairEncoder(vocabulary.value)
+        for part in in_parts(rows, lambda row: sum(map(len, row[2:])) + EXAMPLE_OVERHEAD_BYTES, ENCODED_BYTES):
+            window = list(pieces_of(part, encoder))
             for positions in place(window):
                 pieces = [window[position] for position in positions]
                 yield _describe(next(numbers), pieces) | lay_out(pieces)

@@ -13,9 +13,9 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType
 from sentencepiece import SentencePieceProcessor
 
 from pricewright.llm.arrays import computed_once
-from pricewright.llm.batches import text_function
+from pricewright.llm.batches import part_function
 from pricewright.llm.documents import texts
-from pricewright.llm.tokens import WORD_BREAK, WordMemo, share_vocabulary
+from pricewright.llm.tokens import ENCODED_BYTES, encode_by_words, share_vocabulary
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
@@ -51,7 +51,7 @@ class Vocabulary:
         if all(score.is_integer() for score in scores):
             scores = [-math.log(rank * (math.log(len(ids)) + np.euler_gamma)) for rank in range(1, len(ids) + 1)]
         spellings = [reader.id_to_piece(id_).replace(SPACE_MARK, " ") for id_ in ids]
-        if any(map(WORD_BREAK.search, spellings)):
+        if any(" " in piece.lstrip(" ") for piece in spellings):
             raise ValueError("The model has pieces that span several words")
         return cls(dict(zip(spellings, zip(ids, scores))), byte_ids)
 
@@ -142,11 +142,12 @@ class PieceCodec:
         """The ids of a text that is not null. All paths meet between two words, so each word is searched only once."""
         model = self._model
 
-        def prepare() -> Callable[[str], np.ndarray]:
-            memo = WordMemo(StreamingViterbi(Vocabulary.parse(model.value)).encode)
-            return lambda whole: memo.ids(WORD_BREAK.split(whole) if whole else ()).view(np.int32)
+        def prepare() -> Callable[[list[bytes]], list[np.ndarray]]:
+            search = StreamingViterbi(Vocabulary.parse(model.value))
+            return lambda part: [ids.view(np.int32) for ids in encode_by_words(part, search.encode)]
 
-        return text_function(prepare, ArrayType(IntegerType()))(text)
+        spaced = F.when(text == "", text).otherwise(F.concat(F.lit(" "), text))
+        return part_function(prepare, ArrayType(IntegerType()), ENCODED_BYTES)(spaced.cast("binary"))
 
     def decode(self, ids: Column) -> Column:
         """The text of an array of ids, or null if it is null or holds a null.

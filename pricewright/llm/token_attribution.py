@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.llm.arrays import bind, record, running
+from pricewright.llm.batches import in_parts, weigh_text
 from pricewright.llm.documents import whole_text
-from pricewright.llm.tokens import BYTE_BPE_FILE, BytePairEncoder, share_vocabulary
+from pricewright.llm.tokens import BYTE_BPE_FILE, ENCODED_BYTES, BytePairEncoder, share_vocabulary
 
 RULES = ("most", "first", "last")
 SECTIONS = "array<struct<name: string, start: long, end: long>>"
@@ -38,10 +39,10 @@ def paragraphs(text: Column) -> Column:
     return bind(F.split(text, "\n"), sections)
 
 
-def token_spans(text: str, byte_lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def token_spans(text: bytes, byte_lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of each token in code points. Tokens that hold parts of one character all span it."""
     byte_ends = np.cumsum(byte_lengths)
-    characters_begun = np.cumsum(np.frombuffer(text.encode(), np.uint8) & 0xC0 != 0x80)
+    characters_begun = np.cumsum(np.frombuffer(text, np.uint8) & 0xC0 != 0x80)
     return characters_begun[byte_ends - byte_lengths] - 1, characters_begun[byte_ends - 1]
 
 
@@ -121,12 +122,11 @@ def attribute_tokens(
             _, *bounds = batch["sections"].flatten().flatten()
             spans = np.stack([bounds[0].fill_null(2**62).to_numpy(), bounds[1].fill_null(0).to_numpy()])
             own_spans = np.split(spans, np.cumsum(batch["sections"].value_lengths().fill_null(0))[:-1], axis=1)
-            figures = []
-            for scalar, (starts, ends) in zip(batch["text"], own_spans):
-                text = scalar.as_py()
-                figures.append(allocate(token_spans(text, byte_lengths[encoder.encode(text)]), starts, ends, rule))
-            yield _result_batch(batch, figures)
-
-    chosen = paragraphs(whole_text()) if sections is None else sections
-    rows = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), chosen.cast(SECTIONS).alias("sections"))
-    return rows.mapInArrow(attribute, RESULT)
+            parts = in_parts((text.as_py() for text in batch["text"]), weigh_text, ENCODED_BYTES)
+            encoded = (pair for part in parts for pair in zip(part, encoder.encode(part)))
+            tokens = (token_spans(text, byte_lengths[ids]) for text, ids in encoded)
+            yield _result_batch(batch, [allocate(each, *own, rule) for each, own in zip(tokens, own_spans)])
+
+    chosen = (paragraphs(whole_text()) if sections is None else sections).cast(SECTIONS)
+    rows = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary"), chosen)
+    return rows.toDF("doc_id", "text", "sections").mapInArrow(attribute, RESULT)

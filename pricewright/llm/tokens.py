@@ -1,12 +1,13 @@
 """Encoding texts with a published vocabulary, working out each distinct word only once."""
 
+import codecs
 import os
-import re
 from array import array
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -14,10 +15,14 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
 MAX_VOCABULARY_BYTES = 64 << 20
-# No token reaches from a visible character into a following space, so a text can be encoded in parts cut there.
-WORD_BREAK = re.compile(r" (?<=\S )")
-REMEMBERED_WORDS = 600_000
-LONGEST_REMEMBERED_WORD = 40
+# The more text is encoded together, the more of its words repeat; it takes about eight times its size in memory.
+ENCODED_BYTES = 32 << 20
+SPACE = ord(" ")
+# Whether a character that starts with a byte is certainly no whitespace, in any script.
+STARTS_VISIBLY = ~np.isin(np.arange(256), [*range(SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3])
+# Byte-level vocabularies spell a printable byte as itself, and the others with the characters from U+0100 on.
+UNPRINTABLE = [byte for byte in range(256) if byte == SPACE or not chr(byte).isprintable()]
+BYTE_SPELLING = "".join(chr(256 + UNPRINTABLE.index(byte) if byte in UNPRINTABLE else byte) for byte in range(256))
 
 
 def share_vocabulary(spark: SparkSession, path: str | None, default_name: str) -> Broadcast:
@@ -28,24 +33,30 @@ def share_vocabulary(spark: SparkSession, path: str | None, default_name: str) -
     return spark.sparkContext.broadcast(file.read_bytes())
 
 
-class WordMemo(dict):
-    """The ids of words that follow a space. It is emptied when full, which costs time but changes no result."""
+def _words(texts: Sequence[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All words, each with the space before it, and the number of words before each text and after the last."""
+    joined, starts = b"".join(texts), np.cumsum([0, *map(len, texts)])
+    data, begins = np.frombuffer(joined, np.uint8), np.zeros(len(joined) + 1, bool)
+    before = np.flatnonzero(data[1:-1] == SPACE)
+    begins[1:][before] = (data[before] != SPACE) & STARTS_VISIBLY[data[2:][before]]
+    begins[starts - 1], begins[starts] = False, True
+    bounds = np.flatnonzero(begins)
+    words = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(joined))
+    return words.dictionary_encode(), np.searchsorted(bounds, starts)
 
-    def __init__(self, encode: Callable[[str], Iterable[int]]) -> None:
-        super().__init__()
-        self._encode = encode
 
-    def __missing__(self, word: str) -> bytes:
-        ids = array("I", self._encode(" " + word)).tobytes()
-        if len(word) <= LONGEST_REMEMBERED_WORD:
-            if len(self) >= REMEMBERED_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
+def encode_by_words(texts: Sequence[bytes], encode: Callable[[str], Iterable[int]]) -> list[np.ndarray]:
+    """What ``encode`` gives for each UTF-8 text, from one call per distinct word.
 
-    def ids(self, words: Iterable[str], after: Iterable[int] = ()) -> np.ndarray:
-        """The ids ``after``, followed by those of the words."""
-        return np.frombuffer(array("I", after).tobytes() + b"".join(map(self.__getitem__, words)), np.uint32)
+    Texts are only cut before a single space that a visible character follows, and no token reaches across that.
+    """
+    words, firsts = _words(texts)
+    ids, ends = array("I"), array("q", [0])
+    for word in words.dictionary.to_numpy(zero_copy_only=False):
+        ids.extend(encode(word))
+        ends.append(len(ids))
+    in_order = pa.LargeListArray.from_arrays(np.asarray(ends), np.asarray(ids)).take(words.indices)
+    return np.split(in_order.values.to_numpy(), in_order.offsets.to_numpy()[firsts[1:]])[:-1]
 
 
 class BytePairEncoder:
@@ -58,14 +69,18 @@ class BytePairEncoder:
         if not plain or self.tokenizer.normalizer is not None:
             raise ValueError("The tokenizer must be byte-level, without a normaliser or a prefix space")
         self._split, self._merge = splitter.pre_tokenize_str, self.tokenizer.model.tokenize
-        self._memo = WordMemo(self._encode_anew)
 
-    def _encode_anew(self, text: str) -> list[int]:
-        return [token.id for part, _ in self._split(text) for token in self._merge(part)]
-
-    def encode(self, text: str) -> np.ndarray:
-        first, *others = WORD_BREAK.split(text)
-        return self._memo.ids(others, after=self._encode_anew(first))
+    def _encode_word(self, word: str) -> list[int]:
+        stem = word.rstrip(".,")
+        if stem.startswith(" ") and stem[1:].isalpha():
+            # The usual word needs no splitting, which would take longer than the merges.
+            parts = codecs.charmap_decode(stem.encode(), "strict", BYTE_SPELLING)[0], word[len(stem) :]
+        else:
+            parts = [part for part, _ in self._split(word)]
+        return [token.id for part in parts if part for token in self._merge(part)]
+
+    def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:
+        return encode_by_words(texts, self._encode_word)
 
     def byte_lengths(self) -> np.ndarray:
         """How many bytes of text each id stands for: its spelling has one character per byte."""

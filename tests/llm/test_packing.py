@@ -1,6 +1,7 @@
 """Packing loses no token, keeps every limit, and places pieces as the plain versions of its methods do."""
 
 import random
+import sys
 import zlib
 from collections import Counter
 from itertools import accumulate
@@ -11,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pricewright.llm import jobs, packing, tokens
+from pricewright.llm import jobs, packing
 from pricewright.llm.token_matrices import as_arrays, best_fit_decreasing, token_matrices, write_matrices
 from pricewright.llm.tokens import BYTE_BPE_FILE, BytePairEncoder
 from pricewright.llm.vector_packing import Limits, dot_product_packing, pack_examples
@@ -43,14 +44,15 @@ def expected_tokens(rows, tokenizer, end: int) -> Counter:
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.text(st.sampled_from(" \n\t\x1c\x85\xa0'sa1.é霧🌫") | st.characters(codec="utf-8")))
-def test_encoding_word_by_word_gives_the_tokenizers_ids(encoder, tokenizer, text):
-    assert encoder.encode(text).tolist() == tokenizer.encode(text).ids
+@given(st.lists(st.text(st.sampled_from("  \n\t\x1c\x85\xa0\u2003\u3000'sa1.,é霧🌫")) | st.text(), max_size=4))
+def test_encoding_word_by_word_gives_the_tokenizers_ids(encoder, tokenizer, texts):
+    found = encoder.encode([text.encode() for text in texts])
+    assert [ids.tolist() for ids in found] == [tokenizer.encode(text).ids for text in texts]
 
 
-def test_a_full_memo_changes_no_ids(encoder, tokenizer, monkeypatch):
-    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 3)
-    assert encoder.encode(corpus.prose(1)).tolist() == tokenizer.encode(corpus.prose(1)).ids
+def test_whatever_python_takes_for_a_letter_the_tokenizer_does_too(tokenizer):
+    letters = "".join(filter(str.isalpha, map(chr, range(sys.maxunicode))))
+    assert len(tokenizer.pre_tokenizer.pre_tokenize_str(letters)) == 1
 
 
 def test_a_tokenizer_that_cannot_be_cut_at_spaces_is_refused(vocabulary_dir):
@@ -141,7 +143,7 @@ def test_packing_depends_on_neither_partitions_nor_order(awkward, tokenizer):
 
 
 def test_a_block_beyond_one_window_loses_nothing(awkward, tokenizer, monkeypatch):
-    monkeypatch.setattr(packing, "WINDOW_TOKENS", 1)
+    monkeypatch.setattr(packing, "ENCODED_BYTES", 1)
     rows = pack_examples(awkward).collect()
     assert {len(row.segments) for row in rows} == {1} and len({row.sequence_id for row in rows}) == len(rows)
     assert placed_tokens(rows, "<u4") == expected_tokens(corpus.AWKWARD, tokenizer, 0)
