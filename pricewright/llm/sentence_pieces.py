@@ -1,8 +1,6 @@
 """Encoding with a SentencePiece vocabulary by streaming Viterbi search, and decoding again without loss."""
 
-import math
-from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,123 +14,55 @@ from pricewright.llm.arrays import computed_once
 from pricewright.llm.batches import part_function
 from pricewright.llm.documents import texts
 from pricewright.llm.tokens import ENCODED_BYTES, encode_by_words, share_vocabulary
+from pricewright.llm.viterbi import StreamingViterbi, merge_gain, unigram_gain
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
-# How much less likely than the rarest piece a character is that has to be spelled in bytes.
-FALLBACK_PENALTY = 10.0
 DECODED_ROWS = 256
-# A step of a path: the boundary that it reaches, the ids that lead there, and the step before it.
-BOUNDARY, IDS, BACK = range(3)
 
 
-@dataclass(frozen=True)
 class Vocabulary:
-    """``pieces`` gives the id and log probability of each piece of text, and ``byte_ids`` the id of each byte."""
+    """The pieces of a model file with byte fallback. The SentencePiece library is only used to read it."""
 
-    pieces: dict[str, tuple[int, float]]
-    byte_ids: list[int]
-
-    @classmethod
-    def parse(cls, model: bytes) -> "Vocabulary":
-        """Read a model file with byte fallback.
-
-        A unigram model's scores are log probabilities. A BPE model's are whole numbers that only rank its merges, and
-        are turned into probabilities by Zipf's law; the likeliest path then uses its ids, but not always its cuts.
-        """
+    def __init__(self, model: bytes) -> None:
         reader = SentencePieceProcessor(model_proto=model)
-        byte_ids = [reader.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
-        if not all(map(reader.is_byte, byte_ids)):
+        self.byte_ids = [reader.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
+        if not all(map(reader.is_byte, self.byte_ids)):
             raise ValueError("The model has no byte fallback, so it cannot encode every text")
         special = (reader.is_byte, reader.is_control, reader.is_unknown, reader.is_unused)
-        ids = [id_ for id_ in range(len(reader)) if not any(is_kind(id_) for is_kind in special)]
-        ids.sort(key=reader.get_score, reverse=True)
-        scores = [reader.get_score(id_) for id_ in ids]
-        if all(score.is_integer() for score in scores):
-            scores = [-math.log(rank * (math.log(len(ids)) + np.euler_gamma)) for rank in range(1, len(ids) + 1)]
-        spellings = [reader.id_to_piece(id_).replace(SPACE_MARK, " ") for id_ in ids]
-        if any(" " in piece.lstrip(" ") for piece in spellings):
+        ordinary = [id_ for id_ in range(len(reader)) if not any(is_kind(id_) for is_kind in special)]
+        self.ids = {reader.id_to_piece(id_).replace(SPACE_MARK, " "): id_ for id_ in ordinary}
+        self.scores = {piece: reader.get_score(id_) for piece, id_ in self.ids.items()}
+        if any(" " in piece.lstrip(" ") for piece in self.ids):
             raise ValueError("The model has pieces that span several words")
-        return cls(dict(zip(spellings, zip(ids, scores))), byte_ids)
+
+    def encoder(self) -> Callable[[str], Iterator[int]]:
+        """From characters to ids. A BPE model is known by its scores, which are whole numbers that rank its merges."""
+        ranks_merges = all(score.is_integer() for score in self.scores.values())
+        search, ids = StreamingViterbi(self.ids, (merge_gain if ranks_merges else unigram_gain)(self.scores)), self.ids
+
+        def encode(characters: str) -> Iterator[int]:
+            for piece in search.segment(characters):
+                if piece in ids:
+                    yield ids[piece]
+                else:
+                    yield from (self.byte_ids[byte] for byte in piece.encode())
+
+        return encode
 
     def spellings(self) -> pa.Array:
         """The bytes of each id; control ids have none."""
-        spelled = {id_: piece.encode() for piece, (id_, _) in self.pieces.items()}
+        spelled = {id_: piece.encode() for piece, id_ in self.ids.items()}
         spelled |= {id_: bytes([byte]) for byte, id_ in enumerate(self.byte_ids)}
         return pa.array([spelled.get(id_, b"") for id_ in range(max(spelled) + 1)])
 
 
-def _meeting_point(steps: Iterable[list]) -> list:
-    """The latest step through which all the given paths run."""
-    ahead = {step[BOUNDARY]: step for step in steps}
-    while len(ahead) > 1:
-        earlier = ahead.pop(max(ahead))[BACK]
-        ahead[earlier[BOUNDARY]] = earlier
-    return ahead.popitem()[1]
-
-
-def _commit(last: list) -> list[int]:
-    """The ids of the path up to a step, which then becomes the start of all paths."""
-    ids, step = [], last
-    while step[BACK]:
-        ids += step[IDS][::-1]
-        step = step[BACK]
-    last[BACK] = None
-    return ids[::-1]
-
-
-class StreamingViterbi:
-    """Finds the likeliest segmentation of a stream of characters without holding its lattice."""
-
-    def __init__(self, vocabulary: Vocabulary) -> None:
-        self._byte_ids = vocabulary.byte_ids
-        self._fallback_score = min(score for _, score in vocabulary.pieces.values()) - FALLBACK_PENALTY
-        self._longest_piece = max(map(len, vocabulary.pieces))
-        # Under each character: what may follow, and the ids and score of the piece that ends here.
-        self._trie: dict[str, list] = {}
-        for piece, (id_, score) in vocabulary.pieces.items():
-            entry = [self._trie]
-            for character in piece:
-                entry = entry[0].setdefault(character, [{}, (), -math.inf])
-            entry[1:] = (id_,), score
-
-    def encode(self, characters: Iterable[str]) -> Iterator[int]:
-        """Yield ids as soon as no later character can change them.
-
-        The window holds the boundaries from which a piece may still be under way, so never more than the longest
-        piece has characters. Every future path leaves from one of them. When the oldest drops out, the backpointers
-        of the others may all meet in one boundary, and what lies before that is final. In a long run of one character
-        paths can stay apart to its end; they are then traced ever more rarely, which keeps the search linear.
-        """
-        root = self._trie
-        score, step = 0.0, [0, (), None]
-        window, next_trace = [(root, score, step)], 0
-        for boundary, character in enumerate(characters, 1):
-            oldest, survivors, best = window[0][2], [], -math.inf
-            for options, score_before, step_before in window:
-                if character in options:
-                    followers, ids, gain = options[character]
-                    if followers:
-                        survivors.append((followers, score_before, step_before))
-                    if score_before + gain > best:
-                        best, arrival = score_before + gain, [boundary, ids, step_before]
-            if score + self._fallback_score > best:
-                best = score + self._fallback_score
-                arrival = [boundary, [self._byte_ids[byte] for byte in character.encode()], step]
-            score, step, window = best, arrival, survivors
-            window.append((root, score, step))
-            if window[0][2] is not oldest and boundary >= next_trace:
-                met = _meeting_point([path for _, _, path in window])
-                next_trace = 2 * boundary - met[BOUNDARY] - self._longest_piece
-                if met[BACK]:
-                    yield from _commit(met)
-        yield from _commit(step)
-
-
 class PieceCodec:
     """Column functions between texts and the ids of one SentencePiece model file.
 
     Texts are not normalised. As usual a space is put before every text that is not empty, and decoding removes it.
+    For a model without normalisation the ids are those of the SentencePiece library, with one exception: the library
+    takes U+2581 in a text for a space, whereas here it is spelled in bytes and so survives decoding.
     """
 
     def __init__(self, spark: SparkSession, model_path: str | None = None) -> None:
@@ -143,8 +73,8 @@ class PieceCodec:
         model = self._model
 
         def prepare() -> Callable[[list[bytes]], list[np.ndarray]]:
-            search = StreamingViterbi(Vocabulary.parse(model.value))
-            return lambda part: [ids.view(np.int32) for ids in encode_by_words(part, search.encode)]
+            encode = Vocabulary(model.value).encoder()
+            return lambda part: [ids.view(np.int32) for ids in encode_by_words(part, encode)]
 
         spaced = F.when(text == "", text).otherwise(F.concat(F.lit(" "), text))
         return part_function(prepare, ArrayType(IntegerType()), ENCODED_BYTES)(spaced.cast("binary"))
@@ -160,7 +90,7 @@ class PieceCodec:
         def spell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             spellings = None
             for batch in batches:
-                spellings = spellings or Vocabulary.parse(model.value).spellings()
+                spellings = spellings or Vocabulary(model.value).spellings()
                 for start in range(0, len(batch), DECODED_ROWS):
                     part = pa.concat_arrays([batch[start : start + DECODED_ROWS]])
                     pieces = pa.ListArray.from_arrays(part.offsets, spellings.take(part.values), mask=part.is_null())

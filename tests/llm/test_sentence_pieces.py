@@ -1,7 +1,7 @@
 import io
-import itertools
 import math
 from functools import cache
+from itertools import cycle, islice, pairwise
 
 import pytest
 from hypothesis import given, settings
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from pricewright.llm import jobs
-from pricewright.llm.sentence_pieces import MODEL_FILE, PieceCodec, StreamingViterbi, Vocabulary, encode_pieces
+from pricewright.llm.sentence_pieces import MODEL_FILE, PieceCodec, Vocabulary, encode_pieces
+from pricewright.llm.viterbi import StreamingViterbi, merge_gain, unigram_gain
 from tests import shop
 from tests.llm import corpus
 
@@ -21,8 +22,8 @@ def library(vocabulary_dir) -> SentencePieceProcessor:
 
 
 @pytest.fixture(scope="module")
-def search(vocabulary_dir) -> StreamingViterbi:
-    return StreamingViterbi(Vocabulary.parse((vocabulary_dir / MODEL_FILE).read_bytes()))
+def encode(vocabulary_dir):
+    return Vocabulary((vocabulary_dir / MODEL_FILE).read_bytes()).encoder()
 
 
 @settings(max_examples=400)
@@ -35,39 +36,53 @@ def test_committing_early_still_finds_the_best_of_all_segmentations(drawn, text)
         options = [score + best(rest[len(piece) :]) for piece, score in scores.items() if rest.startswith(piece)]
         return max(options, default=0.0)
 
-    vocabulary = Vocabulary({piece: (id_, scores[piece]) for id_, piece in enumerate(scores)}, [])
-    pieces = [list(scores)[id_] for id_ in StreamingViterbi(vocabulary).encode(text)]
+    pieces = list(StreamingViterbi(scores, unigram_gain(scores)).segment(text))
     assert "".join(pieces) == text
     assert math.fsum(map(scores.get, pieces)) == pytest.approx(best(text))
 
 
-def test_ids_come_out_while_an_endless_text_without_spaces_is_still_being_read(search, library):
+def test_paths_that_stay_apart_to_the_end_are_decided_there():
+    scores = {"a": -9.0, "b": -99.0, "aa": -1.0, "ab": -1.0, "ba": -1.0}
+    search = StreamingViterbi(scores, unigram_gain(scores))
+    assert list(search.segment("ab" * 50_000)) == ["ab"] * 50_000
+
+
+@settings(max_examples=400)
+@given(st.dictionaries(st.text("ab", min_size=2, max_size=4), st.integers(-5, 0)), st.text("abc", max_size=40))
+def test_the_only_possible_path_is_that_of_merging_by_priority(priorities, text):
+    symbols = list(text)
+    while offers := [(-priorities[a + b], at) for at, (a, b) in enumerate(pairwise(symbols)) if a + b in priorities]:
+        _, at = min(offers)
+        symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+    assert list(StreamingViterbi(priorities, merge_gain(priorities)).segment(text)) == symbols
+
+
+def test_ids_come_out_while_an_endless_text_without_spaces_is_still_being_read(encode, library):
     read = io.StringIO()
-    endless = (character for character in itertools.cycle("".join(corpus.words(1, 50))) if read.write(character))
+    endless = (character for character in cycle("".join(corpus.words(1, 50))) if read.write(character))
     committed = 0
-    for id_ in itertools.islice(search.encode(endless), 2000):
+    for id_ in islice(encode(endless), 2000):
         committed += len(library.id_to_piece(id_))
         assert read.tell() - committed <= 32
 
 
-@settings(deadline=None)
-@given(st.text(st.sampled_from(" ▁\n\0a") | st.characters(codec="utf-8"), min_size=1))
-def test_the_sentencepiece_library_decodes_the_ids_to_the_text(search, library, text):
-    assert library.decode(list(search.encode(" " + text))) == text
+@settings(deadline=None, max_examples=400)
+@given(st.text(st.sampled_from("   \n\0=.-thea🌫")) | st.text().filter(lambda text: "▁" not in text))
+def test_ids_are_those_of_the_sentencepiece_library(encode, library, text):
+    assert list(encode(text and " " + text)) == library.encode(text)
 
 
-def test_encoding_word_by_word_equals_one_search_of_the_whole_text(awkward, search):
-    found = encode_pieces(awkward).collect()
-    assert [(row.doc_id, row.lossless) for row in found] == [(doc_id, True) for doc_id, _ in corpus.AWKWARD]
-    for row, (_, text) in zip(found, corpus.AWKWARD):
-        assert row.n_pieces == len(row.ids)
-        assert sorted(row.ids) == sorted(search.encode(" " + text) if text else [])
+def test_awkward_texts_survive_the_round_trip(awkward, library):
+    for row, (doc_id, text) in zip(encode_pieces(awkward).collect(), corpus.AWKWARD, strict=True):
+        assert (row.doc_id, row.n_pieces, row.lossless) == (doc_id, len(row.ids), True)
+        assert row.ids == library.encode(text or "") or ("▁" in text and library.decode(row.ids) == text)
 
 
-def test_job_is_lossless_and_about_as_compact_as_the_models_own_merges(spark, larger_sample_dir, sample_texts, library):
+def test_job_is_lossless_and_agrees_with_the_library(spark, larger_sample_dir, sample_texts, library):
     found = jobs.sentence_piece_ids(spark, larger_sample_dir).collect()
-    assert {row.doc_id: library.decode(row.ids) for row in found if row.lossless} == sample_texts
-    assert sum(row.n_pieces for row in found) < 1.03 * sum(map(len, library.encode(list(sample_texts.values()))))
+    assert {row.doc_id: row.ids for row in found if row.lossless} == {
+        doc_id: library.encode(text) for doc_id, text in sample_texts.items()
+    }
 
 
 def test_decoding_skips_control_ids_and_marks_broken_characters(spark, library):
