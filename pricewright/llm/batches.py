@@ -13,6 +13,7 @@ Item = TypeVar("Item")
 ColumnFunction = Callable[[Column | str], Column]
 
 PART_BYTES = 2 << 20
+ROWS_PER_BATCH = 1024
 # Every text weighs something, so that very short ones cannot pile up either.
 TEXT_OVERHEAD_BYTES = 64
 
@@ -53,7 +54,9 @@ def part_function(prepare: Callable[[], Callable[[list], list]], result: DataTyp
         function = None
         for part in in_parts((text.as_py() for batch in batches for text in batch), weigh_text, limit):
             function = function or prepare()
-            yield pa.array(function(part), arrow_type)
+            results = function(part)
+            for start in range(0, len(results), ROWS_PER_BATCH):
+                yield pa.array(results[start : start + ROWS_PER_BATCH], arrow_type)
 
     return per_text
 

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -46,16 +47,18 @@ def _words(texts: Sequence[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
 
 
 def encode_by_words(texts: Sequence[bytes], encode: Callable[[str], Iterable[int]]) -> list[np.ndarray]:
-    """What ``encode`` gives for each UTF-8 text, from one call per distinct word.
+    """What ``encode`` gives for each UTF-8 text, from one call per distinct word, in sorted order.
 
     Texts are only cut before a single space that a visible character follows, and no token reaches across that.
     """
     words, firsts = _words(texts)
+    order = pc.sort_indices(words.dictionary)
     ids, ends = array("I"), array("q", [0])
-    for word in words.dictionary.to_numpy(zero_copy_only=False):
+    for word in words.dictionary.take(order).to_numpy(zero_copy_only=False):
         ids.extend(encode(word))
         ends.append(len(ids))
-    in_order = pa.LargeListArray.from_arrays(np.asarray(ends), np.asarray(ids)).take(words.indices)
+    per_word = pa.LargeListArray.from_arrays(np.asarray(ends), np.asarray(ids)).take(pc.sort_indices(order))
+    in_order = per_word.take(words.indices)
     return np.split(in_order.values.to_numpy(), in_order.offsets.to_numpy()[firsts[1:]])[:-1]
 
 

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import cache, lru_cache
-from itertools import pairwise
+from itertools import islice, pairwise
 
 # What a piece adds to the score of a path, at most 0, given the piece before it, which is empty at the start.
 Gain = Callable[[str, str], float]
@@ -11,9 +11,12 @@ Gain = Callable[[str, str], float]
 NEVER = -math.inf
 # How much less likely than the rarest piece a character is that the vocabulary lacks.
 UNKNOWN_PENALTY = 10.0
-REMEMBERED_PAIRS = 1 << 18
+REMEMBERED_PAIRS = 1 << 17
+REMEMBERED_OPENINGS = 256
 # A step of a path: the boundary that it reaches, the piece that leads there, and the step before it.
 BOUNDARY, PIECE, BACK = range(3)
+# For each boundary from which a piece may be under way: how that can go on, and the best path there with its score.
+Window = list[tuple[dict, float, list]]
 
 
 def unigram_gain(log_probabilities: Mapping[str, float]) -> Gain:
@@ -66,13 +69,12 @@ def _meeting_point(steps: Iterable[list]) -> list:
     return ahead.popitem()[1]
 
 
-def _commit(last: list) -> list[str]:
-    """The pieces of the path up to a step, which then becomes the start of all paths."""
-    pieces, step = [], last
-    while step[BACK]:
-        pieces.append(step[PIECE])
-        step = step[BACK]
-    last[BACK] = None
+def _pieces(step: list, since: int) -> list[str]:
+    """The pieces of a path between one of its boundaries and a step."""
+    pieces = []
+    while step[BOUNDARY] > since:
+        _, piece, step = step
+        pieces.append(piece)
     return pieces[::-1]
 
 
@@ -88,33 +90,45 @@ class StreamingViterbi:
             for character in piece[1:]:
                 entry = entry[0].setdefault(character, [{}, None])
             entry[1], self._longest_piece = piece, max(self._longest_piece, len(piece))
+        self._window_after = lru_cache(REMEMBERED_OPENINGS)(self._open)
+
+    def _open(self, opening: str) -> Window:
+        """The window after a text's first characters, which texts that begin alike can share."""
+        if not opening:
+            return [(self._trie, 0.0, [0, "", None])]
+        return self._advance(self._window_after(opening[:-1]), opening[-1], len(opening))
+
+    def _advance(self, window: Window, character: str, boundary: int) -> Window:
+        root, gain, survivors, score = self._trie, self._gain, [], NEVER
+        if character not in root:
+            root[character] = [{}, character]
+        for options, score_before, before in window:
+            if character in options:
+                followers, piece = options[character]
+                if followers:
+                    survivors.append((followers, score_before, before))
+                if piece and score_before > score and (total := score_before + gain(before[PIECE], piece)) > score:
+                    score, step = total, [boundary, piece, before]
+        survivors.append((root, score, step))
+        return survivors
 
     def segment(self, characters: Iterable[str]) -> Iterator[str]:
         """Yield the pieces of the best path as soon as no later character can change them.
 
-        The window holds the boundaries from which a piece may still be under way, so never more than the longest
-        piece has characters, and every future path leaves from one of them. Once more than a window's length is
-        undecided, their backpointers are followed; what lies before the boundary in which they all meet is final.
-        Where paths stay apart, as they can in a long run of one character, that is tried ever more rarely.
+        The window never holds more boundaries than the longest piece has characters, and every future path leaves
+        from one of them. Once more than a window's length is undecided, their backpointers are followed; what lies
+        before the boundary in which they all meet is final and is let go. Where paths stay apart, as they can in a
+        long run of one character, that is tried ever more rarely.
         """
-        root, gain, next_trace = self._trie, self._gain, self._longest_piece
-        score, step = 0.0, [0, "", None]
-        window = [(root, score, step)]
-        for boundary, character in enumerate(characters, 1):
-            if character not in root:
-                root[character] = [{}, character]
-            survivors, score = [], NEVER
-            for options, score_before, before in window:
-                if character in options:
-                    followers, piece = options[character]
-                    if followers:
-                        survivors.append((followers, score_before, before))
-                    if piece and score_before > score and (total := score_before + gain(before[PIECE], piece)) > score:
-                        score, step = total, [boundary, piece, before]
-            window = survivors
-            window.append((root, score, step))
+        rest, width = iter(characters), self._longest_piece
+        window, committed, next_trace = self._window_after("".join(islice(rest, width))), 0, width
+        for boundary, character in enumerate(rest, width + 1):
+            window = self._advance(window, character, boundary)
             if boundary > next_trace:
                 met = _meeting_point(path for _, _, path in window)
-                next_trace = max(met[BOUNDARY] + self._longest_piece, 2 * boundary - met[BOUNDARY])
-                yield from _commit(met)
-        yield from _commit(step)
+                yield from _pieces(met, committed)
+                committed = met[BOUNDARY]
+                next_trace = max(committed + width, 2 * boundary - committed)
+                if committed > width:
+                    met[BACK] = None
+        yield from _pieces(window[-1][2], committed)
