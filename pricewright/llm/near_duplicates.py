@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
-from pricewright.llm.arrays import computed_once
 from pricewright.llm.batches import rows_of, text_function
 from pricewright.llm.components import connected_components
 from pricewright.llm.documents import texts
@@ -81,6 +80,15 @@ def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
     return unsettled.select("doc_id", "component_id", "centrality").distinct()
 
 
+def _distinct_sets(unsettled: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``shingles`` of each different text in a component. Its copies would only bring the same links again."""
+    hashes = text_function(lambda: lambda text: similarity.shingle_hashes(text).view(np.int64), ArrayType(LongType()))
+    different = candidates.join(unsettled, "doc_id").groupBy("component_id", "text").agg(
+        F.min("doc_id").alias("doc_id"), F.max("centrality").alias("centrality")
+    )
+    return different.withColumn("shingles", hashes("text")).drop("text")
+
+
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     """The shingles of each set that can be the rarest one which it shares with a near copy in another component.
 
@@ -126,9 +134,8 @@ def _components(corpus: DataFrame, sketches: DataFrame, similarity: Similarity,
     links = store(_confirmed(store(_pivot_pairs(members)), candidates, similarity))
     components = connected_components(links, store)
 
-    hashes = text_function(lambda: lambda text: similarity.shingle_hashes(text).view(np.int64), ArrayType(LongType()))
-    sets = computed_once(candidates.join(_unsettled(members, components), "doc_id"), shingles=hashes("text"))
-    pairs = store(_prefix_pairs(store(_prefixes(store(sets.drop("text")), similarity.percent))))
+    sets = store(_distinct_sets(_unsettled(members, components), candidates, similarity))
+    pairs = store(_prefix_pairs(store(_prefixes(sets, similarity.percent))))
     further_links = store(_confirmed(pairs, candidates, similarity))
     return connected_components(components.union(further_links), store)
 
