@@ -132,15 +132,15 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from ``labels``, which has one row per ``doc_id`` with a ``label`` of 0 or 1. Only texts are features.
 
-    The log-count ratios cover every labelled document. The weights are fitted on a sample drawn by a hash of the id,
-    whose expected size is at most ``max_fit_rows`` documents and ``max_fit_indicators`` non-zero features. Without
-    labels every text scores 0.5; with one class, every text leans towards it.
+    The log-count ratios cover every labelled document. The weights are fitted on a sample drawn by a hash of the id:
+    at most ``max_fit_rows`` documents, and fewer if so many would have over ``max_fit_indicators`` non-zero features.
+    Without labels every text scores 0.5; with one class, every text leans towards it.
     """
     counts = _class_counts(labelled_texts(docs, labels))
     share = min(max_fit_rows / max(labels.count(), 1), max_fit_indicators / max(int(counts.sum()), 1))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(2**52)) / 2**52
     features = text_function(lambda: lambda raw: indicators(raw).tobytes(), BinaryType())(F.col("text").cast("binary"))
-    drawn = labelled_texts(docs.where(draw < share), labels.where(draw < share))
+    drawn = labelled_texts(docs, labels.where(draw < share).orderBy(draw, "doc_id").limit(max_fit_rows))
     sample = drawn.select(draw.alias("draw"), "label", features.alias("features")).distinct().toArrow()
     sample = sample.sort_by([("draw", "ascending"), ("features", "ascending")])
     examples = [np.frombuffer(features.as_buffer(), np.int32) for features in sample["features"]]
