@@ -95,7 +95,8 @@ class PieceCodec:
                     part = pa.concat_arrays([batch[start : start + DECODED_ROWS]])
                     pieces = pa.ListArray.from_arrays(part.offsets, spellings.take(part.values), mask=part.is_null())
                     joined = pc.binary_join(pieces, b"").to_pylist()
-                    yield pa.array([raw and raw.removeprefix(b" ").decode(errors="replace") for raw in joined], "string")
+                    spelled = [raw and raw.removeprefix(b" ").decode(errors="replace") for raw in joined]
+                    yield pa.array(spelled, pa.string())
 
         return spell(ids)
 

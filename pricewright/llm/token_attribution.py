@@ -28,13 +28,13 @@ RESULT = (
 def paragraphs(text: Column) -> Column:
     """The lines of a text that are not empty, as sections: a ``lead`` and then ``body``. Line breaks are in none."""
 
+    def named(span: Column, number: Column) -> Column:
+        return record(name=F.when(number == 0, "lead").otherwise("body"), start=span["start"], end=span["end"])
+
     def sections(lines: Column) -> Column:
         next_starts = running(F.transform(lines, lambda line: F.length(line) + 1), lambda left, right: left + right)
         spans = F.zip_with(lines, next_starts, lambda line, at: record(start=at - 1 - F.length(line), end=at - 1))
-        return F.transform(
-            F.filter(spans, lambda span: span["end"] > span["start"]),
-            lambda span, at: record(name=F.when(at == 0, "lead").otherwise("body"), start=span["start"], end=span["end"]),
-        )
+        return F.transform(F.filter(spans, lambda span: span["end"] > span["start"]), named)
 
     return bind(F.split(text, "\n"), sections)
 
@@ -53,7 +53,8 @@ def _overlaps(tokens: tuple[np.ndarray, np.ndarray], starts: np.ndarray, ends: n
     counts = np.where(ends > starts, np.searchsorted(token_starts, ends, "left") - first, 0)
     section = np.repeat(np.arange(len(starts)), counts)
     token = np.arange(len(section)) + (first - np.cumsum(counts) + counts)[section]
-    return token, section, np.minimum(token_ends[token], ends[section]) - np.maximum(token_starts[token], starts[section])
+    shared = np.minimum(token_ends[token], ends[section]) - np.maximum(token_starts[token], starts[section])
+    return token, section, shared
 
 
 def allocate(tokens: tuple[np.ndarray, np.ndarray], starts: np.ndarray, ends: np.ndarray, rule: str) -> np.ndarray:

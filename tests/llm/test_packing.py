@@ -40,7 +40,8 @@ def placed_tokens(rows, id_type: str) -> Counter:
 
 
 def expected_tokens(rows, tokenizer, end: int) -> Counter:
-    return Counter((doc_id, *token) for doc_id, text in rows for token in enumerate([*tokenizer.encode(text or "").ids, end]))
+    encoded = [(doc_id, [*tokenizer.encode(text or "").ids, end]) for doc_id, text in rows]
+    return Counter((doc_id, *token) for doc_id, ids in encoded for token in enumerate(ids))
 
 
 @settings(deadline=None, max_examples=500)
@@ -110,7 +111,8 @@ def test_each_step_takes_the_fitting_item_with_the_largest_dot_product(demands):
     for items in dot_product_packing(demands, capacity):
         room = np.ones(3)
         for item in items:
-            scores = {other: shares.mean(axis=0) * shares[other] @ room for other in waiting if all(shares[other] <= room)}
+            fitting = [other for other in waiting if all(shares[other] <= room)]
+            scores = {other: shares.mean(axis=0) * shares[other] @ room for other in fitting}
             assert scores[item] == pytest.approx(max(scores.values()))
             waiting.remove(item)
             room -= shares[item]
@@ -121,13 +123,16 @@ def test_each_step_takes_the_fitting_item_with_the_largest_dot_product(demands):
 def test_instruction_examples_keep_all_three_limits_and_their_masks(spark, tokenizer):
     # The prompts and answers are made up for the test.
     rng, limits = random.Random(3), Limits(tokens=96, segments=4, loss_tokens=40)
-    examples = [(n, corpus.prose(n, rng.choice([0, 2, 9, 50])), corpus.prose(-n, rng.randint(0, 15))) for n in range(150)]
+    examples = [
+        (n, corpus.prose(n, rng.choice([0, 2, 9, 50])), corpus.prose(-n, rng.randint(0, 15))) for n in range(150)
+    ]
     examples.append((150, None, None))
     table = shop.table(spark, "doc_id long, question string, text string", *examples)
     rows = pack_examples(table, limits, prompt="question").collect()
 
     prompts, answers = ({row[0]: tokenizer.encode(row[at] or "").ids for row in examples} for at in (1, 2))
-    assert placed_tokens(rows, "<u4") == Counter((n, *t) for n in prompts for t in enumerate(prompts[n] + answers[n] + [0]))
+    expected = Counter((n, *token) for n in prompts for token in enumerate([*prompts[n], *answers[n], 0]))
+    assert placed_tokens(rows, "<u4") == expected
     for row in rows:
         mask = [at >= len(prompts[s.doc_id]) for s in row.segments for at in range(s.start, s.start + s.length)]
         length = row.n_tokens if row.n_tokens in (1, 2, 4, 8, 16, 32, 64) else 96
@@ -149,7 +154,7 @@ def test_a_block_beyond_one_window_loses_nothing(awkward, tokenizer, monkeypatch
     assert placed_tokens(rows, "<u4") == expected_tokens(corpus.AWKWARD, tokenizer, 0)
 
 
-def test_pieces_have_the_checksums_of_their_ids_and_leave_little_padding(spark, larger_sample_dir, sample_texts, tokenizer):
+def test_pieces_have_the_right_checksums_and_little_padding(spark, larger_sample_dir, sample_texts, tokenizer):
     pieces = jobs.packed_pieces(spark, larger_sample_dir).toPandas().sort_values("start")
     assert set(pieces.doc_id) == set(sample_texts)
     for doc_id, own in pieces.groupby("doc_id"):

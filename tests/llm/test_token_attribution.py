@@ -63,4 +63,5 @@ def test_job_counts_every_paragraph_and_every_token(spark, larger_sample_dir, sa
 def test_awkward_rows_each_get_their_total(awkward, no_documents, tokenizer):
     totals = attribute_tokens(awkward).where("section_no IS NULL").select("doc_id", "doc_tokens").collect()
     assert totals == [(doc_id, len(tokenizer.encode(text or "").ids)) for doc_id, text in corpus.AWKWARD]
+    assert attribute_tokens(awkward.where("text IS NULL")).collect() == [(1, None, None, None, None, 0, 0, 0, 0)]
     assert attribute_tokens(no_documents).collect() == []
