@@ -14,9 +14,11 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from pricewright.llm.batches import ROWS_PER_BATCH, in_parts, weigh_text
+
 BYTE_BPE_FILE = "byte_bpe_50k.json"
 MAX_VOCABULARY_BYTES = 64 << 20
-# The more text is encoded together, the more of its words repeat; it takes about eight times its size in memory.
+# The more text is encoded together, the more of its words repeat; it takes about six times its size in memory.
 ENCODED_BYTES = 32 << 20
 SPACE = ord(" ")
 # Whether a character that starts with a byte is certainly no whitespace, in any script.
@@ -34,16 +36,26 @@ def share_vocabulary(spark: SparkSession, path: str | None, default_name: str) -
     return spark.sparkContext.broadcast(file.read_bytes())
 
 
-def _words(texts: Sequence[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
+def _words(texts: Sequence[bytes]) -> tuple[pa.StringArray, np.ndarray]:
     """All words, each with the space before it, and the number of words before each text and after the last."""
     joined, starts = b"".join(texts), np.cumsum([0, *map(len, texts)])
     data, begins = np.frombuffer(joined, np.uint8), np.zeros(len(joined) + 1, bool)
     before = np.flatnonzero(data[1:-1] == SPACE)
     begins[1:][before] = (data[before] != SPACE) & STARTS_VISIBLY[data[2:][before]]
     begins[starts - 1], begins[starts] = False, True
-    bounds = np.flatnonzero(begins)
-    words = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(joined))
-    return words.dictionary_encode(), np.searchsorted(bounds, starts)
+    bounds = np.flatnonzero(begins).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(joined))
+    return words, np.searchsorted(bounds, starts)
+
+
+def _encode_each(words: pa.StringArray, encode: Callable[[str], Iterable[int]]) -> pa.ListArray:
+    order = pc.sort_indices(words)
+    ids, ends = array("I"), array("i", [0])
+    for start in range(0, len(words), ROWS_PER_BATCH):
+        for word in words.take(order[start : start + ROWS_PER_BATCH]).to_numpy(zero_copy_only=False):
+            ids.extend(encode(word))
+            ends.append(len(ids))
+    return pa.ListArray.from_arrays(np.asarray(ends), np.asarray(ids)).take(pc.sort_indices(order))
 
 
 def encode_by_words(texts: Sequence[bytes], encode: Callable[[str], Iterable[int]]) -> list[np.ndarray]:
@@ -51,15 +63,15 @@ def encode_by_words(texts: Sequence[bytes], encode: Callable[[str], Iterable[int
 
     Texts are only cut before a single space that a visible character follows, and no token reaches across that.
     """
-    words, firsts = _words(texts)
-    order = pc.sort_indices(words.dictionary)
-    ids, ends = array("I"), array("q", [0])
-    for word in words.dictionary.take(order).to_numpy(zero_copy_only=False):
-        ids.extend(encode(word))
-        ends.append(len(ids))
-    per_word = pa.LargeListArray.from_arrays(np.asarray(ends), np.asarray(ids)).take(pc.sort_indices(order))
-    in_order = per_word.take(words.indices)
-    return np.split(in_order.values.to_numpy(), in_order.offsets.to_numpy()[firsts[1:]])[:-1]
+    if not texts:
+        return []
+    words, firsts_by_part = zip(*map(_words, in_parts(texts, weigh_text)))
+    words = pa.concat_arrays(words).dictionary_encode()
+    per_word, unread, encoded = _encode_each(words.dictionary, encode), words.indices, []
+    for firsts in firsts_by_part:
+        ids, unread = per_word.take(unread[: firsts[-1]]), unread[firsts[-1] :]
+        encoded += np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[firsts[1:-1]])
+    return encoded
 
 
 class BytePairEncoder:
