@@ -21,7 +21,7 @@ TERM = re.compile(
           | [rbfuRBFU@]{0,2} (?P<quote>["'`]) (?P<quoted>(?:\\.|(?!(?P=quote))[^\\\n])*) (?P=quote)
           | \$\{ (?P<reference>[\w.]+) \}
           # A word that begins an assignment of its own, as in "login: password=x", is no value.
-          | (?! (?<=[ \t]) [\w.$-]+ (?:[ \t]+= | =[^=\s] | :\s) )
+          | (?! (?<=[\s(]) [\w.$-]+ (?:[ \t]+= | =[^=\s] | :\s) )
             (?P<bare>(?:(?![?&]\w+=)[^\s"'`,;()<>\[\]{}])+) (?P<call>[(\[])? )""",
     re.VERBOSE,
 )
@@ -80,7 +80,12 @@ def _lex(text: str, at: int, end: int, constants: dict[str, Assignment]) -> Iter
     while target := TARGET.search(text, at, end):
         assignment, at = Assignment(target[target.lastindex].lstrip("$-")), target.end()
         term = TERM.match(text, at, end)
-        while term and not term["call"]:
+        while term:
+            if term["call"]:
+                # In a chain such as "a=b=c=(" only the last name can still get a value, so lexing resumes there.
+                chain = term["bare"].rstrip(":=")
+                at = term.start("bare") + max(chain.rfind(":"), chain.rfind("=")) + 1
+                break
             at, name = term.end(), term["reference"] or (term["bare"] or "").lstrip("$*")
             if name in constants:
                 assignment.add_source(constants[name])

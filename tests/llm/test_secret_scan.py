@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import time
 
 import pytest
 
@@ -36,6 +37,9 @@ def flagged(text: str) -> list[str]:
         ('a = "made"\nb = a + "-up"\nunused = "made-up-0"\npassword = b + "-77"', ["made", "-up", "-77"]),
         ('SEED=made-up-77\nSECRET=${SEED}\nx = "up-88"\ntoken = f"made-{x}"', ["made-up-77", "up-88", "made-{x}"]),
         ('x = "made-up-old"\nx = "made-up-new"\npassword = x\nx = "made-up-late"', ["made-up-new"]),
+        ('db = connect(host="db1", password="made-up-1")', ["made-up-1"]),
+        ('old=password=("made-up-1")', ["made-up-1"]),
+        ('LOGIN=(password="made-up-1")\nDB=(\n pwd = "made-up-2")', ["made-up-1", "made-up-2"]),
         ('password = os.getenv("DB_PASSWORD")\nsecret = vault["path1/name"]\ntoken = next_token', []),
         ('password = "<your password>"\nsecret = "${FROM_ENV}"\ntoken = "[SECRET]"\npwd = ""', []),
         ('password_file = "/etc/app/pass1"\npublic_key = "made-up-1"\ntokenizer = "byte-bpe-50k"', []),
@@ -51,6 +55,13 @@ def test_lexing_copes_with_very_long_repetitions(unit):
     assert flagged(unit * 50_000 + '\n;\npassword = "made-up-1"')[-1:] == ["made-up-1"]
 
 
+@pytest.mark.parametrize("chain", ["a:" * 20_000 + "(", "a=" * 20_000 + "f["], ids=["colons", "equals"])
+def test_a_long_chain_that_ends_in_a_call_is_read_once(chain):
+    start = time.process_time()
+    assert flagged(chain + 'password = "made-up-1"') == ["made-up-1"]
+    assert time.process_time() - start < 5
+
+
 def test_rule_spans_are_those_of_the_plain_patterns(spark):
     parts = ["token", "API_key", "paſſword", "PassWd", *" :=\"'", "AKIA", "ABCDEFG", "0123abcd", "🌫", "\n"]
     rng = random.Random(5)
