@@ -6,14 +6,17 @@ from pyspark.sql import functions as F
 from pricewright.operators import sheets
 from pricewright.operators.scenarios import price_list_conflicts
 from pricewright.plans.inputs import Inputs
-from pricewright.sources import formats, workbooks
+from pricewright.sources import files, formats, workbooks
 from pricewright.sources.scratch import cached, output_folder
 
 
 def validate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each uploaded workbook whether it can be used, and why not."""
-    uploads = workbooks.uploads_as_files(Inputs(spark, data_dir).table("workbook_files"))
-    verdicts = sheets.judge_workbooks(sheets.type_workbook_records(workbooks.decode_workbooks(uploads)))
+    inputs = Inputs(spark, data_dir)
+    uploads = workbooks.uploads_as_files(inputs.table("workbook_files"))
+    # Workbooks are compressed already, so their table is about as large as they are.
+    records = workbooks.decode_workbooks(uploads, files.stored_bytes(spark, inputs.path("workbook_files")))
+    verdicts = sheets.judge_workbooks(sheets.type_workbook_records(records))
     return verdicts.select("file_id", "status", "sheet_count", "missing_columns")
 
 

@@ -91,6 +91,11 @@ def has_content(spark: SparkSession, path: str) -> bool:
     return exists(spark, path) and not _filled_files(spark, path).isEmpty()
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all visible files at or below a path. No content is read."""
+    return _filled_files(spark, path).agg(F.sum("length")).first()[0] or 0
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """Text that changes when a file at or below a path is added, removed or rewritten. No content is read."""
     if not exists(spark, path):

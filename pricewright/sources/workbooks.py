@@ -187,15 +187,34 @@ def _decode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_pylist(decoded, _DECODED_ARROW)
 
 
-def decode_workbooks(workbooks: DataFrame) -> DataFrame:
-    """The ``DECODED`` records of workbook files. A file above one task's fair share is read by several tasks."""
-    total_bytes = workbooks.agg(F.sum("length")).collect()[0][0] or 0
+def _shares(workbooks: DataFrame, readers: Column) -> DataFrame:
+    """One row for each of a file's readers."""
+    counted = workbooks.select("file_id", "file_name", "content", readers.cast("int").alias("readers"))
+    return counted.withColumn("reader", F.explode(F.sequence(F.lit(0), F.col("readers") - 1)))
+
+
+def _dealt_shares(workbooks: DataFrame, tasks: int, task_bytes: int) -> DataFrame:
+    """Shares of about ``task_bytes``, of which those of one file go to different tasks."""
+    shares = _shares(workbooks, F.least(F.floor(F.col("length") / task_bytes) + 1, F.lit(MAX_READERS_PER_FILE)))
+    return shares.repartitionById(tasks, F.pmod(F.hash("file_id").cast("bigint") + F.col("reader"), tasks).cast("int"))
+
+
+def decode_workbooks(workbooks: DataFrame, total_bytes: int | None = None) -> DataFrame:
+    """The ``DECODED`` records of workbook files. A file above one task's fair share is read by several tasks.
+
+    If the scan has a full task for every core, only such files are shuffled, and the others are decoded where they
+    are read. A rough ``total_bytes`` spares the pass that adds up the lengths; it affects only where files are decoded.
+    """
+    if total_bytes is None:
+        # The filter lets the optimiser drop a folder's search for zero-byte files from this pass.
+        total_bytes = workbooks.where(F.col("length") > 0).agg(F.sum("length")).collect()[0][0] or 0
     fair_share = total_bytes / workbooks.sparkSession.sparkContext.defaultParallelism
     task_bytes = math.ceil(min(max(fair_share, MIN_TASK_BYTES), MAX_TASK_BYTES))
     tasks = max(math.ceil(total_bytes / task_bytes), 1)
-    readers = F.least(F.floor(F.col("length") / task_bytes) + 1, F.lit(MAX_READERS_PER_FILE)).cast("int")
-    shares = workbooks.select("file_id", "file_name", "content", readers.alias("readers")).withColumn(
-        "reader", F.explode(F.sequence(F.lit(0), F.col("readers") - 1))
-    )
-    task = F.pmod(F.hash("file_id").cast("bigint") + F.col("reader"), tasks).cast("int")
-    return shares.repartitionById(tasks, task).mapInArrow(_decode_batches, DECODED)
+    if fair_share < MAX_TASK_BYTES:
+        shares = _dealt_shares(workbooks, tasks, task_bytes)
+    else:
+        oversized = F.col("length") > task_bytes
+        in_place = _shares(workbooks.where(~oversized), F.lit(1))
+        shares = in_place.union(_dealt_shares(workbooks.where(oversized), tasks, task_bytes))
+    return shares.mapInArrow(_decode_batches, DECODED)

@@ -22,6 +22,7 @@ class Traffic:
     def __init__(self) -> None:
         self.rows_by_location: Counter[str] = Counter()
         self.rows_written = 0
+        self.rows_shuffled = 0
 
     def rows_read(self, name: str = "") -> int:
         return sum(rows for location, rows in self.rows_by_location.items() if name in location)
@@ -43,6 +44,7 @@ def traffic(spark: SparkSession) -> Iterator[Traffic]:
     for event in events:
         if event["Event"] == "SparkListenerTaskEnd" and "Task Metrics" in event:
             found.rows_written += event["Task Metrics"]["Output Metrics"]["Records Written"]
+            found.rows_shuffled += event["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"]
             for counter in event["Task Info"]["Accumulables"]:
                 if counter["ID"] in locations:
                     found.rows_by_location[locations[counter["ID"]]] += int(counter["Update"])

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from pricewright import schemas
 from pricewright.plans import ingestion, runs, streams
 from pricewright.plans.stages import PricingRun
-from pricewright.sources import files
+from pricewright.sources import files, workbooks
 from pricewright.sources.workbooks import WorkbookFolder, decode_workbooks
 from pricewright.sources.xlsx import PIECE_BYTES, Workbook, column_number, plain_number
 from pricewright.streaming.feeds import catch_up
 from pricewright.streaming.workbooks import WorkbookInbox
 from tests import shop
 from tests.compare import assert_same, by_sql
+from tests.events import traffic
 from tests.shop import HEADERS
 from tests.xlsx_files import MAIN, sheet_of, uploads, workbook
 
@@ -171,6 +172,29 @@ def test_a_large_workbook_is_shared_between_tasks_without_losing_or_doubling_row
     assert rows.select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_a_folder_that_fills_every_core_shuffles_only_its_oversized_workbooks(
+    spark, larger_sample_dir, tmp_path, monkeypatch
+):
+    folder = workbooks.unpack_uploads(spark.read.parquet(f"{larger_sample_dir}/workbook_files.parquet"), str(tmp_path))
+    found = WorkbookFolder(spark, folder).read()
+    expected = decode_workbooks(found).collect()
+    sizes = sorted(file.stat().st_size for file in tmp_path.glob("*.xlsx"))
+    task_bytes = sizes[-4]
+    monkeypatch.setattr(workbooks, "MAX_TASK_BYTES", task_bytes)
+    with traffic(spark) as moved:
+        records = decode_workbooks(found, task_bytes * spark.sparkContext.defaultParallelism).collect()
+    # Every reader of a file sends the same report, so only data rows must be equal in number too.
+    assert set(records) == set(expected)
+    assert sum(row.row_no is not None for row in records) == sum(row.row_no is not None for row in expected)
+    assert 0 < moved.rows_shuffled == sum(size // task_bytes + 1 for size in sizes if size > task_bytes)
+
+
+def test_validation_reads_the_uploads_once(spark, upload_dir):
+    with traffic(spark) as moved:
+        verdicts = ingestion.validate_workbooks(spark, upload_dir).collect()
+    assert moved.rows_read("workbook_files") < 2 * len(verdicts)
+
+
 def test_workbooks_give_the_same_panel_as_a_table_of_their_lines(spark, tmp_path):
     # A spreadsheet cannot tell empty text or NaN from an empty cell.
     lines = [
