@@ -2,7 +2,8 @@
 
 A bucket may hold a third of the corpus, be it copies or unlike texts with a passage in common, so its pairs are never
 listed. Each member is compared with one pivot, which joins the copies at linear cost. Where that leaves a bucket in
-several components, a prefix filter finds every pair across them that can still reach the threshold.
+several components, a prefix filter finds every pair across them that can still reach the threshold. If those are many,
+a share of them goes first: one link joins two components, and all their other pairs then need no comparison.
 """
 
 from collections.abc import Callable, Iterator
@@ -10,7 +11,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
@@ -22,6 +23,9 @@ from pricewright.operators.skew import salted_join
 from pricewright.sources.scratch import Store, materialize, workspace
 
 SKETCH = StructType().add("n_shingles", LongType()).add("buckets", ArrayType(LongType()))
+# How many rows the prefix join may give per row that goes in, and how fast that allowance grows from pass to pass.
+MEETINGS_PER_PREFIX = 32
+ALLOWANCE_GROWTH = 8
 
 
 def _sketches(corpus: DataFrame, similarity: Similarity, seed: int) -> DataFrame:
@@ -112,9 +116,27 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     return ranked.where(100 * F.col("reach") >= percent * F.col("size"))
 
 
-def _prefix_pairs(prefixes: DataFrame) -> DataFrame:
-    """Pairs across components that meet in their prefixes. The leading component is never joined with itself."""
-    smaller = prefixes.where(F.col("reach") >= F.col("size")).select(
+def _may_be_smaller() -> Column:
+    """Whether a prefix row reaches sets that are at least as large as its own."""
+    return F.col("reach") >= F.col("size")
+
+
+def _meetings_per_prefix(prefixes: DataFrame) -> float:
+    """The rows that the join of ``_prefix_pairs`` would give per prefix row, worked out from counts alone."""
+    follows = ~F.col("leads")
+    with_followers = F.count("*").cast("double") * F.count_if(_may_be_smaller() & follows)
+    with_leaders = F.count_if(follows).cast("double") * F.count_if(_may_be_smaller() & ~follows)
+    counts = prefixes.groupBy("shingle").agg((with_followers + with_leaders).alias("met"), F.count("*").alias("rows"))
+    return counts.agg(F.sum("met") / F.sum("rows")).first()[0] or 0.0
+
+
+def _prefix_pairs(prefixes: DataFrame, share: float = 1.0) -> DataFrame:
+    """Pairs across components that meet in their prefixes, for a ``share`` of the documents on their smaller side.
+
+    The leading component is never joined with itself.
+    """
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(2**52)) / 2**52 < share
+    smaller = prefixes.where(_may_be_smaller() & drawn).select(
         "shingle", "leads", F.struct("doc_id", "component_id", "size", "reach").alias("other")
     )
     meets = F.when(F.col("leads"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
@@ -128,6 +150,22 @@ def _prefix_pairs(prefixes: DataFrame) -> DataFrame:
     return met.select("doc_id", F.col("other.doc_id").alias("other_id")).distinct()
 
 
+def _settled(
+    components: DataFrame, sets: DataFrame, candidates: DataFrame, similarity: Similarity, store: Store
+) -> DataFrame:
+    """Add every link between the components of ``sets``. The last pass always takes all pairs that are still open."""
+    allowance = MEETINGS_PER_PREFIX
+    while True:
+        prefixes = store(_prefixes(sets, similarity.percent))
+        meetings = _meetings_per_prefix(prefixes)
+        if meetings:
+            links = _confirmed(store(_prefix_pairs(prefixes, allowance / meetings)), candidates, similarity)
+            components = connected_components(components.union(store(links)), store)
+        if meetings <= allowance:
+            return components
+        sets, allowance = store(_with_components(sets.drop("component_id"), components)), allowance * ALLOWANCE_GROWTH
+
+
 def _components(corpus: DataFrame, sketches: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     members = store(_members(sketches))
     candidates = store(corpus.join(members.select("doc_id").distinct().hint("shuffle_hash"), "doc_id", "left_semi"))
@@ -135,9 +173,7 @@ def _components(corpus: DataFrame, sketches: DataFrame, similarity: Similarity,
     components = connected_components(links, store)
 
     sets = store(_distinct_sets(_unsettled(members, components), candidates, similarity))
-    pairs = store(_prefix_pairs(store(_prefixes(sets, similarity.percent))))
-    further_links = store(_confirmed(pairs, candidates, similarity))
-    return connected_components(components.union(further_links), store)
+    return _settled(components, sets, candidates, similarity, store)
 
 
 def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), seed: int = 42) -> DataFrame:

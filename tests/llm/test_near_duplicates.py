@@ -78,6 +78,32 @@ def test_components_are_those_of_comparing_all_pairs(spark, tangle, width, perce
     assert components_of(spark, tangle, Similarity(width, percent)) == expected
 
 
+def test_no_link_is_lost_when_the_pairs_take_several_passes(spark, tangle, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "MEETINGS_PER_PREFIX", 0.05)
+    monkeypatch.setattr(near_duplicates, "ALLOWANCE_GROWTH", 10_000)
+    assert components_of(spark, tangle, Similarity(2, 80)) == brute_force.near_duplicate_components(tangle, 2, 80)
+
+
+def test_two_large_groups_that_link_across_are_joined_without_listing_their_pairs(spark, monkeypatch):
+    similarity, group, compared = Similarity(2, 80), 1000, []
+    texts = [(doc_id, " ".join([*corpus.words(1, 40), f"end{doc_id}"]).encode()) for doc_id in range(2 * group)]
+    candidates = shop.table(spark, "doc_id long, text binary", *texts)
+    placed = candidates.select("doc_id", (F.col("doc_id") % 2).alias("component_id"), F.lit(1).alias("centrality"))
+    confirmed = near_duplicates._confirmed
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return confirmed(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", counted)
+    with workspace(spark) as store:
+        sets = store(near_duplicates._distinct_sets(placed, candidates, similarity))
+        apart = store(placed.where("doc_id > 1").drop("centrality"))
+        found = near_duplicates._settled(apart, sets, candidates, similarity, store).collect()
+    assert sorted(found) == [(doc_id, 0) for doc_id in range(1, 2 * group)]
+    assert sum(compared) < group**2 / 10
+
+
 def test_the_prefix_filter_alone_loses_no_link(spark, tangle):
     similarity = Similarity(2, 80)
     texts = {doc_id: (text or "").encode() for doc_id, text in tangle.items()}
