@@ -88,11 +88,15 @@ def exact_duplicates(docs: DataFrame, first_digit: int = FIRST_DIGIT_BYTES, grow
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """Exactly one row of each group of ``exact_duplicates``, with all its columns, even if ids are null or repeat."""
+    """Exactly one row of each group of ``exact_duplicates``, with all its columns, even if ids are null or repeat.
+
+    Each task keeps one of a row's repeats before the shuffle, so however many there are, they gather nowhere.
+    """
     verdicts = exact_duplicates(docs).where("kept")
-    staying = verdicts.select(record(id=F.col("doc_id"), text=F.col("text_sha256")).alias("key"))
+    staying = verdicts.select(record(id=F.col("doc_id"), text=F.col("text_sha256")).alias("key")).distinct()
     # The digest only tells apart rows that share an id.
     key = record(id=F.col("doc_id").cast("long"), text=F.sha2(_normalised(whole_text()), 256))
     rows = docs.select(key.alias("key"), F.length(whole_text()).alias("n_chars"), F.struct("*").alias("row"))
     place = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("n_chars")))
-    return rows.join(staying, "key", "left_semi").withColumn("place", place).where("place = 1").select("row.*")
+    # The optimiser would move a semi join below the window, and with it the shuffle.
+    return rows.withColumn("place", place).where("place = 1").join(staying, "key").select("row.*")

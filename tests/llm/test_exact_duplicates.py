@@ -60,3 +60,14 @@ def test_a_third_of_all_rows_may_be_one_text(spark):
 
 def test_no_documents_give_no_groups(no_documents):
     assert drop_exact_duplicates(no_documents).collect() == []
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_repeats_of_a_row_are_thinned_out_before_they_are_shuffled(spark):
+    doc_id = F.when(F.col("id") % 3 == 0, F.lit(7)).cast("long").alias("doc_id")
+    repeats = spark.range(3000, numPartitions=4).select(doc_id, F.concat(F.lit("text "), F.col("id") % 2).alias("text"))
+    kept = drop_exact_duplicates(repeats)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    below_the_thinning = plan.split(", 1, Partial")[1].split("Range")[0]
+    assert "Exchange" not in below_the_thinning
+    assert sorted(kept.collect()) == [(7, "text 0"), (7, "text 1")]
