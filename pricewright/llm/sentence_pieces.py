@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructType
 from sentencepiece import SentencePieceProcessor
 
 from pricewright.llm.arrays import computed_once
@@ -19,6 +19,7 @@ from pricewright.llm.viterbi import StreamingViterbi, merge_gain, unigram_gain
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
 DECODED_ROWS = 256
+ROUND_TRIP = StructType().add("ids", ArrayType(IntegerType())).add("lossless", BooleanType())
 
 
 class Vocabulary:
@@ -57,6 +58,16 @@ class Vocabulary:
         return pa.array([spelled.get(id_, b"") for id_ in range(max(spelled) + 1)])
 
 
+def _spaced(text: Column) -> Column:
+    return F.when(text == "", text).otherwise(F.concat(F.lit(" "), text)).cast("binary")
+
+
+def _spelled(ids: pa.ListArray, spellings: pa.Array) -> list[bytes | None]:
+    """The bytes that each list of ids stands for. The array must not be a slice of another."""
+    pieces = pa.ListArray.from_arrays(ids.offsets, spellings.take(ids.values), mask=ids.is_null())
+    return pc.binary_join(pieces, b"").to_pylist()
+
+
 class PieceCodec:
     """Column functions between texts and the ids of one SentencePiece model file.
 
@@ -76,8 +87,31 @@ class PieceCodec:
             encode = Vocabulary(model.value).encoder()
             return lambda part: [ids.view(np.int32) for ids in encode_by_words(part, encode)]
 
-        spaced = F.when(text == "", text).otherwise(F.concat(F.lit(" "), text))
-        return part_function(prepare, ArrayType(IntegerType()), ENCODED_BYTES)(spaced.cast("binary"))
+        return part_function(prepare, ArrayType(IntegerType()), ENCODED_BYTES)(_spaced(text))
+
+    def round_trip(self, text: Column) -> Column:
+        """A struct of a text's ``ids`` and ``lossless``: whether they decode to its bytes. The text must not be null.
+
+        Both ways run in one Python worker, where ``decode(encode(text))`` with the ids kept would take two per task.
+        """
+        model = self._model
+
+        def prepare() -> Callable[[list[bytes]], list[tuple]]:
+            vocabulary = Vocabulary(model.value)
+            encode, spellings = vocabulary.encoder(), vocabulary.spellings()
+
+            def decoded(encoded: list[np.ndarray]) -> Iterator[bytes]:
+                for start in range(0, len(encoded), DECODED_ROWS):
+                    ids = pa.array(encoded[start : start + DECODED_ROWS], pa.list_(pa.int32()))
+                    yield from _spelled(ids, spellings)
+
+            def there_and_back(part: list[bytes]) -> list[tuple]:
+                encoded = [ids.view(np.int32) for ids in encode_by_words(part, encode)]
+                return [(ids, back == given) for ids, back, given in zip(encoded, decoded(encoded), part)]
+
+            return there_and_back
+
+        return part_function(prepare, ROUND_TRIP, ENCODED_BYTES)(_spaced(text))
 
     def decode(self, ids: Column) -> Column:
         """The text of an array of ids, or null if it is null or holds a null.
@@ -92,9 +126,7 @@ class PieceCodec:
             for batch in batches:
                 spellings = spellings or Vocabulary(model.value).spellings()
                 for start in range(0, len(batch), DECODED_ROWS):
-                    part = pa.concat_arrays([batch[start : start + DECODED_ROWS]])
-                    pieces = pa.ListArray.from_arrays(part.offsets, spellings.take(part.values), mask=part.is_null())
-                    joined = pc.binary_join(pieces, b"").to_pylist()
+                    joined = _spelled(pa.concat_arrays([batch[start : start + DECODED_ROWS]]), spellings)
                     spelled = [raw and raw.removeprefix(b" ").decode(errors="replace") for raw in joined]
                     yield pa.array(spelled, pa.string())
 
@@ -104,9 +136,8 @@ class PieceCodec:
 def encode_pieces(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """For each row ``doc_id``, its ``ids``, ``n_pieces``, and ``lossless``: whether decoding gives the text back.
 
-    A null or empty text has no ids. The decoding only runs if ``lossless`` is used.
+    A null or empty text has no ids.
     """
     codec = PieceCodec(docs.sparkSession, model_path)
-    encoded = computed_once(texts(docs), ids=codec.encode(F.col("text")))
-    lossless = codec.decode(F.col("ids")) == F.col("text")
-    return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_pieces"), lossless.alias("lossless"))
+    encoded = computed_once(texts(docs), trip=codec.round_trip(F.col("text")))
+    return encoded.select("doc_id", "trip.ids", F.size("trip.ids").cast("long").alias("n_pieces"), "trip.lossless")
