@@ -74,13 +74,17 @@ class TrainingProfile:
         """The numeric features as z-scores; null if there were no training rows."""
         return {name: (F.col(name) - F.lit(mean)) / self.scales[name] for name, mean in self.means.items()}
 
-    def assemble_features(self) -> Column:
-        """The z-scores and then the market indicators, as an MLlib vector. A missing value becomes NaN.
+    def encode_features(self) -> list[Column]:
+        """The z-scores and then the market indicators. A missing value becomes NaN.
 
         Single precision drops the last digits, which depend on the order in which prices were added up.
         """
         scaled = [F.coalesce(value, F.lit(float("nan"))) for value in self.scale_features().values()]
-        return array_to_vector(F.array(*scaled, *encode_country(self.countries)).cast("array<float>"))
+        return [value.cast("float") for value in [*scaled, *encode_country(self.countries)]]
+
+    def assemble_features(self) -> Column:
+        """The encoded features as an MLlib vector."""
+        return array_to_vector(F.array(*self.encode_features()))
 
 
 def feature_matrix(split: TimeSplit, markets: int) -> DataFrame:

@@ -12,7 +12,7 @@ from pricewright.models.evaluation import holdout_mae, mae, rmse, rolling_mean_p
 from pricewright.models.features import TrainingProfile
 from pricewright.models.linear import LinearModel
 from pricewright.models.storage import measure_and_save
-from pricewright.models.training import TrainedModel, boosted_trees, fit_demand_model, random_forest, trainer
+from pricewright.models.training import TrainedModel, boosted_trees, fit_demand_model, fit_forest, trainer
 from pricewright.operators.holdout import TimeSplit
 from pricewright.schemas import BOOLEAN, DATE, DOUBLE, INT, LONG, TEXT, record
 from pricewright.session import side_by_side
@@ -65,7 +65,7 @@ def tune(split: TimeSplit, settings: Settings, depths: Sequence[int], rates: Seq
             "chosen": False,
         }
 
-    with trainer(inner) as train:
+    with trainer(inner, settings) as train:
         trials = side_by_side(spark, [partial(try_out, *pair) for pair in product(sorted(depths), sorted(rates))])
     winner = min(trials, key=lambda trial: trial["validation_mae"] or 0.0)
     best = replace(settings, max_depth=winner["max_depth"], learning_rate=winner["learning_rate"])
@@ -103,8 +103,8 @@ def compare_learners(split: TimeSplit, settings: Settings) -> DataFrame:
         "constant": lambda: holdout.withColumn("prediction", F.lit(training_mean)),
         "rolling_mean": lambda: holdout.withColumn("prediction", rolling_mean_prediction()),
         "linear": lambda: LinearModel.fit(split).predict(holdout),
-        "random_forest": lambda: train(random_forest(settings)).predict(holdout),
-        "boosted_trees": lambda: train(boosted_trees(settings)).predict(holdout),
+        "random_forest": lambda: fit_forest(split, settings).predict(holdout),
+        "boosted_trees": lambda: fit_demand_model(split, settings).predict(holdout),
     }
 
     def measure(learner: str) -> Row:
@@ -113,8 +113,7 @@ def compare_learners(split: TimeSplit, settings: Settings) -> DataFrame:
         scored = predictors[learner]()
         return scored.agg(F.lit(learner).alias("learner"), *figures, rmse(prediction).alias("rmse_log")).collect()[0]
 
-    with trainer(split) as train:
-        results = side_by_side(spark, [partial(measure, learner) for learner in predictors])
+    results = side_by_side(spark, [partial(measure, learner) for learner in predictors])
     ranked = enumerate(sorted(results, key=lambda result: (result.mae_log or 0.0, result.learner)), start=1)
     return small_table(spark, [{**result.asDict(), "mae_rank": rank} for rank, result in ranked], LEARNERS)
 

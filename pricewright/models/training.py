@@ -1,21 +1,22 @@
-"""Fitting tree ensembles with MLlib."""
+"""Fitting tree ensembles, which MLlib then scores and saves."""
 
 import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Model
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.models.base import DemandModel
+from pricewright.models.boosting import binned
 from pricewright.models.features import FEATURES, TARGET, TrainingProfile
 from pricewright.operators.holdout import TimeSplit
 from pricewright.schemas import SERIES_DAY
 from pricewright.settings import DEFAULTS, Settings
-from pricewright.sources.scratch import cached, shared_folder
+from pricewright.sources.scratch import cached
 
 # Every tree level is a job of its own, in which starting a task costs about as much as scanning this many rows.
 TASK_OVERHEAD_ROWS = 25_000
@@ -64,25 +65,32 @@ def random_forest(settings: Settings = DEFAULTS) -> RandomForestRegressor:
     )
 
 
-@contextmanager
-def trainer(split: TimeSplit, features: Sequence[str] = FEATURES) -> Iterator[Callable[[Estimator], TrainedModel]]:
-    """Profile and encode all training rows of a split once, for any number of fits. No row may be incomplete.
+def fit_forest(split: TimeSplit, settings: Settings = DEFAULTS) -> TrainedModel:
+    """A random forest on all training rows. No row may be incomplete.
 
-    MLlib draws its bin edges from a seeded sample of each partition. Placement and order therefore depend on the rows
-    alone, and the model is the same on a cluster of any size.
+    MLlib draws its samples partition by partition. Placement and order therefore depend on the rows alone, and the
+    model is the same on a cluster of any size.
     """
-    profile = TrainingProfile.of(split, features).require_rows()
-    # Boosting checkpoints its predictions there, so that a lost executor costs a few rounds rather than all.
-    shared_folder(split.panel.sparkSession)
+    profile = TrainingProfile.of(split).require_rows()
     tasks = math.ceil(max(math.sqrt(profile.rows / TASK_OVERHEAD_ROWS), profile.rows / MAX_ROWS_PER_TASK))
     placed = split.train.repartition(tasks, *SERIES_DAY).sortWithinPartitions(*SERIES_DAY)
     with cached(placed.select(profile.assemble_features().alias("features"), F.col(TARGET).alias("label"))) as examples:
-        yield lambda learner: TrainedModel(learner.fit(examples), profile, features)
+        return TrainedModel(random_forest(settings).fit(examples), profile)
+
+
+@contextmanager
+def trainer(
+    split: TimeSplit, settings: Settings = DEFAULTS, features: Sequence[str] = FEATURES
+) -> Iterator[Callable[[GBTRegressor], TrainedModel]]:
+    """Profile and bin all training rows of a split once, for any number of boosted fits. No row may be incomplete."""
+    profile = TrainingProfile.of(split, features).require_rows()
+    with binned(split.train, profile.rows, profile.encode_features(), settings) as rows:
+        yield lambda learner: TrainedModel(rows.boost(learner), profile, features)
 
 
 def fit_demand_model(
     split: TimeSplit, settings: Settings = DEFAULTS, features: Sequence[str] = FEATURES
 ) -> TrainedModel:
     """One boosted-tree model of log demand for all products."""
-    with trainer(split, features) as train:
+    with trainer(split, settings, features) as train:
         return train(boosted_trees(settings))

@@ -1,5 +1,6 @@
 """Starting a Spark session and sharing it between jobs."""
 
+import math
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -16,6 +17,9 @@ SESSION_DEFAULTS = {
     # One batch of a stream generates more classes than the default cache holds, and would compile them all again.
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
+# Fewer rows are not worth a task of their own; more would not be sorted or grouped in a few hundred megabytes.
+MIN_ROWS_PER_TASK = 100_000
+MAX_ROWS_PER_TASK = 1_000_000
 
 
 def build_session(master: str | None = None, config: dict[str, str] | None = None) -> SparkSession:
@@ -29,6 +33,15 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(spark: SparkSession, rows: int, max_rows_per_task: int | None = None) -> int:
+    """How many tasks keep each one's share of the rows bounded. Beyond one per core, they come in full waves."""
+    cores = spark.sparkContext.defaultParallelism
+    needed = math.ceil(rows / (max_rows_per_task or MAX_ROWS_PER_TASK))
+    if needed > cores:
+        return cores * math.ceil(needed / cores)
+    return max(needed, min(math.ceil(rows / MIN_ROWS_PER_TASK), cores), 1)
+
+
 def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions at once, so that one uses the cores that another leaves idle."""
     in_callers_job_group = inheritable_thread_target(spark)
