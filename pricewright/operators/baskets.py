@@ -1,26 +1,96 @@
 """Products that are bought together, and how the price of one moves the demand for the other."""
 
+import math
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewright.operators.cleaning import MISSING_CODE
 from pricewright.operators.history import flag_price_outliers
+from pricewright.operators.ordering import OrderedRows
 from pricewright.operators.skew import salted_join
-from pricewright.schemas import SERIES_DAY
+from pricewright.schemas import DOUBLE, LONG, SERIES, TEXT, record
+from pricewright.session import tasks_for
 from pricewright.sources.scratch import materialize, workspace
 
 PAIR = ["stock_code", "companion_code"]
 COMPANIONS = 5
 LARGE_BASKET = 500
+PAIRS_PER_BLOCK = 2_000_000
+DAYS_PER_BLOCK = 400_000
 MIN_OBSERVATIONS = 60
 MIN_PRICE_VARIATION = 1e-6
 MAX_SQUARED_CORRELATION = 0.999
+MOMENTS = {
+    "own": ("log_price", "log_price"),
+    "other": ("other_price", "other_price"),
+    "joint": ("log_price", "other_price"),
+    "own_qty": ("log_price", "log_qty"),
+    "other_qty": ("other_price", "log_qty"),
+}
+MARKET_MOMENTS = record(stock_code=TEXT, companion_code=TEXT, observations=LONG, **dict.fromkeys(MOMENTS, DOUBLE))
 
 
-def _ordinary_pairs(items: DataFrame) -> DataFrame:
-    baskets = items.groupBy("invoice_no").agg(F.collect_list("stock_code").alias("codes"))
-    paired = baskets.withColumn("stock_code", F.explode("codes")).withColumn("companion_code", F.explode("codes"))
-    return paired.select(*PAIR, F.lit(1).alias("ordinary"))
+def _numbered(codes: DataFrame, memberships: DataFrame) -> DataFrame:
+    """A ``number`` for each product, rising with its code. It is odd if the product is in a large basket."""
+    ranked = OrderedRows.by(codes, "stock_code").accumulate({"place": F.lit(1)}).rows
+    number = 2 * F.col("place") + F.col("large").isNotNull().cast("int")
+    return ranked.join(memberships, "stock_code", "left").select("stock_code", number.cast("int").alias("number"))
+
+
+def _deal_pairs(blocks: int, parts_of: dict[int, int], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """List the pairs of some baskets at a time, as one row of two arrays for each block.
+
+    A product's pairs go to one block, and those of a best seller to ``parts_of`` it, by companion. Either way, all
+    occurrences of a pair meet.
+    """
+    best_sellers, parts = pd.Index(list(parts_of), dtype=np.int32), np.array([*parts_of.values(), 1], np.int32)
+    for batch in batches:
+        step = pc.list_value_length(batch[0]).to_numpy().astype(np.int64) ** 2
+        for rows in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(step.cumsum() // PAIRS_PER_BLOCK)) + 1):
+            baskets = batch[0].take(rows)
+            items, beside = baskets.flatten().to_numpy(), baskets.take(baskets.value_parent_indices())
+            item, other = beside.value_parent_indices().to_numpy(), beside.flatten().to_numpy()
+            home = (pd.util.hash_array(items) % blocks).astype(np.int32)
+            block = (home[item] + (other >> 1) % parts[best_sellers.get_indexer(items)][item]) % blocks
+            order = np.argsort(block.astype(np.min_scalar_type(blocks)), kind="stable")
+            ends = np.append(0, np.bincount(block)).cumsum(dtype=np.int32)
+            listed = [pa.ListArray.from_arrays(ends, side[order]) for side in (items[item], other)]
+            dealt = pa.record_batch([np.arange(len(ends) - 1), *listed], names=["block", "numbers", "others"])
+            yield dealt.filter(np.diff(ends) > 0)
+
+
+def _count_pairs(block: pa.Table, count: int) -> pa.Table:
+    """Count a block's pairs, and keep each product's ``count`` best and all to which large baskets may still add."""
+    number, other = (pc.list_flatten(block[name]).to_numpy() for name in ("numbers", "others"))
+    pairs, baskets = np.unique(((number.astype(np.int64) << 32) | other)[number != other], return_counts=True)
+    number, other = pairs >> 32, pairs & 0xFFFFFFFF
+    best_first = np.argsort((number << 32) - baskets, kind="stable")
+    kept = (number & other & 1).astype(bool)
+    kept[best_first[np.arange(len(pairs)) - np.searchsorted(number, number) < count]] = True
+    return pa.table({"number": number[kept], "other": other[kept], "ordinary": baskets[kept]})
+
+
+def _ordinary_pairs(baskets: DataFrame, numbered: DataFrame, count: int) -> DataFrame:
+    """The exact number of stored baskets for every pair that can rank. No row is made for any other pair."""
+    members = baskets.select(F.size("numbers").alias("size"), "numbers").withColumn("number", F.explode("numbers"))
+    total = baskets.agg(F.sum(F.size("numbers") ** 2)).first()[0] or 0
+    blocks = tasks_for(baskets.sparkSession, total, PAIRS_PER_BLOCK)
+    # A part is a quarter of a block, so at most four products per block are collected.
+    parts = members.groupBy("number").agg(F.ceil(F.sum("size") * 4 / PAIRS_PER_BLOCK).alias("parts"))
+    deal = partial(_deal_pairs, blocks, dict(parts.where("parts > 1").collect()))
+    dealt = baskets.mapInArrow(deal, "block long, numbers array<int>, others array<int>").repartition(blocks, "block")
+    counted = dealt.groupBy("block").applyInArrow(
+        lambda block: _count_pairs(block, count), "number long, other long, ordinary long"
+    )
+    named = counted.join(numbered.toDF("companion_code", "other"), "other").join(numbered, "number")
+    return named.select(*PAIR, "ordinary")
 
 
 def _pairs_in_large(items: DataFrame, memberships: DataFrame, count: int) -> DataFrame:
@@ -43,12 +113,19 @@ def companions(lines: DataFrame, products: DataFrame, count: int = COMPANIONS, l
     """
     with workspace(lines.sparkSession) as store:
         bought = lines.where(F.col("invoice_no") != MISSING_CODE).select("invoice_no", "stock_code")
-        items = store(salted_join(bought, products.select("stock_code").distinct(), ["stock_code"]).distinct())
-        oversize = store(items.groupBy("invoice_no").count().where(F.col("count") > large).drop("count"))
-        in_large = store(salted_join(items, oversize, ["invoice_no"], "left_semi"))
-        memberships = in_large.groupBy("stock_code").agg(F.sort_array(F.collect_list("invoice_no")).alias("large"))
-
-        pairs = _ordinary_pairs(salted_join(items, oversize, ["invoice_no"], "left_anti"))
+        codes = store(products.select("stock_code").distinct())
+        lengthy = store(bought.groupBy("invoice_no").count().where(F.col("count") > large).drop("count"))
+        in_lengthy = store(bought.join(lengthy, "invoice_no", "left_semi").distinct().join(codes, "stock_code"))
+        oversize = store(in_lengthy.groupBy("invoice_no").count().where(F.col("count") > large).drop("count"))
+        in_large = in_lengthy.join(oversize, "invoice_no", "left_semi")
+        memberships = store(
+            in_large.groupBy("stock_code").agg(F.sort_array(F.collect_list("invoice_no")).alias("large"))
+        )
+
+        numbered = store(_numbered(codes, memberships))
+        items = salted_join(bought.join(oversize, "invoice_no", "left_anti"), numbered, ["stock_code"])
+        baskets = items.groupBy("invoice_no").agg(F.collect_set("number").alias("numbers")).drop("invoice_no")
+        pairs = _ordinary_pairs(store(baskets.where(F.size("numbers") > 1)), numbered, count)
         pairs = pairs.union(_pairs_in_large(in_large, memberships, count)).where("stock_code != companion_code")
         counted = pairs.groupBy(*PAIR).agg(F.sum("ordinary").alias("ordinary"))
         both = counted.join(memberships.toDF("companion_code", "its_large"), "companion_code", "left")
@@ -59,29 +136,59 @@ def companions(lines: DataFrame, products: DataFrame, count: int = COMPANIONS, l
         return materialize(ranked.where(F.col("companion_rank") <= count))
 
 
+def _comoment(pair: np.ndarray, x: np.ndarray, y: np.ndarray, pairs: int) -> np.ndarray:
+    """Per pair, the summed products of two values' distances from their means, where both are known."""
+    if (unknown := np.isnan(x + y)).any():
+        pair, x, y = pair[~unknown], x[~unknown], y[~unknown]
+    rows = np.maximum(np.bincount(pair, minlength=pairs), 1)
+    dx, dy = (values - (np.bincount(pair, values, pairs) / rows)[pair] for values in (x, y))
+    return np.bincount(pair, dx * dy, pairs).astype(float)
+
+
+def _market_moments(own: pa.Table, offered: pa.Table) -> pa.Table:
+    """The moments of a block of products in one market, over the days that each shares with each companion."""
+
+    def field(series: pa.Table, name: str) -> np.ndarray:
+        return pc.struct_field(pc.list_flatten(series["days"]), name).to_numpy()
+
+    if not (len(own) and len(offered)):
+        return pa.table({})
+    product, companion = pc.list_parent_indices(own["companions"]), pc.list_flatten(own["companions"])
+    paired = own.select(["stock_code", "days"]).take(product)
+    pair = pc.list_parent_indices(paired["days"]).to_numpy()
+    its_series = pc.index_in(companion, offered["companion_code"]).fill_null(-1).to_numpy().astype(np.int64)
+    offered_days = (pc.list_parent_indices(offered["days"]).to_numpy() << 32) + field(offered, "day")
+    match = pd.Index(offered_days).get_indexer((its_series[pair] << 32) + field(paired, "day"))
+    shared = np.flatnonzero(match >= 0)
+    values = {name: field(paired, name)[shared] for name in ("log_price", "log_qty")}
+    values["other_price"], pair = field(offered, "log_price")[match[shared]], pair[shared]
+    moments = [_comoment(pair, values[x], values[y], len(paired)) for x, y in MOMENTS.values()]
+    observations = np.bincount(pair, minlength=len(paired))
+    return pa.table([paired["stock_code"], companion, observations, *moments], names=MARKET_MOMENTS.names)
+
+
 def cross_price_effects(pairs: DataFrame, panel: DataFrame) -> DataFrame:
     """Add to each pair the slopes of the product's log demand on its own log price and on its companion's.
 
     The fit has an intercept per market, and uses the days on which both sold in one market at a price that is no
     outlier. Slopes are null with too few ``observations``, a price that never moves, or prices that move as one.
+
+    Series travel as arrays, a product's once and a companion's once per block of products that needs it.
     """
     plausible = flag_price_outliers(panel).where(F.col("side").isNull())
-    days = materialize(plausible.select(*SERIES_DAY, "log_price", "log_qty"))
-    others = days.select(*SERIES_DAY, "log_price").toDF("companion_code", "country_top", "sale_date", "other_price")
-    together = pairs.join(days, "stock_code").join(others, ["companion_code", "country_top", "sale_date"])
-    moments = {
-        "own": ("log_price", "log_price"),
-        "other": ("other_price", "other_price"),
-        "joint": ("log_price", "other_price"),
-        "own_qty": ("log_price", "log_qty"),
-        "other_qty": ("other_price", "log_qty"),
-    }
-    per_market = together.groupBy(*PAIR, "country_top").agg(
-        F.count("*").alias("observations"), *[F.regr_sxy(*columns).alias(name) for name, columns in moments.items()]
-    )
-    summed = per_market.groupBy(*PAIR).agg(*[F.sum(name).alias(name) for name in ["observations", *moments]])
-
-    own, other, joint, own_qty, other_qty = map(F.col, moments)
+    day = F.struct(F.unix_date("sale_date").alias("day"), "log_price", "log_qty")
+    series = materialize(plausible.groupBy(*SERIES).agg(F.collect_list(day).alias("days")))
+    blocks = tasks_for(panel.sparkSession, panel.count(), DAYS_PER_BLOCK)
+    block = F.pmod(F.xxhash64("stock_code"), blocks)
+    wanted = pairs.groupBy("stock_code").agg(F.collect_list("companion_code").alias("companions"))
+    products = series.join(wanted, "stock_code").withColumn("block", block)
+    needed = pairs.select(block.alias("block"), "companion_code").distinct()
+    offered = needed.join(series.toDF("companion_code", "country_top", "days"), "companion_code")
+    together = products.groupBy("block", "country_top").cogroup(offered.groupBy("block", "country_top"))
+    per_market = together.applyInArrow(_market_moments, MARKET_MOMENTS)
+    summed = per_market.groupBy(*PAIR).agg(*[F.sum(name).alias(name) for name in ["observations", *MOMENTS]])
+
+    own, other, joint, own_qty, other_qty = map(F.col, MOMENTS)
     distinct_moves = (F.least(own, other) >= MIN_PRICE_VARIATION) & (joint**2 <= MAX_SQUARED_CORRELATION * own * other)
     determinant = F.when((F.col("observations") >= MIN_OBSERVATIONS) & distinct_moves, own * other - joint**2)
     return pairs.join(summed, PAIR, "left").select(

@@ -8,6 +8,7 @@ import pytest
 from pricewright.operators.baskets import companions
 from pricewright.plans.panel import cross_price_effects
 from tests import shop
+from tests.events import traffic
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -27,6 +28,24 @@ def test_large_baskets_count_exactly_like_the_others(spark, large):
     assert sorted(companions(table, table, large=large).collect()) == sorted(expected)
 
 
+def test_pairs_are_counted_exactly_in_blocks_without_a_row_for_each(spark, monkeypatch):
+    monkeypatch.setattr("pricewright.operators.baskets.PAIRS_PER_BLOCK", 10_000)
+    rng, codes = random.Random(4), [f"P{number}" for number in range(800)]
+    baskets = [["BAG", *rng.sample(codes, size)] for size in [300, 200, *[80] * 60]]
+    lines = [(str(number), code) for number, basket in enumerate(baskets) for code in basket]
+    table = shop.table(spark, "invoice_no string, stock_code string", *lines)
+    shared = Counter(pair for basket in baskets for pair in permutations(basket, 2))
+    ranks, expected = Counter(), []
+    for (code, other), count in sorted(shared.items(), key=lambda pair: (-pair[1], pair[0])):
+        ranks[code] += 1
+        if ranks[code] <= 5:
+            expected.append((code, other, ranks[code], count))
+    with traffic(spark) as seen:
+        found = companions(table, table, large=100).collect()
+    assert sorted(found) == sorted(expected)
+    assert seen.rows_shuffled < 0.75 * len(shared)
+
+
 def test_one_invoice_may_list_a_whole_catalogue(spark):
     lines = spark.range(100_000, 150_000).selectExpr("'1' AS invoice_no", "string(id) AS stock_code")
     found = dict(companions(lines, lines).groupBy("companion_code").count().collect())
