@@ -55,6 +55,9 @@ class VersionedTable:
     it or none of it and the other parts are neither read nor written. Applying a load again is a no-op. Of two loads
     that start from the same version, the one that finishes second fails.
 
+    A load is shuffled by part, for few files. One that is ``placed`` is written by the tasks that hold its rows,
+    which suits large loads: each task then leaves a file in every part of which it has rows.
+
     What this object wrote is removed once none of the last ``READABLE_VERSIONS`` versions uses it. Folders of other
     writers and of earlier runs are never removed.
     """
@@ -83,7 +86,9 @@ class VersionedTable:
         parts = self._version()["parts"]
         return self._rows(parts if parts_of is None else self._touched(parts, parts_of))
 
-    def merge(self, load: str, incoming: DataFrame, combine: Combine, touching: DataFrame | None = None) -> None:
+    def merge(
+        self, load: str, incoming: DataFrame, combine: Combine, touching: DataFrame | None = None, placed: bool = False
+    ) -> None:
         """Replace the parts in which ``touching``, by default ``incoming``, falls by ``combine(their rows, incoming)``.
 
         Resulting rows that belong to other parts are added to those.
@@ -91,18 +96,18 @@ class VersionedTable:
         if not self.has_load(load):
             version = self._version()
             touched = self._touched(version["parts"], incoming if touching is None else touching)
-            self._commit(version, load, combine(self._rows(touched), incoming), replaced=touched)
+            self._commit(version, load, combine(self._rows(touched), incoming), touched, placed)
 
-    def append(self, load: str, rows: DataFrame) -> None:
+    def append(self, load: str, rows: DataFrame, placed: bool = False) -> None:
         """Add rows. Now and then this also joins a part's small folders into one."""
         if not self.has_load(load):
-            self._commit(self._version(), load, rows, replaced={})
+            self._commit(self._version(), load, rows, {}, placed)
 
-    def replace(self, load: str, rows: DataFrame) -> None:
+    def replace(self, load: str, rows: DataFrame, placed: bool = False) -> None:
         """Replace the whole table."""
         if not self.has_load(load):
             version = self._version()
-            self._commit(version, load, rows, replaced=version["parts"])
+            self._commit(version, load, rows, version["parts"], placed)
 
     def _version(self) -> dict:
         version = self._journal.latest({"number": 0, "load": None, "layout": self.layout.part, "parts": {}})
@@ -125,15 +130,15 @@ class VersionedTable:
         paths = [f"{self.folder}/data/{name}/{PART}={part}" for part, folders in parts.items() for name in folders]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _commit(self, version: dict, load: str, rows: DataFrame, replaced: Parts) -> None:
+    def _commit(self, version: dict, load: str, rows: DataFrame, replaced: Parts, placed: bool) -> None:
         parts = {part: folders for part, folders in version["parts"].items() if part not in replaced}
         crowded = {part: due for part, folders in parts.items() if (due := _due_for_compaction(folders))}
         compacted = self._touched(crowded, rows)
-        placed = rows.select(*self.schema.names).union(self._rows(compacted)).select("*", self.layout.column())
+        named = rows.select(*self.schema.names).union(self._rows(compacted)).select("*", self.layout.column())
         # Rebalancing splits a large part over many tasks and gives a small one a single file.
-        in_order = placed.hint("rebalance", PART).sortWithinPartitions(PART, *self.layout.order)
+        in_order = (named if placed else named.hint("rebalance", PART)).sortWithinPartitions(PART, *self.layout.order)
         data = files.OwnFolder(self.spark, f"{self.folder}/data")
-        (placed if self.layout == Layout() else in_order).write.partitionBy(PART).parquet(data.path)
+        (named if self.layout == Layout() else in_order).write.partitionBy(PART).parquet(data.path)
 
         written = {name.removeprefix(f"{PART}=") for name in files.matching_names(self.spark, f"{data.path}/{PART}=*")}
         for part in written:

@@ -1,6 +1,6 @@
 """Tables of single lines that grow as lines arrive: cleaned, quarantined and free of copies."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BinaryType
@@ -9,6 +9,7 @@ from pricewright import schemas
 from pricewright.functions.numeric import sum_or_zero
 from pricewright.operators import cleaning
 from pricewright.schemas import DATE, LONG, TEXT, record
+from pricewright.session import tasks_for
 from pricewright.settings import DEFAULTS, Settings
 from pricewright.sources import files
 from pricewright.sources.scratch import workspace
@@ -66,11 +67,25 @@ class LineSorter:
         )
 
 
+def _fingerprinted(lines: DataFrame) -> DataFrame:
+    spelled = F.to_json(F.array(*[F.col(name).cast("string") for name in schemas.LINES.names]))
+    return lines.withColumn("fingerprint", F.unhex(F.sha2(spelled, 256)))
+
+
+def _on_days_of(rows: DataFrame) -> Column:
+    """Whether a sale date, or the lack of one, occurs among the rows."""
+    days = [day for (day,) in rows.select("sale_date").distinct().collect()]
+    listed = ", ".join(f"DATE '{day}'" for day in days if day)
+    dated = F.expr(f"sale_date IS NOT NULL AND sale_date IN ({listed})") if listed else F.lit(False)
+    return dated | F.col("sale_date").isNull() if None in days else dated
+
+
 class LiveDistinctLines(LiveResult):
     """Keeps one line of each set of copies, however late a copy comes, and measures how much copies inflate demand.
 
     Copies share their sale date, so a load is compared only with the SHA-256 fingerprints of its own sale days. The
-    stored lines themselves, with their long descriptions, are not read for that.
+    stored lines themselves, with their long descriptions, are not read for that. Lines of days that have no
+    fingerprints yet need no comparison, and are shuffled only once, to find the copies within their load.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
@@ -83,27 +98,26 @@ class LiveDistinctLines(LiveResult):
         return cleaning.kept_lines(lines, self.settings).select(*DISTINCT_LINES.names)
 
     def condensed(self, rows: DataFrame) -> DataFrame:
-        spelled = F.to_json(F.array(*[F.col(name).cast("string") for name in schemas.LINES.names]))
-        counted = rows.groupBy(*DISTINCT_LINES.names).agg(F.count("*").alias("copies"))
-        return counted.withColumn("fingerprint", F.unhex(F.sha2(spelled, 256)))
-
-    def _seen_on_days_of(self, rows: DataFrame) -> DataFrame:
-        days = ", ".join(f"DATE '{day}'" if day else "NULL" for (day,) in rows.select("sale_date").distinct().collect())
-        return self.fingerprints.read(parts_of=rows).where(f"sale_date IS NULL OR sale_date IN ({days or 'NULL'})")
+        """Copies are counted in ranges of days, which leaves the lines arranged for the tables' monthly parts."""
+        ranged = rows.repartitionByRange(tasks_for(self.spark, rows.count()), "sale_date", *schemas.LINES.names)
+        return ranged.groupBy(*DISTINCT_LINES.names).agg(F.count("*").alias("copies"))
 
     def absorb(self, load: str, rows: DataFrame) -> None:
         def add_tallies(stored: DataFrame, incoming: DataFrame) -> DataFrame:
             sums = [F.sum(name).alias(name) for name in PRODUCT_TALLIES.names[1:]]
             return stored.unionByName(incoming, allowMissingColumns=True).groupBy("stock_code").agg(*sums)
 
+        seen = self.fingerprints.read(parts_of=rows).where(_on_days_of(rows))
+        comparable, placed = _on_days_of(seen), tasks_for(self.spark, rows.count()) > 1
         with workspace(self.spark) as store:
-            new = store(rows.join(self._seen_on_days_of(rows), "fingerprint", "left_anti"))
+            unseen = _fingerprinted(rows.where(comparable)).join(seen, "fingerprint", "left_anti").drop("fingerprint")
+            new = rows.where(~comparable).unionByName(store(unseen))
             arrivals = rows.selectExpr("stock_code", "copies AS line_count", "copies * quantity AS qty")
             firsts = new.selectExpr("stock_code", "1 AS distinct_lines", "quantity AS distinct_qty")
-            self.lines.append(load, new)
+            self.lines.append(load, new, placed)
             self.tallies.merge(load, arrivals.unionByName(firsts, allowMissingColumns=True), add_tallies, touching=rows)
             # Last, so that a load which is interrupted before this finds the same lines new again.
-            self.fingerprints.append(load, new)
+            self.fingerprints.append(load, _fingerprinted(new), placed)
 
     def read(self) -> DataFrame:
         return self.tallies.read()
