@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pricewright import schemas
 from pricewright.functions.numeric import TOLERANCE
+from pricewright.operators.holdout import date_literal
 from pricewright.operators.panel import summed_measures
 from pricewright.schemas import COUNTRY_DAY, SERIES, SERIES_DAY
 
@@ -50,9 +51,16 @@ def panel_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The panel after the inserts, updates and deletes of ``panel_changes``."""
-    written = changes.where(F.col("merge_action") != "deleted").drop("merge_action")
-    return stored.join(changes, SERIES_DAY, "left_anti").unionByName(written)
+    """The panel after the inserts, updates and deletes of ``panel_changes``.
+
+    Rows before the earliest update or delete stay as they are, and so bypass the join and its shuffle.
+    """
+    action = F.col("merge_action")
+    earliest = changes.where(action != "inserted").agg(F.min("sale_date")).first()[0]
+    if earliest:
+        in_reach = F.col("sale_date") >= date_literal(earliest)
+        stored = stored.where(~in_reach).unionByName(stored.where(in_reach).join(changes, SERIES_DAY, "left_anti"))
+    return stored.unionByName(changes.where(action != "deleted").drop("merge_action"))
 
 
 def upsert_prices(stored: DataFrame, run: DataFrame) -> DataFrame:

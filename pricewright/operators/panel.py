@@ -91,9 +91,14 @@ def _with_features(days_by_product: DataFrame, settings: Settings) -> DataFrame:
     return kept.withColumns(calendar_features("sale_date") | log_features()).select(*schemas.PANEL.names)
 
 
-def panel_from_days(days: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def products_together(rows: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Put each product's rows into one task. Rows that are placed like this already are not shuffled again."""
+    return rows.repartition(tasks, "stock_code") if tasks else rows.repartition("stock_code")
+
+
+def panel_from_days(days: DataFrame, settings: Settings = DEFAULTS, tasks: int | None = None) -> DataFrame:
     """Add the features to daily sales and drop sparse products, with one shuffle and one sort for all windows."""
-    return _with_features(days.repartition("stock_code"), settings)
+    return _with_features(products_together(days, tasks), settings)
 
 
 def ordered_panel(totals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

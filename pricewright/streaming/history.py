@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright import schemas
+from pricewright.operators.holdout import date_literal
 from pricewright.operators.markets import bucket_countries, country_line_counts, own_markets
-from pricewright.operators.panel import daily_sales
+from pricewright.operators.panel import daily_sales, products_together
+from pricewright.session import tasks_for
 from pricewright.settings import Settings
 from pricewright.sources.versioned import VersionedTable, by_product
 
@@ -19,17 +21,29 @@ class Revision:
     """The daily sales from which everything that a load can change is rebuilt.
 
     They are the whole history of the ``products`` in the load. If the load changes which countries are markets, they
-    are all sales, and ``products`` is None.
+    are all sales, and ``products`` is None. They lie in ``tasks`` tasks, each product's together.
     """
 
     days: DataFrame
     products: DataFrame | None
+    tasks: int
+
+    @property
+    def is_large(self) -> bool:
+        """Whether results are better written where they are than shuffled into fewer files."""
+        return self.tasks > 1
 
     def covered(self, table: VersionedTable) -> DataFrame:
         """The rows of a stored result that this revision supersedes. Only their buckets are read."""
         rows = table.read(parts_of=self.products)
         return rows if self.products is None else rows.join(self.products, "stock_code", "left_semi")
 
+    def recent(self, panel: DataFrame) -> DataFrame:
+        """The stored panel rows from the load's earliest sale on. No earlier one can change, or need be joined."""
+        if self.products is None:
+            return panel
+        return panel.where(F.col("sale_date") >= date_literal(self.products.agg(F.min("first_changed")).first()[0]))
+
     def reachable(self, panel: DataFrame, modelled: DataFrame) -> DataFrame:
         """The panel rows that can differ after the load.
 
@@ -77,7 +91,7 @@ class SalesHistory:
 
     def add(self, load: str, rows: DataFrame) -> None:
         self.countries.merge(load, rows, _add_country_lines)
-        self.totals.append(load, rows)
+        self.totals.append(load, rows, placed=tasks_for(rows.sparkSession, rows.count()) > 1)
 
     def revision(self, rows: DataFrame) -> Revision:
         """What changes if a load that has not been added yet is added."""
@@ -85,5 +99,10 @@ class SalesHistory:
         markets = own_markets(_add_country_lines(counts, rows), self.top_countries)
         if self.totals.last_load and set(markets) == set(own_markets(counts, self.top_countries)):
             products = rows.groupBy("stock_code").agg(F.min("sale_date").alias("first_changed"))
-        stored = Revision(rows, products).covered(self.totals)
-        return Revision(daily_sales(bucket_countries(stored.unionByName(rows), markets)), products)
+        totals = self.totals.read(parts_of=products).unionByName(rows)
+        tasks = tasks_for(rows.sparkSession, totals.count())
+        # One shuffle serves the choice of products, the daily sums and all windows. A semi join would run before it.
+        together = products_together(bucket_countries(totals, markets), tasks)
+        if products is not None:
+            together = together.join(products.select("stock_code"), "stock_code")
+        return Revision(daily_sales(together), products, tasks)

@@ -31,15 +31,16 @@ class LivePanel(LiveResult):
         if self.history.has_load(load):
             return
         revision = self.history.revision(rows)
-        rebuilt = panel_from_days(revision.days, self.settings)
+        rebuilt = panel_from_days(revision.days, self.settings, revision.tasks)
         if self.history.totals.last_load:
-            modelled = revision.covered(self.sku_stats)
-            old, new = (revision.reachable(panel, modelled) for panel in (revision.covered(self.panel), rebuilt))
+            modelled, stored = revision.covered(self.sku_stats), revision.recent(revision.covered(self.panel))
+            old, new = (revision.reachable(panel, modelled) for panel in (stored, rebuilt))
             self.changes.replace(load, panel_changes(old, new))
             changes = self.changes.read()
-            self.panel.merge(load, changes, apply_changes, touching=changes.where(F.col("merge_action") != "inserted"))
+            superseding = changes.where(F.col("merge_action") != "inserted")
+            self.panel.merge(load, changes, apply_changes, touching=superseding, placed=revision.is_large)
         else:
-            self.panel.replace(load, rebuilt)
+            self.panel.replace(load, rebuilt, placed=revision.is_large)
         revision.store(self.sku_stats, load, sku_price_stats(revision.covered(self.panel)))
         self.follow(load, revision)
         self.history.add(load, rows)

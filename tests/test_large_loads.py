@@ -39,3 +39,13 @@ def test_lines_of_new_days_are_shuffled_once_to_find_their_copies(spark, tmp_pat
     assert seen.rows_shuffled < 1.5 * ROWS
     assert live.read().select("line_count", "distinct_lines").distinct().collect() == [(DAYS + 1, DAYS)]
     assert live.lines.read().count() == live.fingerprints.read().count() == ROWS
+
+
+def test_a_refresh_shuffles_the_history_once(spark, tmp_path):
+    live = LivePanel(spark, str(tmp_path), FEW_BUCKETS)
+    history, late = lines_on(spark, range(DAYS)), lines_on(spark, [DAYS - 2, DAYS])
+    live.load("history", history)
+    with traffic(spark) as seen:
+        live.load("late", late)
+    assert seen.rows_shuffled < 2 * ROWS
+    assert_same(live.read(), panel.build_panel(cleaning.sales(history.union(late))))
