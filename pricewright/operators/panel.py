@@ -15,6 +15,7 @@ from pricewright.functions.numeric import finite_or_null, log_price
 from pricewright.operators.cleaning import dated
 from pricewright.operators.markets import with_markets
 from pricewright.schemas import COUNTRY_DAY, SERIES, SERIES_DAY
+from pricewright.session import tasks_for
 from pricewright.settings import DEFAULTS, Settings
 
 # Rolling features span this many sale days of a series, whatever the gaps between them.
@@ -102,8 +103,12 @@ def panel_from_days(days: DataFrame, settings: Settings = DEFAULTS, tasks: int |
 
 
 def ordered_panel(totals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The panel of stored ``country_days``, sorted by its key. One shuffle, by ranges of products, serves all steps."""
-    ranged = with_markets(totals, settings.top_countries).repartitionByRange("stock_code")
+    """The panel of stored ``country_days``, sorted by its key. One shuffle, by ranges of products, serves all steps.
+
+    A task groups and sorts its whole range, so the number of ranges follows the number of rows.
+    """
+    tasks = tasks_for(totals.sparkSession, totals.count())
+    ranged = with_markets(totals, settings.top_countries).repartitionByRange(tasks, "stock_code")
     return _with_features(daily_sales(ranged), settings).sortWithinPartitions(*SERIES_DAY)
 
 

@@ -31,6 +31,13 @@ def lines_on(spark, days):
     return materialize(shop.lines_frame(spark, lines).coalesce(1))
 
 
+def test_the_ordered_panel_is_cut_into_ranges_of_bounded_size(spark):
+    sales = cleaning.sales(lines_on(spark, range(DAYS)))
+    ordered = panel.ordered_panel(materialize(panel.country_days(sales)))
+    assert ordered.withColumn("task", F.spark_partition_id()).toPandas().task.value_counts().max() <= 2 * ROWS_PER_TASK
+    assert_same(ordered, panel.build_panel(sales))
+
+
 def test_lines_of_new_days_are_shuffled_once_to_find_their_copies(spark, tmp_path):
     live, lines = LiveDistinctLines(spark, str(tmp_path), FEW_BUCKETS), lines_on(spark, range(DAYS))
     live.load("first", materialize(lines.orderBy("invoice_date").limit(PRODUCTS)))
