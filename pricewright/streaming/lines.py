@@ -12,7 +12,7 @@ from pricewright.schemas import DATE, LONG, TEXT, record
 from pricewright.session import tasks_for
 from pricewright.settings import DEFAULTS, Settings
 from pricewright.sources import files
-from pricewright.sources.scratch import workspace
+from pricewright.sources.scratch import cached, workspace
 from pricewright.sources.versioned import by_month
 from pricewright.streaming.live import LiveResult, start_query
 
@@ -107,9 +107,9 @@ class LiveDistinctLines(LiveResult):
             sums = [F.sum(name).alias(name) for name in PRODUCT_TALLIES.names[1:]]
             return stored.unionByName(incoming, allowMissingColumns=True).groupBy("stock_code").agg(*sums)
 
-        seen = self.fingerprints.read(parts_of=rows).where(_on_days_of(rows))
-        comparable, placed = _on_days_of(seen), tasks_for(self.spark, rows.count()) > 1
-        with workspace(self.spark) as store:
+        stored = self.fingerprints.read(parts_of=rows).where(_on_days_of(rows))
+        with workspace(self.spark) as store, cached(stored) as seen:
+            comparable, placed = _on_days_of(seen), tasks_for(self.spark, rows.count()) > 1
             unseen = _fingerprinted(rows.where(comparable)).join(seen, "fingerprint", "left_anti").drop("fingerprint")
             new = rows.where(~comparable).unionByName(store(unseen))
             arrivals = rows.selectExpr("stock_code", "copies AS line_count", "copies * quantity AS qty")
