@@ -105,10 +105,11 @@ def panel_from_days(days: DataFrame, settings: Settings = DEFAULTS, tasks: int |
 def ordered_panel(totals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The panel of stored ``country_days``, sorted by its key. One shuffle, by ranges of products, serves all steps.
 
-    A task groups and sorts its whole range, so the number of ranges follows the number of rows.
+    A task groups and sorts its whole range, so the number of ranges follows the number of rows, unless they are few.
     """
     tasks = tasks_for(totals.sparkSession, totals.count())
-    ranged = with_markets(totals, settings.top_countries).repartitionByRange(tasks, "stock_code")
+    marked = with_markets(totals, settings.top_countries)
+    ranged = marked.repartitionByRange(tasks, "stock_code") if tasks > 1 else marked.repartitionByRange("stock_code")
     return _with_features(daily_sales(ranged), settings).sortWithinPartitions(*SERIES_DAY)
 
 
