@@ -17,6 +17,7 @@ from pricewright.operators.panel import (
     filter_sparse_skus,
     latest_context,
     latest_features,
+    products_together,
     sku_price_stats,
     with_price_range,
 )
@@ -24,12 +25,14 @@ from pricewright.schemas import SERIES, SERIES_DAY
 from pricewright.settings import DEFAULTS, Settings
 
 
-def contexts_from_days(days: DataFrame, settings: Settings = DEFAULTS, extra: Sequence[Column] = ()) -> DataFrame:
+def contexts_from_days(
+    days: DataFrame, settings: Settings = DEFAULTS, extra: Sequence[Column] = (), tasks: int | None = None
+) -> DataFrame:
     """What each series is priced on: its last panel row and its product's price statistics.
 
     This takes one shuffle and one sort of the daily sales and skips the rest of the panel.
     """
-    clustered = days.select(*SERIES_DAY, "qty", "price").repartition("stock_code")
+    clustered = products_together(days.select(*SERIES_DAY, "qty", "price"), tasks)
     in_order = clustered.sortWithinPartitions(*SERIES, F.desc("sale_date"))
     latest = latest_features(filter_sparse_skus(with_price_range(in_order), settings.min_obs), extra=extra)
     return latest.withColumns({**calendar_features("sale_date"), "log_price": log_price(F.col("price"))})

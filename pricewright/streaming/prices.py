@@ -52,8 +52,8 @@ class LivePrices(LiveResult):
         if self.history.has_load(load):
             return
         revision = self.history.revision(rows)
-        repriced = recommend(contexts_from_days(revision.days, self.settings), self.model, self.settings)
-        revision.store(self.recommendations, load, repriced)
+        contexts = contexts_from_days(revision.days, self.settings, tasks=revision.tasks)
+        revision.store(self.recommendations, load, recommend(contexts, self.model, self.settings))
         self.history.add(load, rows)
 
     def read(self) -> DataFrame:

@@ -56,3 +56,14 @@ def test_a_refresh_shuffles_the_history_once(spark, tmp_path):
         live.load("late", late)
     assert seen.rows_shuffled < 2 * ROWS
     assert_same(live.read(), panel.build_panel(cleaning.sales(history.union(late))))
+
+
+def test_repricing_shuffles_the_history_once(spark, shop_dir, tmp_path):
+    live = LivePrices(spark, str(tmp_path), Inputs(spark, shop_dir).saved_model(), FEW_BUCKETS)
+    history, late = lines_on(spark, range(DAYS)), lines_on(spark, [DAYS - 2, DAYS])
+    live.load("history", history)
+    with traffic(spark) as seen:
+        live.load("late", late)
+    assert seen.rows_shuffled < 1.5 * ROWS
+    rebuilt = panel.build_panel(cleaning.sales(history.union(late)))
+    assert_same(live.read(), recommend(pricing_contexts(rebuilt), live.model))
