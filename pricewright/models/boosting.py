@@ -7,7 +7,7 @@ each split is counted: the other is the difference to their parent.
 
 import json
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -87,6 +87,12 @@ def _split(tree: Tree, node: int, by_bin: np.ndarray, min_leaf_rows: int) -> Non
         tree.totals.update({2 * node: complex(left[best]), 2 * node + 1: complex(right[best])})
 
 
+def _summed(blocks: RDD, histograms: Callable) -> np.ndarray:
+    parts = blocks.mapPartitions(histograms)
+    levels = math.ceil(math.log(parts.getNumPartitions(), MAX_HISTOGRAMS_AT_ONCE))
+    return parts.treeReduce(add, levels) if levels > 1 else parts.reduce(add)
+
+
 @dataclass(frozen=True)
 class BinnedRows:
     """Training rows that are held by the executors, for any number of fits."""
@@ -103,8 +109,8 @@ class BinnedRows:
             for number in range(learner.getMaxIter()):
                 if number:
                     start, since = (held[-1], steps[-1:]) if number % ROUNDS_PER_LINEAGE else (self.blocks, steps[:])
-                    held.append(start.map(partial(self.bins.subtract, since)).persist(AS_THEY_ARE))
-                root = self._histograms(held[-1], Tree({}, {}), [ROOT])
+                    held.append(start.mapPartitions(partial(self.bins.subtract, since)).persist(AS_THEY_ARE))
+                root = {ROOT: _summed(held[-1], self.bins.root_histograms)}
                 if len(held) > 2:
                     held.pop(1).unpersist()
                 steps.append((self._grow(held[-1], root, learner), 2 * learner.getStepSize() if number else 1.0))
@@ -113,12 +119,6 @@ class BinnedRows:
                 blocks.unpersist()
         return self._as_model(steps, learner)
 
-    def _histograms(self, blocks: RDD, tree: Tree, leaves: Sequence[int]) -> dict[int, np.ndarray]:
-        parts = blocks.mapPartitions(partial(self.bins.histograms, tree, leaves))
-        levels = math.ceil(math.log(parts.getNumPartitions(), MAX_HISTOGRAMS_AT_ONCE))
-        summed = parts.treeReduce(add, levels) if levels > 1 else parts.reduce(add)
-        return dict(zip(leaves, summed.swapaxes(0, 1)))
-
     def _grow(self, blocks: RDD, level: dict[int, np.ndarray], learner: GBTRegressor) -> Tree:
         tree = Tree({}, {ROOT: complex(level[ROOT][0].sum())})
         for levels_below in reversed(range(learner.getMaxDepth())):
@@ -128,7 +128,7 @@ class BinnedRows:
             if not (parents and levels_below):
                 break
             smaller = [min(2 * node, 2 * node + 1, key=lambda child: tree.totals[child].imag) for node in parents]
-            counted = self._histograms(blocks, tree, smaller)
+            counted = dict(zip(smaller, _summed(blocks, partial(self.bins.histograms, tree, smaller))))
             level = counted | {child ^ 1: level[child // 2] - histogram for child, histogram in counted.items()}
         return tree
 

@@ -1,6 +1,8 @@
 """Training rows as blocks of bin numbers, and the histograms that a task makes of them."""
 
 from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
+from operator import iand
 from typing import NamedTuple
 
 import numpy as np
@@ -12,7 +14,8 @@ BLOCKS = "codes binary, residuals binary"
 # same total in any order, so the trees do not depend on how the rows are dealt to tasks.
 UNIT = 2.0**-24
 ROOT = 1
-# The codes of some rows, column by column, and their residuals.
+LEAVES_PER_LOOKUP = 64
+# The codes of some rows, word by word, and their residuals.
 Block = tuple[np.ndarray, np.ndarray]
 
 
@@ -29,15 +32,38 @@ class Tree(NamedTuple):
     def mean(self, node: int) -> float:
         return self.totals[node].real / self.totals[node].imag
 
+    def leaves(self) -> list[int]:
+        return [node for node in self.totals if node not in self.splits]
+
+
+class Lookup(NamedTuple):
+    """For each value of a word, a bit for each of the ``leaves`` that it allows. No row has to walk down the tree."""
+
+    leaves: Sequence[int]
+    allowed: dict[int, np.ndarray]
+
+    def reached(self, words: np.ndarray) -> np.ndarray:
+        """For each row, the bit of its leaf; 0 if it reaches another one."""
+        return reduce(iand, (masks.take(words[word], mode="wrap") for word, masks in self.allowed.items()))
+
+
+def _positions(bits: np.ndarray) -> np.ndarray:
+    """Where the only bit of each number is; past the last place if there is none."""
+    return np.bitwise_count(bits - bits.dtype.type(1))
+
 
 class Bins:
-    """The bin edges of all features. Features with few bins share a column of codes, each in bits of its own."""
+    """The bin edges of all features. Features with few bins share a column of codes, each in bits of its own.
+
+    Two columns of bytes are stored as one word, so that one table lookup serves both.
+    """
 
     def __init__(self, edges: Sequence[np.ndarray]) -> None:
         self.edges = edges
         widths = [len(each).bit_length() for each in edges]
         self.bits = max(8, *widths)
-        self.dtype = np.min_scalar_type(2**self.bits - 1)
+        self.per_word = 2 if self.bits == 8 else 1
+        self.dtype = np.min_scalar_type(2 ** (self.bits * self.per_word) - 1)
         self.fields: list[tuple[int, int, int]] = []
         column = shift = 0
         for width in widths:
@@ -45,7 +71,8 @@ class Bins:
                 column, shift = column + 1, 0
             self.fields.append((column, shift, (2**width - 1) << shift))
             shift += width
-        self.columns = column + 1
+        self.words = column // self.per_word + 1
+        self.columns = self.words * self.per_word
 
     def pack(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Turn rows of the features and then the label into rows of ``BLOCKS``."""
@@ -61,49 +88,80 @@ class Bins:
 
     def _packed(self, batches: Sequence[pa.RecordBatch]) -> pa.RecordBatch:
         *features, labels = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
-        codes = np.zeros((self.columns, len(labels)), self.dtype)
+        codes = np.zeros((self.words, len(labels)), self.dtype)
         for values, edges, (column, shift, _) in zip(features, self.edges, self.fields):
-            codes[column] |= (np.searchsorted(edges, values) << shift).astype(self.dtype)
+            word, part = divmod(column, self.per_word)
+            codes[word] |= (np.searchsorted(edges, values) << (shift + part * self.bits)).astype(self.dtype)
         residuals = np.rint(labels / UNIT).astype(np.int32)
         return pa.record_batch({"codes": [codes.tobytes()], "residuals": [residuals.tobytes()]})
 
     def unpack(self, row: tuple[bytes, bytes]) -> Block:
-        return np.frombuffer(row[0], self.dtype).reshape(self.columns, -1), np.frombuffer(row[1], np.int32)
-
-    def _places(self, codes: np.ndarray, tree: Tree, leaves: Sequence[int]) -> np.ndarray:
-        """For each row, the position of its leaf among ``leaves``, from 1; 0 if it reaches another one."""
-        reached = {ROOT: np.ones(codes.shape[1], bool)}
-        for node, (feature, last_left) in tree.splits.items():
-            column, shift, mask = self.fields[feature]
-            here = reached.pop(node)
-            reached[2 * node] = here & ((codes[column] & mask) <= (last_left << shift))
-            reached[2 * node + 1] = np.logical_xor(here, reached[2 * node], out=here)
-        places = np.zeros(codes.shape[1], np.min_scalar_type(len(leaves)))
-        for place, leaf in enumerate(leaves, start=1):
-            places += reached[leaf].view(np.uint8) * places.dtype.type(place)
-        return places
-
-    def subtract(self, steps: Sequence[tuple[Tree, float]], block: Block) -> Block:
-        """The block with what is left of its residuals after some trees, each taken at a rate."""
-        codes, residuals = block
+        return np.frombuffer(row[0], self.dtype).reshape(self.words, -1), np.frombuffer(row[1], np.int32)
+
+    def lookups(self, tree: Tree, leaves: Sequence[int]) -> list[Lookup]:
+        starts = range(0, len(leaves), LEAVES_PER_LOOKUP)
+        return [self._lookup(tree, leaves[first : first + LEAVES_PER_LOOKUP]) for first in starts]
+
+    def _lookup(self, tree: Tree, leaves: Sequence[int]) -> Lookup:
+        below = dict.fromkeys(tree.totals, 0) | {leaf: 1 << place for place, leaf in enumerate(leaves)}
+        everything, codes = 2 ** len(leaves) - 1, np.arange(2**self.bits)
+        allowed = np.full((self.columns, len(codes)), everything, np.min_scalar_type(everything))
+        deciding = set()
+        for node, (feature, last_left) in sorted(tree.splits.items(), reverse=True):
+            below[node] = below[2 * node] | below[2 * node + 1]
+            if below[node]:
+                column, shift, mask = self.fields[feature]
+                left, right = np.array([below[2 * node], below[2 * node + 1]], allowed.dtype)
+                allowed[column] &= np.where((codes & mask) <= (last_left << shift), ~right, ~left)
+                deciding.add(column // self.per_word)
+        parts = allowed.reshape(self.words, self.per_word, -1)[:, ::-1]
+        return Lookup(leaves, {word: reduce(np.bitwise_and.outer, parts[word]).ravel() for word in deciding or {0}})
+
+    def subtract(self, steps: Sequence[tuple[Tree, float]], blocks: Iterable[Block]) -> Iterator[Block]:
+        """The blocks with what is left of their residuals after some trees, each taken at a rate."""
+        tables = []
         for tree, rate in steps:
-            leaves = [node for node in tree.totals if node not in tree.splits]
-            explained = np.rint([0, *(rate * tree.mean(leaf) for leaf in leaves)]).astype(np.int32)
-            residuals = residuals - explained.take(self._places(codes, tree, leaves))
-        return codes, residuals
+            for lookup in self.lookups(tree, tree.leaves()):
+                explained = np.rint([*(rate * tree.mean(leaf) for leaf in lookup.leaves), 0])
+                tables.append((lookup, explained.astype(np.int32)))
+        for codes, residuals in blocks:
+            words, remaining = codes.astype(np.intp), residuals.copy()
+            for lookup, explained in tables:
+                remaining -= explained.take(_positions(lookup.reached(words)), mode="clip")
+            yield codes, remaining
+
+    def root_histograms(self, blocks: Iterable[Block]) -> Iterator[np.ndarray]:
+        """The totals of all of a task's rows by column and code. They are counted by whole words first."""
+        found = np.zeros((self.words, 2 ** (self.bits * self.per_word)), complex)
+        for codes, residuals in blocks:
+            totals = residuals + 1j
+            for slots, word in zip(found, codes):
+                np.add.at(slots, word.astype(np.intp), totals)
+        pairs = found.reshape(self.words, -1, 2**self.bits)
+        parts = [pairs.sum(axis=-2), pairs.sum(axis=-1)][: self.per_word]
+        yield np.stack(parts, axis=-2).reshape(self.columns, -1)
 
     def histograms(self, tree: Tree, leaves: Sequence[int], blocks: Iterable[Block]) -> Iterator[np.ndarray]:
-        """The totals of a task's rows by column, leaf and code."""
-        found = np.zeros((self.columns, (len(leaves) + 1) << self.bits), complex)
+        """The totals of a task's rows by leaf, column and code."""
+        lookups = self.lookups(tree, leaves)
+        found = [np.zeros((self.columns, len(lookup.leaves) << self.bits), complex) for lookup in lookups]
         for codes, residuals in blocks:
-            places = self._places(codes, tree, leaves)
-            if tree.splits:
-                rows = np.flatnonzero(places > 0)
-                places, codes, residuals = places.take(rows), codes.take(rows, axis=1), residuals.take(rows)
-            first_slots, totals = places.astype(np.intp) << self.bits, residuals + 1j
-            for slots, column in zip(found, codes):
-                np.add.at(slots, first_slots + column, totals)
-        yield found.reshape(self.columns, len(leaves) + 1, -1)[:, 1:]
+            words = codes.astype(np.intp)
+            for slots, lookup in zip(found, lookups):
+                self._count(slots, lookup.reached(words), codes, residuals)
+        yield np.hstack(found).reshape(self.columns, -1, 2**self.bits).swapaxes(0, 1)
+
+    def _count(self, slots: np.ndarray, reached: np.ndarray, codes: np.ndarray, residuals: np.ndarray) -> None:
+        """Add the rows that have reached a leaf to each column's slots for that leaf."""
+        rows = np.flatnonzero(reached != 0)
+        places = _positions(reached.take(rows, mode="wrap"))
+        first_slots = places.astype(np.min_scalar_type(slots.shape[1])) << self.bits
+        totals = residuals.take(rows, mode="wrap") + 1j
+        for word, stored in enumerate(codes):
+            values = stored.take(rows, mode="wrap")
+            for part in range(self.per_word):
+                column = (values >> (part * self.bits)) & (2**self.bits - 1)
+                np.add.at(slots[word * self.per_word + part], (first_slots | column).astype(np.intp), totals)
 
     def by_bin(self, histogram: np.ndarray) -> np.ndarray:
         """One leaf's totals by feature and bin, from those by column and code."""

@@ -1,12 +1,14 @@
 """Boosting on binned blocks gives MLlib's trees at a fraction of the traffic."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from pricewright import Settings, session
 from pricewright.models import boosting
+from pricewright.models.histograms import ROOT, Bins, Tree
 from pricewright.models.training import boosted_trees, fit_demand_model
 from pricewright.plans.inputs import Inputs
 from tests.events import traffic
@@ -67,3 +69,28 @@ def test_bins_hold_about_equally_many_values():
     assert list(boosting.bin_edges(np.arange(100.0), 4)) == [24.5, 49.5, 74.5]
     assert list(boosting.bin_edges(np.array([1, 1, np.nan, 3]), 4)) == [2]
     assert list(boosting.bin_edges(np.ones(5), 4)) == []
+
+
+@pytest.mark.parametrize("sizes", [(255, 7, 2, 200, 12), (600, 3, 255)])
+@pytest.mark.parametrize("depth", [0, 3, 7])
+def test_a_row_finds_its_leaf_with_one_lookup_per_word_however_deep_the_tree(sizes, depth):
+    random, bins = np.random.default_rng(depth), Bins([np.arange(size - 1) + 0.5 for size in sizes])
+    values = random.integers(0, sizes, (ROWS, len(sizes)))
+    columns = [*values.T, random.random(ROWS)]
+    (packed,) = bins.pack([pa.record_batch(columns, names=[str(number) for number in range(len(columns))])])
+    codes, residuals = block = bins.unpack([column[0].as_py() for column in packed.columns])
+    splits = {node: (node % len(sizes), int(random.integers(sizes[node % len(sizes)]))) for node in range(1, 2**depth)}
+    tree = Tree(splits, {node: node + 1j for node in range(1, 2 ** (depth + 1))})
+    walked = np.full(ROWS, ROOT)
+    for node, (feature, last_left) in splits.items():
+        walked = np.where(walked == node, 2 * node + (values[:, feature] > last_left), walked)
+
+    assert all(len(lookup.allowed) <= len(codes) for lookup in bins.lookups(tree, tree.leaves()))
+    ((_, remaining),) = bins.subtract([(tree, 1.0)], [block])
+    assert (residuals - remaining == walked).all()
+    (found,) = bins.histograms(tree, tree.leaves(), [block])
+    assert (found.sum(axis=0) == next(bins.root_histograms([block]))).all()
+    for leaf, histogram in zip(tree.leaves(), found, strict=True):
+        for totals, column in zip(bins.by_bin(histogram), values[walked == leaf].T):
+            assert (totals.imag == np.bincount(column, minlength=len(totals))).all()
+            assert (totals.real == np.bincount(column, residuals.ravel()[walked == leaf], len(totals))).all()
