@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from pricewright.models.features import TARGET
-from pricewright.models.histograms import BLOCKS, ROOT, UNIT, Bins, Tree
+from pricewright.models.histograms import BLOCKS, ROOT, UNIT, Bins, Steps, Tree
 from pricewright.schemas import DOUBLE, INT, LONG, SERIES_DAY, TEXT, record
 from pricewright.session import tasks_for
 from pricewright.settings import Settings
@@ -87,6 +87,10 @@ def _split(tree: Tree, node: int, by_bin: np.ndarray, min_leaf_rows: int) -> Non
         tree.totals.update({2 * node: complex(left[best]), 2 * node + 1: complex(right[best])})
 
 
+def _smaller_child(tree: Tree, node: int) -> int:
+    return min(2 * node, 2 * node + 1, key=lambda child: tree.totals[child].imag)
+
+
 def _summed(blocks: RDD, histograms: Callable) -> np.ndarray:
     parts = blocks.mapPartitions(histograms)
     levels = math.ceil(math.log(parts.getNumPartitions(), MAX_HISTOGRAMS_AT_ONCE))
@@ -103,34 +107,47 @@ class BinnedRows:
 
     def boost(self, learner: GBTRegressor) -> GBTRegressionModel:
         """Fit on squared error with the learner's rounds, depth, step size and leaf size."""
-        steps: list[tuple[Tree, float]] = []
+        return self.boost_together([learner])[0]
+
+    def boost_together(self, learners: Sequence[GBTRegressor]) -> list[GBTRegressionModel]:
+        """The model that each learner would give alone. All share one copy of the codes and every pass over it."""
+        fits: list[list[tuple[Tree, float]]] = [[] for _ in learners]
         held = [self.blocks]
         try:
-            for number in range(learner.getMaxIter()):
+            for number in range(max(learner.getMaxIter() for learner in learners)):
                 if number:
-                    start, since = (held[-1], steps[-1:]) if number % ROUNDS_PER_LINEAGE else (self.blocks, steps[:])
-                    held.append(start.mapPartitions(partial(self.bins.subtract, since)).persist(AS_THEY_ARE))
-                root = {ROOT: _summed(held[-1], self.bins.root_histograms)}
+                    start, first = (held[-1], number - 1) if number % ROUNDS_PER_LINEAGE else (self.blocks, 0)
+                    subtract = partial(self.bins.subtract, [steps[first:] for steps in fits])
+                    held.append(start.mapPartitions(subtract).persist(AS_THEY_ARE))
+                roots = _summed(held[-1], partial(self.bins.root_histograms, len(fits)))
                 if len(held) > 2:
                     held.pop(1).unpersist()
-                steps.append((self._grow(held[-1], root, learner), 2 * learner.getStepSize() if number else 1.0))
+                for steps, tree, learner in zip(fits, self._grow(held[-1], roots, learners), learners):
+                    if number < learner.getMaxIter():
+                        steps.append((tree, 2 * learner.getStepSize() if number else 1.0))
         finally:
             for blocks in held[1:]:
                 blocks.unpersist()
-        return self._as_model(steps, learner)
-
-    def _grow(self, blocks: RDD, level: dict[int, np.ndarray], learner: GBTRegressor) -> Tree:
-        tree = Tree({}, {ROOT: complex(level[ROOT][0].sum())})
-        for levels_below in reversed(range(learner.getMaxDepth())):
-            for node, histogram in level.items():
-                _split(tree, node, self.bins.by_bin(histogram), learner.getMinInstancesPerNode())
-            parents = [node for node in level if node in tree.splits]
-            if not (parents and levels_below):
-                break
-            smaller = [min(2 * node, 2 * node + 1, key=lambda child: tree.totals[child].imag) for node in parents]
-            counted = dict(zip(smaller, _summed(blocks, partial(self.bins.histograms, tree, smaller))))
-            level = counted | {child ^ 1: level[child // 2] - histogram for child, histogram in counted.items()}
-        return tree
+        return [self._as_model(steps, learner) for steps, learner in zip(fits, learners)]
+
+    def _grow(self, blocks: RDD, roots: np.ndarray, learners: Sequence[GBTRegressor]) -> list[Tree]:
+        """One tree for each learner."""
+        trees = [Tree({}, {ROOT: complex(root[0].sum())}) for root in roots]
+        levels = [{ROOT: root} for root in roots]
+        while any(wanted := list(map(self._split_level, trees, levels, learners))):
+            found = iter(_summed(blocks, partial(self.bins.histograms, list(zip(trees, wanted)))))
+            for fit, smaller in enumerate(wanted):
+                counted = {child: next(found) for child in smaller}
+                levels[fit] = counted | {child ^ 1: levels[fit][child // 2] - counted[child] for child in smaller}
+        return trees
+
+    def _split_level(self, tree: Tree, level: dict[int, np.ndarray], learner: GBTRegressor) -> list[int]:
+        """Split the nodes of a level, and return the children that have to be counted for the next one."""
+        depth, min_leaf_rows = learner.getMaxDepth(), learner.getMinInstancesPerNode()
+        for node, histogram in level.items():
+            if node < 2**depth:
+                _split(tree, node, self.bins.by_bin(histogram), min_leaf_rows)
+        return [_smaller_child(tree, node) for node in level if node in tree.splits and 2 * node < 2**depth]
 
     def _saved_nodes(self, tree: Tree, scale: float) -> Iterator[dict]:
         """A tree's nodes, numbered depth first. Impurities play no part in choosing splits and are left at zero."""
@@ -154,7 +171,7 @@ class BinnedRows:
                 "split": {"featureIndex": feature, "leftCategoriesOrThreshold": thresholds, "numCategories": -1},
             }
 
-    def _as_model(self, steps: Sequence[tuple[Tree, float]], learner: GBTRegressor) -> GBTRegressionModel:
+    def _as_model(self, steps: Steps, learner: GBTRegressor) -> GBTRegressionModel:
         """MLlib takes finished trees only in the form of a saved model."""
 
         def metadata(kind: str, params: dict) -> str:

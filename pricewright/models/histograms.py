@@ -15,7 +15,7 @@ BLOCKS = "codes binary, residuals binary"
 UNIT = 2.0**-24
 ROOT = 1
 LEAVES_PER_LOOKUP = 64
-# The codes of some rows, word by word, and their residuals.
+# The codes of some rows, word by word, and their residuals, fit by fit. At first all fits share the labels.
 Block = tuple[np.ndarray, np.ndarray]
 
 
@@ -36,6 +36,10 @@ class Tree(NamedTuple):
         return [node for node in self.totals if node not in self.splits]
 
 
+# Trees that were fitted one after another, each with the rate at which it is taken.
+Steps = Sequence[tuple[Tree, float]]
+
+
 class Lookup(NamedTuple):
     """For each value of a word, a bit for each of the ``leaves`` that it allows. No row has to walk down the tree."""
 
@@ -96,7 +100,7 @@ class Bins:
         return pa.record_batch({"codes": [codes.tobytes()], "residuals": [residuals.tobytes()]})
 
     def unpack(self, row: tuple[bytes, bytes]) -> Block:
-        return np.frombuffer(row[0], self.dtype).reshape(self.words, -1), np.frombuffer(row[1], np.int32)
+        return np.frombuffer(row[0], self.dtype).reshape(self.words, -1), np.frombuffer(row[1], np.int32)[None]
 
     def lookups(self, tree: Tree, leaves: Sequence[int]) -> list[Lookup]:
         starts = range(0, len(leaves), LEAVES_PER_LOOKUP)
@@ -117,38 +121,41 @@ class Bins:
         parts = allowed.reshape(self.words, self.per_word, -1)[:, ::-1]
         return Lookup(leaves, {word: reduce(np.bitwise_and.outer, parts[word]).ravel() for word in deciding or {0}})
 
-    def subtract(self, steps: Sequence[tuple[Tree, float]], blocks: Iterable[Block]) -> Iterator[Block]:
-        """The blocks with what is left of their residuals after some trees, each taken at a rate."""
-        tables = []
-        for tree, rate in steps:
-            for lookup in self.lookups(tree, tree.leaves()):
-                explained = np.rint([*(rate * tree.mean(leaf) for leaf in lookup.leaves), 0])
-                tables.append((lookup, explained.astype(np.int32)))
+    def subtract(self, fits: Sequence[Steps], blocks: Iterable[Block]) -> Iterator[Block]:
+        """The blocks with what is left of each fit's residuals after its steps."""
+        tables = [
+            (fit, lookup, np.rint([*(rate * tree.mean(leaf) for leaf in lookup.leaves), 0]).astype(np.int32))
+            for fit, steps in enumerate(fits)
+            for tree, rate in steps
+            for lookup in self.lookups(tree, tree.leaves())
+        ]
         for codes, residuals in blocks:
-            words, remaining = codes.astype(np.intp), residuals.copy()
-            for lookup, explained in tables:
-                remaining -= explained.take(_positions(lookup.reached(words)), mode="clip")
+            words, remaining = codes.astype(np.intp), np.broadcast_to(residuals, (len(fits), codes.shape[1])).copy()
+            for fit, lookup, explained in tables:
+                remaining[fit] -= explained.take(_positions(lookup.reached(words)), mode="clip")
             yield codes, remaining
 
-    def root_histograms(self, blocks: Iterable[Block]) -> Iterator[np.ndarray]:
-        """The totals of all of a task's rows by column and code. They are counted by whole words first."""
-        found = np.zeros((self.words, 2 ** (self.bits * self.per_word)), complex)
+    def root_histograms(self, fits: int, blocks: Iterable[Block]) -> Iterator[np.ndarray]:
+        """The totals of all of a task's rows by fit, column and code. They are counted by whole words first."""
+        found = np.zeros((fits, self.words, 2 ** (self.bits * self.per_word)), complex)
         for codes, residuals in blocks:
-            totals = residuals + 1j
-            for slots, word in zip(found, codes):
-                np.add.at(slots, word.astype(np.intp), totals)
-        pairs = found.reshape(self.words, -1, 2**self.bits)
+            words = codes.astype(np.intp)
+            for fit in range(fits):
+                totals = residuals[fit % len(residuals)] + 1j
+                for slots, word in zip(found[fit], words):
+                    np.add.at(slots, word, totals)
+        pairs = found.reshape(fits, self.words, -1, 2**self.bits)
         parts = [pairs.sum(axis=-2), pairs.sum(axis=-1)][: self.per_word]
-        yield np.stack(parts, axis=-2).reshape(self.columns, -1)
+        yield np.stack(parts, axis=-2).reshape(fits, self.columns, -1)
 
-    def histograms(self, tree: Tree, leaves: Sequence[int], blocks: Iterable[Block]) -> Iterator[np.ndarray]:
-        """The totals of a task's rows by leaf, column and code."""
-        lookups = self.lookups(tree, leaves)
-        found = [np.zeros((self.columns, len(lookup.leaves) << self.bits), complex) for lookup in lookups]
+    def histograms(self, fits: Sequence[tuple[Tree, Sequence[int]]], blocks: Iterable[Block]) -> Iterator[np.ndarray]:
+        """The totals of a task's rows by leaf, column and code, for some leaves of one fit's tree after another."""
+        lookups = [(fit, lookup) for fit, (tree, leaves) in enumerate(fits) for lookup in self.lookups(tree, leaves)]
+        found = [np.zeros((self.columns, len(lookup.leaves) << self.bits), complex) for _, lookup in lookups]
         for codes, residuals in blocks:
             words = codes.astype(np.intp)
-            for slots, lookup in zip(found, lookups):
-                self._count(slots, lookup.reached(words), codes, residuals)
+            for slots, (fit, lookup) in zip(found, lookups):
+                self._count(slots, lookup.reached(words), codes, residuals[fit % len(residuals)])
         yield np.hstack(found).reshape(self.columns, -1, 2**self.bits).swapaxes(0, 1)
 
     def _count(self, slots: np.ndarray, reached: np.ndarray, codes: np.ndarray, residuals: np.ndarray) -> None:

@@ -12,7 +12,7 @@ from pricewright.models.evaluation import holdout_mae, mae, rmse, rolling_mean_p
 from pricewright.models.features import TrainingProfile
 from pricewright.models.linear import LinearModel
 from pricewright.models.storage import measure_and_save
-from pricewright.models.training import TrainedModel, boosted_trees, fit_demand_model, fit_forest, trainer
+from pricewright.models.training import TrainedModel, boosted_trees, fit_boosted_models, fit_demand_model, fit_forest
 from pricewright.operators.holdout import TimeSplit
 from pricewright.schemas import BOOLEAN, DATE, DOUBLE, INT, LONG, TEXT, record
 from pricewright.session import side_by_side
@@ -51,9 +51,10 @@ def tune(split: TimeSplit, settings: Settings, depths: Sequence[int], rates: Seq
     """
     spark = split.panel.sparkSession
     inner = split.earlier(settings.holdout_days)
+    pairs = list(product(sorted(depths), sorted(rates)))
+    learners = [boosted_trees(replace(settings, max_depth=depth, learning_rate=rate)) for depth, rate in pairs]
 
-    def try_out(depth: int, rate: float) -> dict:
-        model = train(boosted_trees(replace(settings, max_depth=depth, learning_rate=rate)))
+    def try_out(model: TrainedModel, depth: int, rate: float) -> dict:
         errors = holdout_mae(inner.holdout, model, model.profile.target_mean)
         return {
             "max_depth": depth,
@@ -65,8 +66,8 @@ def tune(split: TimeSplit, settings: Settings, depths: Sequence[int], rates: Seq
             "chosen": False,
         }
 
-    with trainer(inner, settings) as train:
-        trials = side_by_side(spark, [partial(try_out, *pair) for pair in product(sorted(depths), sorted(rates))])
+    models = fit_boosted_models(inner, learners, settings)
+    trials = side_by_side(spark, [partial(try_out, model, *pair) for model, pair in zip(models, pairs)])
     winner = min(trials, key=lambda trial: trial["validation_mae"] or 0.0)
     best = replace(settings, max_depth=winner["max_depth"], learning_rate=winner["learning_rate"])
     winner.update(chosen=True, holdout_mae=measure_and_save(fit_demand_model(split, best), split, best, path).model)

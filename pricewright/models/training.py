@@ -1,8 +1,7 @@
 """Fitting tree ensembles, which MLlib then scores and saves."""
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Model
@@ -78,19 +77,20 @@ def fit_forest(split: TimeSplit, settings: Settings = DEFAULTS) -> TrainedModel:
         return TrainedModel(random_forest(settings).fit(examples), profile)
 
 
-@contextmanager
-def trainer(
-    split: TimeSplit, settings: Settings = DEFAULTS, features: Sequence[str] = FEATURES
-) -> Iterator[Callable[[GBTRegressor], TrainedModel]]:
-    """Profile and bin all training rows of a split once, for any number of boosted fits. No row may be incomplete."""
+def fit_boosted_models(
+    split: TimeSplit,
+    learners: Sequence[GBTRegressor],
+    settings: Settings = DEFAULTS,
+    features: Sequence[str] = FEATURES,
+) -> list[TrainedModel]:
+    """Profile and bin all training rows once, and fit every learner in the same passes. No row may be incomplete."""
     profile = TrainingProfile.of(split, features).require_rows()
     with binned(split.train, profile.rows, profile.encode_features(), settings) as rows:
-        yield lambda learner: TrainedModel(rows.boost(learner), profile, features)
+        return [TrainedModel(regressor, profile, features) for regressor in rows.boost_together(learners)]
 
 
 def fit_demand_model(
     split: TimeSplit, settings: Settings = DEFAULTS, features: Sequence[str] = FEATURES
 ) -> TrainedModel:
     """One boosted-tree model of log demand for all products."""
-    with trainer(split, settings, features) as train:
-        return train(boosted_trees(settings))
+    return fit_boosted_models(split, [boosted_trees(settings)], settings, features)[0]

@@ -86,11 +86,27 @@ def test_a_row_finds_its_leaf_with_one_lookup_per_word_however_deep_the_tree(siz
         walked = np.where(walked == node, 2 * node + (values[:, feature] > last_left), walked)
 
     assert all(len(lookup.allowed) <= len(codes) for lookup in bins.lookups(tree, tree.leaves()))
-    ((_, remaining),) = bins.subtract([(tree, 1.0)], [block])
+    ((_, remaining),) = bins.subtract([[(tree, 1.0)]], [block])
     assert (residuals - remaining == walked).all()
-    (found,) = bins.histograms(tree, tree.leaves(), [block])
-    assert (found.sum(axis=0) == next(bins.root_histograms([block]))).all()
+    (found,) = bins.histograms([(tree, tree.leaves())], [block])
+    assert (found.sum(axis=0) == next(bins.root_histograms(1, [block]))).all()
     for leaf, histogram in zip(tree.leaves(), found, strict=True):
         for totals, column in zip(bins.by_bin(histogram), values[walked == leaf].T):
             assert (totals.imag == np.bincount(column, minlength=len(totals))).all()
             assert (totals.real == np.bincount(column, residuals.ravel()[walked == leaf], len(totals))).all()
+
+
+def test_learners_fitted_together_share_their_passes_and_keep_their_own_models(examples, monkeypatch):
+    trials = [
+        Settings(boosting_rounds=3, max_depth=2),
+        Settings(boosting_rounds=3, max_depth=3, learning_rate=0.12),
+        Settings(boosting_rounds=2, max_depth=3, min_leaf_rows=600),
+    ]
+    alone = [predictions(boosted(examples, settings), examples) for settings in trials]
+    passes, summed = [], boosting._summed
+    monkeypatch.setattr(boosting, "_summed", lambda *arguments: passes.append(1) or summed(*arguments))
+    monkeypatch.setattr(boosting, "ROUNDS_PER_LINEAGE", 2)
+    with boosting.binned(examples, ROWS, [F.col(name) for name in COLUMNS], Settings()) as rows:
+        together = rows.boost_together([boosted_trees(settings) for settings in trials])
+    assert [predictions(model, examples) for model in together] == alone
+    assert len(passes) == 3 * 3
