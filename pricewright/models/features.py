@@ -70,17 +70,24 @@ class TrainingProfile:
             raise ValueError("There are no training rows: the panel is empty or lies wholly within the holdout")
         return self
 
+    def _scaled(self, name: str, value: Column) -> Column:
+        return (value - F.lit(self.means[name])) / self.scales[name]
+
     def scale_features(self) -> dict[str, Column]:
         """The numeric features as z-scores; null if there were no training rows."""
-        return {name: (F.col(name) - F.lit(mean)) / self.scales[name] for name, mean in self.means.items()}
+        return {name: self._scaled(name, F.col(name)) for name in self.means}
 
-    def encode_features(self) -> list[Column]:
-        """The z-scores and then the market indicators. A missing value becomes NaN.
+    def encode(self, name: str, value: Column) -> Column:
+        """The z-score of a value of a numeric feature. A missing value becomes NaN.
 
         Single precision drops the last digits, which depend on the order in which prices were added up.
         """
-        scaled = [F.coalesce(value, F.lit(float("nan"))) for value in self.scale_features().values()]
-        return [value.cast("float") for value in [*scaled, *encode_country(self.countries)]]
+        return F.coalesce(self._scaled(name, value), F.lit(float("nan"))).cast("float")
+
+    def encode_features(self) -> list[Column]:
+        """The z-scores and then the market indicators."""
+        indicators = [indicator.cast("float") for indicator in encode_country(self.countries)]
+        return [*(self.encode(name, F.col(name)) for name in self.means), *indicators]
 
     def assemble_features(self) -> Column:
         """The encoded features as an MLlib vector."""

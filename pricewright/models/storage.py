@@ -10,7 +10,7 @@ from pricewright import schemas
 from pricewright.models.base import DemandModel
 from pricewright.models.evaluation import holdout_mae
 from pricewright.models.features import FEATURES, TARGET, TrainingProfile
-from pricewright.models.training import TrainedModel
+from pricewright.models.training import BoostedModel, TrainedModel
 from pricewright.models.trees import TreeTableModel
 from pricewright.operators.holdout import TimeSplit
 from pricewright.settings import Settings
@@ -63,7 +63,7 @@ def load_trained(spark: SparkSession, path: str) -> TrainedModel:
     """Load a boosted model. Metadata without a feature list means the default features."""
     metadata = _metadata(spark, path)
     regressor = GBTRegressionModel.load(f"{path}/{REGRESSOR}")
-    return TrainedModel(regressor, TrainingProfile(**metadata["profile"]), tuple(metadata.get("features") or FEATURES))
+    return BoostedModel(regressor, TrainingProfile(**metadata["profile"]), tuple(metadata.get("features") or FEATURES))
 
 
 def load_model(spark: SparkSession, path: str) -> DemandModel:

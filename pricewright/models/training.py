@@ -1,17 +1,21 @@
-"""Fitting tree ensembles, which MLlib then scores and saves."""
+"""Fitting tree ensembles, which MLlib then holds and saves."""
 
 import math
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml import Model
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.models.base import DemandModel
 from pricewright.models.boosting import binned
 from pricewright.models.features import FEATURES, TARGET, TrainingProfile
+from pricewright.models.leaf_masks import PRICE_FEATURE
+from pricewright.models.trees import scoring_function
 from pricewright.operators.holdout import TimeSplit
 from pricewright.schemas import SERIES_DAY
 from pricewright.settings import DEFAULTS, Settings
@@ -22,6 +26,8 @@ TASK_OVERHEAD_ROWS = 25_000
 MAX_ROWS_PER_TASK = 500_000
 FOREST_TREES = 20
 FOREST_DEPTH = 8
+# MLlib's description of a model lists each tree's nodes depth first, with all digits of their numbers.
+DESCRIBED_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
 
 @dataclass(frozen=True)
@@ -36,6 +42,45 @@ class TrainedModel(DemandModel):
         return self.regressor.transform(rows.withColumn("features", self.profile.assemble_features())).drop("features")
 
 
+def _listed_trees(regressor: GBTRegressionModel, names: Sequence[str]) -> list[list[dict]]:
+    """The nodes of each tree, with its weight in its leaves. Asking node by node would take thousands of JVM calls."""
+    trees = []
+    for text, weight in zip(regressor.toDebugString.split(" Tree ")[1:], regressor.treeWeights, strict=True):
+        nodes, waiting = [], []
+        for following, (feature, threshold, value) in enumerate(DESCRIBED_NODE.findall(text), start=1):
+            if feature:
+                nodes.append({"feature": names[int(feature)], "threshold": float(threshold), "left_node": following})
+                waiting.append(nodes[-1])
+            else:
+                nodes.append({"feature": None, "threshold": None, "leaf_value": weight * float(value)})
+                if waiting:
+                    waiting.pop()["right_node"] = following
+        trees.append(nodes)
+    if sum(map(len, trees)) != regressor.totalNumNodes:
+        raise ValueError("The boosted model has nodes that are neither leaves nor splits at a threshold")
+    return trees
+
+
+class BoostedModel(TrainedModel):
+    """Boosted trees, scored by leaf masks: a row is not copied for each price, nor walked down every tree."""
+
+    @cached_property
+    def _score(self) -> Callable[[Column], Column]:
+        names = [*self.profile.means, *(f"market {number}" for number in range(len(self.profile.countries)))]
+        encoded = dict(zip(names, self.profile.encode_features()))
+        score = scoring_function(_listed_trees(self.regressor, names), encoded.get)
+        if PRICE_FEATURE not in encoded:
+            return score
+        return lambda log_prices: score(F.transform(log_prices, lambda each: self.profile.encode(PRICE_FEATURE, each)))
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        observed = F.col(PRICE_FEATURE) if PRICE_FEATURE in self.profile.means else F.lit(0.0)
+        return rows.withColumn("prediction", self._score(F.array(observed))[0])
+
+    def predict_each(self, rows: DataFrame, log_prices: Column) -> DataFrame:
+        return rows.withColumn("predictions", self._score(log_prices))
+
+
 def boosted_trees(settings: Settings = DEFAULTS) -> GBTRegressor:
     """Gradient boosting on squared error.
 
@@ -86,7 +131,7 @@ def fit_boosted_models(
     """Profile and bin all training rows once, and fit every learner in the same passes. No row may be incomplete."""
     profile = TrainingProfile.of(split, features).require_rows()
     with binned(split.train, profile.rows, profile.encode_features(), settings) as rows:
-        return [TrainedModel(regressor, profile, features) for regressor in rows.boost_together(learners)]
+        return [BoostedModel(regressor, profile, features) for regressor in rows.boost_together(learners)]
 
 
 def fit_demand_model(

@@ -1,6 +1,6 @@
 """A demand model that was saved as a table with one regression tree per row."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +20,11 @@ MAX_TREES = 2_000
 MAX_NODES_PER_TREE = 1_023
 
 
-def _scoring_function(blocks: list[LeafMasks]) -> Callable[[Column], Column]:
+def scoring_function(
+    trees: Sequence[Sequence[dict]], column_of: Callable[[str], Column] = F.col
+) -> Callable[[Column], Column]:
     """A function from an array of log prices to the array of a row's predictions at them."""
+    blocks = [LeafMasks(trees[first : first + TREES_PER_BLOCK]) for first in range(0, len(trees), TREES_PER_BLOCK)]
     features = sorted({name for block in blocks for name in block.context_features})
     # A feature is a panel column, or 'country_top=NAME' for whether that column has this value.
     columns = sorted({name.partition("=")[0] for name in features})
@@ -39,7 +42,7 @@ def _scoring_function(blocks: list[LeafMasks]) -> Callable[[Column], Column]:
         scores = sum((block.score(context, points, counts) for block in blocks), np.zeros(len(points)))
         return pa.ListArray.from_arrays(np.append(0, counts).cumsum(dtype=np.int32), scores)
 
-    return lambda log_prices: score_trees(log_prices, *columns)
+    return lambda log_prices: score_trees(log_prices, *map(column_of, columns))
 
 
 class TreeTableModel(DemandModel):
@@ -55,8 +58,7 @@ class TreeTableModel(DemandModel):
         listed = trees.orderBy("tree_id").limit(MAX_TREES + 1).select(small_enough).toArrow()["nodes"].to_pylist()
         if len(listed) > MAX_TREES or None in listed:
             raise ValueError(f"A saved model may have {MAX_TREES} trees of {MAX_NODES_PER_TREE} nodes at most")
-        starts = range(0, len(listed), TREES_PER_BLOCK)
-        self._score = _scoring_function([LeafMasks(listed[first : first + TREES_PER_BLOCK]) for first in starts])
+        self._score = scoring_function(listed)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TreeTableModel":

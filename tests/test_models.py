@@ -118,6 +118,19 @@ def test_a_curve_equals_scoring_each_price_alone(planted, model):
     assert len(found) == 40 * 25 and list(found.qty) == list(found.alone)
 
 
+def test_trained_trees_are_priced_without_a_row_for_each_candidate(planted, model, capsys):
+    profit_curve(pricing_contexts(planted.panel).checkpoint(), model).explain()
+    plan = capsys.readouterr().out
+    assert "Generate" not in plan and "Exchange" not in plan
+
+
+def test_leaf_masks_predict_what_mllib_does(planted, model):
+    odd = planted.holdout.withColumns({"country_top": F.lit("Atlantis"), "log_price": F.lit(None).cast("double")})
+    rows = planted.panel.unionByName(odd)
+    expected = model.regressor.transform(rows.withColumn("features", model.profile.assemble_features()))
+    assert_same(model.predict(rows), expected.drop("features"), tolerance=1e-12)
+
+
 def test_training_ignores_row_placement_and_the_holdout(planted, model):
     spoiled = planted.panel.withColumn("log_qty", F.when(planted.in_holdout, 99.0).otherwise(F.col("log_qty")))
     again = fit_demand_model(replace(planted, panel=spoiled.repartition(5)), QUICK)
