@@ -13,7 +13,7 @@ from pricewright import schemas
 from pricewright.functions.dates import calendar_features
 from pricewright.functions.numeric import finite_or_null, log_price
 from pricewright.operators.cleaning import dated
-from pricewright.operators.markets import with_markets
+from pricewright.operators.markets import OTHER_MARKET, with_markets
 from pricewright.schemas import COUNTRY_DAY, SERIES, SERIES_DAY
 from pricewright.session import tasks_for
 from pricewright.settings import DEFAULTS, Settings
@@ -103,14 +103,17 @@ def panel_from_days(days: DataFrame, settings: Settings = DEFAULTS, tasks: int |
 
 
 def ordered_panel(totals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The panel of stored ``country_days``, sorted by its key. One shuffle, by ranges of products, serves all steps.
+    """The panel of stored ``country_days``, sorted by its key. One shuffle, by ranges of products, serves all windows.
 
-    A task groups and sorts its whole range, so the number of ranges follows the number of rows, unless they are few.
+    A task sorts its whole range, so the number of ranges follows the number of rows, unless they are few. The days of
+    a country that is a market of its own are added up already; only those of the others are grouped again.
     """
     tasks = tasks_for(totals.sparkSession, totals.count())
-    marked = with_markets(totals, settings.top_countries)
-    ranged = marked.repartitionByRange(tasks, "stock_code") if tasks > 1 else marked.repartitionByRange("stock_code")
-    return _with_features(daily_sales(ranged), settings).sortWithinPartitions(*SERIES_DAY)
+    marked, pooled = with_markets(totals, settings.top_countries), F.col("country_top") == OTHER_MARKET
+    others = daily_sales(marked.where(pooled))
+    days = with_mean_price(dated(marked.where(~pooled))).select(*others.columns).union(others)
+    ranged = days.repartitionByRange(tasks, "stock_code") if tasks > 1 else days.repartitionByRange("stock_code")
+    return _with_features(ranged, settings).sortWithinPartitions(*SERIES_DAY)
 
 
 def market_days(sales: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

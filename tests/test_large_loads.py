@@ -38,6 +38,17 @@ def test_the_ordered_panel_is_cut_into_ranges_of_bounded_size(spark):
     assert_same(ordered, panel.build_panel(sales))
 
 
+def test_a_range_of_the_panel_is_sorted_without_being_held_in_hash_tables_too(spark, capsys):
+    countries = ["Avalon", "Avalon", "Avalon", "Other", "Other", "Borduria", None]
+    lines = [shop.line("MUG", day, 1 + n, 2.0 + n, country) for day in range(3) for n, country in enumerate(countries)]
+    sales = cleaning.sales(shop.lines_frame(spark, [*lines, shop.line(invoice_date=None)]))
+    settings = Settings(top_countries=2, min_obs=1)
+    ordered = panel.ordered_panel(materialize(panel.country_days(sales)), settings)
+    ordered.explain()
+    assert "Aggregate" not in capsys.readouterr().out.partition("Exchange rangepartitioning")[0]
+    assert_same(ordered, panel.build_panel(sales, settings))
+
+
 def test_lines_of_new_days_are_shuffled_once_to_find_their_copies(spark, tmp_path):
     live, lines = LiveDistinctLines(spark, str(tmp_path), FEW_BUCKETS), lines_on(spark, range(DAYS))
     live.load("first", materialize(lines.orderBy("invoice_date").limit(PRODUCTS)))
