@@ -15,6 +15,7 @@ from pricewright.models.training import TrainedModel, fit_demand_model
 from pricewright.operators import backtest, cleaning, panel, pricing, sheets
 from pricewright.operators.holdout import time_split
 from pricewright.schemas import SERIES
+from pricewright.session import sized_for
 from pricewright.settings import DEFAULTS, Settings
 from pricewright.sources import files, formats, workbooks
 from pricewright.sources.formats import MissingInputError
@@ -74,7 +75,8 @@ class PricingRun:
             if not self.ingest(source):
                 raise ValueError(f"No workbook in {source} is usable; see {self.path(REJECTED_WORKBOOKS)}")
             source = self.path(LINES)
-        sales = cleaning.sales(read_lines(self.spark, source), self.settings)
+        sized = sized_for(self.spark, files.stored_bytes(self.spark, source))
+        sales = cleaning.sales(read_lines(sized, source), self.settings)
         with cached(panel.country_days(sales)) as totals:
             stored = formats.write_parquet(panel.ordered_panel(totals, self.settings), self.path(PANEL))
         stats = formats.write_parquet(panel.sku_price_stats(stored), self.path(SKU_STATS))

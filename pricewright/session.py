@@ -20,6 +20,8 @@ SESSION_DEFAULTS = {
 # Fewer rows are not worth a task of their own; more would not be sorted or grouped in a few hundred megabytes.
 MIN_ROWS_PER_TASK = 100_000
 MAX_ROWS_PER_TASK = 1_000_000
+# Invoice lines take ten to twenty bytes in Parquet, so a split of Spark's usual size would hold ten times those rows.
+MAX_BYTES_PER_TASK = 16 * 2**20
 
 
 def build_session(master: str | None = None, config: dict[str, str] | None = None) -> SparkSession:
@@ -42,6 +44,19 @@ def tasks_for(spark: SparkSession, rows: int, max_rows_per_task: int | None = No
     return max(needed, min(math.ceil(rows / MIN_ROWS_PER_TASK), cores), 1)
 
 
+def sized_for(spark: SparkSession, stored_bytes: int) -> SparkSession:
+    """A session whose scans and shuffles cut a table of this size into bounded shares. The given one is not changed."""
+    tasks, cores = math.ceil(stored_bytes / MAX_BYTES_PER_TASK), spark.sparkContext.defaultParallelism
+    if tasks <= cores:
+        return spark
+    sized = spark.newSession()
+    for name, value in spark.conf.getAll.items() - sized.conf.getAll.items():
+        sized.conf.set(name, value)
+    for name in ("spark.sql.files.minPartitionNum", "spark.sql.shuffle.partitions"):
+        sized.conf.set(name, max(cores * math.ceil(tasks / cores), int(spark.conf.get(name) or 0)))
+    return sized
+
+
 def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions at once, so that one uses the cores that another leaves idle."""
     in_callers_job_group = inheritable_thread_target(spark)

@@ -23,6 +23,7 @@ class Traffic:
         self.rows_by_location: Counter[str] = Counter()
         self.rows_written = 0
         self.rows_shuffled = 0
+        self.most_rows_received = 0
 
     def rows_read(self, name: str = "") -> int:
         return sum(rows for location, rows in self.rows_by_location.items() if name in location)
@@ -45,6 +46,8 @@ def traffic(spark: SparkSession) -> Iterator[Traffic]:
         if event["Event"] == "SparkListenerTaskEnd" and "Task Metrics" in event:
             found.rows_written += event["Task Metrics"]["Output Metrics"]["Records Written"]
             found.rows_shuffled += event["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"]
+            received = event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
+            found.most_rows_received = max(found.most_rows_received, received)
             for counter in event["Task Info"]["Accumulables"]:
                 if counter["ID"] in locations:
                     found.rows_by_location[locations[counter["ID"]]] += int(counter["Update"])

@@ -7,6 +7,8 @@ from pricewright import Settings, session
 from pricewright.operators import cleaning, panel
 from pricewright.operators.pricing import pricing_contexts, recommend
 from pricewright.plans.inputs import Inputs
+from pricewright.plans.runs import prepare_panel
+from pricewright.sources import files
 from pricewright.sources.scratch import materialize
 from pricewright.streaming.lines import LiveDistinctLines
 from pricewright.streaming.panel import LivePanel
@@ -31,6 +33,34 @@ def lines_on(spark, days):
     return materialize(shop.lines_frame(spark, lines).coalesce(1))
 
 
+@pytest.fixture
+def many_lines(spark, tmp_path, monkeypatch, as_if_large):
+    """Inputs that need many more tasks than the session's shuffles have."""
+    inputs = Inputs(spark, str(tmp_path))
+    lines_on(spark, range(DAYS)).write.parquet(inputs.path("invoice_lines"))
+    tasks = 8 * session.shuffle_tasks(spark)
+    monkeypatch.setattr(session, "MAX_ROWS_PER_TASK", ROWS // tasks or 1)
+    monkeypatch.setattr(session, "MAX_BYTES_PER_TASK", files.stored_bytes(spark, inputs.path("invoice_lines")) / tasks)
+    return inputs
+
+
+def test_the_first_sum_of_many_lines_is_cut_by_their_size_and_not_by_the_session(spark, many_lines):
+    before = spark.conf.getAll
+    with traffic(spark) as seen:
+        stored = prepare_panel(spark, many_lines.data_dir)
+    assert seen.most_rows_received < ROWS / 10
+    assert spark.conf.getAll == before
+    assert_same(stored, many_lines.panel())
+
+
+def test_a_sized_session_keeps_the_callers_other_settings(spark, as_if_large):
+    sized = session.sized_for(spark, 10_000 * session.MAX_BYTES_PER_TASK)
+    assert int(sized.conf.get("spark.sql.shuffle.partitions")) >= 10_000
+    for name in ("spark.sql.session.timeZone", "spark.sql.autoBroadcastJoinThreshold", "spark.checkpoint.dir"):
+        assert sized.conf.get(name) == spark.conf.get(name)
+    assert session.sized_for(spark, session.MAX_BYTES_PER_TASK) is spark
+
+
 def test_the_ordered_panel_is_cut_into_ranges_of_bounded_size(spark):
     sales = cleaning.sales(lines_on(spark, range(DAYS)))
     ordered = panel.ordered_panel(materialize(panel.country_days(sales)))
