@@ -1,6 +1,7 @@
 """The starting points that jobs share, all derived from one folder of input tables."""
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,8 +12,10 @@ from pricewright.operators import cleaning, markets
 from pricewright.operators.holdout import TimeSplit, time_split
 from pricewright.operators.panel import daily_sales, panel_from_days
 from pricewright.operators.pricing import contexts_from_days, profit_curve
+from pricewright.session import sized_for
 from pricewright.settings import DEFAULTS, Settings
-from pricewright.sources.scratch import materialize
+from pricewright.sources import files
+from pricewright.sources.scratch import materialize, scratch_path
 from pricewright.sources.tables import read_input, read_lines, table_path
 
 
@@ -62,9 +65,16 @@ class Inputs:
         """The panel or some of its columns, stored because its last date must be known before it can be split."""
         return time_split(materialize(self.panel().select(*columns or "*")), self.settings)
 
+    def stored_panel(self, shape: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Store what ``shape`` makes of the panel. The number of tasks that group and sort it follows the lines."""
+        sized = sized_for(self.spark, files.stored_bytes(self.spark, self.path("invoice_lines")))
+        rows, path = shape(replace(self, spark=sized).panel()), scratch_path(self.spark)
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
     def training_split(self) -> TimeSplit:
         """The split of the panel rows that have the target and every feature."""
-        return time_split(materialize(drop_incomplete_rows(self.panel())), self.settings)
+        return time_split(self.stored_panel(drop_incomplete_rows), self.settings)
 
     def contexts(self) -> DataFrame:
         return contexts_from_days(self.days(), self.settings)

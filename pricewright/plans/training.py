@@ -19,7 +19,7 @@ from pricewright.plans.stages import MODEL
 from pricewright.schemas import BOOLEAN, DOUBLE, LONG, SERIES_DAY, record
 from pricewright.settings import DEFAULTS, Settings
 from pricewright.sources.formats import small_table
-from pricewright.sources.scratch import materialize, output_folder
+from pricewright.sources.scratch import output_folder
 
 PROMOTION = record(
     holdout_rows=LONG, saved_mae=DOUBLE, new_mae=DOUBLE, constant_mae=DOUBLE, promoted=BOOLEAN, serving_mae=DOUBLE
@@ -76,9 +76,10 @@ def feature_importance(spark: SparkSession, data_dir: str, settings: Settings =
 def train_without_leakage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Train and predict without the day's own quantity in the rolling feature, for an honest error."""
     features = ["prior_qty_7" if name == "rolling_qty_7" else name for name in FEATURES]
-    panel = with_prior_qty(Inputs(spark, data_dir, settings).panel())
+    columns = ["stock_code", "sale_date", TARGET, *features]
+    stored = Inputs(spark, data_dir, settings).stored_panel(lambda panel: with_prior_qty(panel).select(*columns))
     # The cutoff is fixed before the series' first rows are dropped, so that it is the same as for other models.
-    whole = time_split(materialize(panel.select("stock_code", "sale_date", TARGET, *features)), settings)
+    whole = time_split(stored, settings)
     split = TimeSplit(drop_incomplete_rows(whole.panel, features), whole.cutoff)
     predicted = fit_demand_model(split, settings, features).predict(split.holdout)
     return predicted.select(*SERIES_DAY, "prior_qty_7", TARGET, "prediction")

@@ -53,6 +53,14 @@ def test_the_first_sum_of_many_lines_is_cut_by_their_size_and_not_by_the_session
     assert_same(stored, many_lines.panel())
 
 
+def test_training_rows_are_built_in_bounded_tasks_and_belong_to_the_callers_session(spark, many_lines):
+    with traffic(spark) as seen:
+        split = many_lines.training_split()
+    assert seen.most_rows_received < ROWS / 10
+    assert split.panel.sparkSession is spark
+    assert_same(split.panel, many_lines.panel())
+
+
 def test_a_sized_session_keeps_the_callers_other_settings(spark, as_if_large):
     sized = session.sized_for(spark, 10_000 * session.MAX_BYTES_PER_TASK)
     assert int(sized.conf.get("spark.sql.shuffle.partitions")) >= 10_000
