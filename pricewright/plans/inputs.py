@@ -67,7 +67,7 @@ class Inputs:
 
     def stored_panel(self, shape: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Store what ``shape`` makes of the panel. The number of tasks that group and sort it follows the lines."""
-        sized = sized_for(self.spark, files.stored_bytes(self.spark, self.path("invoice_lines")))
+        sized = sized_for(self.spark, files.folder_bytes(self.spark, self.path("invoice_lines")))
         rows, path = shape(replace(self, spark=sized).panel()), scratch_path(self.spark)
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)

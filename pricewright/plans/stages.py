@@ -75,7 +75,7 @@ class PricingRun:
             if not self.ingest(source):
                 raise ValueError(f"No workbook in {source} is usable; see {self.path(REJECTED_WORKBOOKS)}")
             source = self.path(LINES)
-        sized = sized_for(self.spark, files.stored_bytes(self.spark, source))
+        sized = sized_for(self.spark, files.folder_bytes(self.spark, source))
         sales = cleaning.sales(read_lines(sized, source), self.settings)
         with cached(panel.country_days(sales)) as totals:
             stored = formats.write_parquet(panel.ordered_panel(totals, self.settings), self.path(PANEL))

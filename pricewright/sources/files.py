@@ -76,6 +76,12 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in _matches(spark, pattern))
 
 
+def folder_bytes(spark: SparkSession, pattern: str) -> int:
+    """The size of everything that matches, hidden files included. It comes from the file system and takes no job."""
+    system, _ = _locate(spark, pattern)
+    return sum(system.getContentSummary(entry.getPath()).getLength() for entry in _matches(spark, pattern))
+
+
 def listed_paths(scan: DataFrame) -> list[str]:
     """The files that Spark has listed for a scan, also the zero-byte ones that give no row, fetched in one call."""
     joined = scan.sparkSession._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).mkString(" ")
