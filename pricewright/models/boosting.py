@@ -5,6 +5,7 @@ objects per row and counts every row at every level. Here a row takes about ten
 each split is counted: the other is the difference to their parent.
 """
 
+import gc
 import json
 import math
 from collections.abc import Callable, Iterator, Sequence
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from pricewright.models.features import TARGET
-from pricewright.models.histograms import BLOCKS, ROOT, UNIT, Bins, Steps, Tree
+from pricewright.models.histograms import BLOCKS, ROOT, UNIT, Bins, Block, Steps, Tree
 from pricewright.schemas import DOUBLE, INT, LONG, SERIES_DAY, TEXT, record
 from pricewright.session import tasks_for
 from pricewright.settings import Settings
@@ -37,6 +38,8 @@ MAX_HISTOGRAMS_AT_ONCE = 64
 ROUNDS_PER_LINEAGE = 17
 # Blocks are bytes already, and would otherwise be compressed and copied once more.
 AS_THEY_ARE = StorageLevel.MEMORY_AND_DISK_DESER
+# More objects than a task brings along, and fewer than importing NumPy and Arrow makes.
+MAX_SCANNED_OBJECTS = 20_000
 
 SAVED_NODE = record(
     id=INT,
@@ -91,8 +94,20 @@ def _smaller_child(tree: Tree, node: int) -> int:
     return min(2 * node, 2 * node + 1, key=lambda child: tree.totals[child].imag)
 
 
+def _as_short_task(histograms: Callable, blocks: Iterator[Block]) -> Iterator[np.ndarray]:
+    """Make a task's histograms, and exempt the libraries that its worker has loaded from garbage collection.
+
+    A worker collects after every task. Scanning the libraries takes as long as counting millions of rows, and a fit
+    has hundreds of tasks for each worker. What later tasks leave behind is collected as usual.
+    """
+    if len(gc.get_objects()) > MAX_SCANNED_OBJECTS:
+        gc.collect()
+        gc.freeze()
+    return histograms(blocks)
+
+
 def _summed(blocks: RDD, histograms: Callable) -> np.ndarray:
-    parts = blocks.mapPartitions(histograms)
+    parts = blocks.mapPartitions(partial(_as_short_task, histograms))
     levels = math.ceil(math.log(parts.getNumPartitions(), MAX_HISTOGRAMS_AT_ONCE))
     return parts.treeReduce(add, levels) if levels > 1 else parts.reduce(add)
 
