@@ -1,7 +1,7 @@
 """The demand model's inputs, and their encoding as numbers."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -41,6 +41,10 @@ def encode_country(countries: Sequence[str]) -> list[Column]:
     return [F.col(MARKET).eqNullSafe(country).cast("int") for country in countries]
 
 
+def _scales(spreads: dict[str, float | None]) -> dict[str, float]:
+    return {name: spread if spread and spread >= TOLERANCE else 1.0 for name, spread in spreads.items()}
+
+
 @dataclass(frozen=True)
 class TrainingProfile:
     """What is learned from the data before any model is fitted: scaling, vocabulary and the constant baseline."""
@@ -61,10 +65,13 @@ class TrainingProfile:
             F.struct(*[F.avg(name).alias(name) for name in numeric]).alias("means"),
             F.struct(*[F.stddev_pop(name).alias(name) for name in numeric]).alias("spreads"),
         ).collect()[0]
-        spreads = found.spreads.asDict()
-        scales = {name: spread if spread and spread >= TOLERANCE else 1.0 for name, spread in spreads.items()}
+        scales = _scales(found.spreads.asDict())
         return cls(found.rows, found.target_mean, found.means.asDict(), scales, country_vocabulary(split.panel))
 
+    def extended(self, means: dict[str, float], spreads: dict[str, float]) -> "TrainingProfile":
+        """The profile with further numeric features, given their means and standard deviations."""
+        return replace(self, means=self.means | means, scales=self.scales | _scales(spreads))
+
     def require_rows(self) -> "TrainingProfile":
         if not self.rows:
             raise ValueError("There are no training rows: the panel is empty or lies wholly within the holdout")

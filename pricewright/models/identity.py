@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pricewright.models.base import DemandModel
 from pricewright.models.features import FEATURES, TARGET, TrainingProfile
 from pricewright.models.storage import load_trained, measure_and_save
-from pricewright.models.training import TrainedModel, fit_demand_model
+from pricewright.models.training import TrainedModel, boosted_trees, fit_profiled
 from pricewright.operators.holdout import TimeSplit
 from pricewright.schemas import DOUBLE, LONG, TEXT, record
 from pricewright.settings import Settings
@@ -42,6 +42,20 @@ def with_traits(rows: DataFrame, traits: DataFrame) -> DataFrame:
     return rows.drop(*added).join(traits, "stock_code", "left").withColumns(added).drop("sku_usual_log_price")
 
 
+def profile_with_traits(profile: TrainingProfile, train: DataFrame, traits: DataFrame) -> TrainingProfile:
+    """Add the identity features to the profile of complete training rows. Only one row per product is joined."""
+    prices = train.groupBy("stock_code").agg(F.avg("log_price").alias("log_price"), F.var_pop("log_price").alias("var"))
+    share = F.col("sku_train_rows") / profile.rows
+    within_product = {"sku_demand_level": F.lit(0.0), "sku_relative_price": F.col("var")}
+    means, spreads = [], []
+    for name in IDENTITY_FEATURES:
+        mean, square = F.sum(share * F.col(name)), F.sum(share * (F.col(name) ** 2 + within_product[name]))
+        means.append(mean.alias(name))
+        spreads.append(F.sqrt(F.greatest(square - mean**2, F.lit(0.0))).alias(name))
+    found = with_traits(prices, traits).agg(F.struct(*means), F.struct(*spreads)).collect()[0]
+    return profile.extended(*(figures.asDict() for figures in found))
+
+
 @dataclass(frozen=True)
 class ProductAwareModel(DemandModel):
     """Boosted trees on the usual features and on each product's traits."""
@@ -52,10 +66,11 @@ class ProductAwareModel(DemandModel):
     @classmethod
     def train(cls, split: TimeSplit, settings: Settings, path: str) -> "ProductAwareModel":
         """Learn traits and trees from the training rows and save both under ``path``."""
-        target_mean = TrainingProfile.of(split, features=()).require_rows().target_mean
-        traits = write_parquet(product_traits(split.train, target_mean), f"{path}/products")
+        profile = TrainingProfile.of(split).require_rows()
+        traits = write_parquet(product_traits(split.train, profile.target_mean), f"{path}/products")
+        profile, features = profile_with_traits(profile, split.train, traits), (*FEATURES, *IDENTITY_FEATURES)
         described = TimeSplit(with_traits(split.panel, traits), split.cutoff)
-        trees = fit_demand_model(described, settings, (*FEATURES, *IDENTITY_FEATURES))
+        (trees,) = fit_profiled(described.train, profile, [boosted_trees(settings)], settings, features)
         measure_and_save(trees, described, settings, path)
         return cls(traits, trees)
 

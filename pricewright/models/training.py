@@ -129,8 +129,18 @@ def fit_boosted_models(
     features: Sequence[str] = FEATURES,
 ) -> list[TrainedModel]:
     """Profile and bin all training rows once, and fit every learner in the same passes. No row may be incomplete."""
-    profile = TrainingProfile.of(split, features).require_rows()
-    with binned(split.train, profile.rows, profile.encode_features(), settings) as rows:
+    return fit_profiled(split.train, TrainingProfile.of(split, features).require_rows(), learners, settings, features)
+
+
+def fit_profiled(
+    train: DataFrame,
+    profile: TrainingProfile,
+    learners: Sequence[GBTRegressor],
+    settings: Settings,
+    features: Sequence[str],
+) -> list[TrainedModel]:
+    """Fit every learner to training rows whose profile is known already."""
+    with binned(train, profile.rows, profile.encode_features(), settings) as rows:
         return [BoostedModel(regressor, profile, features) for regressor in rows.boost_together(learners)]
 
 
