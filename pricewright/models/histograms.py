@@ -56,6 +56,13 @@ def _positions(bits: np.ndarray) -> np.ndarray:
     return np.bitwise_count(bits - bits.dtype.type(1))
 
 
+def _totals(residuals: np.ndarray) -> np.ndarray:
+    """What each row adds to a histogram: its residual, and 1 to the count."""
+    totals = np.full(len(residuals), 1j)
+    totals.real = residuals
+    return totals
+
+
 class Bins:
     """The bin edges of all features. Features with few bins share a column of codes, each in bits of its own.
 
@@ -130,20 +137,19 @@ class Bins:
             for lookup in self.lookups(tree, tree.leaves())
         ]
         for codes, residuals in blocks:
-            words, remaining = codes.astype(np.intp), np.broadcast_to(residuals, (len(fits), codes.shape[1])).copy()
+            remaining = np.broadcast_to(residuals, (len(fits), codes.shape[1])).copy()
             for fit, lookup, explained in tables:
-                remaining[fit] -= explained.take(_positions(lookup.reached(words)), mode="clip")
+                remaining[fit] -= explained.take(_positions(lookup.reached(codes)), mode="clip")
             yield codes, remaining
 
     def root_histograms(self, fits: int, blocks: Iterable[Block]) -> Iterator[np.ndarray]:
         """The totals of all of a task's rows by fit, column and code. They are counted by whole words first."""
         found = np.zeros((fits, self.words, 2 ** (self.bits * self.per_word)), complex)
         for codes, residuals in blocks:
-            words = codes.astype(np.intp)
             for fit in range(fits):
-                totals = residuals[fit % len(residuals)] + 1j
-                for slots, word in zip(found[fit], words):
-                    np.add.at(slots, word, totals)
+                totals = _totals(residuals[fit % len(residuals)])
+                for slots, word in zip(found[fit], codes):
+                    np.add.at(slots, word.astype(np.intp), totals)
         pairs = found.reshape(fits, self.words, -1, 2**self.bits)
         parts = [pairs.sum(axis=-2), pairs.sum(axis=-1)][: self.per_word]
         yield np.stack(parts, axis=-2).reshape(fits, self.columns, -1)
@@ -153,9 +159,8 @@ class Bins:
         lookups = [(fit, lookup) for fit, (tree, leaves) in enumerate(fits) for lookup in self.lookups(tree, leaves)]
         found = [np.zeros((self.columns, len(lookup.leaves) << self.bits), complex) for _, lookup in lookups]
         for codes, residuals in blocks:
-            words = codes.astype(np.intp)
             for slots, (fit, lookup) in zip(found, lookups):
-                self._count(slots, lookup.reached(words), codes, residuals[fit % len(residuals)])
+                self._count(slots, lookup.reached(codes), codes, residuals[fit % len(residuals)])
         yield np.hstack(found).reshape(self.columns, -1, 2**self.bits).swapaxes(0, 1)
 
     def _count(self, slots: np.ndarray, reached: np.ndarray, codes: np.ndarray, residuals: np.ndarray) -> None:
@@ -163,7 +168,7 @@ class Bins:
         rows = np.flatnonzero(reached != 0)
         places = _positions(reached.take(rows, mode="wrap"))
         first_slots = places.astype(np.min_scalar_type(slots.shape[1])) << self.bits
-        totals = residuals.take(rows, mode="wrap") + 1j
+        totals = _totals(residuals.take(rows, mode="wrap"))
         for word, stored in enumerate(codes):
             values = stored.take(rows, mode="wrap")
             for part in range(self.per_word):

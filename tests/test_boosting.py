@@ -12,6 +12,7 @@ from pricewright.models.histograms import ROOT, Bins, Tree
 from pricewright.models.training import boosted_trees, fit_demand_model
 from pricewright.plans.inputs import Inputs
 from tests.events import traffic
+from tests.memory import peak_bytes
 
 ROWS = 4_000
 COLUMNS = ["wide", "other", "few", "flag", "constant"]
@@ -110,3 +111,11 @@ def test_learners_fitted_together_share_their_passes_and_keep_their_own_models(e
         together = rows.boost_together([boosted_trees(settings) for settings in trials])
     assert [predictions(model, examples) for model in together] == alone
     assert len(passes) == 3 * 3
+
+
+def test_a_pass_widens_only_the_codes_that_the_tree_asks_about():
+    rows, bins = 100_000, Bins([np.arange(254) + 0.5] * 6)
+    codes = np.random.default_rng(0).integers(0, 2**16, (bins.words, rows)).astype(bins.dtype)
+    block = codes, np.ones((1, rows), np.int32)
+    stump = Tree({ROOT: (0, 9)}, dict.fromkeys([ROOT, 2, 3], 1j))
+    assert peak_bytes(lambda: list(bins.histograms([(stump, [2])], [block]))) < codes.astype(np.intp).nbytes / 2
