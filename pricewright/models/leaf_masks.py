@@ -12,6 +12,8 @@ import numpy as np
 
 PRICE_FEATURE = "log_price"
 LEAVES_PER_MASK = 64
+# The masks of this many rows or prices stay in the processor's cache while feature after feature is applied.
+ROWS_PER_STEP = 512
 POINTS_PER_STEP = 1024
 
 # A leaf's value, and for each feature on its path the interval (above, up to] that leads there.
@@ -75,10 +77,20 @@ class LeafMasks:
 
     def score(self, context: dict[str, np.ndarray], log_prices: np.ndarray, prices_per_row: np.ndarray) -> np.ndarray:
         """Summed leaf values at each of ``log_prices``, which lists the prices of one context row after another."""
+        first_price = np.append(0, prices_per_row).cumsum(dtype=np.intp)
+        scores = np.empty(len(log_prices))
+        for start in range(0, len(prices_per_row), ROWS_PER_STEP):
+            end = min(start + ROWS_PER_STEP, len(prices_per_row))
+            rows, points = slice(start, end), slice(first_price[start], first_price[end])
+            share = {feature: context[feature][rows] for feature in self.context_features}
+            scores[points] = self._score(share, log_prices[points], prices_per_row[rows])
+        return scores
+
+    def _score(self, context: dict[str, np.ndarray], log_prices: np.ndarray, prices_per_row: np.ndarray) -> np.ndarray:
         lanes, slots = self.values.shape
         open_leaves = np.full((len(prices_per_row), lanes), np.iinfo(np.uint64).max, np.uint64)
-        for feature in self.context_features:
-            open_leaves &= self._allowed(feature, context[feature])
+        for feature, values in context.items():
+            open_leaves &= self._allowed(feature, values)
         row_of = np.repeat(np.arange(len(prices_per_row)), prices_per_row)
         first_slot = np.arange(lanes) * slots
         scores = np.empty(len(log_prices))

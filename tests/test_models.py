@@ -25,6 +25,7 @@ from pricewright.sources.formats import MissingInputError, small_table
 from pricewright.sources.scratch import materialize
 from tests import brute_force, shop
 from tests.compare import assert_same
+from tests.memory import peak_bytes
 
 QUICK = Settings(boosting_rounds=3)
 SMALL_NUMBERS = st.integers(0, 4).map(float)
@@ -189,3 +190,13 @@ def test_donors_are_a_random_permutation(planted):
     found = dealt.toPandas()
     assert sorted(found.price) == sorted(found.given)
     assert abs(found.price.corr(found.given)) < 0.05
+
+
+def test_a_large_batch_is_scored_without_holding_the_masks_of_all_its_rows():
+    leaves = [{"feature": None, "threshold": None, "leaf_value": value} for value in (0.0, 1.0)]
+    names = ["dow"] * 30 + ["log_price"] * 20
+    masks = LeafMasks([[{"feature": name, "threshold": 3, "left_node": 1, "right_node": 2}, *leaves] for name in names])
+    days, counts = np.arange(50_000) % 7, np.arange(50_000) % 3
+    prices = np.arange(counts.sum()) % 5
+    assert (masks.score({"dow": days}, prices, counts) == 30 * (days.repeat(counts) > 3) + 20 * (prices > 3)).all()
+    assert peak_bytes(lambda: masks.score({"dow": days}, prices, counts)) < len(days) * len(names) * 8 / 4
