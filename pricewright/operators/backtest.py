@@ -58,7 +58,8 @@ def attach_price_list(rows: DataFrame, prices: DataFrame) -> DataFrame:
     Nothing bounds how many prices a hand-written list has for one series, so the list is the side that is spread out.
     """
     unlisted = rows.select(*SERIES).subtract(prices.select(*SERIES).distinct())
-    offers = distinct_recommendations(prices).unionByName(unlisted, allowMissingColumns=True)
+    # The rows come first, so that the join runs in their session, whichever one the list was read in.
+    offers = unlisted.unionByName(distinct_recommendations(prices), allowMissingColumns=True)
     return salted_join(offers, rows, SERIES, skew_of=prices)
 
 

@@ -1,7 +1,7 @@
 """The four stages of a pricing run. Each starts from the files that the earlier ones wrote, so each can run alone."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,8 +106,7 @@ class PricingRun:
         Rows without a listed price, which is all of them if there is no list, are valued at their own price; the
         number of the others is returned. With a ``list_name``, the results are kept apart from those of other lists.
         """
-        split, model = time_split(self.panel(), self.settings), self.model()
-        holdout = backtest.build_holdout(split, self.settings, self.sku_stats())
+        holdout, model = self.holdout(), self.model()
         if prices is None:
             priced = backtest.attach_recommendations(holdout, backtest.distinct_recommendations(self.recommendations()))
         else:
@@ -117,9 +116,14 @@ class PricingRun:
             formats.write_csv(detail.drop("listed"), self.path(BACKTEST_DETAIL, list_name))
             formats.write_json(backtest.uplift_summary(detail), self.path(BACKTEST_SUMMARY, list_name))
             listed = detail.where("listed").count()
-        log.info("Backtested the days after %s, %d rows of them at a listed price", split.cutoff, listed)
+        log.info("Backtested the last %d days, %d rows of them at a listed price", self.settings.holdout_days, listed)
         return listed
 
+    def holdout(self) -> DataFrame:
+        """The last weeks with baseline prices and costs. The number of tasks that join them follows the panel."""
+        sized = replace(self, spark=sized_for(self.spark, files.folder_bytes(self.spark, self.path(PANEL))))
+        return backtest.build_holdout(time_split(sized.panel(), self.settings), self.settings, sized.sku_stats())
+
     def lines(self) -> DataFrame:
         return formats.read_parquet(self.spark, self.path(LINES), schemas.WORKBOOK_LINES)
 

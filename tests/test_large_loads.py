@@ -4,10 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricewright import Settings, session
-from pricewright.operators import cleaning, panel
+from pricewright.operators import backtest, cleaning, panel
+from pricewright.operators.holdout import time_split
 from pricewright.operators.pricing import pricing_contexts, recommend
 from pricewright.plans.inputs import Inputs
 from pricewright.plans.runs import prepare_panel
+from pricewright.plans.stages import PricingRun
 from pricewright.sources import files
 from pricewright.sources.scratch import materialize
 from pricewright.streaming.lines import LiveDistinctLines
@@ -61,6 +63,20 @@ def test_training_rows_are_built_in_bounded_tasks_and_belong_to_the_callers_sess
     assert_same(split.panel, many_lines.panel())
 
 
+def test_a_price_list_is_backtested_in_tasks_that_follow_the_panel(spark, shop_dir, tmp_path, monkeypatch, as_if_large):
+    run = PricingRun(spark, str(tmp_path / "run"), saved_model=f"{shop_dir}/demand_trees.parquet")
+    lines_on(spark, range(DAYS)).write.parquet(str(tmp_path / "lines"))
+    run.prepare(str(tmp_path / "lines"))
+    prices = materialize(run.panel().selectExpr("stock_code", "country_top", "9D AS recommended_price").distinct())
+    tasks = 8 * session.shuffle_tasks(spark)
+    monkeypatch.setattr(session, "MAX_BYTES_PER_TASK", files.folder_bytes(spark, run.path("panel")) / tasks)
+    with traffic(spark) as seen:
+        listed = run.evaluate(prices)
+    assert seen.most_rows_received < listed / 10
+    priced = backtest.build_holdout(time_split(run.panel())).withColumn("recommended_price", F.lit(9.0))
+    assert_same(run.backtest_detail(), backtest.backtest_detail(priced, run.model()))
+
+
 def test_a_sized_session_keeps_the_callers_other_settings(spark, as_if_large):
     sized = session.sized_for(spark, 10_000 * session.MAX_BYTES_PER_TASK)
     assert int(sized.conf.get("spark.sql.shuffle.partitions")) >= 10_000
