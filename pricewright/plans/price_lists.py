@@ -1,7 +1,8 @@
 """Comparing several hand-edited price lists on one run's stored panel and model."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import cache
 
 from pyspark.sql import DataFrame
 
@@ -10,6 +11,7 @@ from pricewright.plans.stages import PricingRun
 from pricewright.schemas import LONG, TEXT, record
 from pricewright.sources.formats import small_table
 from pricewright.sources.price_lists import RejectedListError, read_price_list
+from pricewright.sources.scratch import workspace
 
 log = logging.getLogger(__name__)
 
@@ -23,16 +25,19 @@ def backtest_csv_lists(run: PricingRun, paths: Mapping[str, str]) -> DataFrame:
     """Backtest CSV lists, given by name, store each one's detail and summary, and return a row of figures for each.
 
     A list that lacks a needed column is 'rejected' and has no figures; the reason is logged, and the others go on.
+    The holdout and its baseline prices are worked out once, when the first list is accepted.
     """
 
-    def backtest(name: str) -> dict:
+    def backtest(name: str, holdout: Callable[[], DataFrame]) -> dict:
         try:
             prices = read_price_list(run.spark, paths[name])
         except RejectedListError as error:
             log.error("%s", error)
             return {"list_name": name, "status": "rejected"}
-        counted = {"list_name": name, "status": "ok", "listed_rows": run.evaluate(prices, name)}
+        counted = {"list_name": name, "status": "ok", "listed_rows": run.evaluate(prices, name, holdout())}
         summary = run.backtest_summary(name).first()
         return counted | summary.asDict() | {"detail_rows": summary.holdout_rows}
 
-    return small_table(run.spark, [backtest(name) for name in paths], LIST_BACKTESTS)
+    with workspace(run.spark) as store:
+        holdout = cache(lambda: store(run.holdout()))
+        return small_table(run.spark, [backtest(name, holdout) for name in paths], LIST_BACKTESTS)

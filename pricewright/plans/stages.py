@@ -100,13 +100,17 @@ class PricingRun:
             formats.write_csv(recommended.orderBy(F.desc("predicted_profit"), *SERIES), self.path(RECOMMENDATIONS))
         log.info("Recommended %d prices in %s", count, self.path(RECOMMENDATIONS))
 
-    def evaluate(self, prices: DataFrame | None = None, list_name: str | None = None) -> int:
+    def evaluate(
+        self, prices: DataFrame | None = None, list_name: str | None = None, holdout: DataFrame | None = None
+    ) -> int:
         """Stage four: store the backtest of a price list, by default the run's recommendations, and its summary.
 
         Rows without a listed price, which is all of them if there is no list, are valued at their own price; the
         number of the others is returned. With a ``list_name``, the results are kept apart from those of other lists.
+        Several lists can share one stored copy of the run's ``holdout``.
         """
-        holdout, model = self.holdout(), self.model()
+        holdout = self.holdout() if holdout is None else holdout
+        model = self.model()
         if prices is None:
             priced = backtest.attach_recommendations(holdout, backtest.distinct_recommendations(self.recommendations()))
         else:

@@ -6,6 +6,7 @@ from pricewright import cli
 from pricewright.plans.price_lists import backtest_csv_lists
 from pricewright.plans.stages import PricingRun
 from pricewright.sources.price_lists import RejectedListError, read_price_list
+from tests.events import traffic
 
 EDITED = (
     "\ufeffrecommended_price,note, country_top ,,stock_code,note,stock_code\r\n"
@@ -55,3 +56,15 @@ def test_lists_are_backtested_from_the_command_line_and_side_by_side(spark, shop
     assert empty[1:4] == missing[1:4] == ("ok", len(holdout), 0)
     assert run.backtest_detail("missing").where("recommended_price != price").isEmpty()
     assert bad == ("bad", "rejected", *[None] * 7)
+
+
+def test_further_lists_do_not_read_the_panel_again(spark, shop_dir, tmp_path):
+    run = PricingRun(spark, str(tmp_path / "run"), saved_model=f"{shop_dir}/demand_trees.parquet")
+    run.prepare(f"{shop_dir}/invoice_lines.parquet")
+    path = written(tmp_path, EDITED)
+    with traffic(spark) as one:
+        (alone,) = backtest_csv_lists(run, {"first": path}).collect()
+    with traffic(spark) as two:
+        _, second = backtest_csv_lists(run, {"first": path, "second": path}).collect()
+    assert two.rows_read(run.path("panel")) == one.rows_read(run.path("panel")) > 0
+    assert second[2:] == pytest.approx(alone[2:])
