@@ -5,22 +5,24 @@ market and calendar day, however many lines it had, so windows over a product or
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pricewright import schemas
 from pricewright.functions.dates import calendar_features
 from pricewright.functions.numeric import finite_or_null, log_price
 from pricewright.operators.cleaning import dated
 from pricewright.operators.markets import OTHER_MARKET, with_markets
+from pricewright.operators.rolling import ROLLING_MEANS, ROLLING_ROWS, rolled_products
 from pricewright.schemas import COUNTRY_DAY, SERIES, SERIES_DAY
 from pricewright.session import tasks_for
 from pricewright.settings import DEFAULTS, Settings
 
-# Rolling features span this many sale days of a series, whatever the gaps between them.
-ROLLING_ROWS = 7
-ROLLING_MEANS = {"rolling_qty_7": "qty", "rolling_price_7": "price", "rolling_price_change_7": "price_change"}
+# The panel's quotients and means, which have nearly as many values as rows.
+VARIED_COLUMNS = ("price", "log_price", *ROLLING_MEANS)
 
 
 def by_product() -> WindowSpec:
@@ -87,9 +89,19 @@ def filter_sparse_skus(days: DataFrame, min_obs: int) -> DataFrame:
     return counted.where(F.col("observations") >= min_obs).drop("observations")
 
 
-def _with_features(days_by_product: DataFrame, settings: Settings) -> DataFrame:
-    kept = rolling_features(filter_sparse_skus(days_by_product.sortWithinPartitions(*SERIES_DAY), settings.min_obs))
-    return kept.withColumns(calendar_features("sale_date") | log_features()).select(*schemas.PANEL.names)
+def _as_panel(rolled: DataFrame) -> DataFrame:
+    return rolled.withColumns(calendar_features("sale_date") | log_features()).select(*schemas.PANEL.names)
+
+
+def panel_in_tasks(days_by_product: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The panel of days that are dealt to tasks by product, in shares that fit in memory. Each comes out in key order.
+
+    This is for panels that are stored whole. Windows copy every row three times and add each value up seven times,
+    row by row; in return, a plan that goes on from them can leave out features and reuse their partitioning.
+    """
+    days = days_by_product.select(*SERIES_DAY, "qty", "price")
+    rolled = StructType([*days.schema, *(schemas.PANEL[name] for name in ROLLING_MEANS)])
+    return _as_panel(days.mapInArrow(partial(rolled_products, settings.min_obs), rolled))
 
 
 def products_together(rows: DataFrame, tasks: int | None = None) -> DataFrame:
@@ -99,11 +111,12 @@ def products_together(rows: DataFrame, tasks: int | None = None) -> DataFrame:
 
 def panel_from_days(days: DataFrame, settings: Settings = DEFAULTS, tasks: int | None = None) -> DataFrame:
     """Add the features to daily sales and drop sparse products, with one shuffle and one sort for all windows."""
-    return _with_features(products_together(days, tasks), settings)
+    in_order = products_together(days, tasks).sortWithinPartitions(*SERIES_DAY)
+    return _as_panel(rolling_features(filter_sparse_skus(in_order, settings.min_obs)))
 
 
 def ordered_panel(totals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The panel of stored ``country_days``, sorted by its key. One shuffle, by ranges of products, serves all windows.
+    """The panel of stored ``country_days``, sorted by its key. One shuffle, by ranges of products, serves all means.
 
     A task sorts its whole range, so the number of ranges follows the number of rows, unless they are few. The days of
     a country that is a market of its own are added up already; only those of the others are grouped again.
@@ -113,7 +126,7 @@ def ordered_panel(totals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     others = daily_sales(marked.where(pooled))
     days = with_mean_price(dated(marked.where(~pooled))).select(*others.columns).union(others)
     ranged = days.repartitionByRange(tasks, "stock_code") if tasks > 1 else days.repartitionByRange("stock_code")
-    return _with_features(ranged, settings).sortWithinPartitions(*SERIES_DAY)
+    return panel_in_tasks(ranged, settings)
 
 
 def market_days(sales: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

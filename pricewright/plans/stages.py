@@ -77,8 +77,9 @@ class PricingRun:
             source = self.path(LINES)
         sized = sized_for(self.spark, files.folder_bytes(self.spark, source))
         sales = cleaning.sales(read_lines(sized, source), self.settings)
-        with cached(panel.country_days(sales)) as totals:
-            stored = formats.write_parquet(panel.ordered_panel(totals, self.settings), self.path(PANEL))
+        with workspace(sized) as store:
+            ordered = panel.ordered_panel(store(panel.country_days(sales)), self.settings)
+            stored = formats.write_parquet(ordered, self.path(PANEL), panel.VARIED_COLUMNS)
         stats = formats.write_parquet(panel.sku_price_stats(stored), self.path(SKU_STATS))
         rows, products = stats.agg(sum_or_zero("observations"), F.count("*")).collect()[0]
         log.info("Prepared %d panel rows for %d products in %s", rows, products, self.path(PANEL))

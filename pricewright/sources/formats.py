@@ -1,6 +1,7 @@
 """Stored results as Parquet, CSV and JSON. Writers replace what was there; readers take a declared schema."""
 
 import uuid
+from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
@@ -36,9 +37,9 @@ def _replacing(rows: DataFrame) -> DataFrameWriter:
     return rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
 
 
-def write_parquet(rows: DataFrame, path: str) -> DataFrame:
-    """Replace a Parquet table and return it as read back."""
-    _replacing(rows).parquet(path)
+def write_parquet(rows: DataFrame, path: str, varied: Iterable[str] = ()) -> DataFrame:
+    """Replace a Parquet table and return it as read back. ``varied`` columns repeat too little for a dictionary."""
+    _replacing(rows).options(**{f"parquet.enable.dictionary#{name}": False for name in varied}).parquet(path)
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 
