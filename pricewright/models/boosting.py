@@ -32,6 +32,8 @@ from pricewright.sources.scratch import SCRATCH_LABEL, shared_folder
 
 ROWS_PER_TASK = 10_000_000
 MIN_ROWS_FOR_EDGES = 10_000
+# Comparing a value with this many edges costs less than sending it to Python.
+MAX_EDGES_COMPARED = 15
 # The histograms of more tasks than this are added up on the executors first.
 MAX_HISTOGRAMS_AT_ONCE = 64
 # Residuals follow from those of the round before, and this often from the labels again, to keep their lineage short.
@@ -207,6 +209,22 @@ class BinnedRows:
             return GBTRegressionModel.load(folder)
 
 
+def _packed(examples: DataFrame, bins: Bins) -> DataFrame:
+    """The ``BLOCKS`` of rows of features and then the label. Features with few bins reach Python as shared words."""
+    *names, label = examples.columns
+    coded = [feature for feature, edges in enumerate(bins.edges) if len(edges) <= MAX_EDGES_COMPARED]
+    words: dict[int, Column] = {}
+    for feature in coded:
+        (word, shift), edges = bins.place(feature), bins.edges[feature].tolist()
+        code = F.lit(len(edges) << shift)
+        for number, edge in reversed(list(enumerate(edges))):
+            code = F.when(F.col(names[feature]) <= edge, number << shift).otherwise(code)
+        words[word] = words[word].bitwiseOR(code) if word in words else code
+    others = [name for feature, name in enumerate(names) if feature not in coded]
+    narrow = examples.select(*(codes.alias(f"word_{word}") for word, codes in words.items()), *others, label)
+    return narrow.mapInArrow(partial(bins.pack, coded=coded), BLOCKS)
+
+
 @contextmanager
 def binned(train: DataFrame, rows: int, features: Sequence[Column], settings: Settings) -> Iterator[BinnedRows]:
     """Bin every one of the ``rows`` training rows, and keep them on the executors until the block ends.
@@ -219,7 +237,7 @@ def binned(train: DataFrame, rows: int, features: Sequence[Column], settings: Se
     drawn = F.pmod(F.xxhash64(F.lit(settings.seed), *SERIES_DAY), rows) < max(settings.max_bins**2, MIN_ROWS_FOR_EDGES)
     seen = train.where(drawn).select(*named).toArrow()
     bins = Bins([bin_edges(values.to_numpy(), settings.max_bins) for values in seen.columns])
-    packed = train.select(*named, TARGET).mapInArrow(bins.pack, BLOCKS)
+    packed = _packed(train.select(*named, TARGET), bins)
     blocks = packed.repartition(tasks_for(spark, rows, ROWS_PER_TASK)).rdd.map(bins.unpack).persist(AS_THEY_ARE)
     try:
         blocks.count()

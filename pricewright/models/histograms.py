@@ -85,24 +85,36 @@ class Bins:
         self.words = column // self.per_word + 1
         self.columns = self.words * self.per_word
 
-    def pack(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Turn rows of the features and then the label into rows of ``BLOCKS``."""
+    def place(self, feature: int) -> tuple[int, int]:
+        """The word that holds a feature's bin, and its first bit there."""
+        column, shift, _ = self.fields[feature]
+        word, part = divmod(column, self.per_word)
+        return word, shift + part * self.bits
+
+    def pack(self, batches: Iterable[pa.RecordBatch], coded: Sequence[int] = ()) -> Iterator[pa.RecordBatch]:
+        """Turn rows of the features and then the label into rows of ``BLOCKS``.
+
+        The ``coded`` features are binned already. In their stead, the rows start with the words that hold them.
+        """
         waiting, rows = [], 0
         for batch in batches:
             waiting.append(batch)
             rows += len(batch)
             if rows >= ROWS_PER_BLOCK:
-                yield self._packed(waiting)
+                yield self._packed(waiting, coded)
                 waiting, rows = [], 0
         if rows:
-            yield self._packed(waiting)
+            yield self._packed(waiting, coded)
 
-    def _packed(self, batches: Sequence[pa.RecordBatch]) -> pa.RecordBatch:
-        *features, labels = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
+    def _packed(self, batches: Sequence[pa.RecordBatch], coded: Sequence[int]) -> pa.RecordBatch:
+        *columns, labels = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
         codes = np.zeros((self.words, len(labels)), self.dtype)
-        for values, edges, (column, shift, _) in zip(features, self.edges, self.fields):
-            word, part = divmod(column, self.per_word)
-            codes[word] |= (np.searchsorted(edges, values) << (shift + part * self.bits)).astype(self.dtype)
+        for word in sorted({self.place(feature)[0] for feature in coded}):
+            codes[word] = columns.pop(0)
+        for feature, edges in enumerate(self.edges):
+            if feature not in coded:
+                word, shift = self.place(feature)
+                codes[word] |= (np.searchsorted(edges, columns.pop(0)) << shift).astype(self.dtype)
         residuals = np.rint(labels / UNIT).astype(np.int32)
         return pa.record_batch({"codes": [codes.tobytes()], "residuals": [residuals.tobytes()]})
 

@@ -119,3 +119,14 @@ def test_a_pass_widens_only_the_codes_that_the_tree_asks_about():
     block = codes, np.ones((1, rows), np.int32)
     stump = Tree({ROOT: (0, 9)}, dict.fromkeys([ROOT, 2, 3], 1j))
     assert peak_bytes(lambda: list(bins.histograms([(stump, [2])], [block]))) < codes.astype(np.intp).nbytes / 2
+
+
+def test_features_with_few_bins_reach_python_as_shared_words(examples, capsys):
+    bins = Bins([np.arange(200) / 20, np.arange(200) / 50, np.arange(6.0), np.array([0.5]), np.array([])])
+    gaps = F.expr("CASE few WHEN 2 THEN NULL WHEN 3 THEN float('NaN') ELSE few END")
+    rows = examples.withColumn("few", gaps).select(*COLUMNS, "log_qty")
+    packed = boosting._packed(rows, bins)
+    packed.explain()
+    sent = capsys.readouterr().out.partition("MapInArrow")[2].splitlines()[0]
+    assert [name for name in COLUMNS if f"{name}#" in sent] == ["wide", "other"] and sent.count("word_") == 1
+    assert packed.collect() == rows.mapInArrow(bins.pack, packed.schema).collect()
