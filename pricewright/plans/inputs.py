@@ -10,11 +10,12 @@ from pricewright.models.storage import ModelRegistry
 from pricewright.models.trees import TreeTableModel
 from pricewright.operators import cleaning, markets
 from pricewright.operators.holdout import TimeSplit, time_split
-from pricewright.operators.panel import daily_sales, panel_from_days
+from pricewright.operators.panel import VARIED_COLUMNS, daily_sales, panel_from_days, panel_in_tasks, products_together
 from pricewright.operators.pricing import contexts_from_days, profit_curve
-from pricewright.session import sized_for
+from pricewright.session import shuffle_tasks, sized_for
 from pricewright.settings import DEFAULTS, Settings
 from pricewright.sources import files
+from pricewright.sources.formats import write_parquet
 from pricewright.sources.scratch import materialize, scratch_path
 from pricewright.sources.tables import read_input, read_lines, table_path
 
@@ -65,16 +66,25 @@ class Inputs:
         """The panel or some of its columns, stored because its last date must be known before it can be split."""
         return time_split(materialize(self.panel().select(*columns or "*")), self.settings)
 
+    def _sized(self) -> "Inputs":
+        return replace(self, spark=sized_for(self.spark, files.folder_bytes(self.spark, self.path("invoice_lines"))))
+
+    def _stored(self, rows: DataFrame) -> DataFrame:
+        path = scratch_path(self.spark)
+        write_parquet(rows, path, VARIED_COLUMNS)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
     def stored_panel(self, shape: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Store what ``shape`` makes of the panel. The number of tasks that group and sort it follows the lines."""
-        sized = sized_for(self.spark, files.folder_bytes(self.spark, self.path("invoice_lines")))
-        rows, path = shape(replace(self, spark=sized).panel()), scratch_path(self.spark)
-        rows.write.parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        return self._stored(shape(self._sized().panel()))
 
     def training_split(self) -> TimeSplit:
         """The split of the panel rows that have the target and every feature."""
-        return time_split(self.stored_panel(drop_incomplete_rows), self.settings)
+        sized = self._sized()
+        # Left to itself, Spark would merge the bounded shares of a large table again.
+        tasks = None if sized.spark is self.spark else shuffle_tasks(sized.spark)
+        rows = panel_in_tasks(products_together(sized.days(), tasks), self.settings)
+        return time_split(self._stored(drop_incomplete_rows(rows)), self.settings)
 
     def contexts(self) -> DataFrame:
         return contexts_from_days(self.days(), self.settings)
