@@ -129,14 +129,16 @@ class BinnedRows:
     def boost_together(self, learners: Sequence[GBTRegressor]) -> list[GBTRegressionModel]:
         """The model that each learner would give alone. All share one copy of the codes and every pass over it."""
         fits: list[list[tuple[Tree, float]]] = [[] for _ in learners]
-        held = [self.blocks]
+        held, counts = [self.blocks], 0
         try:
             for number in range(max(learner.getMaxIter() for learner in learners)):
                 if number:
                     start, first = (held[-1], number - 1) if number % ROUNDS_PER_LINEAGE else (self.blocks, 0)
                     subtract = partial(self.bins.subtract, [steps[first:] for steps in fits])
                     held.append(start.mapPartitions(subtract).persist(AS_THEY_ARE))
-                roots = _summed(held[-1], partial(self.bins.root_histograms, len(fits)))
+                # Every root has all the rows, so they are counted in the first round only.
+                roots = counts + _summed(held[-1], partial(self.bins.root_histograms, len(fits), counted=not number))
+                counts = 1j * roots.imag
                 if len(held) > 2:
                     held.pop(1).unpersist()
                 for steps, tree, learner in zip(fits, self._grow(held[-1], roots, learners), learners):

@@ -1,7 +1,7 @@
 """Training rows as blocks of bin numbers, and the histograms that a task makes of them."""
 
 from collections.abc import Iterable, Iterator, Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import iand
 from typing import NamedTuple
 
@@ -154,12 +154,16 @@ class Bins:
                 remaining[fit] -= explained.take(_positions(lookup.reached(codes)), mode="clip")
             yield codes, remaining
 
-    def root_histograms(self, fits: int, blocks: Iterable[Block]) -> Iterator[np.ndarray]:
-        """The totals of all of a task's rows by fit, column and code. They are counted by whole words first."""
-        found = np.zeros((fits, self.words, 2 ** (self.bits * self.per_word)), complex)
+    def root_histograms(self, fits: int, blocks: Iterable[Block], counted: bool = True) -> Iterator[np.ndarray]:
+        """The totals of all of a task's rows by fit, column and code. They are counted by whole words first.
+
+        Unless ``counted``, only the residuals are added up, in tables of half the size.
+        """
+        found = np.zeros((fits, self.words, 2 ** (self.bits * self.per_word)), complex if counted else float)
+        as_totals = _totals if counted else partial(np.asarray, dtype=float)
         for codes, residuals in blocks:
             for fit in range(fits):
-                totals = _totals(residuals[fit % len(residuals)])
+                totals = as_totals(residuals[fit % len(residuals)])
                 for slots, word in zip(found[fit], codes):
                     np.add.at(slots, word.astype(np.intp), totals)
         pairs = found.reshape(fits, self.words, -1, 2**self.bits)

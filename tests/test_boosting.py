@@ -130,3 +130,10 @@ def test_features_with_few_bins_reach_python_as_shared_words(examples, capsys):
     sent = capsys.readouterr().out.partition("MapInArrow")[2].splitlines()[0]
     assert [name for name in COLUMNS if f"{name}#" in sent] == ["wide", "other"] and sent.count("word_") == 1
     assert packed.collect() == rows.mapInArrow(bins.pack, packed.schema).collect()
+
+
+def test_the_rows_of_the_root_are_counted_in_the_first_round_only(examples, monkeypatch):
+    sums, summed = [], boosting._summed
+    monkeypatch.setattr(boosting, "_summed", lambda *arguments: sums.append(summed(*arguments)) or sums[-1])
+    assert boosted(examples, Settings(boosting_rounds=3, max_depth=1)).totalNumNodes == 3 * 3
+    assert list(map(np.iscomplexobj, sums)) == [True, False, False]
