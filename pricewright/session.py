@@ -44,14 +44,20 @@ def tasks_for(spark: SparkSession, rows: int, max_rows_per_task: int | None = No
     return max(needed, min(math.ceil(rows / MIN_ROWS_PER_TASK), cores), 1)
 
 
+def copy_of(spark: SparkSession) -> SparkSession:
+    """A session with the same settings, which can be changed without touching the given one."""
+    copy = spark.newSession()
+    for name, value in spark.conf.getAll.items() - copy.conf.getAll.items():
+        copy.conf.set(name, value)
+    return copy
+
+
 def sized_for(spark: SparkSession, stored_bytes: int) -> SparkSession:
     """A session whose scans and shuffles cut a table of this size into bounded shares. The given one is not changed."""
     tasks, cores = math.ceil(stored_bytes / MAX_BYTES_PER_TASK), spark.sparkContext.defaultParallelism
     if tasks <= cores:
         return spark
-    sized = spark.newSession()
-    for name, value in spark.conf.getAll.items() - sized.conf.getAll.items():
-        sized.conf.set(name, value)
+    sized = copy_of(spark)
     for name in ("spark.sql.files.minPartitionNum", "spark.sql.shuffle.partitions"):
         sized.conf.set(name, max(cores * math.ceil(tasks / cores), int(spark.conf.get(name) or 0)))
     return sized

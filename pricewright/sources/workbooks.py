@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from pricewright import schemas
 from pricewright.schemas import INT, LONG, TEXT
+from pricewright.session import copy_of
 from pricewright.sources import files
 from pricewright.sources.formats import small_table
 from pricewright.sources.xlsx import Workbook
@@ -30,6 +31,8 @@ MIN_TASK_BYTES = 128 * 1024
 MAX_TASK_BYTES = 64 * 1024 * 1024
 MAX_READERS_PER_FILE = 32
 ROWS_PER_BATCH = 10_000
+# Spark usually weighs a file at 4 MB or more, and so starts a task and writes a file for every 32 small workbooks.
+SCAN_SETTINGS = {"spark.sql.files.openCostInBytes": 16 * 1024, "spark.sql.files.maxPartitionBytes": 16 * 1024 * 1024}
 
 # A record is either a data row or, with a null row_no, one reader's report on the file. Bit n of `found_columns` says
 # that some sheet has the n-th line column.
@@ -54,6 +57,14 @@ def _scan(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) ->
     return configured.schema(BINARY_FILE_SCHEMA).load(paths)
 
 
+def scanning_session(spark: SparkSession) -> SparkSession:
+    """A copy of a session whose scans deal out workbooks by their bytes rather than by their number."""
+    scanning = copy_of(spark)
+    for name, value in SCAN_SETTINGS.items():
+        scanning.conf.set(name, value)
+    return scanning
+
+
 def is_workbook_source(spark: SparkSession, path: str) -> bool:
     """Whether the path is a workbook or has one at any depth, rather than a table. An empty folder is no table."""
     if files.is_file(spark, path):

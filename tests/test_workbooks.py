@@ -244,3 +244,20 @@ def test_exported_sheets_are_stored_as_lines_quarantine_and_rejected_books(spark
     quarantined = spark.read.parquet(str(tmp_path / "quarantine")).collect()
     assert {row.bad_field for row in quarantined} == {"quantity", "invoice_date", "unit_price"}
     assert all(row.cells == original[row.sheet_id, row.row_no] for row in quarantined)
+
+
+def test_many_small_workbooks_are_dealt_to_tasks_by_their_bytes(spark, tmp_path, monkeypatch):
+    cores, before, tasks = spark.sparkContext.defaultParallelism, spark.conf.getAll, []
+    (tmp_path / "inbox").mkdir()
+    for number in range(100 * cores):
+        (tmp_path / "inbox" / f"{number}.xlsx").write_bytes(GOOD)
+
+    def decode(found):
+        tasks.append(found.where("length > 0").rdd.getNumPartitions())
+        return decode_workbooks(found)
+
+    monkeypatch.setattr(workbooks, "decode_workbooks", decode)
+    run = PricingRun(spark, str(tmp_path / "run"))
+    assert run.ingest(str(tmp_path / "inbox")) == 100 * cores
+    assert run.lines().count() == 100 * cores * len(GOOD_LINES)
+    assert tasks[0] <= cores + 1 and spark.conf.getAll == before
